@@ -34,18 +34,18 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def parse_json_members(text: Column, value_type: str) -> Column:
-    """The (key, value) members of ``text``, in order, if it is exactly one JSON object; else null.
+def parse_json_object(text: Column, *fields: str) -> Column:
+    """A struct of ``fields`` ("name type") if ``text`` is exactly one JSON object; else null.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second element holds the text's own hash: only a complete object
     with nothing after it lets the parser reach that seal.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    schema = f"array<struct<{', '.join([*fields, '_seal bigint'])}>>"
 
-    def members(values: Column) -> Column:
-        found = F.try_element_at(F.get(values, 1), F.lit("seal")).try_cast("string")
-        return F.when((F.array_size(values) == 2) & (found == seal), F.map_entries(values[0]))
+    def unsealed(values: Column) -> Column:
+        return F.when((F.array_size(values) == 2) & (F.get(values, 1)["_seal"] == seal), values[0])
 
-    return let(F.from_json(sealed, f"array<map<string, {value_type}>>", STRICT_JSON), members)
+    return let(F.from_json(sealed, schema, STRICT_JSON), unsealed)

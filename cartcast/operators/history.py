@@ -18,6 +18,7 @@ from cartcast.schemas import (
     COUNT_FEATURES,
     ENTITY_KEYS,
     LOG_ORDER,
+    MESSAGE_ID,
     PAIR,
     PURCHASE,
     RECENCY_FEATURES,
@@ -134,8 +135,9 @@ def _along_timeline(
         F.hash(*probes.columns).alias("tie"),
         F.struct(*probes.columns).alias("probe"),
     )
+    event_ids = [name for name in ("event_seq", *MESSAGE_ID) if name in events.columns]
     happened = events.withColumns(
-        {"moment": F.col(event_time), "is_event": F.lit(1), "tie": F.hash(*events.columns)}
+        {"moment": F.col(event_time), "is_event": F.lit(1), "tie": F.hash(*PAIR, *event_ids)}
     )
     timeline = union_all([asked, happened])
     return with_running(timeline, ["moment", "is_event", "tie"], totals).where("is_event = 0")

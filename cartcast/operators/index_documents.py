@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.columns import evaluated_once, first_failure, let, literal
-from cartcast.functions.text import STRICT_JSON, parse_integer, parse_json_members
+from cartcast.functions.text import STRICT_JSON, parse_integer, parse_json_object
 from cartcast.operators.retrieval import (
     DEFAULT_TOP_K,
     CandidateIndex,
@@ -49,7 +49,7 @@ def encode_index(index: CandidateIndex, documents: int) -> DataFrame:
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Per ``doc_id``: ``error``, or else ``users``, ``popular_items`` and the two pool settings."""
     text = F.col("doc_text")
-    one_object = F.isnotnull(parse_json_members(text, "string"))
+    one_object = F.isnotnull(parse_json_object(text))
     content = F.coalesce(_parse(text, _USERS_AS_LIST), _parse(text, _USERS_AS_OBJECT))
     parsed = documents.select("doc_id", evaluated_once(doc=F.when(one_object, content)))
 

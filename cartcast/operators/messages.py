@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import ColumnOrName, evaluated_once, first_failure
+from cartcast.functions.columns import ColumnOrName, evaluated_once, first_failure, let, literal
 from cartcast.functions.events import has_unknown_type
-from cartcast.functions.text import parse_json_members
+from cartcast.functions.text import parse_json_object
 from cartcast.functions.times import MICROS_PER_SECOND, instant, parse_iso_time
 from cartcast.schemas import MESSAGE_ID, PAIR
 
@@ -15,38 +15,28 @@ from cartcast.schemas import MESSAGE_ID, PAIR
 REQUIRED_FIELDS = ("user_id", "item_id", "event_type", "event_ts")
 FIELDS = (*REQUIRED_FIELDS, "session_id")
 
+# A message exactly as ``encode_events`` writes it, with no escapes and no id near 64 bits.
+_ID, _PLAIN_STRING = r"(?:0|[1-9]\d{0,17})", r'"[^"\\\x00-\x1f]*+"'
+_COMPACT_MESSAGE = (
+    rf'^\{{"user_id":{_ID},"item_id":{_ID},"event_type":{_PLAIN_STRING},'
+    rf'"event_ts":{_PLAIN_STRING},"session_id":(?:null|{_PLAIN_STRING})\}}\z'
+)
+
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add the payload's typed fields, and ``error``: why the message is refused, or null.
 
-    Of a name that the payload repeats, the last value counts.
+    Nearly all traffic is in the compact layout, which is cut apart without a JSON parser.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = messages.select("*", evaluated_once(members=parse_json_members(text, "variant")))
-    values = parsed.withColumns({name: _last_member(name) for name in FIELDS})
-    typed = values.withColumns({f"{name}_is": F.schema_of_variant(name) for name in FIELDS})
-
-    def value(name: str, sql_type: str) -> Column:
-        return F.expr(f"if({name}_is = '{sql_type}', try_cast({name} AS {sql_type}), NULL)")
-
-    absent = " OR ".join(f"coalesce({name}_is, 'VOID') = 'VOID'" for name in REQUIRED_FIELDS)
-    shape_checks = {
-        "bad_json": F.isnull("members"),
-        "unknown_field": F.size(F.array_except("members.key", F.lit(list(FIELDS)))) > 0,
-        "missing_field": F.expr(absent),
-    }
-    events = typed.withColumn("time_text", value("event_ts", "STRING")).select(
-        *messages.columns,
-        evaluated_once(
-            user_id=value("user_id", "BIGINT"),
-            item_id=value("item_id", "BIGINT"),
-            event_type=value("event_type", "STRING"),
-            event_ts=parse_iso_time(F.col("time_text")),
-            session_id=value("session_id", "STRING"),
-            error=first_failure(shape_checks),
-        ),
+    text = F.col("text")
+    payload = F.when(text.rlike(_COMPACT_MESSAGE), _cut_compact(text)).otherwise(_parse_any(text))
+    return (
+        messages.withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
+        .select(*messages.columns, evaluated_once(payload=payload))
+        .select("*", evaluated_once(event_ts=parse_iso_time(F.col("payload.time_text"))))
+        .select(*messages.columns, "payload.*", "event_ts")
+        .select(*messages.columns, *FIELDS, F.coalesce("fault", _value_error()).alias("error"))
     )
-    return events.withColumn("error", F.coalesce("error", _value_error()))
 
 
 def accepted_events(judged: DataFrame) -> DataFrame:
@@ -91,8 +81,53 @@ def encode_events(log: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def _last_member(name: str) -> Column:
-    return F.expr(f"try_element_at(filter(members, m -> m.key = '{name}'), -1).value")
+def _cut_compact(text: Column) -> Column:
+    """The payload of a compact message, whose values lie at fixed places between its quotes."""
+
+    def payload(pieces: Column) -> Column:
+        def number(place: int) -> Column:
+            return F.btrim(pieces[place], F.lit(":,")).cast("bigint")
+
+        no_fault = F.lit(None).cast("string")
+        return _payload(number(2), number(4), pieces[7], pieces[11], F.get(pieces, 15), no_fault)
+
+    return let(F.split(text, '"'), payload)
+
+
+def _parse_any(text: Column) -> Column:
+    """Any message's payload. A wrongly typed value is null; of a repeated name the last counts."""
+    # Ids and session must not be coerced. No other JSON value's text passes as a type or a time.
+    fields = (f"{name} {'string' if name.startswith('event') else 'variant'}" for name in FIELDS)
+    parsed = F.struct(
+        parse_json_object(text, *fields).alias("values"), F.json_object_keys(text).alias("names")
+    )
+
+    def payload(message: Column) -> Column:
+        values, names = message["values"], message["names"]
+
+        def only(name: str, json_type: str) -> Column:
+            matches = F.schema_of_variant(values[name]) == json_type
+            return F.when(matches, values[name].try_cast(json_type))
+
+        required = F.array(*(values[name].cast("string") for name in REQUIRED_FIELDS))
+        unknown = F.array_except(names, literal(FIELDS, "array<string>"))
+        fault = first_failure(
+            {
+                "bad_json": values.isNull() | names.isNull(),
+                "unknown_field": F.size(unknown) > 0,
+                "missing_field": F.exists(required, F.isnull),
+            }
+        )
+        user, item = (only(name, "BIGINT") for name in PAIR)
+        session = only("session_id", "STRING")
+        return _payload(user, item, values["event_type"], values["event_ts"], session, fault)
+
+    return let(parsed, payload)
+
+
+def _payload(*values: Column) -> Column:
+    names = (*PAIR, "event_type", "time_text", "session_id", "fault")
+    return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
 
 
 def _value_error(time: ColumnOrName = "event_ts") -> Column:

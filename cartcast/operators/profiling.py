@@ -76,21 +76,19 @@ def hot_keys(events: DataFrame, share: float = 0.005, tolerance: float = 0.001)
     Counts are off by at most ``tolerance`` of all events; so is the line between reported and not.
     The log is read once and only sketches are shuffled.
     """
-    kinds = ("user", "item")
     # A sketch that tracks n items errs by less than 3 / n of the total; half the tolerance here.
     tracked, most = ceil(6 / tolerance), ceil(1 / (share - tolerance))
-    partial = events.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("events"),
-        *(F.expr(f"approx_top_k_accumulate({k}_id, {tracked}) AS {k}_sketch") for k in kinds),
-    )
-    estimates = ", ".join(
-        f"struct('{kind}' AS kind, approx_top_k_estimate("
-        f"approx_top_k_combine({kind}_sketch, {tracked}), {most}) AS heaviest)"
-        for kind in kinds
-    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})"
     return (
-        partial.selectExpr("sum(events) AS events", f"array({estimates}) AS estimates")
-        .select("events", F.inline("estimates"))
+        events.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(
+            F.count("*").alias("events"),
+            F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS users"),
+            F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS items"),
+        )
+        .selectExpr("events", "stack(2, 'user', users, 'item', items) AS (kind, sketch)")
+        .groupBy("kind")
+        .agg(F.sum("events").alias("events"), F.expr(merged).alias("heaviest"))
         .select("events", "kind", F.inline("heaviest"))
         .where(F.col("count") >= (share - tolerance / 2) * F.col("events"))
         .selectExpr("kind", "item AS entity_id", "count AS count_estimate")

@@ -83,7 +83,8 @@ def _candidate_pairs(members: DataFrame, ratio: Fraction, min_audience: int) ->
     smallest_partner = f"greatest({min_audience}, size * {ratio.numerator} div {ratio.denominator})"
     prefixes = materialize(
         with_running(members, ["reach", "user_id"], [later_users])
-        .selectExpr(*PAIR, "size", "later_users + 1 AS rest", f"ceil(reach / {_BLOCK_SIZE}) AS blocks")
+        .withColumn("blocks", F.ceil(F.col("reach") / _BLOCK_SIZE))
+        .selectExpr(*PAIR, "size", "later_users + 1 AS rest", "blocks")
         .where(_suffices("rest", f"size + {smallest_partner}", ratio))
     )
     smaller = prefixes.where(_suffices("rest", "2 * size", ratio)).selectExpr(
@@ -105,4 +106,5 @@ def _candidate_pairs(members: DataFrame, ratio: Fraction, min_audience: int) ->
 
 def _suffices(shared: str, both_sizes: str, ratio: Fraction) -> str:
     """SQL for shared / (both_sizes - shared) >= ratio, in exact integers."""
-    return f"({shared}) * {ratio.numerator + ratio.denominator} >= ({both_sizes}) * {ratio.numerator}"
+    top, bottom = ratio.as_integer_ratio()
+    return f"({shared}) * {top + bottom} >= ({both_sizes}) * {top}"

@@ -28,6 +28,9 @@ SAMPLES_PER_SLICE = 16
 # Bounds the sample (a million narrow rows) and everything broadcast here, whatever the input.
 MAX_SLICES = 65_536
 
+# Even well compressed, a row with a unique id takes this much. Tiny inputs are not counted.
+_MIN_BYTES_PER_ROW = 2
+
 _MERGE_WITH_CARRY = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "max": "greatest({0}, {1})",
@@ -162,8 +165,9 @@ class _Sample:
         cls, rows: DataFrame, key_sets: Sequence[tuple[str, ...]], place: Sequence[str] = ()
     ) -> "_Sample":
         spark = rows.sparkSession
-        total = rows.count() if key_sets else 0
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        worth_counting = key_sets and _estimated_bytes(rows) >= 2 * smallest * _MIN_BYTES_PER_ROW
+        total = rows.count() if worth_counting else 0
         wanted = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
         slices = min(total // smallest, wanted)
         if slices < 2:
@@ -255,7 +259,11 @@ def _merged(total: Running, within: str, carry: str) -> str:
     return f"{_MERGE_WITH_CARRY[total.function].format(within, carry)} AS {total.name}"
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's own estimate, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _under_broadcast_threshold(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

@@ -114,8 +114,8 @@ def _shares(interests: DataFrame, items: DataFrame, settings: TasteSettings) ->
     best = [row.item_id for row in best_items(items, "item_total", settings.list_size).collect()]
 
     groups = interests.groupBy("taste").agg(F.sum("interest").alias("group_total"))
-    padding = groups.select(
-        "taste", F.explode(literal(best, "array<bigint>")).alias("item_id"), F.expr("0D AS interest")
+    padding = groups.withColumns(
+        {"item_id": F.explode(literal(best, "array<bigint>")), "interest": F.lit(0.0)}
     )
     totals = materialize(
         union_all([interests, padding])

@@ -45,12 +45,14 @@ class Delivery:
         ]
 
 
-def check_delivery(lines: DataFrame) -> DataFrame:
+def check_delivery(lines: DataFrame, need_usable_file: bool = False) -> DataFrame:
     """Check the header of every file. Fails if there is no file at all."""
     files = materialize(check_files(lines))
     total, refused = files.selectExpr("count(*)", "count_if(status != 'ok')").first()
     if not total:
         raise InputError("There is no input file: the delivery has no lines")
+    if need_usable_file and refused == total:
+        raise InputError(f"No file passes the header check; all {total} are refused")
     if refused:
         logger.warning("%d of %d files have no usable header and are refused", refused, total)
     return files
@@ -58,12 +60,11 @@ def check_delivery(lines: DataFrame) -> DataFrame:
 
 def preprocess(lines: DataFrame, output: str) -> Store:
     """Replace the log at ``output`` (table ``events``) with a delivery's events, in time order."""
-    files = check_delivery(lines)
-    if files.where("status = 'ok'").isEmpty():
-        raise InputError("No file passes the header check")
+    files = check_delivery(lines, need_usable_file=True)
     delivery = Delivery(files, clean_events(lines, files))
     events = Replace("events", delivery.events.orderBy(*LOG_ORDER))
-    return Store.open(lines.sparkSession, output).commit(events, *delivery.receipts(Replace))
+    store = Store.open(lines.sparkSession, output)
+    return store.commit(events, *delivery.receipts(Replace)).logged("events")
 
 
 def adopt_log(log: DataFrame, output: str) -> Store:

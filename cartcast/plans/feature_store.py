@@ -26,9 +26,8 @@ FIRST_LOAD_REACH = timedelta(days=3_650)
 def build_snapshots(log: DataFrame, output: str) -> Store:
     """Replace the tables ``user``, ``item`` and ``user_item``, each ordered by its ids."""
     tables = snapshots(usable_events(log))
-    return Store.open(log.sparkSession, output).commit(
-        *(Replace(kind, rows.orderBy(*ENTITY_KEYS[kind])) for kind, rows in tables.items())
-    )
+    ordered = [Replace(kind, rows.orderBy(*ENTITY_KEYS[kind])) for kind, rows in tables.items()]
+    return Store.open(log.sparkSession, output).commit(*ordered).logged(*tables)
 
 
 def read_snapshots(store: Store) -> EntityTables:

@@ -3,9 +3,8 @@
 The registry is a store: its newest version is in production, and earlier ones stay loadable.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +51,11 @@ class GatePolicy:
         return Decision(self.prefer_tuned, self.minimum, name, GATE_METRICS[name], value, passed)
 
 
+def recorded_metrics(saved_models: Iterable[Store]) -> dict[str, Metrics]:
+    """The metrics that were saved with each model, by model name."""
+    return {saved.notes["model_name"]: saved.notes.get("metrics", {}) for saved in saved_models}
+
+
 def run_gate(
     trees: DataFrame, metrics: Mapping[str, Metrics], policies: Sequence[GatePolicy], output: str
 ) -> Store:
@@ -64,7 +68,9 @@ def run_gate(
     return Store.open(spark, output).commit(record, decisions=decisions)
 
 
-def promote(trees: DataFrame, decision: Decision, registry: Store, origin: Any = None) -> Store:
+def promote(
+    trees: DataFrame, decision: Decision, registry: Store, origin: str | None = None
+) -> Store:
     """Make the chosen model the registry's next version. Fails unless it passed and loads.
 
     ``origin`` names the run that made the model. Offering the production model's origin again

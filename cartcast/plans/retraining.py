@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cartcast.operators.scoring import TreeModel
 from cartcast.plans.evaluation import measure_models
 from cartcast.plans.event_log import preprocess
 from cartcast.plans.feature_store import build_snapshots, load_online_store, read_snapshots
-from cartcast.plans.promotion import Decision, GatePolicy, promote, run_gate
+from cartcast.plans.promotion import Decision, GatePolicy, promote, recorded_metrics, run_gate
 from cartcast.plans.training import SearchSettings, refit_best, train_baseline, tune
 from cartcast.plans.training_set import build_training_set
 from cartcast.scratch import materialize
@@ -69,7 +70,7 @@ class _Run:
     def output(self, stage: str) -> Store:
         return Store.open(self.spark, f"{self.folder}/{stage}")
 
-    def stage(self, name: str, job: Callable[..., Store], *inputs: object, **options: object) -> Store:
+    def stage(self, name: str, job: Callable[..., Store], *inputs: Any, **options: Any) -> Store:
         done = self.output(name)
         return done if done.version else job(*inputs, output=done.path, **options)
 
@@ -89,8 +90,7 @@ def retrain_and_promote(
     """
     spark = lines.sparkSession
     run = _Run(spark, run_folder)
-    log = run.stage("log", preprocess, lines)
-    events = log.read("events")
+    events = run.stage("log", preprocess, lines).read("events")
 
     def refresh_features() -> Store:
         built = run.stage("snapshots", build_snapshots, events)
@@ -101,14 +101,14 @@ def retrain_and_promote(
     train = partial(_train_and_promote, run, events, registry, settings)
     snapshots, decision = in_parallel(spark, [refresh_features, train])
 
-    splits = run.output("training_set")
+    entities, splits = snapshots.row_counts(), run.output("training_set").row_counts()
     summary = {
         "model_name": decision.model_name,
-        "events": log.rows_written("events"),
-        "users": snapshots.rows_written("user"),
-        "items": snapshots.rows_written("item"),
-        "pairs": snapshots.rows_written("user_item"),
-        **{f"{name}_rows": splits.rows_written(name) for name in splits.tables},
+        "events": events.count(),
+        "users": entities["user"],
+        "items": entities["item"],
+        "pairs": entities["user_item"],
+        **{f"{name}_rows": rows for name, rows in splits.items()},
         "val_pr_auc": run.output("baseline").notes["metrics"].get("val_pr_auc"),
         "promoted": decision.passed,
     }
@@ -205,8 +205,7 @@ def _train_and_promote(
         candidates.append(run.stage("tuned", refit_best, splits, tuning, baseline))
 
     trees = union_all(saved.read("trees") for saved in candidates)
-    metrics = {saved.notes["model_name"]: saved.notes["metrics"] for saved in candidates}
-    gate = run.stage("gate", run_gate, trees, metrics, [settings.gate])
+    gate = run.stage("gate", run_gate, trees, recorded_metrics(candidates), [settings.gate])
     decision = Decision(**gate.notes["decisions"][0])
     receipt = run.output("promotion")
     if decision.passed and not receipt.version:

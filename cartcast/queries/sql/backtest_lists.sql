@@ -22,7 +22,8 @@ WITH pooled AS (
         AND r.as_of > u.last_event_ts
     ASOF LEFT JOIN entity_timelines i ON i.entity_key = 'item:' || r.item_id
         AND r.as_of > i.last_event_ts
-    ASOF LEFT JOIN entity_timelines p ON p.entity_key = 'user_item:' || r.user_id || ':' || r.item_id
+    ASOF LEFT JOIN entity_timelines p
+        ON p.entity_key = 'user_item:' || r.user_id || ':' || r.item_id
         AND r.as_of > p.last_event_ts
 ), placed AS (
     SELECT * EXCLUDE (inputs, edges),
@@ -43,7 +44,8 @@ WITH pooled AS (
 ), scored AS (
     SELECT * FROM placed JOIN margins USING (cell)
 ), offered AS (
-    SELECT 'model:' || model_name AS ranker, week, user_id, item_id, candidate_pos, proba FROM scored
+    SELECT 'model:' || model_name AS ranker, week, user_id, item_id, candidate_pos, proba
+    FROM scored
     UNION ALL
     SELECT 'pool_order', week, user_id, item_id, candidate_pos, NULL FROM pooled
     UNION ALL

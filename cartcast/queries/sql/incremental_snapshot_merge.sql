@@ -2,7 +2,8 @@
 WITH added AS (
     SELECT kind, entity_id, count(*) AS added_events, max(event_ts) AS latest
     FROM (SELECT event_ts, unnest(['user', 'item', 'user_item']) AS kind,
-                 unnest([user_id::VARCHAR, item_id::VARCHAR, user_id || ':' || item_id]) AS entity_id
+                 unnest([user_id::VARCHAR, item_id::VARCHAR, user_id || ':' || item_id])
+                     AS entity_id
           FROM preprocess_events)
     GROUP BY ALL
 )

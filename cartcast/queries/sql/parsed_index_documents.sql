@@ -1,7 +1,8 @@
 -- The fields of every index document, with its users as a list in either layout.
 WITH objects AS (
-    SELECT doc_id, if(json_valid(doc_text), if(json_type(doc_text) = 'OBJECT', doc_text, NULL), NULL)
-                       ::JSON AS doc
+    SELECT doc_id,
+           if(json_valid(doc_text), if(json_type(doc_text) = 'OBJECT', doc_text::JSON, NULL), NULL)
+               AS doc
     FROM index_documents
 ), fields AS (
     SELECT doc_id, doc, (doc ->> 'popular_items')::JSON AS popular,

@@ -2,8 +2,10 @@
 WITH parsed AS (
     SELECT entity_key, event_count,
            if(regexp_full_match(text, '-?\d+(\.\d+)?'),
-              try_cast(regexp_extract(text, '-?\d+(\.\d{1,6})?') AS DECIMAL(30, 6)), NULL) AS number,
-           trunc(if(abs(number) < 100000000000, number * 1000000, number * 0.001))::HUGEINT AS epoch,
+              try_cast(regexp_extract(text, '-?\d+(\.\d{1,6})?') AS DECIMAL(30, 6)), NULL)
+               AS number,
+           trunc(if(abs(number) < 100000000000, number * 1000000, number * 0.001))::HUGEINT
+               AS epoch,
            if(regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3])(:[0-5]\d){2}'
                                       || '(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?'),
               epoch_us(try_cast(regexp_extract(text, '^.{10}(.{9}(\.\d{1,6})?)?') AS TIMESTAMP))

@@ -1,7 +1,6 @@
 """The candidate index at rest: JSON documents, one per line, optionally gzipped."""
 
 from dataclasses import replace
-from math import ceil
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ def save_index(store: Store, index: CandidateIndex, gzipped: bool = False) -> St
     """Write the index as the store's next version, noting how many users and items it holds."""
     recent = materialize(index.recent)
     users = recent.count()
-    documents = encode_index(replace(index, recent=recent), max(1, ceil(users / USERS_PER_DOCUMENT)))
+    documents = encode_index(replace(index, recent=recent), users // USERS_PER_DOCUMENT + 1)
     folder = store.new_folder("documents")
     documents.write.text(f"{store.path}/{folder}", compression="gzip" if gzipped else "none")
     return store.commit(documents=folder, users_indexed=users, popular_items=len(index.popular))

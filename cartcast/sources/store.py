@@ -11,20 +11,24 @@ versions stay readable. A store has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.errors import ConcurrentCommitError, InputError
+from cartcast.functions.columns import union_all
 from cartcast.session import in_parallel
 from cartcast.sources import files
 
+logger = logging.getLogger(__name__)
+
 # An upsert writes only the changed rows. After this many the table is rewritten in one piece,
 # which bounds the merging that a reader has to do.
 MAX_PENDING_UPSERTS = 16
@@ -63,7 +67,6 @@ class _Table:
     schema: dict
     folders: list[str]
     upsert_keys: list[str]
-    rows_written: int
 
 
 @dataclass(frozen=True)
@@ -101,10 +104,6 @@ class Store:
         """The rows of ``table``; before its first commit, no rows with the columns of ``like``."""
         return self.read(table) if table in self else like.where(F.lit(False))
 
-    def rows_written(self, table: str) -> int:
-        """How many rows the latest change to ``table`` brought."""
-        return self._table(table).rows_written
-
     def folders(self, table: str) -> list[str]:
         """Where the Parquet files of ``table`` lie, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._table(table).folders]
@@ -125,12 +124,24 @@ class Store:
         version = self.version + 1
         if not files.create_json(self.spark, _version_file(self.path, version), listing):
             raise ConcurrentCommitError(f"{self.path} already has a version {version}")
+        logger.info("Committed version %d of %s: %s", version, self.path, notes)
         return Store(self.spark, self.path, version, tables, notes)
 
+    def row_counts(self, *tables: str) -> dict[str, int]:
+        """The number of rows in each of the named tables, or in each of all."""
+        names = tables or tuple(self.tables)
+        tagged = [self.read(name).select(F.lit(name).alias("table")) for name in names]
+        counts = union_all(tagged).groupBy("table").count().collect() if tagged else []
+        return dict.fromkeys(names, 0) | dict(counts)
+
+    def logged(self, *tables: str) -> Store:
+        """Log how many rows the named tables hold, and return the store."""
+        logger.info("Rows in %s: %s", self.path, self.row_counts(*tables))
+        return self
+
     def report(self) -> dict[str, Any]:
-        """What a job has to say about this version: its notes and the rows it wrote."""
-        rows = {name: table.rows_written for name, table in self.tables.items()}
-        return {"path": self.path, "version": self.version, "rows_written": rows, **self.notes}
+        """What a job has to say about this version: its notes and the size of its tables."""
+        return {"path": self.path, "version": self.version, "rows": self.row_counts(), **self.notes}
 
     def _table(self, name: str) -> _Table:
         if name not in self.tables:
@@ -138,21 +149,19 @@ class Store:
         return self.tables[name]
 
     def _apply(self, change: Change) -> _Table:
-        folder, count = self._write(change.table, change.rows)
-        folders = [folder]
+        folders = [self._write(change.table, change.rows)]
         if not isinstance(change, Replace) and change.table in self:
-            folders = self.tables[change.table].folders + (folders if count else [])
+            folders = self.tables[change.table].folders + folders
         keys = list(change.keys) if isinstance(change, Upsert) else []
-        table = _Table(change.rows.schema.jsonValue(), folders, keys, count)
+        table = _Table(change.rows.schema.jsonValue(), folders, keys)
         if keys and len(folders) > 1 + MAX_PENDING_UPSERTS:
-            merged, _ = self._write(change.table, self._content(table))
-            return _Table(table.schema, [merged], keys, count)
+            return _Table(table.schema, [self._write(change.table, self._content(table))], keys)
         return table
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
-        folder, observed = self.new_folder(name), Observation()
-        rows.observe(observed, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
-        return folder, observed.get["rows"]
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self.new_folder(name)
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
@@ -166,7 +175,7 @@ class Store:
         numbered = (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts))
         newest_first = Window.partitionBy(*table.upsert_keys).orderBy(F.desc("_upsert"))
         changed = (
-            reduce(DataFrame.union, numbered)
+            union_all(numbered)
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_upsert", "_age")

@@ -15,7 +15,7 @@ from cartcast.streaming.runner import start
 def start_landing(
     spark: SparkSession, topic: Topic, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append valid messages to the table ``events``, and the others with their bytes to ``rejected``."""
+    """Append valid messages to the table ``events``, and the others, as sent, to ``rejected``."""
 
     def land(batch: DataFrame, store: Store) -> list[Change]:
         judged = materialize(judge_messages(batch))

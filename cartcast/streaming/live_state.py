@@ -58,7 +58,8 @@ def start_event_scoring(
 
     def score(batch: DataFrame, store: Store) -> list[Change]:
         arrivals = materialize(decode_messages(batch).drop("session_id"))
-        stored = {kind: store.read_or_empty(kind, like) for kind, like in snapshots(arrivals).items()}
+        layouts = snapshots(arrivals)
+        stored = {kind: store.read_or_empty(kind, like) for kind, like in layouts.items()}
         known = materialize(with_state(arrivals, before=restricted_to(stored, arrivals)))
         return [
             Append("scored", with_proba(_features_on_arrival(known), model)),
