@@ -82,19 +82,25 @@ def parse_iso_time(text: Column) -> Column:
     fraction and an optional ``Z`` or ``+HH:MM``. No zone means UTC. A plain cast would not do: it
     accepts ``2025`` and reads zoneless text in the session's zone.
     """
-    zone = F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0)
-    offset = _clock_seconds(zone.substr(2, 5)) * F.when(zone.startswith("-"), -1).otherwise(1)
+    sign, length = text.substr(-6, 1), F.length(text)
+    has_offset = (length > 19) & sign.isin("+", "-")
+    offset = _clock_seconds(text.substr(-5, 5)) * F.when(sign == "-", -1).otherwise(1)
+    zone_length = F.when(has_offset, 6).otherwise(text.endswith("Z").cast("int"))
+
     days = F.unix_date(text.substr(1, 10).try_cast("date")).cast("bigint")
-    seconds = days * SECONDS_PER_DAY + _clock_seconds(text.substr(12, 8)) - offset
-    micros = seconds * MICROS_PER_SECOND + _fraction_micros(text)
+    local = days * SECONDS_PER_DAY + _clock_seconds(text.substr(12, 8))
+    seconds = local - F.when(has_offset, offset).otherwise(0)
+    fraction = text.substr(F.lit(21), length - zone_length - 20)
+    micros = seconds * MICROS_PER_SECOND + _fraction_micros(fraction)
     return F.when(text.rlike(_ISO_TEXT), F.timestamp_micros(micros))
 
 
 def parse_stored_time(text: Column) -> Column:
     """A time from the online store, written as an epoch number or as ISO text; else null."""
     whole = F.regexp_extract(text, r"\d+", 0).try_cast("bigint")
+    fraction = F.regexp_extract(text, r"\.(\d+)", 1)
     magnitude = F.when(
-        whole < EPOCH_SECONDS_LIMIT, whole * MICROS_PER_SECOND + _fraction_micros(text)
+        whole < EPOCH_SECONDS_LIMIT, whole * MICROS_PER_SECOND + _fraction_micros(fraction)
     ).otherwise(F.call_function("div", whole, F.lit(1000)))
     epoch_time = F.timestamp_micros(magnitude * F.when(text.startswith("-"), -1).otherwise(1))
     time = F.when(text.rlike(_EPOCH_NUMBER), epoch_time).otherwise(parse_iso_time(text))
@@ -110,6 +116,6 @@ def _clock_seconds(clock: Column) -> Column:
     return hours * SECONDS_PER_HOUR + minutes * 60 + seconds
 
 
-def _fraction_micros(text: Column) -> Column:
-    """The first six digits after the decimal point, as microseconds."""
-    return F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").cast("bigint")
+def _fraction_micros(digits: Column) -> Column:
+    """The digits after a decimal point as microseconds; finer ones are dropped."""
+    return F.rpad(digits, 6, "0").try_cast("bigint")

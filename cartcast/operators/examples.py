@@ -1,7 +1,8 @@
 """Training examples: labels, the time split, thinning, and corrections for late events."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,15 @@ from pyspark.sql import functions as F
 from cartcast.functions.columns import named
 from cartcast.functions.events import cart_flag, is_example
 from cartcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, seconds_between
+from cartcast.operators.entities import snapshots
 from cartcast.operators.events import earliest_time, latest_time
-from cartcast.operators.history import with_history, with_history_as_of, with_next_purchase
+from cartcast.operators.features import with_state
+from cartcast.operators.history import (
+    feature_columns,
+    with_history,
+    with_history_as_of,
+    with_next_purchase,
+)
 from cartcast.operators.sampling import exact_sample
 from cartcast.schemas import (
     COUNT_FEATURES,
@@ -50,13 +58,27 @@ def labeled_examples(events: DataFrame, settings: ExampleSettings = ExampleSetti
 
     Other event types count as history. A label may look across the boundary of its split.
     """
-    examples = _label_and_split(with_history(events), events, settings)
+    examples = _label_and_split(with_history(events), _latest_example(events), settings)
     return examples.select(*EXAMPLE_COLUMNS, "seconds_to_purchase")
 
 
+def holdout_examples(events: DataFrame, settings: ExampleSettings = ExampleSettings()) -> DataFrame:
+    """The val and test rows of ``labeled_examples``.
+
+    Only their weeks are sorted and windowed. The rest of the log enters as per-entity totals.
+    """
+    end = _latest_example(events)
+    start = end and end - timedelta(days=settings.val_days + settings.test_days)
+    is_recent = F.col("event_ts") >= instant(start)
+    within = _label_and_split(with_history(events.where(is_recent)), end, settings)
+    rows = with_state(within, earlier=snapshots(events.where(~is_recent)))
+    earlier = feature_columns("earlier_{kind}_count", "earlier_{kind}_last", "event_ts")
+    return rows.withColumns(_joined_with(earlier)).select(*EXAMPLE_COLUMNS)
+
+
 def example_labels(events: DataFrame, settings: ExampleSettings = ExampleSettings()) -> DataFrame:
     """``labeled_examples`` without the history features, in a single shuffle."""
-    return _label_and_split(with_next_purchase(events), events, settings)
+    return _label_and_split(with_next_purchase(events), _latest_example(events), settings)
 
 
 def thin_negatives(train: DataFrame, settings: ExampleSettings = ExampleSettings()) -> DataFrame:
@@ -132,25 +154,34 @@ def corrected_examples(
 
     late_wait = seconds_between("event_ts", "next_purchase_ts")
     wait = F.least("previous.seconds_to_purchase", F.when(late_wait <= horizon, late_wait))
-    counts = {name: F.expr(f"previous.{name} + {name}") for name in COUNT_FEATURES.values()}
-    recencies = {name: _more_recent(f"previous.{name}", name) for name in RECENCY_FEATURES.values()}
+    features = _joined_with({name: F.col(f"previous.{name}") for name in HISTORY_FEATURES})
     return (
         with_history_as_of(within_reach, late_events, clock="event_ts")
-        .select(*within_reach.columns, *named({**counts, **recencies, "seconds_to_purchase": wait}))
+        .select(*within_reach.columns, *named(features), wait.alias("seconds_to_purchase"))
         .withColumn("label", purchase_label(horizon_hours))
         .where(~F.struct(*revised).eqNullSafe(F.col("previous")))
         .select(*examples.columns, "previous")
     )
 
 
-def _more_recent(*recencies: str) -> Column:
-    known = (F.nullif(recency, F.lit(NO_HISTORY)) for recency in recencies)
-    return F.coalesce(F.least(*known), F.lit(NO_HISTORY))
+def _joined_with(other: Mapping[str, Column]) -> dict[str, Column]:
+    """The row's six features once the separate events behind ``other`` count as well."""
+
+    def more_recent(*recencies: Column) -> Column:
+        known = (F.when(recency != NO_HISTORY, recency) for recency in recencies)
+        return F.coalesce(F.least(*known), F.lit(NO_HISTORY))
+
+    counts = {name: F.col(name) + other[name] for name in COUNT_FEATURES.values()}
+    return counts | {n: more_recent(F.col(n), other[n]) for n in RECENCY_FEATURES.values()}
+
+
+def _latest_example(events: DataFrame) -> datetime | None:
+    return latest_time(events.where(is_example()))
 
 
-def _label_and_split(rows: DataFrame, events: DataFrame, settings: ExampleSettings) -> DataFrame:
-    """Keep the examples among ``rows``. Splits count back from the latest example in ``events``."""
-    age = seconds_between("event_ts", instant(latest_time(events.where(is_example()))))
+def _label_and_split(rows: DataFrame, end: datetime | None, settings: ExampleSettings) -> DataFrame:
+    """Keep the examples among ``rows``. Splits count back from ``end``."""
+    age = seconds_between("event_ts", instant(end))
     split = (
         F.when(age <= settings.test_days * SECONDS_PER_DAY, "test")
         .when(age <= (settings.test_days + settings.val_days) * SECONDS_PER_DAY, "val")

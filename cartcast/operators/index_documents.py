@@ -18,6 +18,7 @@ from cartcast.operators.retrieval import (
     candidate_pool,
     pool_limit,
 )
+from cartcast.operators.skew import on_all_cores
 
 FORMAT_VERSION = 1
 
@@ -51,7 +52,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     text = F.col("doc_text")
     one_object = F.isnotnull(parse_json_object(text))
     content = F.coalesce(_parse(text, _USERS_AS_LIST), _parse(text, _USERS_AS_OBJECT))
-    parsed = documents.select("doc_id", evaluated_once(doc=F.when(one_object, content)))
+    parsed = on_all_cores(documents).select(
+        "doc_id", evaluated_once(doc=F.when(one_object, content))
+    )
 
     lacks_an_id = F.expr(
         """exists(doc.popular_items, item -> item IS NULL)

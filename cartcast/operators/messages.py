@@ -9,6 +9,7 @@ from cartcast.functions.columns import ColumnOrName, evaluated_once, first_failu
 from cartcast.functions.events import has_unknown_type
 from cartcast.functions.text import parse_json_object
 from cartcast.functions.times import MICROS_PER_SECOND, instant, parse_iso_time
+from cartcast.operators.skew import on_all_cores
 from cartcast.schemas import MESSAGE_ID, PAIR
 
 # The fields of a message, in the order in which they are written.
@@ -31,7 +32,8 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     text = F.col("text")
     payload = F.when(text.rlike(_COMPACT_MESSAGE), _cut_compact(text)).otherwise(_parse_any(text))
     return (
-        messages.withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
+        on_all_cores(messages)
+        .withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
         .select(*messages.columns, evaluated_once(payload=payload))
         .select("*", evaluated_once(event_ts=parse_iso_time(F.col("payload.time_text"))))
         .select(*messages.columns, "payload.*", "event_ts")

@@ -7,7 +7,7 @@ are exact whatever it holds.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import Literal, NamedTuple
@@ -31,6 +31,9 @@ MAX_SLICES = 65_536
 # Even well compressed, a row with a unique id takes this much. Tiny inputs are not counted.
 _MIN_BYTES_PER_ROW = 2
 
+# Spark reads no file in pieces smaller than the first; input under the second is not worth moving.
+_MIN_SPLIT_BYTES, _TINY_BYTES = 4 * 2**20, 2**19
+
 _MERGE_WITH_CARRY = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "max": "greatest({0}, {1})",
@@ -83,15 +86,11 @@ def with_running(rows: DataFrame, order: Sequence[str], totals: Sequence[Running
     for total in totals:
         by_keys[total.keys].append(total)
 
-    types = dict(rows.dtypes)
-    place = [f"unix_micros({name})" if types[name] == "timestamp" else name for name in order]
-    sample = _Sample.draw(rows, list(by_keys), place)
-
+    sample = _Sample.draw(rows, list(by_keys), _place(rows, order))
     result = rows
     for keys, group in by_keys.items():
         if cuts := sample.cuts(keys):
-            slice_number = _slice_number(rows, keys, place, cuts)
-            result = _running_in_slices(result, rows, slice_number, order, group)
+            result = _running_in_slices(result, rows, order, group, cuts)
         else:
             result = result.selectExpr(
                 "*", *(_merged(t, t.over(t.value, keys, order), "NULL") for t in group)
@@ -152,6 +151,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to be read by every core, ahead of costly parsing.
+
+    Large inputs, tiny ones and streams are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
 @dataclass(frozen=True)
 class _Sample:
     """For some random rows: the hash of each set of keys, and the row's place in the order."""
@@ -197,7 +207,13 @@ def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns) or 0})"
 
 
-def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+def _place(rows: DataFrame, order: Sequence[str]) -> list[str]:
+    """The order as expressions whose values survive a trip through JSON."""
+    types = dict(rows.dtypes)
+    return [f"unix_micros({name})" if types[name] == "timestamp" else name for name in order]
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
@@ -206,40 +222,42 @@ def _slice_count(keys: Sequence[str], slices: dict[int, int]) -> Column:
     counts = F.map_from_arrays(
         literal(list(slices), "array<bigint>"), literal(list(slices.values()), "array<bigint>")
     )
-    return F.when(_is_among(keys, list(slices)), counts[F.expr(_hash(keys))]).otherwise(1)
+    return F.when(_is_among(keys, slices), counts[F.expr(_hash(keys))]).otherwise(1)
 
 
-def _slice_number(
+def _with_slice(
     rows: DataFrame, keys: Sequence[str], place: Sequence[str], cuts: Sequence[tuple]
-) -> Column:
-    """For a row of a heavy key, how many cuts lie at or before it (by binary search); else -1."""
+) -> DataFrame:
+    """Add ``_slice``: for a row of a heavy key, how many cuts lie at or before it; else 0.
+
+    This is a binary search with one projection per step, which keeps it in generated code. Each
+    step holds only the cuts that it can arrive at.
+    """
     parts = {f"c{n}": part for n, part in enumerate((_hash(keys), *place))}
     point = F.expr(f"struct({', '.join(f'{part} AS {name}' for name, part in parts.items())})")
-    point_type = rows.select(point).dtypes[0][1]
-    points = literal([dict(zip(parts, cut)) for cut in cuts], f"array<{point_type}>")
-    strides = literal([2**bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(points, further) <= point, further).otherwise(passed)
-
-    heavy = _is_among(keys, sorted({cut[0] for cut in cuts}))
-    return F.when(heavy, F.aggregate(strides, F.lit(0), advance)).otherwise(-1)
+    heavy = _is_among(keys, {cut[0] for cut in cuts})
+    rows = rows.withColumns({"_point": F.when(heavy, point), "_slice": F.lit(0)})
+    points_type = f"array<{rows.schema['_point'].dataType.simpleString()}>"
+    for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        reachable = [dict(zip(parts, cut)) for cut in cuts[stride - 1 :: 2 * stride]]
+        passed = F.col("_point") >= F.get(literal(reachable, points_type), "_slice")
+        rows = rows.withColumn("_slice", F.expr("2 * _slice") + F.when(passed, 1).otherwise(0))
+    return rows.drop("_point")
 
 
 def _running_in_slices(
     result: DataFrame,
     source: DataFrame,
-    slice_number: Column,
     order: Sequence[str],
     totals: Sequence[Running],
+    cuts: Sequence[tuple],
 ) -> DataFrame:
     """Window ``result`` within slices and add the carry, which is aggregated from ``source``."""
-    keys = totals[0].keys
+    keys, place = totals[0].keys, _place(source, order)
     sliced_keys = [*keys, "_slice"]
+    heavy_rows = source.where(_is_among(keys, {cut[0] for cut in cuts}))
     carry = (
-        source.withColumn("_slice", slice_number)
-        .where("_slice >= 0")
+        _with_slice(heavy_rows, keys, place, cuts)
         .groupBy(*sliced_keys)
         .agg(*(F.expr(f"{t.function}({t.value}) AS {t.name}") for t in totals))
         .selectExpr(
@@ -247,7 +265,7 @@ def _running_in_slices(
             *(f"{t.over(t.name, keys, ['_slice'])} AS _carry_{t.name}" for t in totals),
         )
     )
-    within = result.withColumn("_slice", slice_number).selectExpr(
+    within = _with_slice(result, keys, place, cuts).selectExpr(
         "*", *(f"{t.over(t.value, sliced_keys, order)} AS _within_{t.name}" for t in totals)
     )
     # The carry has one row per slice of a heavy key: at most about 2 * MAX_SLICES.

@@ -1,17 +1,22 @@
 """Inputs that many queries derive from a dataset."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators.entities import by_kind, live_state, snapshots
 from cartcast.operators.events import usable_events
-from cartcast.operators.examples import labeled_examples
+from cartcast.operators.examples import holdout_examples, labeled_examples
 from cartcast.operators.features import FeatureSources
 from cartcast.operators.messages import decode_messages
+from cartcast.operators.retrieval import CandidateIndex, build_index
 from cartcast.operators.scoring import TreeModel
 from cartcast.plans.training import BASELINE
 from cartcast.scratch import materialize
+from cartcast.session import in_parallel
 from cartcast.sources.dataset import read_table
 from cartcast.sources.models import load_model, load_models
 
@@ -19,6 +24,13 @@ from cartcast.sources.models import load_model, load_models
 CLOCK = datetime(2025, 5, 6, tzinfo=timezone.utc)
 
 
+def together(
+    spark: SparkSession, data_dir: str, *needed: Callable[[SparkSession, str], Any]
+) -> list[Any]:
+    """Prepare several of this module's inputs side by side."""
+    return in_parallel(spark, [partial(prepare, spark, data_dir) for prepare in needed])
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable events of the stored log."""
     return usable_events(read_table(spark, data_dir, "event_log"))
@@ -29,6 +41,16 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_examples(events(spark, data_dir))
 
 
+def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled examples of the val and test weeks."""
+    return holdout_examples(events(spark, data_dir))
+
+
+def candidate_index(spark: SparkSession, data_dir: str) -> CandidateIndex:
+    """The candidate index over the whole log."""
+    return build_index(events(spark, data_dir))
+
+
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the valid live messages."""
     return decode_messages(read_table(spark, data_dir, "event_messages"))

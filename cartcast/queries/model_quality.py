@@ -1,11 +1,12 @@
 """How well the stored models tell purchases from other examples."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.times import utc_date
 from cartcast.operators import classification
 from cartcast.operators.calibration import calibrate
-from cartcast.operators.examples import SPLITS
 from cartcast.operators.scoring import scored_by_each
 from cartcast.plans.evaluation import measure_models
 from cartcast.plans.promotion import GatePolicy, run_gate
@@ -17,26 +18,27 @@ from cartcast.sources.dataset import read_table
 
 def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every labelled example with each stored model."""
-    scored = _scored(spark, data_dir, *SPLITS)
+    scored = _scored(spark, data_dir, inputs.examples)
     return scored.select("model_name", "event_seq", "split", "label", "margin", "proba")
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's exact ROC AUC, average precision and log loss on val and test."""
-    scored = _scored(spark, data_dir, "val", "test")
+    scored = _scored(spark, data_dir, inputs.holdout)
     return classification.classifier_metrics(scored, ["model_name", "split"])
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much each other model gains over the baseline on the test week."""
-    scored = _scored(spark, data_dir, "test")
+    scored = _scored(spark, data_dir, inputs.holdout).where("split = 'test'")
     metrics = classification.classifier_metrics(scored, ["model_name", "split"])
     return classification.gains_over(metrics, BASELINE).drop("split")
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each model's full precision-recall and ROC curve on test, to choose a threshold."""
-    return classification.precision_recall_curve(_scored(spark, data_dir, "test"), ["model_name"])
+    scored = _scored(spark, data_dir, inputs.holdout).where("split = 'test'")
+    return classification.precision_recall_curve(scored, ["model_name"])
 
 
 def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     Tree scores tie so often that counting distinct scores costs no more than binning them would,
     so the estimate is in fact exact.
     """
-    dated = _scored(spark, data_dir, *SPLITS).withColumn("event_date", utc_date("event_ts"))
+    dated = _scored(spark, data_dir, inputs.examples).withColumn("event_date", utc_date("event_ts"))
     return classification.classifier_metrics(dated, ["model_name", "event_date"]).selectExpr(
         "model_name", "event_date", "examples", "positives", "roc_auc AS roc_auc_estimate"
     )
@@ -53,13 +55,13 @@ def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the correction that turns each model's scores into true purchase probabilities."""
-    return calibrate(inputs.examples(spark, data_dir), inputs.stored_models(spark, data_dir))
+    return calibrate(*inputs.together(spark, data_dir, inputs.holdout, inputs.stored_models))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record which stored model four gate policies would choose, and whether it would pass."""
-    holdout = inputs.examples(spark, data_dir).where("split != 'train'")
-    measured = measure_models(holdout, inputs.stored_models(spark, data_dir))
+    holdout, models = inputs.together(spark, data_dir, inputs.holdout, inputs.stored_models)
+    measured = measure_models(holdout, models)
     # Stored models are final: they are not refitted before they are judged on test.
     metrics = {
         name: {**values, "final_test_pr_auc": values.get("test_pr_auc")}
@@ -70,7 +72,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_gate(trees, metrics, policies, scratch_folder(spark, "gate")).read("decisions")
 
 
-def _scored(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    examples = inputs.examples(spark, data_dir)
-    chosen = examples.where(examples["split"].isin(*splits))
-    return scored_by_each(chosen, inputs.stored_models(spark, data_dir))
+def _scored(
+    spark: SparkSession, data_dir: str, examples: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    return scored_by_each(*inputs.together(spark, data_dir, examples, inputs.stored_models))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.operators import requests, serving
 from cartcast.operators.entities import by_kind
 from cartcast.operators.features import FeatureSources
-from cartcast.operators.retrieval import build_index
 from cartcast.plans import serving as jobs
 from cartcast.queries import inputs
 from cartcast.schemas import FEATURES
@@ -22,22 +21,19 @@ def resolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every prediction request with the production model's purchase probability."""
-    stored = jobs.answer_predictions(
-        read_table(spark, data_dir, "predict_requests"),
-        inputs.production_model(spark, data_dir),
-        inputs.feature_sources(spark, data_dir),
-        scratch_folder(spark, "predictions"),
+    asked = read_table(spark, data_dir, "predict_requests")
+    model, sources = inputs.together(
+        spark, data_dir, inputs.production_model, inputs.feature_sources
     )
-    return stored.read("answers")
+    output = scratch_folder(spark, "predictions")
+    return jobs.answer_predictions(asked, model, sources, output).read("answers")
 
 
 def predict_during_store_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the prediction requests without snapshots, falling back to the callers' features."""
-    answers = serving.predict(
-        read_table(spark, data_dir, "predict_requests"),
-        inputs.production_model(spark, data_dir),
-        FeatureSources(live=by_kind(inputs.final_live_state(spark, data_dir))),
-    )
+    asked = read_table(spark, data_dir, "predict_requests")
+    model, live = inputs.together(spark, data_dir, inputs.production_model, inputs.final_live_state)
+    answers = serving.predict(asked, model, FeatureSources(live=by_kind(live)))
     return answers.select("request_id", "feature_source", "proba", "error")
 
 
@@ -56,7 +52,7 @@ def parse_candidate_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each valid recommendation request into its own list, or else its user's pool."""
     asked = read_table(spark, data_dir, "recommend_requests")
-    listed = serving.with_candidate_lists(asked, build_index(inputs.events(spark, data_dir)))
+    listed = serving.with_candidate_lists(asked, inputs.candidate_index(spark, data_dir))
     return serving.explode_candidates(listed).select(
         "request_id", "candidate_pos", "item_id", "is_addtocart", "request_mode"
     )
@@ -64,13 +60,12 @@ def resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid recommendation request with its likeliest purchases."""
-    stored = jobs.answer_recommendations(
-        read_table(spark, data_dir, "recommend_requests"),
-        inputs.production_model(spark, data_dir),
-        build_index(inputs.events(spark, data_dir)),
-        inputs.feature_sources(spark, data_dir),
-        scratch_folder(spark, "recommendations"),
+    asked = read_table(spark, data_dir, "recommend_requests")
+    model, index, sources = inputs.together(
+        spark, data_dir, inputs.production_model, inputs.candidate_index, inputs.feature_sources
     )
+    output = scratch_folder(spark, "recommendations")
+    stored = jobs.answer_recommendations(asked, model, index, sources, output)
     return stored.read("ranked").select(*serving.RANKED_COLUMNS)
 
 
