@@ -77,6 +77,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "tuning-trials": {"default": 0, "type": int, "help": "also tune, with this many trials"},
     "top-k": {"default": DEFAULT_TOP_K, "type": int},
     "k": {"default": DEFAULT_KS, "type": int, "nargs": "+"},
+    "days": {"default": 7.0, "type": float, "help": "the length of the backtest's period"},
+    "max-users": {"default": None, "type": int, "help": "evaluate only the lowest user ids"},
     "name": {"help": "a function of cartcast.queries, such as monitoring.feature_drift"},
     "data-dir": {"help": "the dataset folder"},
 }
@@ -266,11 +268,12 @@ def _recommend_all(call: _Call) -> Store:
     )
 
 
-@_command("evaluate", "log model model-name output k", IndexSettings)
+@_command("evaluate", "log model model-name output k days max-users", IndexSettings)
 def _evaluate(call: _Call) -> Store:
     """Backtest a model's recommendations on the log's last week."""
+    settings = call.settings(IndexSettings)
     return evaluation.evaluate_recommender(
-        call.events(), call.scorer(), call.output, call.k, call.settings(IndexSettings)
+        call.events(), call.scorer(), call.output, call.k, settings, call.days, call.max_users
     )
 
 

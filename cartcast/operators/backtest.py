@@ -44,9 +44,16 @@ class Backtest:
         periods: Sequence[Period],
         top_k: int,
         settings: IndexSettings = IndexSettings(),
+        max_users: int | None = None,
     ) -> "Backtest":
-        """Build pools large enough for ``top_k`` items. They carry the buyer's ``truth_size``."""
+        """Build pools large enough for ``top_k`` items. They carry the buyer's ``truth_size``.
+
+        For a quick look, ``max_users`` keeps only that many buyers, those with the lowest ids.
+        """
         purchases = materialize(bought_pairs(events, periods))
+        if max_users is not None:
+            lowest = purchases.select("user_id").distinct().orderBy("user_id").limit(max_users)
+            purchases = purchases.where(F.col("user_id") <= lowest.agg(F.max("user_id")).first()[0])
         buyers = purchases.groupBy(*POOL_KEYS).agg(F.count("*").alias("truth_size"))
         starts = [period.start for period in periods]
         pools = past_pools(events, buyers, starts, settings.pool_limit(top_k), settings)

@@ -1,17 +1,27 @@
 """Signs that a model no longer meets the data it was trained for."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.times import SECONDS_PER_HOUR, instant, seconds_between
+from cartcast.operators.classification import classifier_metrics
 from cartcast.operators.events import latest_time
 from cartcast.operators.examples import SPLITS
 from cartcast.operators.history import with_history_as_of, with_purchase_after
 from cartcast.operators.monitoring import PREDICT_PATH, SCORE_BOUNDS
+from cartcast.operators.scoring import TreeModel, scored_by_each
 from cartcast.operators.skew import Running, with_running
-from cartcast.schemas import FEATURES, HISTORY_FEATURES, PAIR
+from cartcast.schemas import (
+    COUNT_FEATURES,
+    FEATURES,
+    HISTORY_FEATURES,
+    NO_HISTORY,
+    PAIR,
+    RECENCY_FEATURES,
+)
 from cartcast.scratch import materialize
 
 # Served and true feature values closer than this count as equal: half a millisecond of recency.
@@ -106,3 +116,25 @@ def training_serving_skew(resolved: DataFrame, events: DataFrame) -> DataFrame:
             F.avg("gap").alias("mean_abs_diff"),
         )
     )
+
+
+def missing_history_impact(examples: DataFrame, models: Iterable[TreeModel]) -> DataFrame:
+    """Each model's metrics when the history of the user, of the item or of both is ``missing``.
+
+    That is what serving feeds the model when live state knows only one side of a pair, or no
+    store knows either. The pair's own history is gone in all three cases; ``none`` is the control.
+    """
+    missing = F.col("missing")
+    hidden = {
+        "user": missing.isin("user", "both"),
+        "item": missing.isin("item", "both"),
+        "user_item": missing != "none",
+    }
+    blanked = {
+        names[kind]: F.when(is_hidden, default).otherwise(F.col(names[kind]))
+        for kind, is_hidden in hidden.items()
+        for names, default in ((COUNT_FEATURES, 0), (RECENCY_FEATURES, NO_HISTORY))
+    }
+    cases = examples.withColumn("missing", F.explode(F.lit(["none", "user", "item", "both"])))
+    scored = scored_by_each(cases.withColumns(blanked), models)
+    return classifier_metrics(scored, ["model_name", "missing"])

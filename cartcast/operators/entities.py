@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.columns import union_all
 from cartcast.functions.events import entity_id, entity_key
 from cartcast.operators.history import LAST_ARRIVAL
+from cartcast.operators.skew import Lookup, with_lookups
 from cartcast.schemas import ENTITY_KEYS, PAIR
 
 # For each kind of entity, a table with its id columns, ``event_count`` and ``last_event_ts``.
@@ -69,30 +70,27 @@ def stacked(tables: EntityTables) -> DataFrame:
     )
 
 
-def restricted_to(tables: EntityTables, rows: DataFrame) -> EntityTables:
-    """Only the entities that ``rows`` mention.
+def snapshot_changes(stored: EntityTables, new_events: DataFrame) -> DataFrame:
+    """The new snapshot of every entity that ``new_events`` touch, and what they added to it.
 
-    If ``rows`` are few, Spark broadcasts their ids, and large tables are scanned but not shuffled.
+    All kinds are in one table, which ``by_kind`` splits.
     """
-    return {
-        kind: tables[kind].join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        for kind, keys in ENTITY_KEYS.items()
-    }
-
-
-def snapshot_changes(stored: EntityTables, new_events: DataFrame) -> EntityTables:
-    """The new snapshot rows of the entities that ``new_events`` touch, with ``added_events``."""
-    touched, added = restricted_to(stored, new_events), snapshots(new_events)
-    return {
-        kind: union_all([touched[kind], added[kind].withColumn("added", F.col("event_count"))])
-        .groupBy(*keys)
-        .agg(
-            F.sum("event_count").alias("event_count"),
-            F.max("last_event_ts").alias("last_event_ts"),
-            F.sum("added").alias("added_events"),
+    changes = []
+    for kind, added in snapshots(new_events).items():
+        keys = ENTITY_KEYS[kind]
+        before = stored[kind].select(*keys, F.struct("event_count", "last_event_ts").alias("was"))
+        changes.append(
+            with_lookups(added, Lookup(before, keys)).select(
+                F.lit(kind).alias("kind"),
+                entity_id(kind).alias("entity_id"),
+                F.expr("if(was IS NULL, 'inserted', 'updated') AS action"),
+                F.expr("event_count AS added_events"),
+                F.expr("event_count + coalesce(was.event_count, 0) AS event_count"),
+                F.expr("greatest(last_event_ts, was.last_event_ts) AS last_event_ts"),
+                *keys,
+            )
         )
-        for kind, keys in ENTITY_KEYS.items()
-    }
+    return union_all(changes)
 
 
 def merged_state(snapshot_tables: EntityTables, live: DataFrame) -> DataFrame:

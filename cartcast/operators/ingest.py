@@ -91,3 +91,13 @@ def clean_events(lines: DataFrame, files: DataFrame, first_seq: int = 0) -> Data
     Repeated lines, negative ids and unknown types stay.
     """
     return parse_lines(lines, files, first_seq).where("error IS NULL").select(*EVENT_COLUMNS)
+
+
+def dropped_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file and reason: how many data lines ``clean_events`` leaves out, and the first one."""
+    return (
+        parse_lines(lines, files)
+        .where("error IS NOT NULL")
+        .groupBy("file_name", "error")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
+    )

@@ -1,4 +1,4 @@
-"""Describing the event log: data quality, distinct counts, heavy keys and feature ranges."""
+"""Describing log and topic: data quality, distinct counts, heavy keys and feature ranges."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.columns import union_all
 from cartcast.functions.events import has_unknown_type, is_usable
-from cartcast.functions.times import utc_date
+from cartcast.functions.times import seconds_between, utc_date
 from cartcast.operators.events import usable_events
 from cartcast.operators.skew import Running, with_running
 from cartcast.schemas import ENTITY_KEYS, HISTORY_FEATURES
@@ -19,6 +19,8 @@ _DISTINCT_SKETCH_BITS = 14
 # Task sketches are merged in this many groups first, so that no one task merges them all.
 _MERGE_GROUPS = 256
 
+_LATENESS_SECONDS = {"over_a_minute": 60, "over_an_hour": 3_600, "over_a_day": 86_400}
+
 
 def daily_quality(log: DataFrame) -> DataFrame:
     """Per UTC day: rows, and those unusable, of unknown type, repeated or logged out of order.
@@ -114,3 +116,19 @@ def feature_quantiles(
         .select("split", "feature", "examples", F.inline(F.arrays_zip("pct", "estimate")))
         .select("split", "feature", "pct", "examples", "estimate")
     )
+
+
+def message_lateness(judged: DataFrame) -> DataFrame:
+    """Per topic partition: missing offsets, refused messages, and how late valid events arrive.
+
+    A late event moves live recency backwards, and one from the future pins it at 0.
+    """
+    delay = F.when(F.isnull("error"), seconds_between("event_ts", "received_ts"))
+    return judged.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.expr("max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets"),
+        F.count("error").alias("rejected"),
+        F.count_if(delay < 0).alias("from_the_future"),
+        *(F.count_if(delay > limit).alias(name) for name, limit in _LATENESS_SECONDS.items()),
+        F.max(delay).alias("max_delay_sec"),
+    )

@@ -38,16 +38,16 @@ def window_quantiles(
     wanted = (
         binned.groupBy("tick", "bin")
         .count()
-        .selectExpr("bin", "count", f"explode(sequence(tick, tick + {reach})) AS last_tick")
+        .selectExpr("*", f"explode(sequence(tick, tick + {reach})) AS last_tick")
         .groupBy("last_tick", "bin")
-        .agg(F.sum("count").alias("in_bin"))
+        .agg(*map(F.expr, ["sum(count) AS in_bin", "min(tick) AS low", "max(tick) AS high"]))
         .selectExpr(
             "*",
             "sum(in_bin) OVER (PARTITION BY last_tick ORDER BY bin) - in_bin AS below",
             "sum(in_bin) OVER (PARTITION BY last_tick) AS total",
         )
         .where(holds_a_position)
-        .selectExpr("*", f"explode(sequence(last_tick - {reach}, last_tick)) AS tick")
+        .selectExpr("last_tick", "total", "bin", "below", "explode(sequence(low, high)) AS tick")
     )
 
     near = materialize(

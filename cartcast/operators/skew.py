@@ -28,6 +28,9 @@ SAMPLES_PER_SLICE = 16
 # Bounds the sample (a million narrow rows) and everything broadcast here, whatever the input.
 MAX_SLICES = 65_536
 
+# A table is narrowed to the keys of at most this many rows: two ids each, 16 MB in all.
+_MAX_NARROWING_KEYS = 1_000_000
+
 # Even well compressed, a row with a unique id takes this much. Tiny inputs are not counted.
 _MIN_BYTES_PER_ROW = 2
 
@@ -103,6 +106,9 @@ def with_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     Only the table rows of heavy keys are replicated. A table that Spark will broadcast, because
     it is under the session's threshold, needs no salt, and then ``rows`` is not sampled either.
+    If instead ``rows`` are few, as in a micro-batch, a large table is first narrowed to their
+    keys, so that it is scanned but not shuffled.
+
     The salt is a hash of the whole row, which unlike a random one is the same when a lost task
     runs again. So ``rows`` should keep a column that tells copies apart.
     """
@@ -110,8 +116,12 @@ def with_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     key_sets = list(dict.fromkeys(x.keys for x, large in zip(lookups, shuffled) if large))
     sample = _Sample.draw(rows, key_sets)
     row_hash = F.expr(_hash(rows.columns))
+    few = key_sets and sample.total <= _MAX_NARROWING_KEYS and _under_broadcast_threshold(rows)
+    asked = {keys: rows.select(*keys).distinct() for keys in key_sets if few}
 
     for (table, keys, how), large in zip(lookups, shuffled):
+        if large and few:
+            table = table.join(asked[keys], list(keys), "left_semi")
         slices = sample.slices_of_heavy_keys(keys) if large else {}
         if not slices:
             rows = rows.join(table, list(keys), how)
@@ -164,8 +174,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sample:
-    """For some random rows: the hash of each set of keys, and the row's place in the order."""
+    """For some random rows: the hash of each set of keys, and the row's place in the order.
+
+    ``total`` counts all rows; it is 0 for an input too tiny to be counted.
+    """
 
+    total: int
     hashes: dict[tuple[str, ...], list[int]]
     places: list[tuple]
     rows_per_slice: int
@@ -181,13 +195,13 @@ class _Sample:
         wanted = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
         slices = min(total // smallest, wanted)
         if slices < 2:
-            return cls({keys: [] for keys in key_sets}, [], 1)
+            return cls(total, {keys: [] for keys in key_sets}, [], 1)
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / total)
         narrow = rows.selectExpr(*map(_hash, key_sets), *place)
         drawn = narrow.sample(fraction, seed=0).collect()
         hashes = {keys: [row[n] for row in drawn] for n, keys in enumerate(key_sets)}
         places = [row[len(key_sets) :] for row in drawn]
-        return cls(hashes, places, min(SAMPLES_PER_SLICE, ceil(total / slices)))
+        return cls(total, hashes, places, min(SAMPLES_PER_SLICE, ceil(total / slices)))
 
     def slices_of_heavy_keys(self, keys: tuple[str, ...]) -> dict[int, int]:
         """How many slices each key hash needs, for those that need several; heaviest first."""

@@ -8,14 +8,14 @@ from cartcast.functions.times import instant, zoned
 from cartcast.operators import online_store
 from cartcast.operators.entities import (
     EntityTables,
+    by_kind,
     merged_state,
     snapshot_changes,
     snapshots,
-    stacked,
 )
 from cartcast.operators.events import usable_events
 from cartcast.plans.event_log import Delivery
-from cartcast.schemas import ENTITY_KEYS
+from cartcast.schemas import ENTITY_KEYS, PAIR
 from cartcast.scratch import materialize
 from cartcast.sources.store import Replace, Store, Upsert
 
@@ -43,19 +43,9 @@ def merge_delivery(lines: DataFrame, snapshots_path: str) -> Store:
     store = Store.open(lines.sparkSession, snapshots_path)
     stored = read_snapshots(store)
     delivery = Delivery.new_to(store, lines)
-    changed = snapshot_changes(stored, delivery.events)
-    upserts = [
-        Upsert(kind, rows.drop("added_events"), ENTITY_KEYS[kind]) for kind, rows in changed.items()
-    ]
-    changes = stacked(changed).selectExpr(
-        "kind",
-        "entity_id",
-        "if(event_count > added_events, 'updated', 'inserted') AS action",
-        "added_events",
-        "event_count",
-        "last_event_ts",
-    )
-    return store.commit(*upserts, Replace("changes", changes), *delivery.receipts())
+    changes = materialize(snapshot_changes(stored, delivery.events))
+    upserts = [Upsert(kind, rows, ENTITY_KEYS[kind]) for kind, rows in by_kind(changes).items()]
+    return store.commit(*upserts, Replace("changes", changes.drop(*PAIR)), *delivery.receipts())
 
 
 def adopt_online_store(exported: DataFrame, output: str, loaded_until: datetime) -> Store:

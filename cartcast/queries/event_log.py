@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import profiling
-from cartcast.operators.ingest import FILE_REPORT
+from cartcast.operators.ingest import FILE_REPORT, dropped_lines
+from cartcast.operators.messages import judge_messages
 from cartcast.plans import event_log
 from cartcast.queries import inputs
 from cartcast.schemas import MESSAGES
@@ -27,6 +28,12 @@ def preprocess_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read("events").drop("event_seq")
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the lines of accepted files that did not become events, by file and reason."""
+    lines = read_table(spark, data_dir, "event_csv_lines")
+    return dropped_lines(lines, event_log.check_delivery(lines))
+
+
 def append_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to a stored copy of the log, and reconcile its rows per day."""
     log = event_log.adopt_log(inputs.events(spark, data_dir), scratch_folder(spark, "log"))
@@ -50,6 +57,11 @@ def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.daily_quality(read_table(spark, data_dir, "event_log"))
 
 
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for each topic partition how complete, valid and timely its messages are."""
+    return profiling.message_lateness(judge_messages(read_table(spark, data_dir, "event_messages")))
+
+
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily and cumulative distinct users, items and pairs, to size the serving state."""
     return profiling.entity_counts(inputs.events(spark, data_dir))

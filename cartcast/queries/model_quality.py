@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.times import utc_date
-from cartcast.operators import classification
+from cartcast.operators import classification, drift
 from cartcast.operators.calibration import calibrate
 from cartcast.operators.scoring import scored_by_each
 from cartcast.plans.evaluation import measure_models
@@ -41,6 +41,17 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.precision_recall_curve(scored, ["model_name"])
 
 
+def serving_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each model's yes-or-no threshold on val, and show how it fares on test."""
+    return classification.best_thresholds(_scored(spark, data_dir, inputs.holdout))
+
+
+def missing_history_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on test what each model loses when serving lacks a user's or an item's history."""
+    holdout, models = inputs.together(spark, data_dir, inputs.holdout, inputs.stored_models)
+    return drift.missing_history_impact(holdout.where("split = 'test'"), models)
+
+
 def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each model's ROC AUC day by day.
 

@@ -1,16 +1,4 @@
 -- The clean events of the delivered files.
-WITH parsed AS (
-    SELECT nullif(l.fields[list_position(h.fields, 'event')], '') AS event_type,
-           [if(regexp_full_match(field, ' *[+-]?[0-9]+ *'), try_cast(trim(field) AS BIGINT), NULL)
-            FOR field IN [l.fields[list_position(h.fields, name)]
-                          FOR name IN ['visitorid', 'itemid', 'timestamp', 'transactionid']]] AS n
-    FROM csv_fields l
-    JOIN csv_fields h ON h.file_name = l.file_name AND h.line_no = 1
-    JOIN check_raw_files f ON f.file_name = l.file_name AND f.status = 'ok'
-    WHERE l.line_no <> 1
-)
-SELECT n[1] AS user_id, n[2] AS item_id, event_type,
-       make_timestamp(n[3] * 1000) AS event_ts, n[4] AS transaction_id
-FROM parsed
-WHERE n[1] IS NOT NULL AND n[2] IS NOT NULL AND event_type IS NOT NULL
-  AND n[3] BETWEEN -9223372036854 AND 9223372036854
+SELECT user_id, item_id, event_type, event_ts, transaction_id
+FROM typed_csv_lines
+WHERE COLUMNS(['user_id', 'item_id', 'event_type', 'event_ts']) IS NOT NULL

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job here compiles more classes than the default cache holds, and a stream reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column makes each micro-batch slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,7 +46,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def in_parallel(
     spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int | None = None
 ) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    After a failure, the actions that have not started yet never do.
+    """
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(at_once or len(actions)) as pool:
@@ -52,4 +57,7 @@ def in_parallel(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
-        return [action.result() for action in running]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

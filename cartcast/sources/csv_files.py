@@ -14,7 +14,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` is 1 for the header and then rises, with a gap wherever Spark split a large file:
     each piece is numbered from its byte offset, so that none has to wait for the one before.
     """
-    if not files.count_matches(spark, path):
+    if not files.matches_any(spark, path):
         raise InputError(f"There is no input file at {path}")
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),

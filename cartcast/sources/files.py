@@ -19,10 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that a path or glob pattern names."""
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob pattern names any file or folder."""
     system, location = locate(spark, pattern)
-    return len(system.globStatus(location) or ())
+    return bool(system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -35,7 +35,7 @@ def saved_index(store: Store) -> CandidateIndex:
 
 def read_index(spark: SparkSession, path: str) -> CandidateIndex:
     """Load the documents under ``path`` as one index. Fails, naming the reason, on a bad one."""
-    if not files.count_matches(spark, path):
+    if not files.matches_any(spark, path):
         raise InputError(f"There is no candidate index at {path}")
     lines = spark.read.text(path).where("trim(value) != ''")
     documents = lines.select(

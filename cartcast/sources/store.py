@@ -12,9 +12,11 @@ versions stay readable. A store has one writer at a time.
 from __future__ import annotations
 
 import logging
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -29,9 +31,10 @@ from cartcast.sources import files
 
 logger = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows. After this many the table is rewritten in one piece,
-# which bounds the merging that a reader has to do.
+# An upsert writes only the changed rows. After this many they are merged into one, which bounds
+# a reader's work. The bulk of the table is rewritten only once they are this large beside it.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class Store:
     def open(cls, spark: SparkSession, path: str, version: int | None = None) -> Store:
         """The newest version of the store at ``path``, or the given one."""
         path = str(path).rstrip("/")
-        newest = files.count_matches(spark, f"{path}/_versions/*.json")
+        newest = _newest_version(spark, path)
         version = newest if version is None else version
         if not 0 <= version <= newest:
             raise InputError(f"{path} has no version {version}")
@@ -154,9 +157,14 @@ class Store:
             folders = self.tables[change.table].folders + folders
         keys = list(change.keys) if isinstance(change, Upsert) else []
         table = _Table(change.rows.schema.jsonValue(), folders, keys)
-        if keys and len(folders) > 1 + MAX_PENDING_UPSERTS:
-            return _Table(table.schema, [self._write(change.table, self._content(table))], keys)
-        return table
+        overdue = keys and len(folders) > 1 + MAX_PENDING_UPSERTS
+        return self._compacted(change.table, table) if overdue else table
+
+    def _compacted(self, name: str, table: _Table) -> _Table:
+        bulk, *pending = (files.size(self.spark, f"{self.path}/{part}") for part in table.folders)
+        kept = 1 if sum(pending) < bulk * MAX_PENDING_SHARE else 0
+        merged = self._write(name, self._content(replace(table, folders=table.folders[kept:])))
+        return replace(table, folders=[*table.folders[:kept], merged])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
@@ -184,5 +192,15 @@ class Store:
         return changed.unionByName(bulk.join(changed_keys, table.upsert_keys, "left_anti"))
 
 
+def _newest_version(spark: SparkSession, path: str) -> int:
+    """Versions have no gaps, so a few probes find the last without listing a long history."""
+
+    def is_absent(version: int) -> bool:
+        return not files.exists(spark, _version_file(path, version))
+
+    absent = next(2**n for n in count() if is_absent(2**n))
+    return bisect_left(range(absent), True, lo=absent // 2 + 1, key=is_absent) - 1
+
+
 def _version_file(path: str, version: int) -> str:
     return f"{path}/_versions/{version:09d}.json"

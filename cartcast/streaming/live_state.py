@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions.columns import named
 from cartcast.functions.events import cart_flag, is_example
-from cartcast.operators.entities import live_state, restricted_to, snapshots
+from cartcast.operators.entities import live_state, snapshots
 from cartcast.operators.features import with_state
 from cartcast.operators.history import LAST_ARRIVAL, entity_totals, feature_columns
 from cartcast.operators.messages import (
@@ -60,7 +60,7 @@ def start_event_scoring(
         arrivals = materialize(decode_messages(batch).drop("session_id"))
         layouts = snapshots(arrivals)
         stored = {kind: store.read_or_empty(kind, like) for kind, like in layouts.items()}
-        known = materialize(with_state(arrivals, before=restricted_to(stored, arrivals)))
+        known = materialize(with_state(arrivals, before=stored))
         return [
             Append("scored", with_proba(_features_on_arrival(known), model)),
             *(Upsert(kind, _state_after(known, kind), keys) for kind, keys in ENTITY_KEYS.items()),

@@ -1,6 +1,7 @@
 """The skew-aware operators give exact results, and really do spread a heavy key."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,16 @@ def test_salted_lookups_equal_plain_joins(spark, how):
     assert by_key(salted, "id", *plain.columns[::2]) == by_key(plain, "id", *plain.columns[::2])
 
 
+def test_a_few_rows_narrow_a_large_table_before_it_is_shuffled(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    rows = frame(spark, [(1, 5), (2, 5), (3, -1), (4, None)], "id bigint, key bigint")
+    table = spark.range(100_000).selectExpr("id AS key", "id * 2 AS name")
+    result = with_lookups(rows, Lookup(table, ("key",)))
+    result.explain()
+    assert re.search("BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)
+    assert by_key(result, "id", "name") == {1: 10, 2: 10, 3: None, 4: None}
+
+
 def test_top_rows_beyond_the_pushdown_threshold(spark, configure):
     configure("spark.sql.optimizer.windowGroupLimitThreshold", 2)
     rows = spark.range(100).selectExpr("id", "id % 2 AS key")

@@ -44,6 +44,23 @@ def test_upserts_are_merged_on_reading_and_then_compacted(spark, tmp_path, monke
         assert (content(store), len(store.folders("t"))) == (expected, folders)
 
 
+def test_small_upserts_are_compacted_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 1)
+    bulk = spark.range(5_000).selectExpr("string(id) AS key", "0 AS value")
+    store = first = Store.open(spark, tmp_path).commit(Replace("t", bulk))
+    for change in {"7": 1, "new": 1}, {"7": 2}:
+        store = store.commit(Upsert("t", values(spark, **change), ["key"]))
+    assert store.folders("t")[:-1] == first.folders("t")
+    assert content(store) == content(first) | {"7": 2, "new": 1}
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    for version in range(10):
+        store = Store.open(spark, tmp_path)
+        assert store.version == version
+        store.commit()
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     store = Store.open(spark, tmp_path).commit(Replace("t", values(spark, a=1)))
     failing = spark.range(3).select(F.raise_error(F.lit("disk full")).cast("int").alias("value"))
