@@ -8,16 +8,19 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
+from functools import partial
 from importlib import import_module
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cartcast import schemas
 from cartcast.errors import CartcastError, InputError
 from cartcast.operators.backtest import DEFAULT_KS
 from cartcast.operators.boosting import BoostingSettings
 from cartcast.operators.examples import ExampleSettings
+from cartcast.operators.ingest import FILE_REPORT
 from cartcast.operators.retrieval import DEFAULT_TOP_K, IndexSettings
 from cartcast.operators.scoring import TreeModel
 from cartcast.plans import (
@@ -42,7 +45,11 @@ from cartcast.sources.index_files import saved_index
 from cartcast.sources.models import load_model, saved_model
 from cartcast.sources.store import Replace, Store
 from cartcast.sources.topics import FileTopic, KafkaTopic, Topic, stream_parquet
-from cartcast.streaming.live_state import start_live_state
+from cartcast.streaming.events import start_landing
+from cartcast.streaming.labels import start_labelling
+from cartcast.streaming.live_state import start_event_scoring, start_live_state
+from cartcast.streaming.monitoring import start_latency_percentiles, start_serving_metrics
+from cartcast.streaming.retrieval import start_popular_items, start_recent_items
 from cartcast.streaming.runner import await_all
 from cartcast.streaming.serving import ServingStores, start_service
 
@@ -72,6 +79,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "partition": {"default": None, "type": int, "help": "read only this partition"},
     "start": {"default": "earliest", "choices": ["earliest", "latest"]},
     "interval": {"default": None, "help": "keep running, e.g. '10 seconds'; else catch up and end"},
+    "max-delay": {"default": None, "help": "ignore rows later than this, e.g. '1 day'"},
     "clock": {"default": None, "type": datetime.fromisoformat, "help": "instead of the present"},
     "gzip": {"default": False, "action": "store_true"},
     "tuning-trials": {"default": 0, "type": int, "help": "also tune, with this many trials"},
@@ -126,6 +134,10 @@ class _Call(argparse.Namespace):
             return KafkaTopic(self.kafka, self.topic, self.partition, self.start)
         return FileTopic(self.topic, self.partition, self.start)
 
+    def follow(self, start: Callable[..., StreamingQuery]) -> Store:
+        await_all(start(output=self.output, interval=self.interval))
+        return self.store(self.output)
+
 
 _Job = Callable[[_Call], Store]
 _COMMANDS: list[tuple[str, _Job, list[str], Sequence[type]]] = []
@@ -141,6 +153,13 @@ def _command(name: str, options: str, *settings: type) -> Callable[[_Job], _Job]
     return register
 
 
+@_command("check-files", "csv output")
+def _check_files(call: _Call) -> Store:
+    """Check the header of every CSV file, loading nothing."""
+    report = event_log.check_delivery(call.lines()).select(*FILE_REPORT)
+    return call.store(call.output).commit(Replace("files", report))
+
+
 @_command("preprocess", "csv output")
 def _preprocess(call: _Call) -> Store:
     """Replace the stored event log with the clean events of CSV files."""
@@ -166,6 +185,18 @@ def _training_set(call: _Call) -> Store:
     return training_set.build_training_set(call.events(), call.output, settings)
 
 
+@_command("examples", "log output", ExampleSettings)
+def _examples(call: _Call) -> Store:
+    """Store all labelled examples, unthinned, so that they can be backfilled."""
+    return training_set.store_examples(call.events(), call.output, call.settings(ExampleSettings))
+
+
+@_command("backfill", "csv output")
+def _backfill(call: _Call) -> Store:
+    """Correct the stored examples for CSV files that came late."""
+    return training_set.backfill_examples(call.lines(), call.output)
+
+
 @_command("snapshots", "log output")
 def _snapshots(call: _Call) -> Store:
     """Build the user, item and pair snapshots."""
@@ -291,6 +322,50 @@ def _live_state(call: _Call) -> Store:
     return call.store(state)
 
 
+@_command("land", f"{_TOPIC} output interval")
+def _land(call: _Call) -> Store:
+    """Land the topic as typed events, quarantining bad messages."""
+    return call.follow(partial(start_landing, call.spark, call.messages()))
+
+
+@_command("label", f"{_TOPIC} output interval")
+def _label(call: _Call) -> Store:
+    """Label live views and cart adds as their purchases arrive."""
+    return call.follow(partial(start_labelling, call.spark, call.messages()))
+
+
+@_command("score-events", f"{_TOPIC} model model-name output interval")
+def _score_events(call: _Call) -> Store:
+    """Score every live view and cart add on arrival."""
+    return call.follow(partial(start_event_scoring, call.spark, call.messages(), call.scorer()))
+
+
+@_command("recent-items", f"log {_TOPIC} output interval")
+def _recent_items(call: _Call) -> Store:
+    """Keep each user's recent items current from the topic."""
+    return call.follow(partial(start_recent_items, call.events(), call.messages()))
+
+
+@_command("popular-items", f"{_TOPIC} output interval")
+def _popular_items(call: _Call) -> Store:
+    """Keep each hour's most popular items current from the topic."""
+    return call.follow(partial(start_popular_items, call.spark, call.messages()))
+
+
+@_command("serving-metrics", "request-log output max-delay interval")
+def _serving_metrics(call: _Call) -> Store:
+    """Keep five-minute traffic, error and score figures current from the request log."""
+    log = stream_parquet(call.spark, call.request_log, schemas.REQUEST_LOG)
+    return call.follow(partial(start_serving_metrics, log, max_delay=call.max_delay))
+
+
+@_command("latency", "request-log output max-delay interval")
+def _latency(call: _Call) -> Store:
+    """Keep five-minute latency percentiles current from the request log."""
+    log = stream_parquet(call.spark, call.request_log, schemas.REQUEST_LOG)
+    return call.follow(partial(start_latency_percentiles, log, max_delay=call.max_delay))
+
+
 @_command("serve", f"{_TOPIC} predict-requests recommend-requests service interval")
 def _serve(call: _Call) -> Store:
     """Consume the topic and answer both request streams, picking up new models and indexes."""

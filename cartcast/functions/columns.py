@@ -42,13 +42,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def first_failure(checks: Mapping[str, Column]) -> Column:
+def first_true(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true, or null if none is."""
-    (name, failed), *others = checks.items()
-    reason = F.when(failed, name)
-    for name, failed in others:
-        reason = reason.when(failed, name)
-    return reason
+    (name, condition), *others = conditions.items()
+    chosen = F.when(condition, name)
+    for name, condition in others:
+        chosen = chosen.when(condition, name)
+    return chosen
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

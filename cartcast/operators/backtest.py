@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
@@ -29,6 +29,14 @@ class Period:
     start: datetime
     end: datetime
 
+    def follows_event(self) -> Column:
+        """Whether the event was already known when the period began."""
+        return F.col("event_ts") < instant(self.start)
+
+    def holds_purchase(self) -> Column:
+        """Whether the event is a purchase within the period."""
+        return is_purchase() & F.col("event_ts").between(instant(self.start), instant(self.end))
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -85,24 +93,24 @@ def rolling_periods(events: DataFrame, count: int = 4, days: float = 7) -> list[
 
 def history_before(events: DataFrame, period: Period) -> DataFrame:
     """The events that were known when the period began."""
-    return events.where(F.col("event_ts") < instant(period.start))
+    return events.where(period.follows_event())
 
 
-def check_period(events: DataFrame, period: Period) -> DataFrame:
-    """One row that describes the period. Fails unless it has history before it and purchases."""
-    time, start, end = F.col("event_ts"), instant(period.start), instant(period.end)
-    history, purchases = events.select(
-        F.count_if(time < start), F.count_if(is_purchase() & time.between(start, end))
-    ).first()
-    if not history:
+def check_period(events: DataFrame, period: Period) -> None:
+    """Fail unless the period has history before it and purchases within it."""
+    if history_before(events, period).isEmpty():
         raise InputError(f"There is no event before {period.start} to backtest from")
-    if not purchases:
+    if events.where(period.holds_purchase()).isEmpty():
         raise InputError(f"There is no purchase from {period.start} to {period.end} to backtest on")
-    return events.sparkSession.range(1, numPartitions=1).select(
-        start.alias("window_start"),
-        end.alias("window_end"),
-        F.lit(history).cast("bigint").alias("history_events"),
-        F.lit(purchases).cast("bigint").alias("window_purchases"),
+
+
+def describe_period(events: DataFrame, period: Period) -> DataFrame:
+    """One row with the period's bounds, the events before it and the purchases within it."""
+    return events.select(
+        instant(period.start).alias("window_start"),
+        instant(period.end).alias("window_end"),
+        F.count_if(period.follows_event()).alias("history_events"),
+        F.count_if(period.holds_purchase()).alias("window_purchases"),
     )
 
 

@@ -152,14 +152,16 @@ def corrected_examples(
         .drop(*revised)
     )
 
+    old_wait = F.col("previous.seconds_to_purchase")
     late_wait = seconds_between("event_ts", "next_purchase_ts")
-    wait = F.least("previous.seconds_to_purchase", F.when(late_wait <= horizon, late_wait))
+    bought_sooner = (late_wait <= horizon) & (old_wait.isNull() | (late_wait < old_wait))
+    wait = F.when(bought_sooner, late_wait).otherwise(old_wait)
     features = _joined_with({name: F.col(f"previous.{name}") for name in HISTORY_FEATURES})
     return (
         with_history_as_of(within_reach, late_events, clock="event_ts")
+        .where((F.greatest(*COUNT_FEATURES.values()) > 0) | bought_sooner)
         .select(*within_reach.columns, *named(features), wait.alias("seconds_to_purchase"))
         .withColumn("label", purchase_label(horizon_hours))
-        .where(~F.struct(*revised).eqNullSafe(F.col("previous")))
         .select(*examples.columns, "previous")
     )
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import named
+from cartcast.functions.columns import first_true, named
 from cartcast.operators.entities import EntityTables
 from cartcast.operators.history import feature_columns, with_arrivals_as_of
 from cartcast.operators.skew import Lookup, with_lookups
@@ -22,31 +22,40 @@ class FeatureSources:
     live: EntityTables | None = None
     snapshots: EntityTables | None = None
 
-    def attach(self, rows: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
-        """Look up the rows' entities of the given kinds in each available source."""
-        sources = {"live": self.live, "snapshot": self.snapshots}
-        return with_state(rows, kinds, **{name: s for name, s in sources.items() if s is not None})
+    def lookups(self, kinds: Sequence[str] = ALL_KINDS) -> list[Lookup]:
+        """The joins that fetch the given kinds of entity from each available source."""
+        return state_lookups(kinds, **self._available())
 
     def choose(self, rows: DataFrame) -> DataFrame:
         """Pick one whole vector per row: live, else snapshot, else the ``manual`` struct.
 
-        ``rows`` must have been through ``attach`` for all kinds. Adds ``feature_source`` and the
-        six features as doubles, or else ``feature_error``. Sources are never mixed: if live state
-        knows only the item, the user has no history.
+        ``rows`` must have been through the ``lookups`` of all kinds. Adds ``feature_source`` and
+        the six features as doubles, or else ``feature_error``. Sources are never mixed: if live
+        state knows only the item, the user has no history.
         """
         has_ids = F.expr("user_id IS NOT NULL AND item_id IS NOT NULL")
-        offers = []
-        if self.live is not None:
-            offers.append(_offer("realtime", has_ids & _is_hit("live"), _features_from("live")))
-        if self.snapshots is not None:
-            offers.append(_offer("snapshot", has_ids, _features_from("snapshot")))
-        manual = {name: F.col(f"manual.{name}") for name in HISTORY_FEATURES}
-        offers.append(_offer("manual", F.isnotnull("manual"), manual))
-
+        is_live = " OR ".join(f"realtime_{kind}_count IS NOT NULL" for kind in ALL_KINDS)
+        can_serve = {"realtime": has_ids & F.expr(is_live), "snapshot": has_ids}
+        offers = {name: can_serve[name] for name in self._available()}
+
+        def chosen(part: str) -> str:
+            cases = " ".join(f"WHEN '{name}' THEN {name}_{{kind}}_{part}" for name in offers)
+            return f"CASE feature_source {cases} END" if cases else "NULL"
+
+        source = F.col("feature_source")
+        is_manual, is_known = source == "manual", source.isNotNull()
+        features = {
+            name: F.when(is_manual, F.col(f"manual.{name}")).when(is_known, value)
+            for name, value in feature_columns(chosen("count"), chosen("last"), "as_of").items()
+        }
         reason = F.when(has_ids, "store_unavailable").otherwise("missing_features")
-        return rows.withColumn("chosen", F.coalesce(*offers)).select(
-            *rows.columns, "chosen.*", F.when(F.isnull("chosen"), reason).alias("feature_error")
-        )
+        return rows.withColumn(
+            "feature_source", first_true(offers | {"manual": F.isnotnull("manual")})
+        ).withColumns(features | {"feature_error": F.when(~is_known, reason)})
+
+    def _available(self) -> dict[str, EntityTables]:
+        sources = {"realtime": self.live, "snapshot": self.snapshots}
+        return {name: tables for name, tables in sources.items() if tables is not None}
 
 
 def manual_features(prefix: str = "") -> Column:
@@ -61,11 +70,9 @@ def identified(requests: DataFrame) -> DataFrame:
     return requests.dropna(subset=list(PAIR)).select("request_id", "as_of", *PAIR)
 
 
-def with_state(
-    rows: DataFrame, kinds: Sequence[str] = ALL_KINDS, **sources: EntityTables
-) -> DataFrame:
-    """Add ``<source>_<kind>_count`` and ``<source>_<kind>_last``; null for an unknown entity."""
-    lookups = [
+def state_lookups(kinds: Sequence[str], **sources: EntityTables) -> list[Lookup]:
+    """Joins that add ``<source>_<kind>_count`` and ``<source>_<kind>_last``, null if unknown."""
+    return [
         Lookup(
             tables[kind].selectExpr(
                 *ENTITY_KEYS[kind],
@@ -77,13 +84,17 @@ def with_state(
         for kind in kinds
         for source, tables in sources.items()
     ]
-    return with_lookups(rows, *lookups)
+
+
+def with_state(rows: DataFrame, **sources: EntityTables) -> DataFrame:
+    """Apply the ``state_lookups`` of the user, the item and the pair."""
+    return with_lookups(rows, *state_lookups(ALL_KINDS, **sources))
 
 
 def with_stored_features(probes: DataFrame, tables: EntityTables) -> DataFrame:
     """Add the six features at each probe's ``as_of``. An unknown entity has no history."""
-    features = named(_features_from("stored"))
-    return with_state(probes, stored=tables).select(*probes.columns, *features)
+    features = feature_columns("stored_{kind}_count", "stored_{kind}_last", "as_of")
+    return with_state(probes, stored=tables).select(*probes.columns, *named(features))
 
 
 def with_live_features(probes: DataFrame, live: EntityTables) -> DataFrame:
@@ -101,16 +112,3 @@ def _only_on_hit(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hit", F.expr(hit)).withColumns(
         {name: F.expr(f"if(hit, {name}, NULL)") for name in HISTORY_FEATURES}
     )
-
-
-def _features_from(source: str) -> dict[str, Column]:
-    return feature_columns(source + "_{kind}_count", source + "_{kind}_last", "as_of")
-
-
-def _is_hit(source: str) -> Column:
-    return F.expr(" OR ".join(f"{source}_{kind}_count IS NOT NULL" for kind in ALL_KINDS))
-
-
-def _offer(source: str, applies: Column, features: dict[str, Column]) -> Column:
-    values = (value.cast("double").alias(name) for name, value in features.items())
-    return F.when(applies, F.struct(F.lit(source).alias("feature_source"), *values))

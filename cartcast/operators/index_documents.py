@@ -9,7 +9,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import evaluated_once, first_failure, let, literal
+from cartcast.functions.columns import evaluated_once, first_true, let, literal
 from cartcast.functions.text import STRICT_JSON, parse_integer, parse_json_object
 from cartcast.operators.retrieval import (
     DEFAULT_TOP_K,
@@ -61,7 +61,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
            OR exists(doc.users, u -> u.user_id IS NULL OR u.item_ids IS NULL
                                      OR exists(u.item_ids, item -> item IS NULL))"""
     )
-    error = first_failure(
+    error = first_true(
         {
             "bad_json": F.isnull("doc") | lacks_an_id,
             "bad_version": F.expr(f"NOT doc.version <=> {FORMAT_VERSION}"),

@@ -7,7 +7,7 @@ Every file is read by its own header; Spark's CSV reader would apply one file's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import evaluated_once, first_failure, named
+from cartcast.functions.columns import evaluated_once, first_true, named
 from cartcast.functions.text import parse_integer, split_csv_line, unquote
 from cartcast.functions.times import from_epoch_millis
 from cartcast.operators.skew import Lookup, Running, on_all_cores, with_lookups, with_running
@@ -38,7 +38,7 @@ def check_files(lines: DataFrame) -> DataFrame:
 
     present = F.coalesce("names", F.array())
     missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), present)
-    fault = first_failure({"no_header": F.isnull("names"), "missing_columns": F.size(missing) > 0})
+    fault = first_true({"no_header": F.isnull("names"), "missing_columns": F.size(missing) > 0})
     positions = {name: (F.array_position(present, name) - 1).cast("int") for name in _COLUMNS}
     return sizes.join(headers, "file_name", "left").select(
         "file_name",
@@ -82,7 +82,7 @@ def parse_lines(lines: DataFrame, files: DataFrame, first_seq: int = 0) -> DataF
         ),
     )
     required = ("event_ts", "user_id", "item_id", "event_type")
-    return typed.withColumn("error", first_failure({f"bad_{c}": F.isnull(c) for c in required}))
+    return typed.withColumn("error", first_true({f"bad_{c}": F.isnull(c) for c in required}))
 
 
 def clean_events(lines: DataFrame, files: DataFrame, first_seq: int = 0) -> DataFrame:

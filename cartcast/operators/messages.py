@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import ColumnOrName, evaluated_once, first_failure, let, literal
+from cartcast.functions.columns import ColumnOrName, evaluated_once, first_true, let, literal
 from cartcast.functions.events import has_unknown_type
 from cartcast.functions.text import parse_json_object
 from cartcast.functions.times import MICROS_PER_SECOND, instant, parse_iso_time
@@ -113,7 +113,7 @@ def _parse_any(text: Column) -> Column:
 
         required = F.array(*(values[name].cast("string") for name in REQUIRED_FIELDS))
         unknown = F.array_except(names, literal(FIELDS, "array<string>"))
-        fault = first_failure(
+        fault = first_true(
             {
                 "bad_json": values.isNull() | names.isNull(),
                 "unknown_field": F.size(unknown) > 0,
@@ -134,7 +134,7 @@ def _payload(*values: Column) -> Column:
 
 def _value_error(time: ColumnOrName = "event_ts") -> Column:
     """The rules that both the sending and the receiving side apply to an event's values."""
-    return first_failure(
+    return first_true(
         {
             "bad_user_id": F.expr("user_id IS NULL OR user_id < 0"),
             "bad_item_id": F.expr("item_id IS NULL OR item_id < 0"),

@@ -37,7 +37,12 @@ def is_inference_call() -> Column:
 
 
 def inference_calls(log: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Each inference call once, its scores reduced to a few numbers before the shuffle."""
+    """Each inference call once, in the form of ``call_rows``."""
+    return call_rows(log, threshold).dropDuplicates(["request_id"])
+
+
+def call_rows(log: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The rows of inference calls, their scores reduced to a few numbers ahead of any shuffle."""
     return (
         log.where(is_inference_call())
         .withColumn("probas", F.array_compact(F.coalesce("probas", F.array())))
@@ -51,7 +56,6 @@ def inference_calls(log: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
             "aggregate(probas, 0D, (total, p) -> total + p) AS score_sum",
             "try_element_at(probas, -1) AS last_proba",
         )
-        .dropDuplicates(["request_id", "ts"])
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import first_failure
+from cartcast.functions.columns import first_true
 from cartcast.functions.events import entity_key
 from cartcast.functions.times import instant, parse_stored_time, seconds_between, seconds_since
 from cartcast.operators.entities import EntityTables, stacked
@@ -78,7 +78,7 @@ def staleness(store: DataFrame, snapshots: EntityTables) -> DataFrame:
     stored = store.selectExpr("entity_key", "event_timestamp AS stored")
     fresh = store_rows(snapshots).selectExpr("entity_key", "event_timestamp AS fresh")
     behind = F.expr("stored < fresh")
-    fault = first_failure(
+    fault = first_true(
         {"missing": F.isnull("stored"), "orphan": F.isnull("fresh"), "behind": behind}
     )
     lag = F.when(behind, seconds_between("stored", "fresh"))

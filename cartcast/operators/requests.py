@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import evaluated_once, first_failure
+from cartcast.functions.columns import evaluated_once, first_true
 from cartcast.functions.text import parse_integer, strip_white_space
 from cartcast.operators.retrieval import DEFAULT_TOP_K
 from cartcast.schemas import HISTORY_FEATURES
@@ -18,7 +18,7 @@ GENERATED = "generated_recent_and_popular"
 def validate_predict_requests(requests: DataFrame) -> DataFrame:
     """Default the cart flag to 0, and add ``error`` if it is neither 0 nor 1."""
     return requests.fillna({"is_addtocart": 0}).withColumn(
-        "error", first_failure({"bad_is_addtocart": F.expr("is_addtocart NOT IN (0, 1)")})
+        "error", first_true({"bad_is_addtocart": F.expr("is_addtocart NOT IN (0, 1)")})
     )
 
 
@@ -43,7 +43,7 @@ def validate_recommend_requests(requests: DataFrame) -> DataFrame:
                     ELSE '{GENERATED}' END"""
     return (
         requests.fillna({"top_k": DEFAULT_TOP_K, "is_addtocart": 0})
-        .withColumn("error", first_failure({name: F.expr(rule) for name, rule in checks.items()}))
+        .withColumn("error", first_true({name: F.expr(rule) for name, rule in checks.items()}))
         .withColumn("request_mode", F.expr(mode))
     )
 
@@ -55,7 +55,7 @@ def parse_candidate_text(forms: DataFrame) -> DataFrame:
     """
     pieces = F.transform(F.split(F.coalesce("candidate_text", F.lit("")), ","), strip_white_space)
     numbers = F.transform(F.filter(pieces, lambda piece: piece != ""), parse_integer)
-    error = first_failure(
+    error = first_true(
         {
             "not_an_integer": F.expr("exists(item_ids, item -> item IS NULL)"),
             "empty": F.expr("size(item_ids) = 0"),

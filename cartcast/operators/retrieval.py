@@ -6,12 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.errors import InputError
 from cartcast.functions.columns import ColumnOrName, literal
 from cartcast.functions.events import event_weight
 from cartcast.functions.times import instant
 from cartcast.operators.events import latest_time
-from cartcast.operators.skew import Lookup, top_rows, with_lookups
+from cartcast.operators.skew import Lookup, top_rows
 from cartcast.schemas import LOG_ORDER, PAIR
 
 DEFAULT_TOP_K = 10
@@ -40,21 +39,20 @@ class CandidateIndex:
     popular: list[int]
     settings: IndexSettings = IndexSettings()
 
-    def with_pool(self, rows: DataFrame, top_k: Column) -> DataFrame:
-        """Add the ``recent_items`` and the candidate ``pool`` of each row's user."""
-        with_recent = with_lookups(rows, Lookup(self.recent, ("user_id",)))
-        return with_recent.withColumn("pool", self.pool(top_k))
+    def lookup(self) -> Lookup:
+        """The join that adds each row's user's ``recent_items``."""
+        return Lookup(self.recent, ("user_id",))
 
-    def pool(self, top_k: Column) -> Column:
+    def pool(self, top_k: ColumnOrName) -> Column:
         """The pool of a row that has ``recent_items``, which are null for an unknown user."""
         multiplier, minimum = self.settings.pool_multiplier, self.settings.min_pool_size
         limit = pool_limit(top_k, F.lit(multiplier), F.lit(minimum))
         return candidate_pool("recent_items", literal(self.popular, "array<bigint>"), limit)
 
 
-def pool_limit(top_k: Column, multiplier: Column, min_size: Column) -> Column:
+def pool_limit(top_k: ColumnOrName, multiplier: Column, min_size: Column) -> Column:
     """``IndexSettings.pool_limit`` for values that differ from row to row."""
-    return F.greatest(F.try_multiply(top_k.cast("bigint"), multiplier), min_size, F.lit(1))
+    return F.greatest(F.try_multiply(top_k, multiplier.cast("bigint")), min_size, F.lit(1))
 
 
 def candidate_pool(recent: ColumnOrName, popular: Column, limit: Column) -> Column:
@@ -116,8 +114,6 @@ def best_items(totals: DataFrame, measure: str, limit: int) -> DataFrame:
 def build_index(events: DataFrame, settings: IndexSettings = IndexSettings()) -> CandidateIndex:
     """The index over all ``events``. Only the popular list, of fixed length, is collected."""
     popular = [row.item_id for row in sorted(popular_items(events, settings).collect())]
-    if not popular:
-        raise InputError("There is no usable event to build a candidate index from")
     return CandidateIndex(recent_items(events, settings.max_recent_items), popular, settings)
 
 

@@ -14,7 +14,7 @@ from cartcast.operators.requests import (
 )
 from cartcast.operators.retrieval import CandidateIndex
 from cartcast.operators.scoring import TreeModel, with_proba
-from cartcast.operators.skew import spread, top_rows
+from cartcast.operators.skew import Lookup, spread, top_rows, with_lookups
 from cartcast.schemas import FEATURES, HISTORY_FEATURES, PAIR
 from cartcast.scratch import materialize
 
@@ -47,7 +47,7 @@ def resolve_features(requests: DataFrame, sources: FeatureSources) -> DataFrame:
         .withColumn("manual", manual_features())
         .drop(*HISTORY_FEATURES)
     )
-    chosen = sources.choose(sources.attach(checked))
+    chosen = sources.choose(with_lookups(checked, *sources.lookups()))
     return chosen.withColumn("error", F.coalesce("error", "feature_error")).selectExpr(
         "request_id",
         "as_of",
@@ -74,22 +74,25 @@ def predict(
     )
 
 
-def with_candidate_lists(requests: DataFrame, index: CandidateIndex | None) -> DataFrame:
+def with_candidate_lists(
+    requests: DataFrame, index: CandidateIndex | None, *by_user: Lookup
+) -> DataFrame:
     """Validate recommendation requests and add ``item_ids``: their own list, else a pool.
 
-    Without an index, or with an empty pool, only the requests that need a pool fail.
+    Without an index, or with an empty pool, only the requests that need a pool fail. Further
+    lookups ``by_user`` share the shuffle that fetches the recent items.
     """
     checked = validate_recommend_requests(requests)
     if index is None:
-        pooled, failure = checked.withColumn("pool", F.array()), "no_index"
+        lookups, pool, failure = by_user, F.array(), "no_index"
     else:
-        pooled, failure = index.with_pool(checked, F.col("top_k")), "empty_pool"
-    items = F.coalesce("candidate_item_ids", "candidates.item_id", "pool")
+        lookups, pool, failure = (index.lookup(), *by_user), index.pool("top_k"), "empty_pool"
     lacks_pool = F.expr(f"request_mode = '{GENERATED}' AND size(item_ids) = 0")
     return (
-        pooled.withColumn("item_ids", items)
+        with_lookups(checked, *lookups)
+        .withColumn("item_ids", F.coalesce("candidate_item_ids", "candidates.item_id", pool))
         .withColumn("error", F.when(lacks_pool, failure).otherwise(F.col("error")))
-        .drop("candidate_item_ids", "recent_items", "pool")
+        .drop("candidate_item_ids", "recent_items")
     )
 
 
@@ -129,14 +132,12 @@ def recommend(
 
     A candidate whose features cannot be resolved fails its whole request.
     """
-    listed = materialize(with_candidate_lists(requests, index))
+    # A user's state is looked up once per request, before the rows multiply.
+    listed = materialize(with_candidate_lists(requests, index, *sources.lookups(["user"])))
     failed = listed.where("error IS NOT NULL").select("request_id", "error")
 
-    # A user's state is looked up once per request, before the rows multiply.
-    per_request = spread(sources.attach(listed, ["user"]), "request_id")
-    candidates = sources.choose(
-        sources.attach(explode_candidates(per_request), ["user_item", "item"])
-    )
+    offered = explode_candidates(spread(listed, "request_id"))
+    candidates = sources.choose(with_lookups(offered, *sources.lookups(["user_item", "item"])))
     # With snapshots at hand, validation has already ruled out unresolvable candidates.
     if sources.snapshots is None:
         unresolved = materialize(

@@ -9,6 +9,7 @@ are exact whatever it holds.
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import Literal, NamedTuple
 
@@ -102,7 +103,7 @@ def with_running(rows: DataFrame, order: Sequence[str], totals: Sequence[Running
 
 
 def with_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Join ``rows`` with each table in turn, salting the keys that are heavy among ``rows``.
+    """Join ``rows`` with each table, salting the keys that are heavy among ``rows``.
 
     Only the table rows of heavy keys are replicated. A table that Spark will broadcast, because
     it is under the session's threshold, needs no salt, and then ``rows`` is not sampled either.
@@ -110,27 +111,28 @@ def with_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     keys, so that it is scanned but not shuffled.
 
     The salt is a hash of the whole row, which unlike a random one is the same when a lost task
-    runs again. So ``rows`` should keep a column that tells copies apart.
+    runs again. So ``rows`` should keep a column that tells copies apart. All keys must be columns
+    of ``rows``.
     """
-    shuffled = [not _under_broadcast_threshold(lookup.table) for lookup in lookups]
-    key_sets = list(dict.fromkeys(x.keys for x, large in zip(lookups, shuffled) if large))
-    sample = _Sample.draw(rows, key_sets)
-    row_hash = F.expr(_hash(rows.columns))
-    few = key_sets and sample.total <= _MAX_NARROWING_KEYS and _under_broadcast_threshold(rows)
-    asked = {keys: rows.select(*keys).distinct() for keys in key_sets if few}
-
-    for (table, keys, how), large in zip(lookups, shuffled):
-        if large and few:
-            table = table.join(asked[keys], list(keys), "left_semi")
-        slices = sample.slices_of_heavy_keys(keys) if large else {}
-        if not slices:
-            rows = rows.join(table, list(keys), how)
-            continue
-        ways = _slice_count(keys, slices)
-        salted = rows.withColumn("_salt", F.when(ways > 1, F.pmod(row_hash, ways)).otherwise(0))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        rows = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-    return rows
+    large: dict[tuple[str, ...], list[Lookup]] = defaultdict(list)
+    result = rows
+    for lookup in lookups:
+        if _under_broadcast_threshold(lookup.table):
+            result = _join(result, lookup)
+        else:
+            large[lookup.keys].append(lookup)
+
+    sample = _Sample.draw(rows, list(large))
+    few = bool(large) and sample.total <= _MAX_NARROWING_KEYS and _under_broadcast_threshold(rows)
+    for keys, group in large.items():
+        if few:
+            asked = rows.select(*keys).distinct()
+            group = [x._replace(table=x.table.join(asked, list(keys), "left_semi")) for x in group]
+        if slices := sample.slices_of_heavy_keys(keys):
+            result = _join_salted(result, group, _slice_count(keys, slices), rows.columns)
+        else:
+            result = reduce(_join, group, result)
+    return result
 
 
 def top_rows(
@@ -239,6 +241,23 @@ def _slice_count(keys: Sequence[str], slices: dict[int, int]) -> Column:
     return F.when(_is_among(keys, slices), counts[F.expr(_hash(keys))]).otherwise(1)
 
 
+def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    return rows.join(lookup.table, list(lookup.keys), lookup.how)
+
+
+def _join_salted(
+    rows: DataFrame, lookups: Sequence[Lookup], ways: Column, identity: Sequence[str]
+) -> DataFrame:
+    """Tables with the same keys share one salt, and so one shuffle of the rows."""
+    salt = F.when(ways > 1, F.pmod(F.hash(*identity), ways)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    salted = [
+        Lookup(table.withColumn("_salt", every_salt), (*keys, "_salt"), how)
+        for table, keys, how in lookups
+    ]
+    return reduce(_join, salted, rows.withColumn("_salt", salt)).drop("_salt")
+
+
 def _with_slice(
     rows: DataFrame, keys: Sequence[str], place: Sequence[str], cuts: Sequence[tuple]
 ) -> DataFrame:

@@ -4,9 +4,12 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from cartcast.errors import InputError
 from cartcast.operators.events import usable_events
-from cartcast.operators.retrieval import IndexSettings, build_index
+from cartcast.operators.index_documents import document_pools, parse_documents
+from cartcast.operators.retrieval import DEFAULT_TOP_K, IndexSettings, build_index
 from cartcast.operators.tastes import TasteModel, TasteSettings, learn_tastes
+from cartcast.scratch import materialize
 from cartcast.sources.index_files import save_index
 from cartcast.sources.store import Replace, Store
 
@@ -16,9 +19,20 @@ def build_candidate_index(
 ) -> Store:
     """Store every user's recent items and the popular items as JSON documents."""
     index = build_index(usable_events(log), settings)
+    if not index.popular:
+        raise InputError("There is no usable event to build a candidate index from")
     return save_index(Store.open(log.sparkSession, output), index, gzipped)
 
 
+def unpack_indexes(documents: DataFrame, output: str, top_k: int = DEFAULT_TOP_K) -> Store:
+    """Write the ``pools`` of the valid index documents, and why the others are ``refused``."""
+    parsed = materialize(parse_documents(documents))
+    return Store.open(documents.sparkSession, output).commit(
+        Replace("pools", document_pools(parsed, top_k)),
+        Replace("refused", parsed.where("error IS NOT NULL").select("doc_id", "error")),
+    )
+
+
 def train_tastes(log: DataFrame, output: str, settings: TasteSettings = TasteSettings()) -> Store:
     """Learn taste groups from the log and save the model."""
     model = learn_tastes(usable_events(log), settings)

@@ -15,7 +15,9 @@ _POOL_TOP_KS = (5, 10, 20, 100)
 def evaluation_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the backtest's week, and check that it has history before it and purchases in it."""
     events = inputs.events(spark, data_dir)
-    return backtest.check_period(events, last_period(events))
+    period = last_period(events)
+    backtest.check_period(events, period)
+    return backtest.describe_period(events, period)
 
 
 def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cartcast.operators import index_documents, retrieval, similarity
 from cartcast.operators.backtest import history_before, last_period
 from cartcast.plans import retrieval as jobs
 from cartcast.queries import inputs
-from cartcast.scratch import materialize, scratch_folder
+from cartcast.scratch import scratch_folder
 from cartcast.sources.dataset import read_table
 from cartcast.sources.index_files import saved_index
 
@@ -26,12 +26,14 @@ def build_candidate_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_candidate_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each stored index document and report its settings, before serving uses it."""
-    return index_documents.document_report(_documents(spark, data_dir))
+    documents = read_table(spark, data_dir, "index_documents")
+    return index_documents.document_report(index_documents.parse_documents(documents))
 
 
 def load_candidate_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid index documents, in either layout, and give each listed user their pool."""
-    return index_documents.document_pools(materialize(_documents(spark, data_dir)))
+    documents = read_table(spark, data_dir, "index_documents")
+    return jobs.unpack_indexes(documents, scratch_folder(spark, "pools")).read("pools")
 
 
 def rank_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every known or requesting user a pool: recent items padded with popular ones."""
-    index = retrieval.build_index(inputs.events(spark, data_dir))
+    index = inputs.candidate_index(spark, data_dir)
     return retrieval.user_pools(index, read_table(spark, data_dir, "recommend_requests"))
 
 
@@ -66,7 +68,3 @@ def learned_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     history = history_before(events, last_period(events))
     model = jobs.train_tastes(history, scratch_folder(spark, "tastes"))
     return jobs.retrieve_by_taste(model, scratch_folder(spark, "lists")).read("candidates")
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return index_documents.parse_documents(read_table(spark, data_dir, "index_documents"))

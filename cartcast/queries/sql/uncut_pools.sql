@@ -5,4 +5,4 @@ FROM (SELECT user_id, coalesce(item_ids, []) AS recent
       FROM recent_lists
       FULL JOIN (SELECT DISTINCT user_id FROM recommend_requests WHERE user_id IS NOT NULL)
       USING (user_id)),
-     (SELECT list(item_id ORDER BY item_rank) AS popular FROM rank_popular_items)
+     (SELECT coalesce(list(item_id ORDER BY item_rank), []) AS popular FROM rank_popular_items)

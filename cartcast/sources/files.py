@@ -25,6 +25,13 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under ``path``."""
+    system, location = locate(spark, path)
+    entries = system.listStatus(location)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = locate(spark, path)

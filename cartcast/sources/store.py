@@ -12,6 +12,7 @@ versions stay readable. A store has one writer at a time.
 from __future__ import annotations
 
 import logging
+import re
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -111,6 +112,23 @@ class Store:
         """Where the Parquet files of ``table`` lie, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._table(table).folders]
 
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """The table folders that none of the last ``keep_versions`` needs, for a retention job.
+
+        Folders that a commit in progress may still publish are never among them.
+        """
+        kept = range(max(self.version - keep_versions + 1, 1), self.version)
+        stores = [self, *(Store.open(self.spark, self.path, version) for version in kept)]
+        needed = {f for store in stores for table in store.tables.values() for f in table.folders}
+        return sorted(
+            f"{self.path}/{name}/{folder}"
+            for name in self.tables
+            for folder in files.subfolders(self.spark, f"{self.path}/{name}")
+            if (made := re.fullmatch(r"v(\d+)-[0-9a-f]+", folder))
+            and int(made[1]) <= self.version
+            and f"{name}/{folder}" not in needed
+        )
+
     def new_folder(self, name: str) -> str:
         """An unused subfolder name for the next version, relative to the store."""
         return f"{name}/v{self.version + 1:06d}-{uuid4().hex[:8]}"

@@ -4,12 +4,14 @@ Both kinds of topic yield the columns of ``schemas.MESSAGES`` in bounded batches
 """
 
 import json
+import time
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.errors import InputError
 from cartcast.functions.columns import literal
 from cartcast.schemas import ARRIVAL_ORDER, MESSAGES
 from cartcast.sources import files
@@ -22,6 +24,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Read a Parquet file, or a folder that may keep receiving files, as a stream."""
+    if not files.matches_any(spark, path):
+        raise InputError(f"There is nothing to stream from at {path}")
     system, location = files.locate(spark, path)
     if system.isFile(location):
         # A stream takes a single file only through a pattern.
@@ -41,13 +45,17 @@ class FileTopic:
 
     @classmethod
     def replaying(cls, archive: DataFrame, path: str) -> "FileTopic":
-        """Lay out archived messages in a new folder so that they stream in arrival order."""
+        """Lay out archived messages in a new folder so that they stream in arrival order.
+
+        The file system must let modification times be set, as HDFS does and object stores do not.
+        """
         spark = archive.sparkSession
         archive.orderBy(*ARRIVAL_ORDER).write.parquet(path)
         system, pattern = files.locate(spark, f"{path}/part-*")
-        parts = sorted(system.globStatus(pattern), key=lambda part: _part_number(part.getPath()))
-        for position, part in enumerate(parts):
-            system.setTimes(part.getPath(), parts[0].getModificationTime() + position, -1)
+        parts = {part.getPath().getName(): part.getPath() for part in system.globStatus(pattern)}
+        now = time.time_ns() // 1_000_000
+        for millis, name in enumerate(sorted(parts, key=_part_order), start=now - len(parts)):
+            system.setTimes(parts[name], millis, -1)
         return cls(path)
 
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
@@ -124,6 +132,5 @@ class KafkaTopic:
 Topic = FileTopic | KafkaTopic
 
 
-def _part_number(file) -> tuple[int, str]:
-    name = file.getName()
+def _part_order(name: str) -> tuple[int, str]:
     return int(name.split("-")[1]), name

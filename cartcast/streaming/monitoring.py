@@ -4,6 +4,10 @@ By default no row is too late, so the state that recognises repeated rows keeps
 ``max_delay`` such as ``"1 day"`` bounds it, at the price of ignoring rows that come later.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.operators.monitoring import (
     LATENCY_QUANTILES,
     WINDOW_SECONDS,
+    call_rows,
     call_totals,
-    inference_calls,
     with_rates,
 )
 from cartcast.sources.store import Change, Store, Upsert
@@ -47,7 +51,22 @@ def start_latency_percentiles(
 
 
 def _calls(request_log: DataFrame, max_delay: str | None) -> DataFrame:
-    return inference_calls(request_log.withWatermark("ts", max_delay) if max_delay else request_log)
+    """Each call once.
+
+    A stream's deduplication has no map-side step, so a storm of copies would all go to one task.
+    Those that lie close together are dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    rows = call_rows(request_log)
+    thinned = rows.mapInArrow(drop_nearby_copies, rows.schema)
+    if max_delay:
+        thinned = thinned.withWatermark("ts", max_delay)
+    return thinned.dropDuplicates(["request_id", "ts"])
 
 
 def _per_window(calls: DataFrame, *aggregates: Column) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartcast.errors import InputError
 from cartcast.scratch import scratch_scope
+from cartcast.sources import files
 from cartcast.sources.store import Change, Store
 
 # Given a micro-batch and the store as earlier batches left it, what the batch changes.
@@ -25,6 +27,10 @@ def start(
     when it has caught up. A batch's changes are committed together with its number, so a batch
     that Spark repeats after a stop is recognised and changes nothing.
     """
+    checkpoint = f"{output}/_checkpoint"
+    has_batches = "batch_id" in Store.open(stream.sparkSession, output).notes
+    if has_batches and not files.exists(stream.sparkSession, checkpoint):
+        raise InputError(f"{output} has lost its checkpoint; new batches would be taken for old")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         store = Store.open(batch.sparkSession, output)
@@ -39,7 +45,7 @@ def start(
     return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(commit)
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -45,9 +45,11 @@ def _plain(table: pa.Table) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [n for n, kind in enumerate(table.schema.types) if not pa.types.is_floating(kind)]
+    """Doubles are compared last, so that a difference in their final digits reorders nothing."""
+    types = table.schema.types
+    order = sorted(range(len(types)), key=lambda n: pa.types.is_floating(types[n]))
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in exact])
+    return sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in order])
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -5,8 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from cartcast import schemas
-from cartcast.cli import main
+from cartcast import cli, schemas
 from tests.builders import arrow_table, at, csv_text, random_events
 
 
@@ -15,7 +14,7 @@ def run(spark, tmp_path, capsys):
     """Run a command in which @ stands for the test's folder, and return its report."""
 
     def run_command(command, status=0):
-        assert main(command.replace("@", f"{tmp_path}/").split(), spark) == status
+        assert cli.main(command.replace("@", f"{tmp_path}/").split(), spark) == status
         printed = capsys.readouterr()
         return printed.err if status else json.loads(printed.out)
 
@@ -40,10 +39,18 @@ def test_from_csv_to_answers(run, tmp_path):
     assert run("index --log @log --output @service/index --gzip")["users_indexed"] == 12
     run("publish --log @log --topic @topic --output @unsent")
     assert run("live-state --topic @topic --service @service")["rows"]["state"] > 0
+    assert run("land --topic @topic --output @landed")["rows"]["rejected"] == 0
     answers = run("recommend --requests @asked --service @service --output @answers")
     assert answers["rows"] == {"ranked": 3, "failed": 0}
 
 
+@pytest.mark.parametrize("name, options", [(job[0], job[2]) for job in cli._COMMANDS])
+def test_every_job_names_its_missing_input(run, name, options):
+    required = [option for option in options if "default" not in cli._OPTIONS[option]]
+    arguments = " ".join(f"--{option} @absent/{option}" for option in required)
+    assert "absent/" in run(f"{name} {arguments}", status=1)
+
+
 def test_any_query_can_be_run_by_name(run, small_data):
     options = f"--data-dir {small_data} --output @result"
     assert run(f"query --name retrieval.frequent_items {options}")["rows"] == {"result": 20}

@@ -32,6 +32,8 @@ def test_replacing_keeps_earlier_versions_and_other_tables(spark, tmp_path):
     assert newest.notes == {"author": "first", "run": 2}
     assert newest.row_counts() == {"t": 1, "log": 2}
     assert content(Store.open(spark, tmp_path, version=1)) == {"a": 1}
+    assert newest.obsolete_folders() == first.folders("t")
+    assert newest.obsolete_folders(keep_versions=2) == first.obsolete_folders() == []
 
 
 def test_upserts_are_merged_on_reading_and_then_compacted(spark, tmp_path, monkeypatch):

@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartcast import schemas
+from cartcast.errors import InputError
+from cartcast.operators.serving import RANKED_COLUMNS
 from cartcast.plans.feature_store import build_snapshots
 from cartcast.plans.retrieval import build_candidate_index
 from cartcast.schemas import MESSAGE_ID, PAIR
@@ -51,7 +53,10 @@ def dataset(spark, tmp_path_factory) -> Path:
         + (draw.random(), 1, 1, [draw.choice([None, draw.random()]) for _ in range(n % 4)])
         for n in range(60)
     ]
+    asked = [(n, at(n * 20_000), n % 15 or None, n % 20) for n in range(40)]
     tables = {
+        "predict_requests": arrow_table(asked, schemas.PREDICT_REQUESTS),
+        "recommend_requests": arrow_table(asked, schemas.RECOMMEND_REQUESTS),
         "event_messages": arrow_table(messages, schemas.MESSAGES),
         "event_log": event_log(spark, random_events(80, seed=2, days=6) + browsing[:9]).toArrow(),
         "request_log": arrow_table(calls + calls[:15], schemas.REQUEST_LOG),
@@ -178,6 +183,54 @@ def test_serving_metrics(spark, ordeal, max_delay):
     assert_same_rows(windows.select(*expected.column_names), expected)
 
 
+def test_latency_percentiles_count_each_call_once(spark, ordeal):
+    def start():
+        log = stream_parquet(spark, str(ordeal.inbox), schemas.REQUEST_LOG)
+        return [monitoring.start_latency_percentiles(log, ordeal.output)]
+
+    counted = ["window_start", "timed_requests"]
+    windows = ordeal.run(start, "request_log").read("windows")
+    exact = evaluate("latency_percentiles", str(ordeal.dataset))
+    assert_same_rows(windows.select(counted), exact.select(counted))
+
+
+@pytest.fixture(scope="module")
+def stores(spark, dataset, tmp_path_factory) -> serving.ServingStores:
+    folder = tmp_path_factory.mktemp("service")
+    stores = serving.ServingStores.under(str(folder))
+    log = spark.read.parquet(str(dataset / "event_log.parquet"))
+    topic = FileTopic(str(dataset / "event_messages.parquet"))
+    save_model(Store.open(spark, stores.registry), tree_model(TREES))
+    build_snapshots(log, stores.snapshots)
+    build_candidate_index(log, stores.index)
+    await_all(*live_state.start_live_state(spark, topic, stores.live_state, f"{folder}/bad"))
+    return stores
+
+
+def test_predictions(spark, ordeal, stores):
+    def start():
+        requests = stream_parquet(spark, str(ordeal.inbox), schemas.PREDICT_REQUESTS)
+        return [serving.start_predictions(requests, stores, ordeal.output)]
+
+    answers = ordeal.run(start, "predict_requests").read("answers")
+    ordeal.expect(answers.drop("model_version"), "stream_predict")
+
+
+def test_recommendations(spark, ordeal, stores):
+    def start():
+        requests = stream_parquet(spark, str(ordeal.inbox), schemas.RECOMMEND_REQUESTS)
+        return [serving.start_recommendations(requests, stores, ordeal.output)]
+
+    ranked = ordeal.run(start, "recommend_requests").read("ranked")
+    ordeal.expect(ranked.select(*RANKED_COLUMNS), "stream_recommend")
+
+
+def test_a_store_without_its_checkpoint_is_not_resumed(spark, dataset, tmp_path):
+    Store.open(spark, tmp_path).commit(batch_id=4)
+    with pytest.raises(InputError, match="lost its checkpoint"):
+        events.start_landing(spark, FileTopic(f"{dataset}/event_messages.parquet"), str(tmp_path))
+
+
 def test_one_partition_from_latest_across_a_restart(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     topic = FileTopic(str(inbox), partition=1, start="latest")
