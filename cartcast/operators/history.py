@@ -30,9 +30,8 @@ LAST_ARRIVAL = f"struct({', '.join(ARRIVAL_ORDER)}, event_ts)"
 # Pairs follow users because rows partitioned by user need no new shuffle to be windowed by pair.
 _WINDOW_SEQUENCE = ("user", "user_item", "item")
 
-_LATER_PURCHASE = Running(
-    "later_purchase_ts", PAIR, "min", f"if(event_type = '{PURCHASE}', event_ts, NULL)", later=True
-)
+_PURCHASE_TIME = f"if(event_type = '{PURCHASE}', event_ts, NULL)"
+_LATER_PURCHASE = Running("later_purchase_ts", PAIR, "min", _PURCHASE_TIME, later=True, rising=True)
 
 
 def feature_columns(count: str, last_event: str, clock: ColumnOrName) -> dict[str, Column]:

@@ -48,7 +48,10 @@ def encode_index(index: CandidateIndex, documents: int) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Per ``doc_id``: ``error``, or else ``users``, ``popular_items`` and the two pool settings."""
+    """Per ``doc_id``: ``error``, or else ``users``, ``popular_items`` and the two pool settings.
+
+    A null field counts as absent. A field that is repeated must have the right shape every time.
+    """
     text = F.col("doc_text")
     one_object = F.isnotnull(parse_json_object(text))
     content = F.coalesce(_parse(text, _USERS_AS_LIST), _parse(text, _USERS_AS_OBJECT))

@@ -1,6 +1,7 @@
 """The live topic's JSON messages: encoding, validation and decoding. Works on streams too."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,12 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
     Nearly all traffic is in the compact layout, which is cut apart without a JSON parser.
     """
-    text = F.col("text")
-    payload = F.when(text.rlike(_COMPACT_MESSAGE), _cut_compact(text)).otherwise(_parse_any(text))
+    payload, event_ts = _parsing_steps()
     return (
         on_all_cores(messages)
         .withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
-        .select(*messages.columns, evaluated_once(payload=payload))
-        .select("*", evaluated_once(event_ts=parse_iso_time(F.col("payload.time_text"))))
+        .select(*messages.columns, payload)
+        .select("*", event_ts)
         .select(*messages.columns, "payload.*", "event_ts")
         .select(*messages.columns, *FIELDS, F.coalesce("fault", _value_error()).alias("error"))
     )
@@ -83,6 +83,15 @@ def encode_events(log: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
+@cache
+def _parsing_steps() -> tuple[Column, Column]:
+    """From ``text`` to ``payload`` to ``event_ts``. Too large to rebuild for every micro-batch."""
+    text = F.col("text")
+    payload = F.when(text.rlike(_COMPACT_MESSAGE), _cut_compact(text)).otherwise(_parse_any(text))
+    event_ts = parse_iso_time(F.col("payload.time_text"))
+    return evaluated_once(payload=payload), evaluated_once(event_ts=event_ts)
+
+
 def _cut_compact(text: Column) -> Column:
     """The payload of a compact message, whose values lie at fixed places between its quotes."""
 

@@ -28,6 +28,8 @@ MAX_COMPILED_DEPTH = 12
 # too large for the JIT compiler; in a projection of their own they are split up, and 5x faster.
 _UNFUSED_ZERO = "aggregate(array(0D), 0D, (zero, ignored) -> zero)"
 
+_INPUTS = {name: f"_x{position}" for position, name in enumerate(FEATURES)}
+
 
 class TreeModel:
     """A named model. ``trees`` is an Arrow list array with one list of nodes per tree."""
@@ -37,35 +39,18 @@ class TreeModel:
         self.trees = trees
         self._nodes = _NodeArrays.of(name, trees)
 
-    def margin(self) -> Column:
-        """The model's margin for the seven feature columns of the row."""
+    @cached_property
+    def _margin(self) -> Column:
         small = (
             len(self.trees) <= MAX_COMPILED_TREES
             and len(self._nodes.value) <= MAX_COMPILED_NODES
             and self._nodes.depths.max() <= MAX_COMPILED_DEPTH
         )
-        return self.compiled_margin if small else self.vectorized_margin
-
-    @cached_property
-    def compiled_margin(self) -> Column:
-        """The margin as one SQL expression."""
-
-        def descend(nodes: list[dict], position: int) -> str:
-            node = nodes[position]
-            if node["feature"] is None:
-                return _double(node["leaf_value"])
-            left, right = descend(nodes, node["left_node"]), descend(nodes, node["right_node"])
-            return f"if({node['feature']} < {_double(node['threshold'])}, {left}, {right})"
-
-        leaves = [descend(nodes, 0) for nodes in self.trees.to_pylist()]
+        if not small:
+            return F.arrow_udf(self._nodes.walker(), "double")(*_INPUTS.values())
+        leaves = (_leaf_reached(nodes) for nodes in self.trees.to_pylist())
         return F.expr(" + ".join([_UNFUSED_ZERO, *leaves]))
 
-    @cached_property
-    def vectorized_margin(self) -> Column:
-        """The margin from an Arrow UDF that moves a whole batch down a tree level by level."""
-        walk = F.arrow_udf(self._nodes.walker(), "double")
-        return walk(*(F.col(name).cast("double") for name in FEATURES))
-
 
 def probability(margin: Column) -> Column:
     """The logistic function."""
@@ -73,23 +58,39 @@ def probability(margin: Column) -> Column:
 
 
 def with_proba(rows: DataFrame, model: TreeModel) -> DataFrame:
-    """Add ``proba``, the model's purchase probability."""
-    return rows.withColumn("proba", probability(model.margin()))
+    """Add ``proba``, the model's purchase probability for the row's seven features."""
+    return _with_inputs(rows).select(*rows.columns, probability(model._margin).alias("proba"))
 
 
 def scored_by_each(rows: DataFrame, models: Iterable[TreeModel]) -> DataFrame:
     """Every row once per model, with ``model_name``, ``margin`` and ``proba``, in one pass."""
     margins = [
-        F.struct(F.lit(model.name).alias("model_name"), model.margin().alias("margin"))
+        F.struct(F.lit(model.name).alias("model_name"), model._margin.alias("margin"))
         for model in models
     ]
     return (
-        rows.withColumn("margins", F.array(*margins))
+        _with_inputs(rows)
+        .withColumn("margins", F.array(*margins))
         .select(*rows.columns, F.inline_outer("margins"))
         .withColumn("proba", probability(F.col("margin")))
     )
 
 
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    """The features as doubles that are never null, so that no split has to cast or check them."""
+    inputs = (f"coalesce(double({name}), double('NaN')) AS {to}" for name, to in _INPUTS.items())
+    return rows.selectExpr("*", *inputs)
+
+
+def _leaf_reached(nodes: list[dict], position: int = 0) -> str:
+    """SQL for the value of the leaf that a row reaches from the node at ``position``."""
+    node = nodes[position]
+    if node["feature"] is None:
+        return _double(node["leaf_value"])
+    left, right = (_leaf_reached(nodes, node[side]) for side in ("left_node", "right_node"))
+    return f"if({_INPUTS[node['feature']]} < {_double(node['threshold'])}, {left}, {right})"
+
+
 def _double(value: float) -> str:
     return f"{value!r}D" if np.isfinite(value) else f"double('{value}')"
 
@@ -141,7 +142,10 @@ class _NodeArrays:
         return cls(roots, depths, feature.clip(0), threshold, children.ravel(), value)
 
     def walker(self) -> Callable[..., pa.Array]:
-        """The batch function. It closes over plain arrays, so executors need not import us."""
+        """A function that moves a whole batch down each tree, level by level.
+
+        It closes over plain arrays only, so executors do not need this package.
+        """
         roots, depths, feature = self.roots, self.depths, self.feature
         threshold, children, value = self.threshold, self.children, self.value
 

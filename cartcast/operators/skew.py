@@ -35,8 +35,11 @@ _MAX_NARROWING_KEYS = 1_000_000
 # Even well compressed, a row with a unique id takes this much. Tiny inputs are not counted.
 _MIN_BYTES_PER_ROW = 2
 
-# Spark reads no file in pieces smaller than the first; input under the second is not worth moving.
-_MIN_SPLIT_BYTES, _TINY_BYTES = 4 * 2**20, 2**19
+# By default Spark reads no file in pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
+# One core parses an input of this size sooner than it could be dealt out.
+_TINY_BYTES = 2**19
 
 _MERGE_WITH_CARRY = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
@@ -50,7 +53,8 @@ class Running:
     """An aggregate of the SQL expression ``value`` over the earlier rows with the same ``keys``.
 
     With ``later`` it covers the later rows instead. The row itself never counts. Over no rows a
-    sum is 0, and a maximum or minimum is null.
+    sum is 0, and a maximum or minimum is null. ``rising`` promises that the non-null values never
+    fall along the order, which saves a later minimum its own sort.
     """
 
     name: str
@@ -58,13 +62,14 @@ class Running:
     function: Literal["sum", "max", "min"]
     value: str
     later: bool = False
+    rising: bool = False
 
     def over(self, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
-        """The SQL window expression.
-
-        Looking ahead reverses the order, as Spark would recompute a forward frame for every row.
-        """
+        """The SQL window expression."""
         partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+        if self.later and self.rising and self.function == "min":
+            return f"lead({value}) IGNORE NULLS OVER ({partition} ORDER BY {', '.join(order)})"
+        # Looking ahead reverses the order, as Spark would recompute a forward frame for every row.
         ordering = ", ".join(f"{column} {'DESC' if self.later else 'ASC'}" for column in order)
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"{self.function}({value}) OVER ({partition} ORDER BY {ordering} {frame})"
@@ -301,8 +306,8 @@ def _running_in_slices(
     within = _with_slice(result, keys, place, cuts).selectExpr(
         "*", *(f"{t.over(t.value, sliced_keys, order)} AS _within_{t.name}" for t in totals)
     )
-    # The carry has one row per slice of a heavy key: at most about 2 * MAX_SLICES.
     merged = (F.expr(_merged(t, f"_within_{t.name}", f"_carry_{t.name}")) for t in totals)
+    # The carry has one row per slice of a heavy key: at most about 2 * MAX_SLICES.
     return within.join(F.broadcast(carry), sliced_keys, "left").select(*result.columns, *merged)
 
 

@@ -46,7 +46,7 @@ class Delivery:
 
 
 def check_delivery(lines: DataFrame, need_usable_file: bool = False) -> DataFrame:
-    """Check the header of every file. Fails if there is no file at all."""
+    """Check the header of every file. Fails without any file or, if asked, any usable one."""
     files = materialize(check_files(lines))
     total, refused = files.selectExpr("count(*)", "count_if(status != 'ok')").first()
     if not total:
@@ -76,7 +76,7 @@ def adopt_log(log: DataFrame, output: str) -> Store:
 def append_delivery(lines: DataFrame, log_path: str) -> Store:
     """Add the events of the files that the stored log has not loaded yet.
 
-    They are numbered after all earlier events, from the noted ``first_added_seq``.
+    They are numbered after all earlier events. Table ``added_per_day`` counts them.
     """
     store = Store.open(lines.sparkSession, log_path)
     first_seq = 0
@@ -87,7 +87,6 @@ def append_delivery(lines: DataFrame, log_path: str) -> Store:
         Append("events", delivery.events.orderBy(*LOG_ORDER)),
         Replace("added_per_day", _rows_per_day(delivery.events, "rows_added")),
         *delivery.receipts(),
-        first_added_seq=first_seq,
     )
 
 

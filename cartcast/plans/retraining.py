@@ -89,7 +89,7 @@ def retrain_and_promote(
     gate is not promoted. Returns the run's one-row table ``summary``.
     """
     spark = lines.sparkSession
-    run = _Run(spark, run_folder)
+    run = _Run(spark, str(run_folder))
     events = run.stage("log", preprocess, lines).read("events")
 
     def refresh_features() -> Store:
@@ -130,7 +130,7 @@ def retrain_on_drift(
     same week. Returns the table ``report``: each signal, with what was done about it.
     """
     spark = log.sparkSession
-    run = _Run(spark, run_folder)
+    run = _Run(spark, str(run_folder))
     production = saved_model(Store.open(spark, registry))
     checked = run.stage(
         "signals", measure_decay, log, request_log, production, limits, settings.examples

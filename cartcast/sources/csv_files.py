@@ -1,6 +1,7 @@
 """Delivered CSV files as a table of lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
@@ -13,15 +14,29 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_no`` is 1 for the header and then rises, with a gap wherever Spark split a large file:
     each piece is numbered from its byte offset, so that none has to wait for the one before.
+    An empty file gets one blank line, so that it is reported as having no header.
     """
     if not files.matches_any(spark, path):
         raise InputError(f"There is no input file at {path}")
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        _file_name("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
     within_piece = Window.partitionBy("file_name", "piece_start").orderBy("read_order")
     line_no = F.col("piece_start") + F.row_number().over(within_piece)
-    return materialize(text.select("file_name", line_no.alias("line_no"), "line_text"))
+    lines = materialize(text.select("file_name", line_no.alias("line_no"), "line_text"))
+
+    paths = pa.table({"path": pa.array(text.inputFiles(), pa.string())})
+    empty_files = (
+        spark.createDataFrame(paths)
+        .select(_file_name("path"))
+        .join(lines.where("line_no = 1"), "file_name", "left_anti")
+    )
+    return lines.union(materialize(empty_files.selectExpr("*", "1L AS line_no", "'' AS line_text")))
+
+
+def _file_name(uri: str) -> Column:
+    """One spelling for ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(uri, r"^(\w+):///", "$1:/").alias("file_name")

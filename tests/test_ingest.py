@@ -69,9 +69,10 @@ def test_real_files_become_a_time_ordered_log_that_a_rerun_replaces(spark, tmp_p
     configure("spark.sql.files.maxPartitionBytes", 2_000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     delivery, events = tmp_path / "delivery", random_events(300, seed=1)
-    (delivery / "later").mkdir(parents=True)
+    (delivery / "later on").mkdir(parents=True)
+    (delivery / "empty.csv").touch()
     (delivery / "split.csv").write_text("\r\n".join(csv_text(events[:250])), encoding="utf-8-sig")
-    (delivery / "later/packed.csv.gz").write_bytes(
+    (delivery / "later on/packed.csv.gz").write_bytes(
         gzip.compress("\n".join(csv_text(events[250:])).encode())
     )
 
@@ -83,6 +84,8 @@ def test_real_files_become_a_time_ordered_log_that_a_rerun_replaces(spark, tmp_p
     parts = [pq.read_table(file) for file in sorted(stored.inputFiles())]
     times = [time for part in parts for time in part["event_ts"].to_pylist()]
     assert len(parts) > 1 and times == sorted(times)
+    refused = rows_of(store.read("refused_files"), "file_name", "status")
+    assert refused == [(f"file:{delivery}/empty.csv", "no_header")]
 
 
 def test_loading_needs_a_usable_file(spark, tmp_path):

@@ -33,6 +33,10 @@ def test_windows_share_their_shuffles(spark, small_data, plan_of, query, shuffle
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == shuffles
 
 
+def test_labels_need_no_sort_of_their_own(spark, small_data, plan_of):
+    assert plan_of(examples.labeled_examples(spark, small_data)).count("Sort [") == 3
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data, plan_of, configure):
     configure("spark.sql.maxMetadataStringLength", 1_000)
     popular = plan_of(retrieval.rank_popular_items(spark, small_data))

@@ -6,7 +6,7 @@ import pytest
 
 from cartcast import schemas
 from cartcast.errors import InputError
-from cartcast.operators.scoring import with_proba
+from cartcast.operators import scoring
 from cartcast.schemas import FEATURES
 from cartcast.sources import models
 from cartcast.sources.store import Store
@@ -20,28 +20,30 @@ def random_rows(draw, count):
     return [{name: draw.choice(values) for name in FEATURES} for _ in range(count)]
 
 
-def test_both_ways_of_scoring_equal_walking_the_trees(spark):
+def margins(spark, model, rows):
+    return rows_of(scoring.scored_by_each(frame(spark, rows, FEATURE_SCHEMA), [model]), "margin")
+
+
+@pytest.mark.parametrize("compiled_nodes", [1_000, 0])
+def test_both_ways_of_scoring_equal_walking_the_trees(spark, monkeypatch, compiled_nodes):
+    monkeypatch.setattr(scoring, "MAX_COMPILED_NODES", compiled_nodes)
     draw = random.Random(1)
-    trees = [random_tree(draw, depth) for depth in (0, 1, 3, 5, 6)]
-    model, rows = tree_model(trees), random_rows(draw, 200)
-    scored = frame(spark, rows, FEATURE_SCHEMA).select(
-        model.compiled_margin.alias("compiled"), model.vectorized_margin.alias("vectorized")
-    )
-    assert rows_of(scored) == [(margin_by_hand(trees, row),) * 2 for row in rows]
+    trees, rows = [random_tree(draw, depth) for depth in (0, 1, 3, 5, 6)], random_rows(draw, 200)
+    expected = [(margin_by_hand(trees, row),) for row in rows]
+    assert margins(spark, tree_model(trees), rows) == expected
 
 
 def test_a_model_of_600_deep_trees_scores_the_same_after_saving(spark, tmp_path):
     draw = random.Random(2)
     trees, rows = [random_tree(draw, 10) for _ in range(600)], random_rows(draw, 50)
     reloaded = models.saved_model(models.save_model(Store.open(spark, tmp_path), tree_model(trees)))
-    scored = frame(spark, rows, FEATURE_SCHEMA).select(reloaded.margin().alias("margin"))
-    assert rows_of(scored) == [(margin_by_hand(trees, row),) for row in rows]
+    assert margins(spark, reloaded, rows) == [(margin_by_hand(trees, row),) for row in rows]
 
 
 def test_extreme_margins_stay_probabilities(spark):
     model = tree_model([stump("is_addtocart", 1.0, -1e4, 1e4)])
     rows = frame(spark, [(0,), (1,)], FEATURE_SCHEMA)
-    assert rows_of(with_proba(rows, model), "proba") == [(0.0,), (1.0,)]
+    assert rows_of(scoring.with_proba(rows, model), "proba") == [(0.0,), (1.0,)]
 
 
 @pytest.mark.parametrize(
