@@ -53,6 +53,7 @@ def feature_drift(examples: DataFrame) -> DataFrame:
                    max(abs({share("train")} - {share(split)})) AS max_cdf_gap)"""
         for split in SPLITS[1:]
     )
+    # The broadcast has one row per feature.
     return (
         with_running(counts, ["value"], below)
         .join(F.broadcast(rows_per_feature), "feature")

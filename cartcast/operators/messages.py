@@ -30,12 +30,14 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
     Nearly all traffic is in the compact layout, which is cut apart without a JSON parser.
     """
+    text = F.col("text")
     payload, event_ts = _parsing_steps()
     return (
         on_all_cores(messages)
         .withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
-        .select(*messages.columns, payload)
-        .select("*", event_ts)
+        .withColumn("pieces", F.when(text.rlike(_COMPACT_MESSAGE), F.split(text, '"')))
+        .withColumn("parsed", payload)
+        .select(*messages.columns, evaluated_once(payload=F.col("parsed"), event_ts=event_ts))
         .select(*messages.columns, "payload.*", "event_ts")
         .select(*messages.columns, *FIELDS, F.coalesce("fault", _value_error()).alias("error"))
     )
@@ -85,30 +87,24 @@ def encode_events(log: DataFrame, clock: datetime) -> DataFrame:
 
 @cache
 def _parsing_steps() -> tuple[Column, Column]:
-    """From ``text`` to ``payload`` to ``event_ts``. Too large to rebuild for every micro-batch."""
-    text = F.col("text")
-    payload = F.when(text.rlike(_COMPACT_MESSAGE), _cut_compact(text)).otherwise(_parse_any(text))
-    event_ts = parse_iso_time(F.col("payload.time_text"))
-    return evaluated_once(payload=payload), evaluated_once(event_ts=event_ts)
+    """The payload and its time. These are too large to rebuild for every micro-batch."""
+    pieces = F.col("pieces")
+    payload = F.when(pieces.isNull(), _parse_any(F.col("text"))).otherwise(_from_pieces(pieces))
+    return payload, parse_iso_time(F.col("parsed.time_text"))
 
 
-def _cut_compact(text: Column) -> Column:
+def _from_pieces(pieces: Column) -> Column:
     """The payload of a compact message, whose values lie at fixed places between its quotes."""
-
-    def payload(pieces: Column) -> Column:
-        def number(place: int) -> Column:
-            return F.btrim(pieces[place], F.lit(":,")).cast("bigint")
-
-        no_fault = F.lit(None).cast("string")
-        return _payload(number(2), number(4), pieces[7], pieces[11], F.get(pieces, 15), no_fault)
-
-    return let(F.split(text, '"'), payload)
+    user, item = (F.btrim(pieces[place], F.lit(":,")).cast("bigint") for place in (2, 4))
+    no_fault = F.lit(None).cast("string")
+    return _payload(user, item, pieces[7], pieces[11], F.get(pieces, 15), no_fault)
 
 
 def _parse_any(text: Column) -> Column:
     """Any message's payload. A wrongly typed value is null; of a repeated name the last counts."""
     # Ids and session must not be coerced. No other JSON value's text passes as a type or a time.
-    fields = (f"{name} {'string' if name.startswith('event') else 'variant'}" for name in FIELDS)
+    as_text = ("event_type", "event_ts")
+    fields = (f"{name} {'string' if name in as_text else 'variant'}" for name in FIELDS)
     parsed = F.struct(
         parse_json_object(text, *fields).alias("values"), F.json_object_keys(text).alias("names")
     )

@@ -38,7 +38,7 @@ _MIN_BYTES_PER_ROW = 2
 # By default Spark reads no file in pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 * 2**20
 
-# One core parses an input of this size sooner than it could be dealt out.
+# One core is done with an input of this size sooner than it could be dealt out.
 _TINY_BYTES = 2**19
 
 _MERGE_WITH_CARRY = {
@@ -165,7 +165,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their input, which is far too few for such a step.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _TINY_BYTES)
+    return rows.repartition(min(useful, shuffle_partitions(spark)), *keys)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ FIRST_LOAD_REACH = timedelta(days=3_650)
 
 
 def build_snapshots(log: DataFrame, output: str) -> Store:
-    """Replace the tables ``user``, ``item`` and ``user_item``, each ordered by its ids."""
+    """Replace the tables ``user``, ``item`` and ``user_item``, each ordered by its ids.
+
+    Files that were merged in earlier stay on record as loaded; the log should hold them by now.
+    """
     tables = snapshots(usable_events(log))
     ordered = [Replace(kind, rows.orderBy(*ENTITY_KEYS[kind])) for kind, rows in tables.items()]
     return Store.open(log.sparkSession, output).commit(*ordered).logged(*tables)
@@ -35,6 +38,13 @@ def read_snapshots(store: Store) -> EntityTables:
     return {kind: store.read(kind) for kind in ENTITY_KEYS}
 
 
+def serving_snapshots(store: Store) -> EntityTables:
+    """The snapshots in either kind of store that can feed serving: their own, or the online one."""
+    if "features" in store:
+        return online_store.entity_tables(store.read("features"))
+    return read_snapshots(store)
+
+
 def merge_delivery(lines: DataFrame, snapshots_path: str) -> Store:
     """Add a delivery's events to the stored snapshots. Each file is counted once.
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.operators.entities import by_kind
 from cartcast.operators.features import FeatureSources
 from cartcast.operators.serving import predict, recommend
-from cartcast.plans.feature_store import read_snapshots
+from cartcast.plans.feature_store import serving_snapshots
 from cartcast.scratch import materialize, outside_scope
 from cartcast.sources.index_files import saved_index
 from cartcast.sources.models import saved_model
@@ -29,7 +29,10 @@ T = TypeVar("T")
 
 @dataclass(frozen=True)
 class ServingStores:
-    """Where serving finds its inputs. Only the registry has to hold something."""
+    """Where serving finds its inputs. Only the registry has to hold something.
+
+    ``snapshots`` may be the snapshot tables themselves or an online store loaded from them.
+    """
 
     registry: str
     live_state: str
@@ -46,7 +49,7 @@ class ServingStores:
         live, snapshots = Store.open(spark, self.live_state), Store.open(spark, self.snapshots)
         return FeatureSources(
             live=by_kind(live.read("state")) if live.version else None,
-            snapshots=read_snapshots(snapshots) if snapshots.version else None,
+            snapshots=serving_snapshots(snapshots) if snapshots.version else None,
         )
 
 

@@ -78,6 +78,7 @@ def test_the_first_load_looks_back_ten_years(spark, tmp_path):
     store = feature_store.load_online_store(tables, Store.open(spark, tmp_path), at(3_650 * DAY))
     keys = by_key(store.read("features"), "entity_key", "action")
     assert keys == dict.fromkeys(["user:2", "item:2", "user_item:2:2"], "inserted")
+    assert state(feature_store.serving_snapshots(store)) == dict.fromkeys(keys, (1, at(0)))
 
 
 def test_store_keys_must_match_exactly(spark):

@@ -1,7 +1,9 @@
 """Fitting, tuning, gating and promoting models."""
 
 from dataclasses import replace
+from functools import partial
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +20,7 @@ from cartcast.plans.retraining import DriftLimits, RetrainSettings
 from cartcast.plans.training import SearchSettings
 from cartcast.plans.training_set import build_training_set, read_splits
 from cartcast.queries import training as queries
+from cartcast.session import in_parallel
 from cartcast.sources.dataset import read_table
 from cartcast.sources.models import load_model, save_model, saved_model, tree_table
 from cartcast.sources.store import Store
@@ -131,6 +134,28 @@ def test_a_new_model_ranks_pools_better_than_chance(spark, medium_data):
     assert sum(row["hit"] for row in ranked) > in_pools / 10
 
 
+def test_the_training_queries_cover_their_whole_input(spark, small_data):
+    runs = [
+        partial(queries.train_baseline_model, spark, small_data, ONE_TREE.boosting),
+        partial(queries.tune_model, spark, small_data, TINY_SEARCH),
+        partial(queries.refit_best_model, spark, small_data, TINY_SEARCH, ONE_TREE.boosting),
+        partial(queries.retrain_and_promote, spark, small_data, ONE_TREE),
+        partial(queries.retrain_on_drift, spark, small_data, ONE_TREE),
+    ]
+    baseline, trials, refitted, summary, signals = in_parallel(spark, runs)
+
+    examples = evaluate("labeled_examples", small_data)
+    for scored, names in (baseline, ["val", "test"]), (refitted, ["test"]):
+        held_out = examples.filter(pc.field("split").isin(names))
+        assert_same_rows(scored.drop("proba"), held_out.select(scored.columns[:-1]))
+        assert all(0 <= proba <= 1 for (proba,) in rows_of(scored, "proba"))
+    assert sorted(rows_of(trials, "is_best")) == [(False,), (True,)]
+    delivered = evaluate("preprocess_events", small_data).to_pandas()
+    expected = (len(delivered), delivered.user_id.nunique(), delivered.item_id.nunique())
+    assert rows_of(summary, "events", "users", "items") == [expected]
+    assert len(by_key(signals, "signal", "value")) == len(schemas.FEATURES) + 2
+
+
 @pytest.mark.parametrize(
     "policy, tuned, expected",
     [
