@@ -26,13 +26,16 @@ class SparseRows(NamedTuple):
 
     @classmethod
     def counting(cls, keys: np.ndarray, bits: int, n_rows: int) -> "SparseRows":
-        """How often each cell occurs in ``keys``: a row's number above ``bits`` bits of column."""
+        """How often each cell occurs in ``keys``: one of ``row_keys`` plus a column's number.
+
+        Keys beyond the last row are ignored.
+        """
         keys = np.sort(keys)
         firsts = np.flatnonzero(run_starts(keys))
         cells = keys[firsts]
-        bounds = np.searchsorted(cells >> bits, np.arange(n_rows + 1, dtype=keys.dtype))
-        columns = (cells & (2**bits - 1)).astype(np.intp)
-        return cls(columns, np.diff(firsts, append=len(keys)), bounds)
+        bounds = np.searchsorted(cells, np.arange(n_rows + 1, dtype=keys.dtype) << bits)
+        columns = (cells[: bounds[-1]] & (2**bits - 1)).astype(np.intp)
+        return cls(columns, np.diff(firsts, append=len(keys))[: bounds[-1]], bounds)
 
     def normalised(self, weights: np.ndarray) -> "SparseRows":
         """The same cells with the positive ``weights``, each row scaled to length 1."""
@@ -54,6 +57,11 @@ def owners(bounds: np.ndarray, dtype: type = np.intp) -> np.ndarray:
     return np.arange(len(bounds) - 1, dtype=dtype).repeat(np.diff(bounds))
 
 
+def row_keys(bounds: np.ndarray, bits: int) -> np.ndarray:
+    """For each element, the number of its value above ``bits`` free bits, in the fewest bytes."""
+    return owners(bounds, np.uint32 if len(bounds) << bits <= 2**32 else np.uint64) << bits
+
+
 def positions(bounds: np.ndarray) -> np.ndarray:
     """For each element, its position within its value."""
     return np.arange(bounds[-1]) - bounds[:-1].repeat(np.diff(bounds))
@@ -108,6 +116,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
+def sequence_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash of each value's elements and their order."""
+    placed = mix(hashes + positions(bounds).astype(np.uint64) * GOLDEN)
+    return mix(sums(placed, bounds, np.uint64) + GOLDEN)
+
+
 def window_hashes(
     hashes: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

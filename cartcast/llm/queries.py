@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import packing, sharding, token_files, trie_bpe
+from cartcast.llm import (
+    jaccard_join,
+    language_id,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_files,
+    trie_bpe,
+)
+from cartcast.llm.labelled import is_held_out
 from cartcast.llm.tokenization import TokenizerFile, with_token_ids
 from cartcast.operators.skew import on_all_cores
 from cartcast.scratch import materialize, scratch_folder
@@ -16,6 +26,7 @@ TABLE_SCHEMAS = {
 }
 
 SHARD_COUNT = 24
+QUALITY_CUTOFF = 0.7
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_TOKENS = 2048
@@ -43,6 +54,58 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that has not seen the held-out documents' labels."""
+    docs = _documents(spark, data_dir)
+    model = quality_classifier.fit_quality_model(docs, _training_labels(spark, data_dir), "quality")
+    return quality_classifier.with_quality_score(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted"),
+    )
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, whether the rules keep it, and if not, which rule rejects it."""
+    return judged_by_rules(_documents(spark, data_dir), data_dir).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rejected_by",
+    )
+
+
+def judged_by_rules(docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with the verdict of rules learnt from those of them that the dataset has labelled."""
+    labels = _training_labels(docs.sparkSession, data_dir)
+    rules = quality_rules.learn_quality_rules(docs, labels, "quality")
+    return quality_rules.with_quality_verdict(docs, rules)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, its cosine, and whether that is too low to be believed."""
+    return with_learnt_language(_documents(spark, data_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def with_learnt_language(docs: DataFrame) -> DataFrame:
+    """``docs`` with the prediction of a model learnt from those of them that are not held out."""
+    model = language_id.fit_language_model(docs.where(~is_held_out()))
+    return language_id.with_language(docs, model)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at 0.8 or more on shingles of five words."""
+    return jaccard_join.near_duplicate_classes(_documents(spark, data_dir))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as entropy-coded token files, and describe each document as read back."""
     folder = scratch_folder(spark, "tokens")
@@ -80,3 +143,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())

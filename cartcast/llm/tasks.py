@@ -1,6 +1,6 @@
 """Running array code inside Spark tasks, on slices whose size bounds a worker's memory."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
@@ -87,6 +87,17 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def rows_that_pass(
+    rows: DataFrame, inputs: Sequence[str], judge: Callable[[DataFrame], DataFrame], passes: str
+) -> DataFrame:
+    """The unchanged rows for which ``passes`` holds once ``judge`` has added its columns.
+
+    ``judge`` sees only ``inputs``, so it cannot replace a column that has the name of one it adds.
+    """
+    wrapped = rows.select(*inputs, F.struct("*").alias("whole_row"))
+    return judge(wrapped).where(passes).select("whole_row.*")
+
+
 def histogram(rows: DataFrame, bins_of: Callable[[pa.Array], np.ndarray], bins: int) -> np.ndarray:
     """How often ``bins_of`` names each bin, over the only column of all ``rows``.
 
@@ -116,6 +127,19 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (values[start:end] for start, end in pairwise(cuts))
 
 
+def in_batches(rows: Iterable[tuple], size: int = 4 * SLICE_BYTES) -> Iterator[Columns]:
+    """The columns of runs of rows whose last values, the large ones, fill about ``size`` bytes."""
+    batch, filled = [], 0
+    for row in rows:
+        batch.append(row)
+        filled += len(row[-1])
+        if filled >= size:
+            yield list(zip(*batch))
+            batch, filled = [], 0
+    if batch:
+        yield list(zip(*batch))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of ``rows``."""
     taken = {column.lower() for column in rows.columns}
