@@ -53,15 +53,9 @@ def missing_history_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each model's ROC AUC day by day.
-
-    Tree scores tie so often that counting distinct scores costs no more than binning them would,
-    so the estimate is in fact exact.
-    """
+    """Track each model's ROC AUC day by day, to within 0.006."""
     dated = _scored(spark, data_dir, inputs.examples).withColumn("event_date", utc_date("event_ts"))
-    return classification.classifier_metrics(dated, ["model_name", "event_date"]).selectExpr(
-        "model_name", "event_date", "examples", "positives", "roc_auc AS roc_auc_estimate"
-    )
+    return classification.estimated_auc(dated, ["model_name", "event_date"])
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,5 +7,5 @@ WITH ranked AS (
 )
 SELECT model_name, event_date, count(*) AS examples, count(*) FILTER (label = 1) AS positives,
        (avg(mid_rank) FILTER (label = 1) - (positives + 1) / 2) / nullif(examples - positives, 0)
-           AS roc_auc_estimate
+           AS roc_auc
 FROM ranked GROUP BY model_name, event_date

@@ -4,11 +4,11 @@ import math
 
 import pytest
 
-from cartcast.operators import profiling
-from cartcast.queries import event_log, examples, streams
+from cartcast.operators import classification, profiling
+from cartcast.queries import event_log, examples, model_quality, streams
 from cartcast.schemas import ENTITY_KEYS
 from tests import builders
-from tests.builders import rows_of
+from tests.builders import by_key, rows_of
 from tests.comparison import evaluate
 
 
@@ -56,6 +56,24 @@ def test_feature_quantiles(spark, medium_data):
         assert count == len(values) and is_within_rank_error(estimate, values, percent / 100, 0.002)
 
 
+def test_daily_auc(spark, medium_data):
+    days = evaluate("exact_daily_auc", medium_data).to_pylist()
+    exact = {tuple(day.values())[:4]: day["roc_auc"] for day in days}
+    estimates = rows_of(model_quality.approx_daily_auc(spark, medium_data))
+    assert {row[:4]: row[4] for row in estimates} == pytest.approx(exact, abs=0.006)
+
+
+def test_estimated_auc_of_many_distinct_and_many_tied_scores(spark):
+    scored = spark.range(0, 300_000, numPartitions=6).selectExpr(
+        "id % 2 AS day",
+        "int(id % 13 = 0) AS label",
+        "least(pow(pmod(xxhash64(id), 1e9) / 1e9, 3 - 2 * label), 1 - 0.9 * day) AS proba",
+    )
+    exact = by_key(classification.classifier_metrics(scored, ["day"]), "day", "roc_auc")
+    estimates = by_key(classification.estimated_auc(scored, ["day"]), "day", "roc_auc_estimate")
+    assert estimates == pytest.approx(exact, abs=0.006)
+
+
 def test_streamed_latency_percentiles(spark, medium_data):
     calls = evaluate("inference_calls", medium_data).to_pandas().dropna(subset="latency_sec")
     windows = rows_of(streams.stream_latency_percentiles(spark, medium_data))
