@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.columns import evaluated_once, first_true, named
 from cartcast.functions.text import parse_integer, split_csv_line, unquote
 from cartcast.functions.times import from_epoch_millis
-from cartcast.operators.skew import Lookup, Running, on_all_cores, with_lookups, with_running
+from cartcast.operators.skew import Lookup, Running, on_all_cores, with_file_lookup, with_running
 
 # The header names of an export: event type, item, epoch milliseconds, user, and optional basket.
 REQUIRED_COLUMNS = ("event", "itemid", "timestamp", "visitorid")
@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame, files: DataFrame, first_seq: int = 0) -> DataF
     ).selectExpr("file_name", "positions", f"{first_seq} + lines_before - first_line AS seq_shift")
 
     data = on_all_cores(lines).where("line_no != 1")
-    split = with_lookups(data, Lookup(layouts, ("file_name",), "inner")).withColumn(
+    split = with_file_lookup(data, Lookup(layouts, ("file_name",), "inner")).withColumn(
         "fields", split_csv_line(F.col("line_text"))
     )
     values = {name: unquote(F.expr(f"get(fields, positions.{name})")) for name in _COLUMNS}

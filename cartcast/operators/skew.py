@@ -32,6 +32,9 @@ MAX_SLICES = 65_536
 # A table is narrowed to the keys of at most this many rows: two ids each, 16 MB in all.
 _MAX_NARROWING_KEYS = 1_000_000
 
+# With paths of 200 bytes, this many files take about 64 MB.
+MAX_BROADCAST_FILES = 250_000
+
 # Even well compressed, a row with a unique id takes this much. Tiny inputs are not counted.
 _MIN_BYTES_PER_ROW = 2
 
@@ -140,6 +143,17 @@ def with_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return result
 
 
+def with_file_lookup(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """``with_lookups`` for a table with one short row per input file or piece of one.
+
+    Shuffling the files' content would cost far more than broadcasting such a table, even above
+    the session's threshold. So it is counted, and broadcast up to ``MAX_BROADCAST_FILES`` rows.
+    """
+    if not _under_broadcast_threshold(lookup.table) and lookup.table.count() <= MAX_BROADCAST_FILES:
+        return _join(rows, lookup._replace(table=F.broadcast(lookup.table)))
+    return with_lookups(rows, lookup)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
@@ -176,7 +190,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     Large inputs, tiny ones and streams are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES:
+    if rows.isStreaming or not _TINY_BYTES < _input_bytes(rows) < cores * _MIN_SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
 
@@ -322,6 +336,12 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` read, which unlike the estimate no join inflates."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def _under_broadcast_threshold(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

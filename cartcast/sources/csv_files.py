@@ -1,10 +1,11 @@
 """Delivered CSV files as a table of lines."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
+from cartcast.operators.skew import Lookup, with_file_lookup
 from cartcast.scratch import materialize
 from cartcast.sources import files
 
@@ -14,7 +15,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_no`` is 1 for the header and then rises, with a gap wherever Spark split a large file:
     each piece is numbered from its byte offset, so that none has to wait for the one before.
-    An empty file gets one blank line, so that it is reported as having no header.
+    An empty file gets one blank line, so that it is reported as having no header. No text is
+    shuffled.
     """
     if not files.matches_any(spark, path):
         raise InputError(f"There is no input file at {path}")
@@ -24,16 +26,16 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    within_piece = Window.partitionBy("file_name", "piece_start").orderBy("read_order")
-    line_no = F.col("piece_start") + F.row_number().over(within_piece)
-    lines = materialize(text.select("file_name", line_no.alias("line_no"), "line_text"))
-
-    paths = pa.table({"path": pa.array(text.inputFiles(), pa.string())})
-    empty_files = (
-        spark.createDataFrame(paths)
-        .select(_file_name("path"))
-        .join(lines.where("line_no = 1"), "file_name", "left_anti")
+    # Splits follow the cluster's size, so only a written copy numbers lines alike in every pass.
+    read, piece = materialize(text), ("file_name", "piece_start")
+    pieces = materialize(read.groupBy(*piece).agg(F.min("read_order").alias("first_read")))
+    lines = with_file_lookup(read, Lookup(pieces, piece, "inner")).selectExpr(
+        "file_name", "piece_start + read_order - first_read + 1 AS line_no", "line_text"
     )
+
+    # An empty file gives no task, so only the listing that Spark has made shows it.
+    paths = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
+    empty_files = paths.select(_file_name("path")).join(pieces, "file_name", "left_anti")
     return lines.union(materialize(empty_files.selectExpr("*", "1L AS line_no", "'' AS line_text")))
 
 
