@@ -15,6 +15,9 @@ from cartcast.schemas import ENTITY_KEYS, PAIR
 # For each kind of entity, a table with its id columns, ``event_count`` and ``last_event_ts``.
 EntityTables = dict[str, DataFrame]
 
+# Tables that hold all kinds are looked up by the first id in a key: the user's, or the item's.
+KEYED_STATE_ORDER = ("try_cast(split_part(entity_key, ':', 2) AS bigint)", "entity_key")
+
 
 def snapshots(events: DataFrame) -> EntityTables:
     """Each entity's number of events and greatest event time."""
@@ -22,6 +25,16 @@ def snapshots(events: DataFrame) -> EntityTables:
     return {kind: events.groupBy(*keys).agg(*totals) for kind, keys in ENTITY_KEYS.items()}
 
 
+def snapshots_of_pairs(pairs: DataFrame) -> EntityTables:
+    """``snapshots`` from the events' ``pair_totals``."""
+    state = pairs.selectExpr(*PAIR, "event_count", "touched.event_ts AS last_event_ts")
+    totals = ("sum(event_count) AS event_count", "max(last_event_ts) AS last_event_ts")
+    return {
+        kind: state if keys == PAIR else state.groupBy(*keys).agg(*map(F.expr, totals))
+        for kind, keys in ENTITY_KEYS.items()
+    }
+
+
 def live_state(arrivals: DataFrame) -> DataFrame:
     """One row per entity of the decoded messages, as a single aggregation that a stream can run.
 

@@ -24,6 +24,10 @@ _COMPACT_MESSAGE = (
     rf'"event_ts":{_PLAIN_STRING},"session_id":(?:null|{_PLAIN_STRING})\}}\z'
 )
 
+# The JSON parser gives up on a longer number. Cut to 40 digits, it is still too large for an id.
+_LONGEST_NUMBER = 1_000
+_STRING_OR_HUGE_NUMBER = r'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d{40})\d++'
+
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add the payload's typed fields, and ``error``: why the message is refused, or null.
@@ -32,9 +36,12 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     payload, event_ts = _parsing_steps()
+    is_long = F.octet_length(text) > _LONGEST_NUMBER
+    shortened = F.regexp_replace(text, _STRING_OR_HUGE_NUMBER, "$1$2")
     return (
         on_all_cores(messages)
         .withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
+        .withColumn("text", F.when(is_long, shortened).otherwise(text))
         .withColumn("pieces", F.when(text.rlike(_COMPACT_MESSAGE), F.split(text, '"')))
         .withColumn("parsed", payload)
         .select(*messages.columns, evaluated_once(payload=F.col("parsed"), event_ts=event_ts))

@@ -1,7 +1,7 @@
 """Candidate retrieval: each user's recent items, padded with the most popular ones."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from cartcast.functions.events import event_weight
 from cartcast.functions.times import instant
 from cartcast.operators.events import latest_time
 from cartcast.operators.skew import Lookup, top_rows
-from cartcast.schemas import LOG_ORDER, PAIR
+from cartcast.schemas import ARRIVAL_ORDER, LOG_ORDER, PAIR
 
 DEFAULT_TOP_K = 10
 
+# A live event's place in time.
+LIVE_TOUCH = f"struct(event_ts, {', '.join(ARRIVAL_ORDER)})"
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -30,10 +33,18 @@ class IndexSettings:
         """How many candidates are scored to recommend ``top_k`` items."""
         return max(top_k * self.pool_multiplier, self.min_pool_size, 1)
 
+    def counts_as_popular(self, latest_event: datetime | None) -> Column:
+        """Whether an event is recent enough to add to its item's popularity."""
+        since = latest_event and latest_event - timedelta(days=self.popular_days)
+        return F.col("event_ts") >= instant(since)
+
 
 @dataclass(frozen=True)
 class CandidateIndex:
-    """``recent`` has ``user_id`` and ``recent_items``, newest first; ``popular`` is best first."""
+    """``recent`` has ``user_id`` and ``recent_items``, newest first; ``popular`` is best first.
+
+    An index that is to take live events also has the items' ``recent_times``, null if unknown.
+    """
 
     recent: DataFrame
     popular: list[int]
@@ -41,7 +52,7 @@ class CandidateIndex:
 
     def lookup(self) -> Lookup:
         """The join that adds each row's user's ``recent_items``."""
-        return Lookup(self.recent, ("user_id",))
+        return Lookup(self.recent.select("user_id", "recent_items"), ("user_id",))
 
     def pool(self, top_k: ColumnOrName) -> Column:
         """The pool of a row that has ``recent_items``, which are null for an unknown user."""
@@ -64,34 +75,55 @@ def candidate_pool(recent: ColumnOrName, popular: Column, limit: Column) -> Colu
     return head(F.array_union(F.coalesce(recent, F.array()), head(popular)))
 
 
+def pair_totals(events: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
+    """Per pair: its ``event_count``, when it was last ``touched``, and its recent ``weight``.
+
+    The index and all three snapshots follow from this one pass over the log.
+    """
+    counts = settings.counts_as_popular(latest_time(events))
+    return events.groupBy(*PAIR).agg(
+        F.count("*").alias("event_count"),
+        F.max(F.struct(*LOG_ORDER)).alias("touched"),
+        F.sum(F.when(counts, event_weight())).alias("weight"),
+    )
+
+
 def latest_touches(touches: DataFrame, limit: int) -> DataFrame:
     """Per user, ``touches``: their ``limit`` latest distinct items as (touched, item_id).
 
     The input has ``user_id``, ``item_id`` and ``touched``, any value that orders events in time.
-    Lists are cut before they are collected, so a crawler's costs no more than anyone's.
     """
-    latest = touches.groupBy(*PAIR).agg(F.max("touched").alias("touched"))
-    kept = top_rows(latest, ["user_id"], [F.desc("touched")], limit, "position")
-    newest_first = F.sort_array(F.collect_list(F.struct("touched", "item_id")), asc=False)
-    return kept.groupBy("user_id").agg(newest_first.alias("touches"))
+    return _newest_first(touches.groupBy(*PAIR).agg(F.max("touched").alias("touched")), limit)
 
 
 def recent_items(events: DataFrame, limit: int = IndexSettings.max_recent_items) -> DataFrame:
     """Per user, ``recent_items``: distinct items over all history, newest first."""
     touches = events.select(*PAIR, F.struct(*LOG_ORDER).alias("touched"))
-    return latest_touches(touches, limit).selectExpr("user_id", "touches.item_id AS recent_items")
+    return _as_lists(latest_touches(touches, limit))
+
+
+def with_live_touches(recent: DataFrame, live: DataFrame, limit: int) -> DataFrame:
+    """The lists of an index, merged with the ``latest_touches`` of live events; and ``seen_live``.
+
+    Indexed items have no arrival time, so at the same instant they count as the earlier.
+    """
+    indexed = """transform(recent_items, (item, place) -> struct(
+        struct(get(recent_times, place) AS event_ts, timestamp(NULL) AS received_ts,
+               0L AS msg_partition, bigint(-place) AS msg_offset) AS touched,
+        item AS item_id))"""
+    both = f"sort_array(concat(touches, nvl({indexed}, array())), false)"
+    merged = f"slice(array_distinct({both}.item_id), 1, {limit})"
+    return recent.join(live, "user_id", "full").selectExpr(
+        "user_id",
+        f"if(touches IS NULL, recent_items, {merged}) AS recent_items",
+        "touches IS NOT NULL AS seen_live",
+    )
 
 
 def popular_items(events: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
     """The items of greatest total event ``weight`` in the log's last days, with ``item_rank``."""
-    latest = latest_time(events)
-    since = latest and latest - timedelta(days=settings.popular_days)
-    weights = (
-        events.where(F.col("event_ts") >= instant(since))
-        .groupBy("item_id")
-        .agg(F.sum(event_weight()).alias("weight"))
-    )
-    return best_items(weights, "weight", settings.max_popular_items)
+    recent = events.where(settings.counts_as_popular(latest_time(events)))
+    return _heaviest(recent.withColumn("weight", event_weight()), settings)
 
 
 def frequent_items(log: DataFrame, limit: int = 20) -> DataFrame:
@@ -113,10 +145,17 @@ def best_items(totals: DataFrame, measure: str, limit: int) -> DataFrame:
 
 def build_index(events: DataFrame, settings: IndexSettings = IndexSettings()) -> CandidateIndex:
     """The index over all ``events``. Only the popular list, of fixed length, is collected."""
-    popular = [row.item_id for row in sorted(popular_items(events, settings).collect())]
+    popular = _in_rank_order(popular_items(events, settings))
     return CandidateIndex(recent_items(events, settings.max_recent_items), popular, settings)
 
 
+def index_of_pairs(pairs: DataFrame, settings: IndexSettings = IndexSettings()) -> CandidateIndex:
+    """``build_index`` from the events' ``pair_totals``."""
+    popular = _in_rank_order(_heaviest(pairs.where("weight IS NOT NULL"), settings))
+    recent = _as_lists(_newest_first(pairs, settings.max_recent_items))
+    return CandidateIndex(recent, popular, settings)
+
+
 def user_pools(index: CandidateIndex, users: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """The pool (``item_ids``) of every user in the index or among ``users``."""
     others = users.select("user_id").dropna().distinct()
@@ -125,3 +164,25 @@ def user_pools(index: CandidateIndex, users: DataFrame, top_k: int = DEFAULT_TOP
         index.pool(F.lit(top_k)).alias("item_ids"),
         F.expr("coalesce(array_size(recent_items), 0) AS recent_count"),
     )
+
+
+def _newest_first(pairs: DataFrame, limit: int) -> DataFrame:
+    """Lists are cut before they are collected, so a crawler's costs no more than anyone's."""
+    kept = top_rows(pairs, ["user_id"], [F.desc("touched")], limit, "position")
+    newest_first = F.sort_array(F.collect_list(F.struct("touched", "item_id")), asc=False)
+    return kept.groupBy("user_id").agg(newest_first.alias("touches"))
+
+
+def _as_lists(touches: DataFrame) -> DataFrame:
+    return touches.selectExpr(
+        "user_id", "touches.item_id AS recent_items", "touches.touched.event_ts AS recent_times"
+    )
+
+
+def _heaviest(weighted: DataFrame, settings: IndexSettings) -> DataFrame:
+    totals = weighted.groupBy("item_id").agg(F.sum("weight").alias("weight"))
+    return best_items(totals, "weight", settings.max_popular_items)
+
+
+def _in_rank_order(ranked: DataFrame) -> list[int]:
+    return [row.item_id for row in sorted(ranked.collect())]

@@ -61,7 +61,7 @@ def check_delivery(lines: DataFrame, need_usable_file: bool = False) -> DataFram
 def preprocess(lines: DataFrame, output: str) -> Store:
     """Replace the log at ``output`` (table ``events``) with a delivery's events, in time order."""
     files = check_delivery(lines, need_usable_file=True)
-    delivery = Delivery(files, clean_events(lines, files))
+    delivery = Delivery(files, materialize(clean_events(lines, files)))
     events = Replace("events", delivery.events.orderBy(*LOG_ORDER))
     store = Store.open(lines.sparkSession, output)
     return store.commit(events, *delivery.receipts(Replace)).logged("events")
@@ -84,7 +84,7 @@ def append_delivery(lines: DataFrame, log_path: str) -> Store:
         first_seq = store.read("events").selectExpr("coalesce(max(event_seq) + 1, 0)").first()[0]
     delivery = Delivery.new_to(store, lines, first_seq)
     return store.commit(
-        Append("events", delivery.events.orderBy(*LOG_ORDER)),
+        Append("events", delivery.events.orderBy(*LOG_ORDER), final=True),
         Replace("added_per_day", _rows_per_day(delivery.events, "rows_added")),
         *delivery.receipts(),
     )

@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartcast.functions.times import instant, zoned
 from cartcast.operators import online_store
 from cartcast.operators.entities import (
+    KEYED_STATE_ORDER,
     EntityTables,
     by_kind,
     merged_state,
@@ -17,6 +19,7 @@ from cartcast.operators.events import usable_events
 from cartcast.plans.event_log import Delivery
 from cartcast.schemas import ENTITY_KEYS, PAIR
 from cartcast.scratch import materialize
+from cartcast.sources.key_ranges import Keys
 from cartcast.sources.store import Replace, Store, Upsert
 
 # How far back the first load of an online store looks.
@@ -29,20 +32,24 @@ def build_snapshots(log: DataFrame, output: str) -> Store:
     Files that were merged in earlier stay on record as loaded; the log should hold them by now.
     """
     tables = snapshots(usable_events(log))
-    ordered = [Replace(kind, rows.orderBy(*ENTITY_KEYS[kind])) for kind, rows in tables.items()]
+    ordered = [Replace(kind, rows, order=ENTITY_KEYS[kind]) for kind, rows in tables.items()]
     return Store.open(log.sparkSession, output).commit(*ordered).logged(*tables)
 
 
-def read_snapshots(store: Store) -> EntityTables:
-    """The tables that ``build_snapshots`` wrote, with all later merges."""
-    return {kind: store.read(kind) for kind in ENTITY_KEYS}
+def read_snapshots(store: Store, *wanted: Keys) -> EntityTables:
+    """The tables that ``build_snapshots`` wrote, with all later merges.
+
+    ``wanted`` is nothing, or the users and then the items whose rows are needed.
+    """
+    users, items = wanted[:1], wanted[1:]
+    return {kind: store.read(kind, *(items if kind == "item" else users)) for kind in ENTITY_KEYS}
 
 
-def serving_snapshots(store: Store) -> EntityTables:
+def serving_snapshots(store: Store, *wanted: Keys) -> EntityTables:
     """The snapshots in either kind of store that can feed serving: their own, or the online one."""
     if "features" in store:
-        return online_store.entity_tables(store.read("features"))
-    return read_snapshots(store)
+        return online_store.entity_tables(store.read("features", *wanted))
+    return read_snapshots(store, *wanted)
 
 
 def merge_delivery(lines: DataFrame, snapshots_path: str) -> Store:
@@ -51,19 +58,22 @@ def merge_delivery(lines: DataFrame, snapshots_path: str) -> Store:
     Table ``changes`` lists the entities that this run inserted or updated.
     """
     store = Store.open(lines.sparkSession, snapshots_path)
-    stored = read_snapshots(store)
     delivery = Delivery.new_to(store, lines)
+    stored = read_snapshots(store, *(Keys(delivery.events.select(key)) for key in PAIR))
     changes = materialize(snapshot_changes(stored, delivery.events))
-    upserts = [Upsert(kind, rows, ENTITY_KEYS[kind]) for kind, rows in by_kind(changes).items()]
+    upserts = [
+        Upsert(kind, rows, ENTITY_KEYS[kind], order=ENTITY_KEYS[kind])
+        for kind, rows in by_kind(changes).items()
+    ]
     return store.commit(*upserts, Replace("changes", changes.drop(*PAIR)), *delivery.receipts())
 
 
 def adopt_online_store(exported: DataFrame, output: str, loaded_until: datetime) -> Store:
     """Start an online store (table ``features``) from a copy of an export that is that current."""
-    rows = online_store.decode_store(exported).selectExpr("*", "'inserted' AS action")
+    load = {"action": F.lit("inserted"), "loaded_until": instant(loaded_until)}
+    rows = online_store.decode_store(exported).withColumns(load)
     return Store.open(exported.sparkSession, output).commit(
-        Replace("features", rows.withColumn("loaded_until", instant(loaded_until))),
-        loaded_until=loaded_until.isoformat(),
+        Replace("features", rows, order=KEYED_STATE_ORDER), loaded_until=loaded_until.isoformat()
     )
 
 
@@ -79,8 +89,9 @@ def load_online_store(snapshot_tables: EntityTables, store: Store, end: datetime
         return store
     current = store.read_or_empty("features", online_store.store_rows(snapshot_tables))
     updates = online_store.store_updates(current, snapshot_tables, start, end)
+    rows = updates.withColumn("loaded_until", instant(end))
     return store.commit(
-        Upsert("features", updates.withColumn("loaded_until", instant(end)), ["entity_key"]),
+        Upsert("features", rows, ["entity_key"], order=KEYED_STATE_ORDER),
         loaded_until=end.isoformat(),
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cartcast.operators.monitoring import WINDOW_SECONDS, inference_calls, trailing_metrics
+from cartcast.operators.serving import DEFAULT_THRESHOLD
 from cartcast.sources.store import Replace, Store
 
 PANELS = (
@@ -17,9 +18,13 @@ PANELS = (
 
 
 def publish_dashboard(
-    request_log: DataFrame, output: str, seconds: int = WINDOW_SECONDS, step_seconds: int = 15
+    request_log: DataFrame,
+    output: str,
+    seconds: int = WINDOW_SECONDS,
+    step_seconds: int = 15,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> Store:
     """Replace the table ``series``: every panel's value over the ``seconds`` before each step."""
-    figures = trailing_metrics(inference_calls(request_log), seconds, step_seconds)
+    figures = trailing_metrics(inference_calls(request_log, threshold), seconds, step_seconds)
     series = figures.select("window_end", *PANELS).sortWithinPartitions("window_end")
     return Store.open(request_log.sparkSession, output).commit(Replace("series", series))

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.errors import InputError
 from cartcast.operators.events import usable_events
@@ -10,7 +10,7 @@ from cartcast.operators.index_documents import document_pools, parse_documents
 from cartcast.operators.retrieval import DEFAULT_TOP_K, IndexSettings, build_index
 from cartcast.operators.tastes import TasteModel, TasteSettings, learn_tastes
 from cartcast.scratch import materialize
-from cartcast.sources.index_files import save_index
+from cartcast.sources.index_files import read_index, save_index
 from cartcast.sources.store import Replace, Store
 
 
@@ -24,6 +24,11 @@ def build_candidate_index(
     return save_index(Store.open(log.sparkSession, output), index, gzipped)
 
 
+def import_index(spark: SparkSession, documents: str, output: str) -> Store:
+    """Make the JSON documents at a path, of either layout, the index that serving uses."""
+    return save_index(Store.open(spark, output), read_index(spark, documents))
+
+
 def unpack_indexes(documents: DataFrame, output: str, top_k: int = DEFAULT_TOP_K) -> Store:
     """Write the ``pools`` of the valid index documents, and why the others are ``refused``."""
     parsed = materialize(parse_documents(documents))

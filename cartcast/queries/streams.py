@@ -11,7 +11,8 @@ from cartcast.queries import inputs
 from cartcast.schemas import MESSAGE_ID, PAIR
 from cartcast.scratch import scratch_folder
 from cartcast.session import in_parallel
-from cartcast.sources.dataset import TABLE_SCHEMAS, read_table, table_path
+from cartcast.sources.dataset import TABLE_SCHEMAS, table_path
+from cartcast.sources.index_files import saved_index
 from cartcast.sources.models import save_model
 from cartcast.sources.store import Store
 from cartcast.sources.topics import FileTopic, stream_parquet
@@ -39,9 +40,8 @@ def stream_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every live view and cart add on arrival, from the state just before it."""
     output = scratch_folder(spark, "scored-events")
-    topic = FileTopic.replaying(read_table(spark, data_dir, "event_messages"), f"{output}/topic")
     model = inputs.production_model(spark, data_dir)
-    await_all(live_state.start_event_scoring(spark, topic, model, output))
+    await_all(live_state.start_event_scoring(spark, _topic(data_dir), model, output))
     return Store.open(spark, output).read("scored")
 
 
@@ -57,7 +57,7 @@ def stream_recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "recent-items")
     log = inputs.events(spark, data_dir)
     await_all(retrieval.start_recent_items(log, _topic(data_dir), output))
-    lists = retrieval.recent_lists(Store.open(spark, output))
+    lists = saved_index(Store.open(spark, output)).recent
     return lists.where("seen_live").selectExpr("user_id", "recent_items AS item_ids")
 
 
@@ -118,8 +118,8 @@ def _landed(spark: SparkSession, data_dir: str) -> Store:
 
 
 def _consume_events(spark: SparkSession, data_dir: str, output: str) -> None:
-    quarantine = scratch_folder(spark, "quarantine")
-    await_all(*live_state.start_live_state(spark, _topic(data_dir), output, quarantine))
+    landing = scratch_folder(spark, "landing")
+    await_all(*live_state.start_live_state(spark, _topic(data_dir), output, landing))
 
 
 def _deploy(spark: SparkSession, data_dir: str, with_index: bool) -> serving.ServingStores:

@@ -1,20 +1,29 @@
-"""The candidate index at rest: JSON documents, one per line, optionally gzipped."""
+"""The candidate index at rest.
 
-from dataclasses import replace
+An index's store holds it twice: as JSON documents, one per line and optionally gzipped, for other
+programs; and as the table ``recent``, in which serving looks users up. The lists of the live
+stream have a store of their own inside it, so that a rebuild can run beside the stream.
+"""
 
-from pyspark.sql import SparkSession
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
 from cartcast.operators.index_documents import encode_index, listed_users, parse_documents
-from cartcast.operators.retrieval import CandidateIndex, IndexSettings
+from cartcast.operators.retrieval import CandidateIndex, IndexSettings, with_live_touches
 from cartcast.scratch import materialize
 from cartcast.sources import files
-from cartcast.sources.store import Store
+from cartcast.sources.key_ranges import Keys
+from cartcast.sources.store import Replace, Store
 
 # Keeps every document small enough to be built and parsed as one value.
 USERS_PER_DOCUMENT = 1_000
 
+# A document that spans lines cannot be split among tasks, so its file's size is checked.
+MAX_WHOLE_FILE_BYTES = 2**28
+
 
 def save_index(store: Store, index: CandidateIndex, gzipped: bool = False) -> Store:
     """Write the index as the store's next version, noting how many users and items it holds."""
@@ -23,27 +32,53 @@ def save_index(store: Store, index: CandidateIndex, gzipped: bool = False) -> St
     documents = encode_index(replace(index, recent=recent), users // USERS_PER_DOCUMENT + 1)
     folder = store.new_folder("documents")
     documents.write.text(f"{store.path}/{folder}", compression="gzip" if gzipped else "none")
-    return store.commit(documents=folder, users_indexed=users, popular_items=len(index.popular))
+    return store.commit(
+        Replace("recent", recent, order=["user_id"]),
+        documents=folder,
+        users_indexed=users,
+        popular_items=len(index.popular),
+        settings=asdict(index.settings),
+        popular=index.popular,
+    )
 
 
-def saved_index(store: Store) -> CandidateIndex:
-    """The index that ``save_index`` committed."""
-    if "documents" not in store.notes:
+def saved_index(store: Store, *users: Keys) -> CandidateIndex:
+    """The index that ``save_index`` committed, with what the live stream has added to its lists.
+
+    Both are merged by event time, so a rebuild loses no live event, whether or not its log holds
+    it yet. If some ``users`` are named, the lists of others may be left out.
+    """
+    if "recent" not in store:
         raise InputError(f"There is no candidate index at {store.path}")
-    return read_index(store.spark, f"{store.path}/{store.notes['documents']}")
+    settings, recent = IndexSettings(**store.notes["settings"]), store.read("recent", *users)
+    if "recent" in (live := live_lists(store)):
+        recent = with_live_touches(recent, live.read("recent", *users), settings.max_recent_items)
+    return CandidateIndex(recent, store.notes["popular"], settings)
+
+
+def live_lists(store: Store) -> Store:
+    """The part of an index's store that the live stream writes."""
+    return Store.open(store.spark, f"{store.path}/live")
+
+
+def documents_path(store: Store) -> str:
+    """Where the JSON documents of a saved index lie."""
+    return f"{store.path}/{store.notes['documents']}"
 
 
 def read_index(spark: SparkSession, path: str) -> CandidateIndex:
-    """Load the documents under ``path`` as one index. Fails, naming the reason, on a bad one."""
+    """Load the documents under ``path`` as one index. Fails, naming the reason, on a bad one.
+
+    Either every line is a document, or every file is one, with any white space.
+    """
     if not files.matches_any(spark, path):
         raise InputError(f"There is no candidate index at {path}")
-    lines = spark.read.text(path).where("trim(value) != ''")
-    documents = lines.select(
-        F.monotonically_increasing_id().alias("doc_id"), F.col("value").alias("doc_text")
-    )
-    parsed = materialize(parse_documents(documents))
-
-    variants = parsed.drop("doc_id", "users").distinct().orderBy(F.desc("error")).take(2)
+    for whole_files in False, True:
+        parsed = _parsed(spark, path, whole_files)
+        by_fault = parsed.drop("doc_id", "users").distinct().orderBy(F.asc_nulls_last("error"))
+        variants = by_fault.take(2)
+        if not variants or variants[0].error != "bad_json" or _has_large_file(spark, path):
+            break
     if variants and variants[0].error:
         raise InputError(f"The candidate index at {path} is refused: {variants[0].error}")
     if len(variants) != 1:
@@ -52,4 +87,18 @@ def read_index(spark: SparkSession, path: str) -> CandidateIndex:
     settings = IndexSettings(
         pool_multiplier=shared.pool_multiplier, min_pool_size=shared.min_pool_size
     )
-    return CandidateIndex(listed_users(parsed), list(dict.fromkeys(shared.popular_items)), settings)
+    recent = listed_users(parsed).withColumn("recent_times", F.lit(None).cast("array<timestamp>"))
+    return CandidateIndex(recent, list(dict.fromkeys(shared.popular_items)), settings)
+
+
+def _parsed(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    texts = spark.read.text(path, wholetext=whole_files).where(F.col("value").rlike(r"\S"))
+    documents = texts.select(
+        F.monotonically_increasing_id().alias("doc_id"), F.col("value").alias("doc_text")
+    )
+    return materialize(parse_documents(documents))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    listing = spark.read.format("binaryFile").load(path)
+    return not listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty()

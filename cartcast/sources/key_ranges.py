@@ -1,0 +1,81 @@
+"""Parquet folders in key order, of which a lookup reads only the files that can hold its keys.
+
+A large folder gets a side table with the least and greatest key of each file. A micro-batch then
+costs at most about one file per key, however large the table has grown.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property, lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartcast.sources import files
+
+# Smaller files make a lookup read less, and a full scan open more.
+FILE_ROWS_SETTING = "spark.cartcast.lookupFileRows"
+DEFAULT_FILE_ROWS = 2_000_000
+
+# This many ids take 8 MB. More would touch nearly every file, so they are not collected.
+MAX_KEYS = 1_000_000
+
+_BYTES_PER_ROW = 16
+_RANGES = "_keys/ranges"
+
+
+class Keys:
+    """The ids in the only column of ``rows``. They are collected at most once, and only if used."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    @cached_property
+    def ids(self) -> np.ndarray | None:
+        """The distinct ids, or None if there are too many to narrow a scan by."""
+        found = self._rows.dropna().distinct().limit(MAX_KEYS + 1).toArrow()[0].to_numpy()
+        return found if len(found) <= MAX_KEYS else None
+
+
+def write_in_order(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Write ``rows`` sorted by the SQL expressions ``order``, of which the first is the key."""
+    spark = rows.sparkSession
+    ordered = rows.orderBy(*map(F.expr, order))
+    ordered.write.option("maxRecordsPerFile", _file_rows(spark)).parquet(folder)
+    if is_large(spark, folder):
+        key, written = F.expr(order[0]), spark.read.schema(rows.schema).parquet(folder)
+        by_file = written.groupBy(F.col("_metadata.file_name").alias("file"))
+        ranges = by_file.agg(F.min(key).alias("low"), F.max(key).alias("high")).dropna()
+        ranges.write.parquet(f"{folder}/{_RANGES}")
+
+
+def is_large(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds clearly more than a lookup of a single key would read."""
+    return files.size(spark, folder) > _file_rows(spark) * _BYTES_PER_ROW
+
+
+def has_ranges(spark: SparkSession, folder: str) -> bool:
+    """Whether ``paths_holding`` can tell the folder's files apart."""
+    return files.exists(spark, f"{folder}/{_RANGES}")
+
+
+def paths_holding(spark: SparkSession, folder: str, ids: np.ndarray) -> list[str]:
+    """The folder's files that may hold any of the ascending ``ids``, or else the folder itself."""
+    if not has_ranges(spark, folder):
+        return [folder]
+    ranges = _ranges(spark, folder)
+    first = np.searchsorted(ids, ranges["low"].to_numpy())
+    beyond = np.searchsorted(ids, ranges["high"].to_numpy(), side="right")
+    return [f"{folder}/{name}" for name in ranges["file"].filter(first < beyond).to_pylist()]
+
+
+@lru_cache(maxsize=64)
+def _ranges(spark: SparkSession, folder: str) -> pa.Table:
+    """One row per file, like the listing that it spares the planner. Folders never change."""
+    reader = spark.read.schema("file string, low long, high long")
+    return reader.parquet(f"{folder}/{_RANGES}").toArrow()
+
+
+def _file_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)))

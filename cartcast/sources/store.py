@@ -21,6 +21,8 @@ from itertools import count
 from typing import Any
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,49 +30,58 @@ from pyspark.sql.types import StructType
 from cartcast.errors import ConcurrentCommitError, InputError
 from cartcast.functions.columns import union_all
 from cartcast.session import in_parallel
-from cartcast.sources import files
+from cartcast.sources import files, key_ranges
+from cartcast.sources.key_ranges import Keys
 
 logger = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows. After this many they are merged into one, which bounds
-# a reader's work. The bulk of the table is rewritten only once they are this large beside it.
-MAX_PENDING_UPSERTS = 16
+# A change writes only its own rows. After this many the newest folders are merged into one, which
+# bounds a reader's work. An older folder joins the merge only once they are this large beside it.
+MAX_PENDING_FOLDERS = 16
 MAX_PENDING_SHARE = 0.25
 
+# In a table that is only ever appended to and scanned, a merged folder of this size is final.
+SETTLED_BYTES = 2**30
+
 
 @dataclass(frozen=True)
-class Replace:
-    """Make ``rows`` the whole content of ``table``."""
+class Change:
+    """Rows for a table. With an ``order``, of SQL expressions that begin with a 64-bit id, a large
+    table is kept sorted, and ``Store.read`` can fetch some ids without scanning the rest."""
 
     table: str
     rows: DataFrame
+    order: Sequence[str] = field(default=(), kw_only=True)
 
 
 @dataclass(frozen=True)
-class Append:
-    """Add ``rows`` to ``table`` without touching its earlier files."""
+class Replace(Change):
+    """Make ``rows`` the whole content of ``table``."""
 
-    table: str
-    rows: DataFrame
+
+@dataclass(frozen=True)
+class Append(Change):
+    """Add ``rows`` to ``table``. With ``final``, its files are never merged into larger ones."""
+
+    final: bool = False
 
 
 @dataclass(frozen=True)
-class Upsert:
+class Upsert(Change):
     """Add ``rows`` to ``table``, each in place of the row with its (unique, non-null) ``keys``."""
 
-    table: str
-    rows: DataFrame
     keys: Sequence[str]
 
 
-Change = Replace | Append | Upsert
-
-
 @dataclass(frozen=True)
 class _Table:
+    """The first ``settled`` of the ``folders`` are never merged again."""
+
     schema: dict
     folders: list[str]
     upsert_keys: list[str]
+    order: Sequence[str] = ()
+    settled: int = 0
 
 
 @dataclass(frozen=True)
@@ -100,13 +111,17 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table`` in this version."""
-        return self._content(self._table(table))
+    def read(self, table: str, *wanted: Keys) -> DataFrame:
+        """The rows of ``table`` in this version; those of ids not ``wanted`` may be left out."""
+        stored = self._table(table)
+        ranged = (key_ranges.has_ranges(self.spark, folder) for folder in self.folders(table))
+        if not wanted or not any(ranged) or any(keys.ids is None for keys in wanted):
+            return self._content(stored)
+        return self._content(stored, np.unique(np.concatenate([keys.ids for keys in wanted])))
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The rows of ``table``; before its first commit, no rows with the columns of ``like``."""
-        return self.read(table) if table in self else like.where(F.lit(False))
+    def read_or_empty(self, table: str, like: DataFrame, *wanted: Keys) -> DataFrame:
+        """As ``read``; before the table's first commit, no rows with the columns of ``like``."""
+        return self.read(table, *wanted) if table in self else like.where(F.lit(False))
 
     def folders(self, table: str) -> list[str]:
         """Where the Parquet files of ``table`` lie, oldest first."""
@@ -170,43 +185,67 @@ class Store:
         return self.tables[name]
 
     def _apply(self, change: Change) -> _Table:
-        folders = [self._write(change.table, change.rows)]
-        if not isinstance(change, Replace) and change.table in self:
-            folders = self.tables[change.table].folders + folders
+        name, schema, order = change.table, change.rows.schema.jsonValue(), list(change.order)
+        if isinstance(change, Replace):
+            return _Table(schema, [self._write(name, change.rows, order)], [], order)
         keys = list(change.keys) if isinstance(change, Upsert) else []
-        table = _Table(change.rows.schema.jsonValue(), folders, keys)
-        overdue = keys and len(folders) > 1 + MAX_PENDING_UPSERTS
-        return self._compacted(change.table, table) if overdue else table
+        table = _Table(schema, [self._write(name, change.rows)], keys, order)
+        # Sorting reads its input twice, so it starts from the written rows, and only if worth it.
+        if order and key_ranges.is_large(self.spark, f"{self.path}/{table.folders[0]}"):
+            table = self._merged(name, table, 0)
+        if earlier := self.tables.get(name):
+            table = replace(table, folders=earlier.folders + table.folders, settled=earlier.settled)
+        if isinstance(change, Append) and change.final:
+            return replace(table, settled=len(table.folders))
+        overdue = len(table.folders) - table.settled > 1 + MAX_PENDING_FOLDERS
+        return self._compacted(name, table) if overdue else table
 
     def _compacted(self, name: str, table: _Table) -> _Table:
-        bulk, *pending = (files.size(self.spark, f"{self.path}/{part}") for part in table.folders)
-        kept = 1 if sum(pending) < bulk * MAX_PENDING_SHARE else 0
-        merged = self._write(name, self._content(replace(table, folders=table.folders[kept:])))
-        return replace(table, folders=[*table.folders[:kept], merged])
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+        """Folder sizes fall geometrically, so a row is rewritten a logarithmic number of times."""
+        sizes = [files.size(self.spark, f"{self.path}/{x}") for x in table.folders[table.settled :]]
+        while len(sizes) > 2 and sum(sizes[1:]) < sizes[0] * MAX_PENDING_SHARE:
+            del sizes[0]
+        merged = self._merged(name, table, len(table.folders) - len(sizes))
+        is_final = sum(sizes) >= SETTLED_BYTES and not (table.upsert_keys or table.order)
+        return replace(merged, settled=len(merged.folders)) if is_final else merged
+
+    def _merged(self, name: str, table: _Table, first: int) -> _Table:
+        rows = self._content(replace(table, folders=table.folders[first:]))
+        folder = self._write(name, rows if table.order else rows.hint("rebalance"), table.order)
+        return replace(table, folders=[*table.folders[:first], folder])
+
+    def _write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(f"{self.path}/{folder}")
+        if order:
+            key_ranges.write_in_order(rows, f"{self.path}/{folder}", order)
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _content(self, table: _Table) -> DataFrame:
+    def _scan(self, table: _Table, folders: Sequence[str], ids: np.ndarray | None) -> DataFrame:
+        schema, paths = StructType.fromJson(table.schema), [f"{self.path}/{x}" for x in folders]
+        if ids is None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        paths = [file for path in paths for file in key_ranges.paths_holding(self.spark, path, ids)]
+        if not paths:
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+        wanted = F.broadcast(self.spark.createDataFrame(pa.table({"_wanted": ids})))
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.join(wanted, F.expr(f"{table.order[0]} = _wanted"), "left_semi")
+
+    def _content(self, table: _Table, ids: np.ndarray | None = None) -> DataFrame:
         """Scan a table. Only upserted rows are ranked by age; the bulk is merely filtered."""
         if not table.upsert_keys or len(table.folders) == 1:
-            return self._scan(table, table.folders)
-        bulk, *upserts = (self._scan(table, [folder]) for folder in table.folders)
-        numbered = (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts))
+            return self._scan(table, table.folders, ids)
+        bulk, *upserts = (self._scan(table, [folder], ids) for folder in table.folders)
+        numbered = union_all(rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts))
         newest_first = Window.partitionBy(*table.upsert_keys).orderBy(F.desc("_upsert"))
         changed = (
-            union_all(numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
+            numbered.withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_upsert", "_age")
         )
-        changed_keys = self._scan(table, table.folders[1:]).select(*table.upsert_keys)
+        changed_keys = self._scan(table, table.folders[1:], ids).select(*table.upsert_keys)
         return changed.unionByName(bulk.join(changed_keys, table.upsert_keys, "left_anti"))
 
 

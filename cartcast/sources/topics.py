@@ -1,10 +1,10 @@
 """The live event topic, on Kafka or as a folder of Parquet files, and tables read as streams.
 
-Both kinds of topic yield the columns of ``schemas.MESSAGES`` in bounded batches.
+Both kinds of topic yield the columns of ``schemas.MESSAGES`` in batches of bounded size, and the
+``segment`` that each message came from: its file, or its Kafka partition.
 """
 
 import json
-import time
 from dataclasses import dataclass
 from typing import Literal
 
@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
 from cartcast.functions.columns import literal
-from cartcast.schemas import ARRIVAL_ORDER, MESSAGES
+from cartcast.schemas import MESSAGES
 from cartcast.sources import files
 from cartcast.sources.dataset import read_parquet
 
-DEFAULT_FILES_PER_BATCH = 1_000
+# The most that a batch of files holds, unless a single file is larger.
+BATCH_BYTES_SETTING = "spark.cartcast.batchBytes"
+DEFAULT_BATCH_BYTES = 2**30
 
+# Kafka's source rounds each partition's share of a batch down, so a full one is a little short.
+_FULL_BATCH_SHARE = 0.99
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
-) -> DataFrame:
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file, or a folder that may keep receiving files, as a stream."""
     if not files.matches_any(spark, path):
         raise InputError(f"There is nothing to stream from at {path}")
@@ -30,8 +33,8 @@ def stream_parquet(
     if system.isFile(location):
         # A stream takes a single file only through a pattern.
         path = f"{location.getParent()}/{{{location.getName()}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -41,43 +44,62 @@ class FileTopic:
     path: str
     partition: int | None = None
     start: Literal["earliest", "latest"] = "earliest"
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH
-
-    @classmethod
-    def replaying(cls, archive: DataFrame, path: str) -> "FileTopic":
-        """Lay out archived messages in a new folder so that they stream in arrival order.
-
-        The file system must let modification times be set, as HDFS does and object stores do not.
-        """
-        spark = archive.sparkSession
-        archive.orderBy(*ARRIVAL_ORDER).write.parquet(path)
-        system, pattern = files.locate(spark, f"{path}/part-*")
-        parts = {part.getPath().getName(): part.getPath() for part in system.globStatus(pattern)}
-        now = time.time_ns() // 1_000_000
-        for millis, name in enumerate(sorted(parts, key=_part_order), start=now - len(parts)):
-            system.setTimes(parts[name], millis, -1)
-        return cls(path)
 
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """The messages of one partition or all. ``job_folder`` remembers where "latest" was."""
-        messages = stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
-        if self.partition is not None:
-            messages = messages.where(F.col("msg_partition") == self.partition)
-        if self.start == "earliest":
-            return messages
-        skipped = literal(self._offsets_at_first_start(spark, job_folder), "map<string, bigint>")
-        last_skipped = F.try_element_at(skipped, F.col("msg_partition").cast("string"))
-        return messages.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))
+        return self._chosen(stream_parquet(spark, self.path, MESSAGES), job_folder)
+
+    def backlog(self, batch: DataFrame, before: DataFrame | None, job_folder: str) -> DataFrame:
+        """Per segment, ``unread_from``: when the first of its messages that are still unread after
+        ``batch`` was received. ``before`` is the previous batch's backlog.
+
+        Each file's times are scanned once, when it is first seen.
+        """
+        messages = self._chosen(read_parquet(batch.sparkSession, self.path, MESSAGES), job_folder)
+        modified = F.unix_micros("_metadata.file_modification_time")
+        seen_until = before and before.agg(F.max("modified")).first()[0]
+        is_new = F.lit(True) if seen_until is None else modified > seen_until
+        segments = (
+            messages.where(is_new)
+            .groupBy("segment", modified.alias("modified"))
+            .agg(F.min("received_ts").alias("unread_from"))
+        )
+        if seen_until is not None:
+            still_needed = F.isnotnull("unread_from") | (F.col("modified") == seen_until)
+            segments = segments.unionByName(before.where(still_needed))
+        read = batch.selectExpr("segment", "true AS is_read").distinct()
+        return segments.join(read, "segment", "left").selectExpr(
+            "segment", "modified", "if(is_read, NULL, unread_from) AS unread_from"
+        )
 
     def publish(self, messages: DataFrame, partitions: int = 4) -> None:
-        """Append text messages. The key picks the partition; ``event_seq`` becomes the offset."""
-        messages.selectExpr(
+        """Append text messages. The key picks the partition; ``event_seq`` becomes the offset.
+
+        An offset that the topic already holds is skipped, so a rerun sends only what is missing.
+        """
+        spark = messages.sparkSession
+        rows = messages.selectExpr(
             "event_seq AS msg_offset",
             f"pmod(xxhash64(msg_key), {partitions}) AS msg_partition",
             "current_timestamp() AS received_ts",
             "binary(msg_key) AS msg_key",
             "binary(msg_value) AS msg_value",
-        ).write.parquet(self.path, mode="append")
+        )
+        if files.exists(spark, self.path):
+            sent = read_parquet(spark, self.path, MESSAGES).select("msg_offset")
+            rows = rows.join(sent, "msg_offset", "left_anti")
+        rows.write.parquet(self.path, mode="append")
+
+    def _chosen(self, messages: DataFrame, job_folder: str) -> DataFrame:
+        messages = messages.withColumn("segment", F.col("_metadata.file_path"))
+        if self.partition is not None:
+            messages = messages.where(F.col("msg_partition") == self.partition)
+        if self.start == "earliest":
+            return messages
+        ends = self._offsets_at_first_start(messages.sparkSession, job_folder)
+        partition = F.col("msg_partition").cast("string")
+        last_skipped = F.try_element_at(literal(ends, "map<string, bigint>"), partition)
+        return messages.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))
 
     def _offsets_at_first_start(self, spark: SparkSession, job_folder: str) -> dict[str, int]:
         record = f"{job_folder}/_skipped_offsets.json"
@@ -120,17 +142,21 @@ class KafkaTopic:
             "timestamp AS received_ts",
             "key AS msg_key",
             "value AS msg_value",
+            "string(partition) AS segment",
         )
 
+    def backlog(self, batch: DataFrame, before: DataFrame | None, job_folder: str) -> DataFrame:
+        """As ``FileTopic.backlog``. A full batch takes messages from every partition that has more,
+        and those are no older than its last. After a smaller one nothing is left unread."""
+        is_full = batch.count() >= _FULL_BATCH_SHARE * self.messages_per_batch
+        unread_from = F.when(F.lit(is_full), F.max("received_ts"))
+        return batch.groupBy("segment").agg(unread_from.alias("unread_from"))
+
     def publish(self, messages: DataFrame) -> None:
-        """Send text messages. Kafka delivers at least once, so a retried task may repeat some."""
+        """Send text messages. Kafka assigns the offsets, so a retry or rerun sends some again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").options(**options).save()
 
 
 Topic = FileTopic | KafkaTopic
-
-
-def _part_order(name: str) -> tuple[int, str]:
-    return int(name.split("-")[1]), name

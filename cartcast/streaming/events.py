@@ -18,7 +18,7 @@ def start_landing(
     """Append valid messages to the table ``events``, and the others, as sent, to ``rejected``."""
 
     def land(batch: DataFrame, store: Store) -> list[Change]:
-        judged = materialize(judge_messages(batch))
+        judged = materialize(judge_messages(batch.drop("segment")))
         return [
             Append("events", accepted_events(judged)),
             Append("rejected", rejected_messages(judged)),

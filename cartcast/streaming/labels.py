@@ -12,10 +12,13 @@ from cartcast.operators.messages import decode_messages
 from cartcast.operators.skew import Lookup, with_lookups
 from cartcast.schemas import ARRIVAL_ORDER, MESSAGE_ID, PAIR
 from cartcast.scratch import materialize
+from cartcast.sources.key_ranges import Keys
 from cartcast.sources.store import Append, Change, Store, Upsert
 from cartcast.sources.topics import Topic
 from cartcast.streaming.runner import start
 
+_BY_PAIR = (*PAIR, *MESSAGE_ID)
+
 
 def start_labelling(
     spark: SparkSession,
@@ -38,8 +41,8 @@ def start_labelling(
         affected = union_all(
             [
                 arrivals,
-                _of_the_same_pairs(store.read_or_empty("labels", arrivals), purchases),
-                _of_the_same_pairs(store.read_or_empty("purchases", arrivals), arrivals),
+                _of_the_same_pairs(store, "labels", purchases),
+                _of_the_same_pairs(store, "purchases", arrivals),
             ]
         )
         label = purchase_label(horizon_hours)
@@ -49,10 +52,14 @@ def start_labelling(
             .withColumn("label", label)
             .select(*arrivals.columns)
         )
-        return [Upsert("labels", changed, MESSAGE_ID), Append("purchases", purchases)]
+        return [
+            Upsert("labels", changed, MESSAGE_ID, order=_BY_PAIR),
+            Append("purchases", purchases, order=_BY_PAIR),
+        ]
 
     return start(topic.stream(spark, output), output, relabel, interval)
 
 
-def _of_the_same_pairs(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _of_the_same_pairs(store: Store, table: str, arrivals: DataFrame) -> DataFrame:
+    stored = store.read_or_empty(table, arrivals, Keys(arrivals.select("user_id")))
     return with_lookups(stored, Lookup(arrivals.select(*PAIR).distinct(), PAIR, "left_semi"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions.columns import named
 from cartcast.functions.events import cart_flag, is_example
-from cartcast.operators.entities import live_state, snapshots
+from cartcast.operators.entities import KEYED_STATE_ORDER, live_state, snapshots
 from cartcast.operators.features import with_state
 from cartcast.operators.history import LAST_ARRIVAL, entity_totals, feature_columns
 from cartcast.operators.messages import (
@@ -17,33 +17,46 @@ from cartcast.operators.messages import (
 )
 from cartcast.operators.scoring import TreeModel, with_proba
 from cartcast.operators.skew import with_running
-from cartcast.schemas import ARRIVAL_ORDER, ENTITY_KEYS, MESSAGE_ID
+from cartcast.schemas import ARRIVAL_ORDER, ENTITY_KEYS, MESSAGE_ID, PAIR
 from cartcast.scratch import materialize
-from cartcast.sources.store import Append, Change, Store, Upsert
-from cartcast.sources.topics import Topic
-from cartcast.streaming.runner import start
+from cartcast.session import in_parallel
+from cartcast.sources.key_ranges import Keys
+from cartcast.sources.store import Append, Change, Replace, Store, Upsert
+from cartcast.sources.topics import Topic, stream_parquet
+from cartcast.streaming.runner import await_all, start, start_copying
 
 
 def start_live_state(
-    spark: SparkSession, topic: Topic, output: str, quarantine: str, interval: str | None = None
+    spark: SparkSession, topic: Topic, output: str, landing: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the table ``state`` at ``output`` current, and append bad messages at ``quarantine``.
+    """Parse the topic once into the Parquet table at ``landing``, and from there keep the table
+    ``state`` at ``output`` current. Bad messages stay at ``landing``; see ``quarantined``.
 
     State never expires and nothing is dropped for lateness. A message's user, item and pair are
     rows of the same table and change in the same commit.
     """
-    judged = judge_messages(topic.stream(spark, output))
+    refused = F.isnotnull("error")
+    judged = judge_messages(topic.stream(spark, output).drop("segment")).withColumns(
+        {raw: F.when(refused, F.col(raw)) for raw in ("msg_key", "msg_value")}
+    )
+    parsing = start_copying(judged, landing, interval)
+    if not interval:
+        await_all(parsing)
 
     def publish(changed: DataFrame, store: Store) -> list[Change]:
-        return [Upsert("state", changed, ["entity_key"])]
+        return [Upsert("state", changed, ["entity_key"], order=KEYED_STATE_ORDER)]
+
+    try:
+        arrivals = accepted_events(stream_parquet(spark, landing, judged.schema.toDDL()))
+        return [parsing, start(live_state(arrivals), output, publish, interval, mode="update")]
+    except BaseException:
+        parsing.stop()
+        raise
 
-    def set_aside(rejected: DataFrame, store: Store) -> list[Change]:
-        return [Append("rejected", rejected)]
 
-    return [
-        start(live_state(accepted_events(judged)), output, publish, interval, mode="update"),
-        start(rejected_messages(judged), quarantine, set_aside, interval),
-    ]
+def quarantined(spark: SparkSession, landing: str) -> DataFrame:
+    """The messages that ``start_live_state`` refused, with their bytes and the reason."""
+    return rejected_messages(spark.read.parquet(landing))
 
 
 def start_event_scoring(
@@ -51,24 +64,47 @@ def start_event_scoring(
 ) -> StreamingQuery:
     """Append every view and cart add, with its features and score, to the table ``scored``.
 
-    Within a batch events count in arrival order, and batches count in the order the topic gives
-    them. The state is kept in tables beside the scores instead of Spark's per-key state, which
-    would pass all of a best seller's events through one task.
+    Events count in arrival order however the topic is cut into batches: one waits in the table
+    ``held`` for as long as the topic has an unread message that may have arrived before it. The
+    state is kept in tables beside the scores instead of Spark's per-key state, which would pass
+    all of a best seller's events through one task.
     """
 
     def score(batch: DataFrame, store: Store) -> list[Change]:
-        arrivals = materialize(decode_messages(batch).drop("session_id"))
-        layouts = snapshots(arrivals)
-        stored = {kind: store.read_or_empty(kind, like) for kind, like in layouts.items()}
-        known = materialize(with_state(arrivals, before=stored))
+        decoded = decode_messages(batch).drop("session_id")
+        before = store.read("backlog") if "backlog" in store else None
+        waiting, backlog = in_parallel(
+            store.spark,
+            [
+                lambda: materialize(decoded.unionByName(store.read_or_empty("held", decoded))),
+                lambda: materialize(topic.backlog(batch, before, output)),
+            ],
+        )
+        (unread_from,) = backlog.selectExpr("unix_micros(min(unread_from))").first()
+        is_due = F.lit(True) if unread_from is None else F.unix_micros("received_ts") < unread_from
         return [
-            Append("scored", with_proba(_features_on_arrival(known), model)),
-            *(Upsert(kind, _state_after(known, kind), keys) for kind, keys in ENTITY_KEYS.items()),
+            *_scores_and_state(waiting.where(is_due), store, model),
+            Replace("held", waiting.where(~is_due)),
+            Replace("backlog", backlog),
         ]
 
     return start(topic.stream(spark, output), output, score, interval)
 
 
+def _scores_and_state(arrivals: DataFrame, store: Store, model: TreeModel) -> list[Change]:
+    wanted = {key: Keys(arrivals.select(key)) for key in PAIR}
+    stored = {
+        kind: store.read_or_empty(kind, like, wanted[ENTITY_KEYS[kind][0]])
+        for kind, like in snapshots(arrivals).items()
+    }
+    known = materialize(with_state(arrivals, before=stored))
+    states = (
+        Upsert(kind, _state_after(known, kind), keys, order=keys)
+        for kind, keys in ENTITY_KEYS.items()
+    )
+    return [Append("scored", with_proba(_features_on_arrival(known), model)), *states]
+
+
 def _features_on_arrival(arrivals: DataFrame) -> DataFrame:
     """The state before the batch, advanced by the batch's own earlier arrivals."""
     features = feature_columns(

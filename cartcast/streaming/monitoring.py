@@ -1,7 +1,6 @@
 """Five-minute service figures, kept current from the streamed request log.
 
-By default no row is too late, so the state that recognises repeated rows keeps growing. A
-``max_delay`` such as ``"1 day"`` bounds it, at the price of ignoring rows that come later.
+No row is too late, so the state that recognises repeated rows keeps one key per call.
 """
 
 from collections.abc import Iterator
@@ -19,6 +18,7 @@ from cartcast.operators.monitoring import (
     call_totals,
     with_rates,
 )
+from cartcast.operators.serving import DEFAULT_THRESHOLD
 from cartcast.sources.store import Change, Store, Upsert
 from cartcast.streaming.runner import start
 
@@ -27,18 +27,21 @@ LATENCY_SKETCH_ACCURACY = 2_000
 
 
 def start_serving_metrics(
-    request_log: DataFrame, output: str, max_delay: str | None = None, interval: str | None = None
+    request_log: DataFrame,
+    output: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each window's traffic, error and score figures current in the table ``windows``."""
-    totals = _per_window(_calls(request_log, max_delay), *call_totals())
+    totals = _per_window(_once(call_rows(request_log, threshold)), *call_totals())
     return start(with_rates(totals, WINDOW_SECONDS), output, _upsert, interval, mode="update")
 
 
 def start_latency_percentiles(
-    request_log: DataFrame, output: str, max_delay: str | None = None, interval: str | None = None
+    request_log: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each window's estimated latency percentiles current in the table ``windows``."""
-    timed = _calls(request_log.where("latency_sec IS NOT NULL"), max_delay)
+    timed = _once(call_rows(request_log.where("latency_sec IS NOT NULL")))
     fractions = list(LATENCY_QUANTILES.values())
     sketched = _per_window(
         timed,
@@ -50,7 +53,7 @@ def start_latency_percentiles(
     return start(windows, output, _upsert, interval, mode="update")
 
 
-def _calls(request_log: DataFrame, max_delay: str | None) -> DataFrame:
+def _once(calls: DataFrame) -> DataFrame:
     """Each call once.
 
     A stream's deduplication has no map-side step, so a storm of copies would all go to one task.
@@ -62,11 +65,7 @@ def _calls(request_log: DataFrame, max_delay: str | None) -> DataFrame:
             _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    rows = call_rows(request_log)
-    thinned = rows.mapInArrow(drop_nearby_copies, rows.schema)
-    if max_delay:
-        thinned = thinned.withWatermark("ts", max_delay)
-    return thinned.dropDuplicates(["request_id", "ts"])
+    return calls.mapInArrow(drop_nearby_copies, calls.schema).dropDuplicates(["request_id"])
 
 
 def _per_window(calls: DataFrame, *aggregates: Column) -> DataFrame:

@@ -1,17 +1,19 @@
 """Keeping the sources of candidates current from the live topic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions.events import event_weight
-from cartcast.operators.events import usable_events
 from cartcast.operators.messages import decode_messages
-from cartcast.operators.retrieval import IndexSettings, latest_touches
+from cartcast.operators.retrieval import LIVE_TOUCH, IndexSettings, latest_touches
 from cartcast.operators.skew import top_rows
+from cartcast.plans.retrieval import build_candidate_index
 from cartcast.schemas import PAIR
 from cartcast.scratch import materialize
-from cartcast.sources.store import Change, Replace, Store, Upsert
+from cartcast.sources.index_files import live_lists
+from cartcast.sources.key_ranges import Keys
+from cartcast.sources.store import Change, Store, Upsert
 from cartcast.sources.topics import Topic
 from cartcast.streaming.runner import start
 
@@ -20,39 +22,30 @@ def start_recent_items(
     log: DataFrame,
     topic: Topic,
     output: str,
-    limit: int = IndexSettings.max_recent_items,
+    settings: IndexSettings = IndexSettings(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each user's recent items (table ``recent``) current, starting from the stored log.
+    """Keep each user's recent items current in the candidate index at ``output``, which is first
+    built from ``log`` if there is none. ``saved_index`` serves the changed lists at once.
 
     Lists keep the time of each item's last event, so a late message takes its proper place. An
     item that fell off a list can only return through a newer event; the lists alone are enough.
     """
     spark = log.sparkSession
     index = Store.open(spark, output)
-    if "recent" not in index:
-        logged = usable_events(log).select(*PAIR, _touched("timestamp(NULL)", "0L", "event_seq"))
-        lists = latest_touches(logged, limit).withColumn("seen_live", F.lit(False))
-        index.commit(Replace("recent", lists))
+    if not index.version:
+        index = build_candidate_index(log, output, settings)
+    limit, folder = index.notes["settings"]["max_recent_items"], live_lists(index).path
 
     def refresh(batch: DataFrame, store: Store) -> list[Change]:
-        place = _touched("received_ts", "msg_partition", "msg_offset")
-        arrivals = materialize(decode_messages(batch).select(*PAIR, place))
-        earlier = (
-            store.read("recent")
-            .join(arrivals.select("user_id").distinct(), "user_id", "left_semi")
-            .select("user_id", F.inline("touches"))
-        )
-        merged = latest_touches(arrivals.unionByName(earlier), limit)
-        return [Upsert("recent", merged.withColumn("seen_live", F.lit(True)), ["user_id"])]
-
-    return start(topic.stream(spark, output), output, refresh, interval)
-
+        touches = materialize(decode_messages(batch).selectExpr(*PAIR, f"{LIVE_TOUCH} AS touched"))
+        if "recent" in store:
+            users = touches.select("user_id").distinct()
+            earlier = store.read("recent", Keys(users)).join(users, "user_id", "left_semi")
+            touches = touches.unionByName(earlier.select("user_id", F.inline("touches")))
+        return [Upsert("recent", latest_touches(touches, limit), ["user_id"], order=["user_id"])]
 
-def recent_lists(index: Store) -> DataFrame:
-    """Each user's ``recent_items``, as a candidate index takes them, and ``seen_live``."""
-    lists = index.read("recent")
-    return lists.selectExpr("user_id", "touches.item_id AS recent_items", "seen_live")
+    return start(topic.stream(spark, folder), folder, refresh, interval)
 
 
 def start_popular_items(
@@ -87,9 +80,3 @@ def start_popular_items(
         return [Upsert("rankings", ranked, ["window_start", "item_rank"])]
 
     return start(totals, output, rerank, interval, mode="update")
-
-
-def _touched(received: str, partition: str, position: str) -> Column:
-    """An event's place in time. Logged events have no arrival time and so come first on a tie."""
-    fields = f"event_ts, {received} AS received, {partition} AS part, {position} AS position"
-    return F.expr(f"struct({fields}) AS touched")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartcast.errors import InputError
 from cartcast.scratch import scratch_scope
@@ -13,6 +13,8 @@ from cartcast.sources.store import Change, Store
 # Given a micro-batch and the store as earlier batches left it, what the batch changes.
 BatchHandler = Callable[[DataFrame, Store], Sequence[Change]]
 
+_CHECKPOINT = "_checkpoint"
+
 
 def start(
     stream: DataFrame,
@@ -27,9 +29,8 @@ def start(
     when it has caught up. A batch's changes are committed together with its number, so a batch
     that Spark repeats after a stop is recognised and changes nothing.
     """
-    checkpoint = f"{output}/_checkpoint"
     has_batches = "batch_id" in Store.open(stream.sparkSession, output).notes
-    if has_batches and not files.exists(stream.sparkSession, checkpoint):
+    if has_batches and not files.exists(stream.sparkSession, f"{output}/{_CHECKPOINT}"):
         raise InputError(f"{output} has lost its checkpoint; new batches would be taken for old")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -41,14 +42,12 @@ def start(
         with scratch_scope(batch.sparkSession):
             store.commit(*handler(batch, store), batch_id=batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(commit)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return _writer(stream, output, interval).outputMode(mode).foreachBatch(commit).start()
+
+
+def start_copying(stream: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Start appending ``stream`` to a Parquet table that other streams can follow, exactly once."""
+    return _writer(stream, output, interval).format("parquet").start(output)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -60,3 +59,9 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/{_CHECKPOINT}")
+    return writer.trigger(**trigger)

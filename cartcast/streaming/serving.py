@@ -1,12 +1,11 @@
 """Answering streams of requests from whatever model, index and state are newest.
 
 Every micro-batch looks at the stores again, so a promotion, a rebuilt index or fresh live state
-takes effect with the next batch, without a restart.
+takes effect with the next batch, without a restart. Of large tables it reads only the files that
+hold its own users and items.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, fields
-from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.operators.entities import by_kind
 from cartcast.operators.features import FeatureSources
-from cartcast.operators.serving import predict, recommend
+from cartcast.operators.scoring import TreeModel
+from cartcast.operators.serving import DEFAULT_THRESHOLD, predict, recommend, with_candidate_lists
 from cartcast.plans.feature_store import serving_snapshots
-from cartcast.scratch import materialize, outside_scope
+from cartcast.schemas import PAIR
+from cartcast.scratch import materialize
 from cartcast.sources.index_files import saved_index
+from cartcast.sources.key_ranges import Keys
 from cartcast.sources.models import saved_model
 from cartcast.sources.store import Append, Change, Store
 from cartcast.sources.topics import Topic
 from cartcast.streaming.live_state import start_live_state
 from cartcast.streaming.runner import start
 
-T = TypeVar("T")
-
 
 @dataclass(frozen=True)
 class ServingStores:
@@ -44,59 +44,72 @@ class ServingStores:
         """The usual layout: one subfolder for each store."""
         return cls(*(f"{folder}/{field.name}" for field in fields(cls)))
 
-    def feature_sources(self, spark: SparkSession) -> FeatureSources:
-        """The newest live state and snapshots. A store without a commit is unavailable."""
+    def feature_sources(self, spark: SparkSession, *wanted: Keys) -> FeatureSources:
+        """The newest live state and snapshots. A store without a commit is unavailable.
+
+        ``wanted`` is nothing, or the users and then the items that will be looked up.
+        """
         live, snapshots = Store.open(spark, self.live_state), Store.open(spark, self.snapshots)
         return FeatureSources(
-            live=by_kind(live.read("state")) if live.version else None,
-            snapshots=serving_snapshots(snapshots) if snapshots.version else None,
+            live=by_kind(live.read("state", *wanted)) if live.version else None,
+            snapshots=serving_snapshots(snapshots, *wanted) if snapshots.version else None,
         )
 
 
-class _Newest(Generic[T]):
-    """What ``load`` makes of a store's newest version; loaded again only when that changes."""
+class _Production:
+    """A registry's newest version and its model, which is loaded again only when that changes."""
 
-    def __init__(self, path: str, load: Callable[[Store], T]) -> None:
-        self._path, self._load = path, load
-        self._loaded: tuple[int, T] | None = None
+    def __init__(self, registry: str) -> None:
+        self._registry = registry
+        self._loaded: tuple[int, TreeModel] | None = None
 
-    def get(self, spark: SparkSession) -> tuple[int, T]:
-        store = Store.open(spark, self._path)
+    def get(self, spark: SparkSession) -> tuple[int, TreeModel]:
+        store = Store.open(spark, self._registry)
         if self._loaded is None or self._loaded[0] != store.version:
-            with outside_scope():
-                self._loaded = store.version, self._load(store)
+            self._loaded = store.version, saved_model(store)
         return self._loaded
 
 
 def start_predictions(
-    requests: DataFrame, stores: ServingStores, output: str, interval: str | None = None
+    requests: DataFrame,
+    stores: ServingStores,
+    output: str,
+    interval: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Append the answer to each prediction request, with ``model_version``, to ``answers``."""
-    production = _Newest(stores.registry, saved_model)
+    production = _Production(stores.registry)
 
     def answer(batch: DataFrame, store: Store) -> list[Change]:
-        version, model = production.get(store.spark)
-        answers = predict(materialize(batch), model, stores.feature_sources(store.spark))
+        asked, (version, model) = materialize(batch), production.get(store.spark)
+        sources = stores.feature_sources(store.spark, *(Keys(asked.select(key)) for key in PAIR))
+        answers = predict(asked, model, sources, threshold)
         return [Append("answers", answers.withColumn("model_version", F.lit(version)))]
 
     return start(requests, output, answer, interval)
 
 
 def start_recommendations(
-    requests: DataFrame, stores: ServingStores, output: str, interval: str | None = None
+    requests: DataFrame,
+    stores: ServingStores,
+    output: str,
+    interval: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Append each request's whole list to ``ranked``, or its reason to ``failed``.
 
     Lists carry the ``model_version`` and ``index_version`` that made them.
     """
-    production = _Newest(stores.registry, saved_model)
-    indexes = _Newest(stores.index, lambda store: saved_index(store) if store.version else None)
+    production = _Production(stores.registry)
 
     def answer(batch: DataFrame, store: Store) -> list[Change]:
-        model_version, model = production.get(store.spark)
-        index_version, index = indexes.get(store.spark)
-        answers = recommend(batch, model, index, stores.feature_sources(store.spark))
-        versions = {"model_version": F.lit(model_version), "index_version": F.lit(index_version)}
+        asked, (model_version, model) = materialize(batch), production.get(store.spark)
+        users, built = Keys(asked.select("user_id")), Store.open(store.spark, stores.index)
+        index = saved_index(built, users) if built.version else None
+        items = Keys(with_candidate_lists(asked, index).select(F.explode("item_ids")))
+        sources = stores.feature_sources(store.spark, users, items)
+        answers = recommend(asked, model, index, sources, threshold)
+        versions = {"model_version": F.lit(model_version), "index_version": F.lit(built.version)}
         return [
             Append("ranked", answers.ranked.withColumns(versions)),
             Append("failed", answers.failed),
@@ -112,15 +125,16 @@ def start_service(
     stores: ServingStores,
     output: str,
     interval: str | None = "1 second",
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> list[StreamingQuery]:
     """Consume events and answer both kinds of request side by side.
 
-    Results go to the stores ``quarantine``, ``predictions`` and ``recommendations`` under
-    ``output``. The event queries come first in the returned list.
+    Answers go to the stores ``predictions`` and ``recommendations`` under ``output``, and judged
+    messages to its folder ``landing``. The event queries come first in the returned list.
     """
-    spark = predict_requests.sparkSession
+    spark, options = predict_requests.sparkSession, (interval, threshold)
     return [
-        *start_live_state(spark, topic, stores.live_state, f"{output}/quarantine", interval),
-        start_predictions(predict_requests, stores, f"{output}/predictions", interval),
-        start_recommendations(recommend_requests, stores, f"{output}/recommendations", interval),
+        *start_live_state(spark, topic, stores.live_state, f"{output}/landing", interval),
+        start_predictions(predict_requests, stores, f"{output}/predictions", *options),
+        start_recommendations(recommend_requests, stores, f"{output}/recommendations", *options),
     ]

@@ -81,6 +81,16 @@ def test_the_first_load_looks_back_ten_years(spark, tmp_path):
     assert state(feature_store.serving_snapshots(store)) == dict.fromkeys(keys, (1, at(0)))
 
 
+def test_the_audit_counts_the_pairs_that_neither_source_serves(spark, tmp_path):
+    log = event_log(spark, [(1, 1, "view", 0), (1, 2, "view", 0), (3, 3, "view", 0)])
+    keys = ["user:1", "item:1", "user_item:1:1", "item:2"]
+    exported = frame(spark, [(key, 1, None, at(0)) for key in keys], schemas.ONLINE_FEATURES)
+    live, stored = snapshots(log.where("user_id = 3")), online_store.decode_store(exported)
+    audit = feature_store.audit_coverage(log, live, stored, tmp_path)
+    assert by_key(audit.read("coverage"), "item_id", "covered") == {1: True, 2: False}
+    assert audit.notes["pairs_not_covered"] == 1
+
+
 def test_store_keys_must_match_exactly(spark):
     keys = "user:7 user:07 user:+7 user:7:1 User:7 user: item:-1 user_item:7 user_item:7:8".split()
     exported = frame(spark, [(key, 1, None, at(0)) for key in keys], schemas.ONLINE_FEATURES)

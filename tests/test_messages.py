@@ -1,5 +1,7 @@
 """Validation and encoding of live messages. The broken payloads are made up for the tests."""
 
+import pytest
+
 from cartcast import schemas
 from cartcast.operators.messages import decode_messages, encode_events, judge_messages
 from cartcast.plans.event_log import publish_log
@@ -40,6 +42,7 @@ def test_a_message_gets_its_first_fault(spark):
         "missing_field": [b"{}", payload(user=-1, item=None), plus(b'"event_ts":null')],
         "bad_user_id": [
             *(payload(user=value, item=-1) for value in (-1, "1", True, 1.0, 2**63, [1])),
+            payload(user=10**1_200),
             plus(b'"user_id":1e2'),
         ],
         "bad_item_id": [payload(item=-1, kind="tap")],
@@ -59,7 +62,7 @@ def test_a_message_gets_its_first_fault(spark):
 
 
 def test_only_a_string_is_a_session_id(spark):
-    strings = ['tab "two"\\ é', "", "a,:}"]
+    strings = ['tab "two"\\ é', "", "a,:}", '"' + "1" * 1_200]
     sessions = dict(zip(strings, strings)) | dict.fromkeys([7, None, (1,)])
     expected = {payload(session_id=sent): read for sent, read in sessions.items()}
     expected |= {compact(value): read for value, read in expected.items()}
@@ -89,6 +92,24 @@ def test_published_events_decode_to_what_was_sent(spark, tmp_path):
     assert reasons == {4: "bad_user_id", 5: "bad_item_id", 6: "bad_event_type"}
 
 
+def test_publishing_again_sends_only_what_the_topic_lacks(spark, tmp_path):
+    topic, events = FileTopic(str(tmp_path / "topic")), [(n, 1, "view", n) for n in range(5)]
+    for count in 3, 3, 5:
+        publish_log(event_log(spark, events[:count]), topic, tmp_path / "rejects", at(0))
+    sent = by_key(spark.read.parquet(topic.path), "msg_offset", "msg_key")
+    assert sorted(sent) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(
+    "limit, expected", [(3, {"0": at(5), "1": at(2)}), (9, {"0": None, "1": None})]
+)
+def test_kafka_has_a_backlog_only_after_a_full_batch(spark, limit, expected):
+    received = [("0", at(1)), ("0", at(5)), ("1", at(2))]
+    batch = frame(spark, received, "segment string, received_ts timestamp")
+    backlog = KafkaTopic("broker:9092", "events", messages_per_batch=limit).backlog(batch, None, "")
+    assert by_key(backlog, "segment", "unread_from") == expected
+
+
 def test_kafka_reads_the_whole_topic_or_one_partition():
     whole = KafkaTopic("broker:9092", "events").read_options()
     single = KafkaTopic("broker:9092", "events", partition=0, start="latest").read_options()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartcast.errors import CartcastError, ConcurrentCommitError, InputError
 from cartcast.scratch import outside_scope, scratch_folder, scratch_scope, shared_folder
+from cartcast.sources import key_ranges
 from cartcast.sources import store as store_module
 from cartcast.sources.store import Append, Replace, Store, Upsert
 from tests.builders import by_key, frame
@@ -37,7 +38,7 @@ def test_replacing_keeps_earlier_versions_and_other_tables(spark, tmp_path):
 
 
 def test_upserts_are_merged_on_reading_and_then_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PENDING_FOLDERS", 2)
     store, expected = Store.open(spark, tmp_path), {}
     changes = [{"a": 1, "b": 1}, {"b": 2}, {"b": None, "c": 3}, {}]
     for change, folders in zip(changes, [1, 2, 3, 1]):
@@ -47,7 +48,7 @@ def test_upserts_are_merged_on_reading_and_then_compacted(spark, tmp_path, monke
 
 
 def test_small_upserts_are_compacted_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr(store_module, "MAX_PENDING_FOLDERS", 1)
     bulk = spark.range(5_000).selectExpr("string(id) AS key", "0 AS value")
     store = first = Store.open(spark, tmp_path).commit(Replace("t", bulk))
     for change in {"7": 1, "new": 1}, {"7": 2}:
@@ -56,6 +57,44 @@ def test_small_upserts_are_compacted_without_rewriting_the_bulk(spark, tmp_path,
     assert content(store) == content(first) | {"7": 2, "new": 1}
 
 
+def test_appended_folders_are_merged_until_they_are_large_or_final(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_FOLDERS", 1)
+    monkeypatch.setattr(store_module, "SETTLED_BYTES", 1)
+    store, history = Store.open(spark, tmp_path), []
+    for key in "abcdef":
+        rows = values(spark, **{key: 1})
+        store = store.commit(Append("t", rows), Append("log", rows, final=True))
+        history.append(store.folders("t"))
+    assert list(map(len, history)) == [1, 2, 1, 2, 3, 2] and history[2] == history[5][:1]
+    assert content(store) == content(store, "log") == dict.fromkeys("abcdef", 1)
+    assert len(store.folders("log")) == 6
+
+
+def test_a_lookup_reads_only_the_files_of_its_ids(spark, tmp_path, configure, monkeypatch):
+    configure(key_ranges.FILE_ROWS_SETTING, 200)
+
+    def numbers(ids, value):
+        return spark.range(ids.start, ids.stop, ids.step).selectExpr(
+            "id AS key", f"{value} AS value", "sha1(string(id)) AS filler"
+        )
+
+    def look_up(*ids):
+        return store.read("t", key_ranges.Keys(frame(spark, [(n,) for n in ids], "id long")))
+
+    bulk = Replace("t", numbers(range(6_000), 0), order=["key"])
+    store = Store.open(spark, tmp_path).commit(bulk)
+    for value, ids in (1, range(0, 6_000, 3)), (2, range(30, 32)):
+        store = store.commit(Upsert("t", numbers(ids, value), ["key"], order=["key"]))
+    found = look_up(29, 30, 33, 33, 9_999, None)
+    assert by_key(found, "key", "value") == {29: 0, 30: 2, 33: 1}
+    for large in store.folders("t")[:2]:
+        assert sum(large in file for file in found.inputFiles()) == 1
+        assert sum(large in file for file in store.read("t").inputFiles()) >= 10
+    assert look_up().isEmpty()
+    monkeypatch.setattr(key_ranges, "MAX_KEYS", 1)
+    assert look_up(1, 2).count() == 6_000
+
+
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     for version in range(10):
         store = Store.open(spark, tmp_path)

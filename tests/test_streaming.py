@@ -12,13 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from cartcast import schemas
 from cartcast.errors import InputError
-from cartcast.operators.serving import RANKED_COLUMNS
-from cartcast.plans.feature_store import build_snapshots
+from cartcast.operators.retrieval import IndexSettings
+from cartcast.operators.serving import RANKED_COLUMNS, recommend
+from cartcast.plans.feature_store import build_snapshots, load_online_store, read_snapshots
 from cartcast.plans.retrieval import build_candidate_index
 from cartcast.schemas import MESSAGE_ID, PAIR
+from cartcast.sources.index_files import saved_index
+from cartcast.sources.key_ranges import FILE_ROWS_SETTING
 from cartcast.sources.models import save_model
 from cartcast.sources.store import Store
-from cartcast.sources.topics import FileTopic, stream_parquet
+from cartcast.sources.topics import BATCH_BYTES_SETTING, FileTopic, stream_parquet
 from cartcast.streaming import events, labels, live_state, monitoring, retrieval, serving
 from cartcast.streaming.runner import await_all
 from tests.builders import (
@@ -26,6 +29,7 @@ from tests.builders import (
     at,
     by_key,
     event_log,
+    frame,
     payload,
     random_events,
     random_tree,
@@ -109,7 +113,7 @@ class Ordeal:
 
         def commit_and_crash(store, *changes, **notes):
             commit(store, *changes, **notes)
-            if store.path == self.output:
+            if "batch_id" in notes:
                 raise RuntimeError("made-up crash")
 
         with self.monkeypatch.context() as patch:
@@ -119,7 +123,9 @@ class Ordeal:
 
 
 @pytest.fixture
-def ordeal(spark, dataset, tmp_path, monkeypatch) -> Ordeal:
+def ordeal(spark, dataset, tmp_path, monkeypatch, configure) -> Ordeal:
+    """State counts as large, so it is kept in key order and looked up file by file."""
+    configure(FILE_ROWS_SETTING, 25)
     return Ordeal(spark, dataset, tmp_path / "inbox", str(tmp_path / "output"), monkeypatch)
 
 
@@ -130,12 +136,12 @@ def test_landing(spark, ordeal):
 
 
 def test_live_state(spark, ordeal, tmp_path):
-    quarantine = str(tmp_path / "quarantine")
+    landing = str(tmp_path / "landing")
     store = ordeal.run(
-        lambda: live_state.start_live_state(spark, ordeal.topic, ordeal.output, quarantine)
+        lambda: live_state.start_live_state(spark, ordeal.topic, ordeal.output, landing)
     )
     ordeal.expect(store.read("state").drop(*PAIR), "stream_live_features")
-    rejected = Store.open(spark, quarantine).read("rejected")
+    rejected = live_state.quarantined(spark, landing)
     verdicts = evaluate("stream_validate_events", str(ordeal.dataset))
     refused = verdicts.filter(~pc.field("accepted")).drop_columns("accepted")
     assert_same_rows(rejected.select(*MESSAGE_ID, "error"), refused)
@@ -159,7 +165,7 @@ def test_labelling(spark, ordeal):
 def test_recent_items(spark, ordeal, dataset):
     log = spark.read.parquet(str(dataset / "event_log.parquet"))
     store = ordeal.run(lambda: [retrieval.start_recent_items(log, ordeal.topic, ordeal.output)])
-    active = retrieval.recent_lists(store).where("seen_live")
+    active = saved_index(store).recent.where("seen_live")
     ordeal.expect(active.selectExpr("user_id", "recent_items AS item_ids"), "stream_recent_items")
 
 
@@ -172,11 +178,10 @@ def test_popular_items(spark, ordeal):
     assert_same_rows(store.read("rankings").select(*expected.column_names), top_three)
 
 
-@pytest.mark.parametrize("max_delay", [None, "1 day"])
-def test_serving_metrics(spark, ordeal, max_delay):
+def test_serving_metrics(spark, ordeal):
     def start():
         log = stream_parquet(spark, str(ordeal.inbox), schemas.REQUEST_LOG)
-        return [monitoring.start_serving_metrics(log, ordeal.output, max_delay)]
+        return [monitoring.start_serving_metrics(log, ordeal.output)]
 
     windows = ordeal.run(start, "request_log").read("windows")
     expected = evaluate("stream_serving_metrics", str(ordeal.dataset))
@@ -241,22 +246,84 @@ def test_one_partition_from_latest_across_a_restart(spark, tmp_path):
     assert rows_of(Store.open(spark, output).read("events"), *MESSAGE_ID) == [(1, 8)]
 
 
-def test_a_replay_streams_in_arrival_order(spark, dataset, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 3)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    archive = spark.read.parquet(str(dataset / "event_messages.parquet")).repartition(2)
-    topic = FileTopic.replaying(archive, str(tmp_path / "topic"))
-    batches = []
-    await_all(
-        stream_parquet(spark, topic.path, schemas.MESSAGES, files_per_batch=1)
-        .writeStream.foreachBatch(lambda batch, _: batches.append(batch.toArrow()))
-        .option("checkpointLocation", str(tmp_path / "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    streamed = pa.concat_tables(batches)
-    in_order = streamed.sort_by([(name, "ascending") for name in schemas.ARRIVAL_ORDER])
-    assert len(batches) == 3 and streamed.equals(in_order)
+@pytest.mark.parametrize("file_of", ["msg_partition", "2 - msg_offset // 50"])
+def test_event_scoring_keeps_arrival_order_across_files(spark, ordeal, configure, file_of):
+    configure(BATCH_BYTES_SETTING, 1)
+    messages = pq.read_table(ordeal.dataset / "event_messages.parquet")
+    numbers = messages.to_pandas().eval(file_of).to_numpy()
+    for number in sorted(set(numbers)):
+        deliver(ordeal.inbox, messages.filter(numbers == number))
+    await_all(live_state.start_event_scoring(spark, ordeal.topic, tree_model(TREES), ordeal.output))
+    store = Store.open(spark, ordeal.output)
+    assert store.version == len(set(numbers)) > 1 and store.read("held").isEmpty()
+    ordeal.expect(store.read("scored"), "stream_scored_events")
+
+
+def test_a_streamed_view_leads_the_next_pool_also_after_a_restart_and_a_rebuild(spark, tmp_path):
+    stores, logged = serving.ServingStores.under(str(tmp_path)), [(1, 5, "view", 0)]
+    save_model(Store.open(spark, stores.registry), tree_model([[{"leaf_value": 0.0}]]))
+    build_snapshots(event_log(spark, logged), stores.snapshots)
+    topic, inbox, output = tmp_path / "topic", tmp_path / "inbox", str(tmp_path / "lists")
+
+    def view(item, time):
+        message = (item, 0, at(time), None, payload(1, item, seconds=time))
+        deliver(topic, arrow_table([message], schemas.MESSAGES))
+        log = event_log(spark, logged)
+        await_all(retrieval.start_recent_items(log, FileTopic(str(topic)), stores.index))
+
+    def next_pool(request_id):
+        deliver(inbox, arrow_table([(request_id, at(99), 1)], schemas.RECOMMEND_REQUESTS))
+        requests = stream_parquet(spark, str(inbox), schemas.RECOMMEND_REQUESTS)
+        await_all(serving.start_recommendations(requests, stores, output))
+        ranked = Store.open(spark, output).read("ranked").where(f"request_id = {request_id}")
+        return [item for _, item in sorted(rows_of(ranked, "item_rank", "item_id"))]
+
+    view(6, 10)
+    assert next_pool(1) == [6, 5]
+    view(7, 30)
+    assert next_pool(2) == [7, 6, 5]
+    logged += [(1, 6, "view", 10), (1, 8, "view", 20)]
+    build_candidate_index(event_log(spark, logged), stores.index)
+    assert next_pool(3) == [7, 8, 6, 5]
+
+
+@pytest.mark.parametrize("from_online_store", [False, True])
+def test_a_small_batch_reads_a_small_share_of_large_state(
+    spark, tmp_path, configure, monkeypatch, from_online_store
+):
+    configure(FILE_ROWS_SETTING, 100)
+    stores = serving.ServingStores.under(str(tmp_path))
+    log = event_log(spark, [(n, n, "view", 977 * n) for n in range(1_500)])
+    save_model(Store.open(spark, stores.registry), tree_model(TREES))
+    index = build_candidate_index(log, stores.index, IndexSettings(max_popular_items=5))
+    built = build_snapshots(log, tmp_path / "built" if from_online_store else stores.snapshots)
+    if from_online_store:
+        load_online_store(read_snapshots(built), Store.open(spark, stores.snapshots), at(10**7))
+    sent = [(n, 0, at(0), None, payload(2 * n + 1, 2 * n + 1)) for n in range(500)]
+    deliver(tmp_path / "topic", arrow_table(sent, schemas.MESSAGES))
+    topic = FileTopic(str(tmp_path / "topic"))
+    await_all(*live_state.start_live_state(spark, topic, stores.live_state, f"{tmp_path}/landing"))
+
+    def files_behind(index, sources):
+        tables = [index.recent, *sources.live.values(), *sources.snapshots.values()]
+        return {file for table in tables for file in table.inputFiles()}
+
+    def watched(requests, model, index, sources, threshold):
+        read.update(files_behind(index, sources))
+        return recommend(requests, model, index, sources, threshold)
+
+    read, asked = set(), [(1, at(10**7), 700), (2, at(10**7), 701)]
+    monkeypatch.setattr(serving, "recommend", watched)
+    deliver(tmp_path / "inbox", arrow_table(asked, schemas.RECOMMEND_REQUESTS))
+    requests = stream_parquet(spark, str(tmp_path / "inbox"), schemas.RECOMMEND_REQUESTS)
+    await_all(serving.start_recommendations(requests, stores, str(tmp_path / "lists")))
+
+    everything = saved_index(index), stores.feature_sources(spark)
+    assert 0 < len(read) < 0.2 * len(files_behind(*everything))
+    table = frame(spark, asked, schemas.RECOMMEND_REQUESTS)
+    in_bulk = recommend(table, tree_model(TREES), *everything)
+    streamed = Store.open(spark, tmp_path / "lists").read("ranked")
+    assert_same_rows(streamed.select(in_bulk.ranked.columns), in_bulk.ranked.toArrow())
 
 
 def test_the_service_picks_up_state_models_and_indexes_while_running(spark, tmp_path):
@@ -275,6 +342,7 @@ def test_the_service_picks_up_state_models_and_indexes_while_running(spark, tmp_
         stores,
         str(tmp_path),
         interval="100 milliseconds",
+        threshold=0.25,
     )
 
     def settle():
@@ -293,6 +361,7 @@ def test_the_service_picks_up_state_models_and_indexes_while_running(spark, tmp_
         build_candidate_index(log, stores.index)
         settle()
         ask(2)
+        deliver(topic, arrow_table([(1, 0, at(2), None, payload(1, 7))], schemas.MESSAGES))
         ask(3)
     finally:
         for query in queries:
@@ -304,7 +373,11 @@ def test_the_service_picks_up_state_models_and_indexes_while_running(spark, tmp_
         2: ("realtime", 2, 1.0),
         3: ("realtime", 2, 1.0),
     }
+    state = Store.open(spark, stores.live_state).read("state")
+    assert by_key(state, "entity_key", "event_count")["user:1"] == 2
     lists = Store.open(spark, tmp_path / "recommendations")
+    for answered in answers, lists.read("ranked"):
+        assert set(rows_of(answered, "threshold")) == {(0.25,)}
     assert rows_of(lists.read("failed")) == [(1, "no_index")]
     ranked = by_key(lists.read("ranked"), "request_id", "item_id", "model_name", "index_version")
     assert ranked == dict.fromkeys([2, 3], (5, "tuned", 1))
