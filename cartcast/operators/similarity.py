@@ -1,6 +1,7 @@
 """Items that the same users meet, as further sources of candidates."""
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,13 @@ from cartcast.operators.skew import Lookup, Running, spread, top_rows, with_look
 from cartcast.schemas import PAIR
 from cartcast.scratch import materialize
 
-# A user's items are matched in blocks of about this many, each block in a task of its own.
+# A user with more items than this is busy: too unselective to propose a pair of items alone.
+_BUSY_REACH = 32
+
+# This many busy users together do propose one.
+_BUSY_QUORUM = 3
+
+# Items with the same signature are matched in blocks of about this many, each in a task of its own.
 _BLOCK_SIZE = 256
 
 
@@ -35,16 +42,29 @@ def cooccurring_items(recent: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def neighbours_of_lists(lists: DataFrame, neighbours: DataFrame, limit: int) -> DataFrame:
+    """For each row of ``lists``, up to ``limit`` of the ``cooccurring_items`` of its
+    ``recent_items``. ``suggestion_rank`` orders them by summed shared users, then by id."""
+    keys = [name for name in lists.columns if name != "recent_items"]
+    listed = lists.select(*keys, F.explode("recent_items").alias("item_id"))
+    votes = (
+        with_lookups(listed, Lookup(neighbours, ("item_id",), "inner"))
+        .groupBy(*keys, F.col("neighbour_id").alias("item_id"))
+        .agg(F.sum("shared_users").alias("votes"))
+    )
+    best = top_rows(votes, keys, [F.desc("votes"), "item_id"], limit, "suggestion_rank")
+    return best.drop("votes")
+
+
 def similar_items(events: DataFrame, threshold: float = 0.3, min_audience: int = 5) -> DataFrame:
     """The pairs of items whose audiences have a Jaccard ``similarity`` of at least ``threshold``.
 
-    Candidates come from prefix filtering (Xiao et al., "Efficient similarity joins for near
-    duplicate detection", 2008) and are then verified, so no pair is missed. MinHash would fare
-    worse here: a crawler puts everything it touches into the same buckets.
+    ``candidate_pairs`` misses no such pair, and each candidate is then verified. MinHash would
+    fare worse here: a crawler puts everything it touches into the same buckets.
     """
     ratio = Fraction(str(threshold))
-    members = _audiences(events, min_audience)
-    candidates = materialize(_candidate_pairs(members, ratio, min_audience))
+    members = audiences(events, min_audience)
+    candidates = materialize(candidate_pairs(members, ratio, min_audience))
 
     # Each member of the smaller audience is looked up in the larger; no audience is collected.
     probes = with_lookups(members.select(*PAIR), Lookup(candidates, ("item_id",), "inner"))
@@ -63,7 +83,7 @@ def similar_items(events: DataFrame, threshold: float = 0.3, min_audience: int =
     )
 
 
-def _audiences(events: DataFrame, min_audience: int) -> DataFrame:
+def audiences(events: DataFrame, min_audience: int) -> DataFrame:
     """The distinct pairs, with the item's number of users and the user's number of items."""
     pairs = materialize(events.select(*PAIR).distinct())
     sizes = pairs.groupBy("item_id").agg(F.count("*").alias("size"))
@@ -72,31 +92,17 @@ def _audiences(events: DataFrame, min_audience: int) -> DataFrame:
     return materialize(with_lookups(pairs, large_enough, Lookup(reaches, ("user_id",))))
 
 
-def _candidate_pairs(members: DataFrame, ratio: Fraction, min_audience: int) -> DataFrame:
-    """The pairs that could qualify, with the smaller audience as ``item_id``.
+def candidate_pairs(members: DataFrame, ratio: Fraction, min_audience: int) -> DataFrame:
+    """The pairs of ``audiences`` that could qualify, with the smaller one as ``item_id``.
 
-    Audiences are ordered from the most selective user to the least. From the first user that two
-    items share, both must have enough users left to reach the threshold. Crawlers come last, so
-    they propose a pair only where crawlers alone could make it qualify.
+    Such a pair shares a selective user, who has few items to pair up. Or else it shares so many
+    busy users that several of them fall into one group, which rarely happens by chance.
     """
-    later_users = Running("later_users", ("item_id",), "sum", "1", later=True)
-    smallest_partner = f"greatest({min_audience}, size * {ratio.numerator} div {ratio.denominator})"
-    prefixes = materialize(
-        with_running(members, ["reach", "user_id"], [later_users])
-        .withColumn("blocks", F.ceil(F.col("reach") / _BLOCK_SIZE))
-        .selectExpr(*PAIR, "size", "later_users + 1 AS rest", "blocks")
-        .where(_suffices("rest", f"size + {smallest_partner}", ratio))
-    )
-    smaller = prefixes.where(_suffices("rest", "2 * size", ratio)).selectExpr(
-        *PAIR, "size", "rest", "pmod(xxhash64(item_id), blocks) AS block"
-    )
-    larger = prefixes.selectExpr(
-        "user_id",
-        "struct(item_id, size, rest) AS other",
-        "explode(sequence(0, blocks - 1)) AS block",
-    )
+    is_busy = F.col("reach") > _BUSY_REACH
+    by_selective = _sharing_a_user(members.where(~is_busy), ratio, min_audience)
+    by_busy = _sharing_a_quorum(members.where(is_busy), ratio, min_audience)
     return (
-        smaller.join(larger, ["user_id", "block"])
+        by_selective.unionByName(by_busy)
         .where("size < other.size OR (size = other.size AND item_id < other.item_id)")
         .where(_suffices("least(rest, other.rest)", "size + other.size", ratio))
         .selectExpr("item_id", "other.item_id AS other_id", "size + other.size AS both_sizes")
@@ -104,6 +110,97 @@ def _candidate_pairs(members: DataFrame, ratio: Fraction, min_audience: int) ->
     )
 
 
+def _sharing_a_user(selective: DataFrame, ratio: Fraction, min_audience: int) -> DataFrame:
+    """Prefix filtering (Xiao et al., 2008), with audiences ordered from the most selective user.
+
+    From the first user that two items share, the ``rest`` of both must reach the threshold.
+    """
+    earlier_users = Running("earlier_users", ("item_id",), "sum", "1")
+    prefixes = materialize(
+        with_running(selective, ["reach", "user_id"], [earlier_users])
+        .selectExpr("user_id AS signature", "item_id", "size", "size - earlier_users AS rest")
+        .where(_could_qualify(ratio, min_audience))
+    )
+    return _matched(prefixes.withColumn("blocks", F.lit(1)), ratio)
+
+
+def _sharing_a_quorum(busy: DataFrame, ratio: Fraction, min_audience: int) -> DataFrame:
+    """The pigeonhole principle (Wang et al., "Local similarity search", 2016).
+
+    Busy users are dealt in turn into so few groups that those whom a qualifying pair shares must
+    make a quorum in one. An item's signatures are the quorums within its groups, whose expected
+    size is the same for every audience. The larger audience of a pair sets the number of groups.
+    """
+    quorum = min(_BUSY_QUORUM, ceil(2 * min_audience * ratio / (1 + ratio)))
+    top, bottom = ratio.as_integer_ratio()
+
+    def doublings(least_shared: str) -> str:
+        return f"length(bin(greatest(({least_shared} - 1) div {max(quorum - 1, 1)}, 1))) - 1"
+
+    own = doublings(f"(size * {top} + {bottom - 1}) div {bottom}")
+    crowded = (
+        busy.groupBy("item_id", "size")
+        .agg(F.count("*").alias("rest"))
+        .where(_could_qualify(ratio, min_audience))
+        .selectExpr("item_id", "rest", f"sequence({own}, {doublings('rest')}) AS levels")
+    )
+    lookups = Lookup(crowded, ("item_id",), "inner"), Lookup(_turns(busy), ("user_id",))
+    groups = (
+        with_lookups(busy, *lookups)
+        .withColumn("level", F.explode("levels"))
+        .groupBy("item_id", "size", "rest", "level", F.expr("turn % shiftleft(1L, level)"))
+        .agg(F.sort_array(F.collect_list("user_id")).alias("users"))
+        .selectExpr("item_id", "size", "rest", "users", "bigint(level) AS signature")
+    )
+    signed = materialize(_per_subset(groups, quorum))
+    shared = (
+        signed.groupBy("signature")
+        .count()
+        .where("count > 1")
+        .select("signature", F.ceil(F.col("count") / _BLOCK_SIZE).alias("blocks"))
+    )
+    in_company = with_lookups(signed, Lookup(shared, ("signature",), "inner"))
+    return _matched(materialize(in_company), ratio)
+
+
+def _turns(members: DataFrame) -> DataFrame:
+    """Users numbered by their reach, so that dealing them in turn parts the greatest crawlers."""
+    users = members.select("user_id", "reach", F.xxhash64("user_id").alias("lot")).distinct()
+    numbered = with_running(materialize(users), ["reach", "lot"], [Running("turn", (), "sum", "1")])
+    return numbered.select("user_id", "turn")
+
+
+def _per_subset(groups: DataFrame, size: int) -> DataFrame:
+    """A row for every ``size`` of a group's ``users``, who are hashed into its ``signature``."""
+    for _ in range(size):
+        groups = (
+            groups.select("*", F.posexplode("users"))
+            .withColumn("signature", F.xxhash64("signature", "col"))
+            .withColumn("users", F.expr("slice(users, pos + 2, size(users))"))
+            .drop("pos", "col")
+        )
+    return groups.drop("users")
+
+
+def _matched(signed: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each item that could be the smaller of a pair, with every ``other`` of the same signature."""
+    smaller = signed.where(_suffices("rest", "2 * size", ratio)).withColumn(
+        "block", F.pmod(F.xxhash64("item_id"), "blocks")
+    )
+    larger = signed.selectExpr(
+        "signature",
+        "struct(item_id, size, rest) AS other",
+        "explode(sequence(0, blocks - 1)) AS block",
+    )
+    return smaller.join(larger, ["signature", "block"]).select("item_id", "size", "rest", "other")
+
+
+def _could_qualify(ratio: Fraction, min_audience: int) -> str:
+    """SQL for whether sharing the ``rest`` of an audience would do for its smallest partner."""
+    smallest_partner = f"greatest({min_audience}, size * {ratio.numerator} div {ratio.denominator})"
+    return _suffices("rest", f"size + {smallest_partner}", ratio)
+
+
 def _suffices(shared: str, both_sizes: str, ratio: Fraction) -> str:
     """SQL for shared / (both_sizes - shared) >= ratio, in exact integers."""
     top, bottom = ratio.as_integer_ratio()

@@ -1,10 +1,12 @@
 """The candidate index and the other sources of candidates. Broken documents are made up."""
 
+import gzip
 import itertools
 import json
 import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -14,7 +16,7 @@ from cartcast.functions.events import EVENT_WEIGHTS
 from cartcast.operators import index_documents, similarity
 from cartcast.operators.retrieval import IndexSettings, user_pools
 from cartcast.operators.tastes import TasteSettings, learn_tastes
-from cartcast.plans.retrieval import build_candidate_index
+from cartcast.plans.retrieval import build_candidate_index, import_index, unpack_indexes
 from cartcast.queries.retrieval import learned_retrieval
 from cartcast.sources import index_files
 from tests.builders import SHOPPING_TRIP, by_key, event_log, frame, rows_of
@@ -38,15 +40,33 @@ def test_a_gzipped_index_of_several_documents_reads_back(spark, tmp_path, monkey
     assert (store.notes["users_indexed"], store.notes["popular_items"]) == (3, 3)
     assert list(tmp_path.glob("documents/*/*.gz"))
 
-    index = index_files.saved_index(store)
-    assert (index.popular, index.settings) == ([101, 103, 102], settings)
-    pools = user_pools(index, frame(spark, [(9,), (9,), (None,)], "user_id bigint"))
-    assert by_key(pools, "user_id", "item_ids", "recent_count") == {
-        1: ([102, 101, 103], 2),
-        2: ([101, 103, 102], 1),
-        3: ([103, 101, 102], 1),
-        9: ([101, 103, 102], 0),
-    }
+    exported = index_files.read_index(spark, index_files.documents_path(store))
+    for index in exported, index_files.saved_index(store):
+        assert (index.popular, index.settings) == ([101, 103, 102], settings)
+        pools = user_pools(index, frame(spark, [(9,), (9,), (None,)], "user_id bigint"))
+        assert by_key(pools, "user_id", "item_ids", "recent_count") == {
+            1: ([102, 101, 103], 2),
+            2: ([101, 103, 102], 1),
+            3: ([103, 101, 102], 1),
+            9: ([101, 103, 102], 0),
+        }
+
+
+def test_an_indented_index_file_is_imported_unless_it_is_huge(spark, tmp_path, monkeypatch):
+    file = tmp_path / "index.json.gz"
+    file.write_bytes(gzip.compress(json.dumps(json.loads(document()), indent=2).encode()))
+    index = index_files.saved_index(import_index(spark, str(file), tmp_path / "index"))
+    assert (index.popular, by_key(index.recent, "user_id", "recent_items")) == ([9, 4], {7: [4, 2]})
+    monkeypatch.setattr(index_files, "MAX_WHOLE_FILE_BYTES", 10)
+    with pytest.raises(InputError, match="bad_json"):
+        index_files.read_index(spark, str(file))
+
+
+def test_unpacking_names_the_documents_that_it_refuses(spark, tmp_path):
+    texts = [document(), "{", document(artifact_version=2)]
+    store = unpack_indexes(frame(spark, [*enumerate(texts)], schemas.INDEX_DOCUMENTS), tmp_path)
+    assert by_key(store.read("refused"), "doc_id", "error") == {1: "bad_json", 2: "bad_version"}
+    assert by_key(store.read("pools"), "doc_id", "pool") == {0: [4, 2, 9]}
 
 
 def test_an_index_needs_events_and_valid_matching_documents(spark, tmp_path):
@@ -109,23 +129,40 @@ def clustered_events(seed, crawlers):
     return events + [(user, item, "view", 0) for user, item in crawled if draw.random() < 0.8]
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("threshold, crawlers", [(0.3, 3), (0.5, 1)])
-def test_similar_items_equal_brute_force(spark, monkeypatch, threshold, crawlers):
-    monkeypatch.setattr(similarity, "_BLOCK_SIZE", 4)
-    events, audiences = clustered_events(1, crawlers), defaultdict(set)
+def similar_by_brute_force(events, threshold):
+    audiences = defaultdict(set)
     for user, item, _, _ in events:
         audiences[item].add(user)
     large = sorted((item, users) for item, users in audiences.items() if len(users) >= 5)
-    expected = [
-        (low, high, len(a & b), len(a & b) / len(a | b))
+    return [
+        (low, high, shared, shared / len(a | b))
         for (low, a), (high, b) in itertools.combinations(large, 2)
-        if len(a & b) / len(a | b) >= threshold
+        if (shared := len(a & b)) and shared / len(a | b) >= threshold
     ]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("threshold, crawlers, busy", [(0.3, 3, 32), (0.5, 1, 3), (0.2, 2, 0)])
+def test_similar_items_equal_brute_force(spark, monkeypatch, threshold, crawlers, busy):
+    monkeypatch.setattr(similarity, "_BLOCK_SIZE", 4)
+    monkeypatch.setattr(similarity, "_BUSY_REACH", busy)
+    nested = [(user, 100 + size, "view", 0) for size in range(5, 99, 6) for user in range(size)]
+    events = clustered_events(1, crawlers) + (nested if threshold < 0.5 else [])
+    expected = similar_by_brute_force(events, threshold)
     found = similarity.similar_items(event_log(spark, events), threshold)
     assert expected and sorted(rows_of(found)) == expected
 
 
+def test_many_busy_users_propose_few_pairs_beyond_the_similar_ones(spark):
+    draw = random.Random(1)
+    events = [(u, item, "view", 0) for item in range(2_000) for u in draw.sample(range(200), 5)]
+    members = similarity.audiences(event_log(spark, events), 5)
+    candidates = similarity.candidate_pairs(members, Fraction(3, 10), 5)
+    proposed = rows_of(candidates, "item_id", "other_id")
+    similar = {row[:2] for row in similar_by_brute_force(events, 0.3)}
+    assert similar <= set(proposed) and len(proposed) < 2 * len(similar) + 500
+
+
 def test_taste_lists_equal_scoring_the_whole_catalogue(spark):
     events, settings = clustered_events(2, crawlers=1), TasteSettings(sweeps=2, list_size=6)
     model = learn_tastes(event_log(spark, events), settings)
