@@ -70,6 +70,11 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(time, SECONDS_PER_DAY).cast("int"))
 
 
+def utc_week(time: ColumnOrName) -> Column:
+    """The date of the Monday that begins the UTC week of ``time``."""
+    return F.date_sub(utc_date(time), F.weekday(utc_date(time)))
+
+
 def from_epoch_millis(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null where they are out of range."""
     return F.timestamp_millis(F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))

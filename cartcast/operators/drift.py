@@ -1,18 +1,19 @@
 """Signs that a model no longer meets the data it was trained for."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.times import SECONDS_PER_HOUR, instant, seconds_between
+from cartcast.functions.times import SECONDS_PER_HOUR, instant, seconds_between, utc_week
 from cartcast.operators.classification import classifier_metrics
 from cartcast.operators.events import latest_time
 from cartcast.operators.examples import SPLITS
 from cartcast.operators.history import with_history_as_of, with_purchase_after
 from cartcast.operators.monitoring import PREDICT_PATH, SCORE_BOUNDS
 from cartcast.operators.scoring import TreeModel, scored_by_each
+from cartcast.operators.serving import DEFAULT_THRESHOLD
 from cartcast.operators.skew import Running, with_running
 from cartcast.schemas import (
     COUNT_FEATURES,
@@ -28,14 +29,14 @@ from cartcast.scratch import materialize
 SKEW_TOLERANCE = 0.0005
 
 
-def feature_drift(examples: DataFrame) -> DataFrame:
+def feature_drift(examples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per later split and feature: both means, and the exact Kolmogorov-Smirnov distance to train.
 
     ``max_cdf_gap`` is the greatest difference between the shares of rows at or below any value.
     """
-    values = ", ".join(f"'{name}', double({name})" for name in FEATURES)
+    values = ", ".join(f"'{name}', double({name})" for name in features)
     counts = materialize(
-        examples.selectExpr("split", f"stack({len(FEATURES)}, {values}) AS (feature, value)")
+        examples.selectExpr("split", f"stack({len(features)}, {values}) AS (feature, value)")
         .groupBy("feature", "value")
         .agg(*(F.expr(f"count_if(split = '{split}') AS {split}") for split in SPLITS))
     )
@@ -65,6 +66,31 @@ def feature_drift(examples: DataFrame) -> DataFrame:
     )
 
 
+def with_outcome(
+    predictions: DataFrame, events: DataFrame, clock: str, horizon_hours: float = 24
+) -> DataFrame:
+    """Add ``label``: whether the user bought the item within the horizon after ``clock``. It is
+    null while the horizon reaches past the end of the log."""
+    latest = latest_time(events)
+    is_settled = F.col(clock) <= instant(latest and latest - timedelta(hours=horizon_hours))
+    came_true = seconds_between(clock, "next_purchase_ts") <= horizon_hours * SECONDS_PER_HOUR
+    label = F.when(is_settled, F.when(came_true, 1).otherwise(0))
+    followed = with_purchase_after(materialize(predictions), events, clock)
+    return followed.select(*predictions.columns, label.alias("label"))
+
+
+def settled_predictions(
+    request_log: DataFrame, events: DataFrame, horizon_hours: float = 24
+) -> DataFrame:
+    """The single probabilities in the request log whose outcome is known, with their ``label``."""
+    served = (
+        request_log.where(f"url_path = '{PREDICT_PATH}' AND http_method = 'POST'")
+        .where("http_status = 200")
+        .selectExpr("request_id", "ts", *PAIR, "get(probas, 0) AS proba")
+    )
+    return with_outcome(served.dropna().distinct(), events, "ts", horizon_hours).dropna()
+
+
 def prediction_feedback(
     request_log: DataFrame, events: DataFrame, horizon_hours: float = 24
 ) -> DataFrame:
@@ -72,29 +98,47 @@ def prediction_feedback(
 
     Predictions whose horizon reaches past the end of the log are left out.
     """
-    latest = latest_time(events)
-    last_settled = latest and latest - timedelta(hours=horizon_hours)
-    predictions = materialize(
-        request_log.where(f"url_path = '{PREDICT_PATH}' AND http_method = 'POST'")
-        .where((F.col("http_status") == 200) & (F.col("ts") <= instant(last_settled)))
-        .selectExpr("request_id", "ts", *PAIR, "get(probas, 0) AS proba")
-        .dropna()
-        .distinct()
-    )
     bucket = " + ".join(f"int(proba > {bound}D)" for bound in SCORE_BOUNDS)
-    came_true = seconds_between("ts", "next_purchase_ts") <= horizon_hours * SECONDS_PER_HOUR
     return (
-        with_purchase_after(predictions, events, "ts")
+        settled_predictions(request_log, events, horizon_hours)
         .groupBy(F.expr(bucket).alias("bucket"))
         .agg(
             F.count("*").alias("predictions"),
-            F.count_if(came_true).alias("purchases"),
+            F.sum("label").alias("purchases"),
             F.avg("proba").alias("mean_proba"),
         )
         .withColumn("purchase_rate", F.expr("purchases / predictions"))
     )
 
 
+def weekly_model_quality(
+    prediction_log: DataFrame, events: DataFrame, horizon_hours: float = 24
+) -> DataFrame:
+    """Per model and UTC week: how the probabilities that it served compare with what was bought.
+
+    ``pending`` counts the predictions whose outcome is still open; all other figures cover the
+    ``settled`` ones. One is ``flagged`` if it reached the threshold that was reported with it.
+    """
+    served = prediction_log.dropna(subset=["served_ts", "model_name", *PAIR, "proba"]).distinct()
+    is_flagged = F.col("proba") >= F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    keys = ["model_name", "week_start"]
+    judged = materialize(
+        with_outcome(served, events, "served_ts", horizon_hours)
+        .withColumns({"week_start": utc_week("served_ts"), "is_flagged": is_flagged})
+        .select(*keys, "proba", "is_flagged", "label")
+    )
+    counts = judged.groupBy(*keys).agg(
+        F.expr("count_if(label IS NULL) AS pending"),
+        F.expr("count(label) AS settled"),
+        F.expr("count_if(label = 1) AS purchases"),
+        F.expr("count_if(is_flagged AND label IS NOT NULL) AS flagged"),
+        F.expr("count_if(is_flagged AND label = 1) AS flagged_purchases"),
+        F.expr("avg(proba) FILTER (WHERE label IS NOT NULL) AS mean_proba"),
+    )
+    measures = classifier_metrics(judged.where("label IS NOT NULL"), keys)
+    return counts.join(measures.drop("examples", "positives"), keys, "left")
+
+
 def training_serving_skew(resolved: DataFrame, events: DataFrame) -> DataFrame:
     """Per feature source and feature: how far served values are from point-in-time history."""
     served = materialize(

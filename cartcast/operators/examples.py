@@ -53,12 +53,20 @@ def purchase_label(horizon_hours: float) -> Column:
     return F.when((wait > 0) & (wait <= horizon_hours * SECONDS_PER_HOUR), 1).otherwise(0)
 
 
-def labeled_examples(events: DataFrame, settings: ExampleSettings = ExampleSettings()) -> DataFrame:
+def latest_example(events: DataFrame) -> datetime | None:
+    """The time of the last view or cart add, from which the splits count back."""
+    return latest_time(events.where(is_example()))
+
+
+def labeled_examples(
+    events: DataFrame, settings: ExampleSettings = ExampleSettings(), end: datetime | None = None
+) -> DataFrame:
     """Every view and cart add with its features, label, split and ``seconds_to_purchase``.
 
-    Other event types count as history. A label may look across the boundary of its split.
+    Other event types count as history. A label may look across the boundary of its split. ``end``
+    is the ``latest_example``, if the caller has it already.
     """
-    examples = _label_and_split(with_history(events), _latest_example(events), settings)
+    examples = _label_and_split(with_history(events), end or latest_example(events), settings)
     return examples.select(*EXAMPLE_COLUMNS, "seconds_to_purchase")
 
 
@@ -67,7 +75,7 @@ def holdout_examples(events: DataFrame, settings: ExampleSettings = ExampleSetti
 
     Only their weeks are sorted and windowed. The rest of the log enters as per-entity totals.
     """
-    end = _latest_example(events)
+    end = latest_example(events)
     start = end and end - timedelta(days=settings.val_days + settings.test_days)
     is_recent = F.col("event_ts") >= instant(start)
     within = _label_and_split(with_history(events.where(is_recent)), end, settings)
@@ -78,15 +86,19 @@ def holdout_examples(events: DataFrame, settings: ExampleSettings = ExampleSetti
 
 def example_labels(events: DataFrame, settings: ExampleSettings = ExampleSettings()) -> DataFrame:
     """``labeled_examples`` without the history features, in a single shuffle."""
-    return _label_and_split(with_next_purchase(events), _latest_example(events), settings)
+    return _label_and_split(with_next_purchase(events), latest_example(events), settings)
 
 
-def thin_negatives(train: DataFrame, settings: ExampleSettings = ExampleSettings()) -> DataFrame:
+def thin_negatives(
+    train: DataFrame, settings: ExampleSettings = ExampleSettings(), positives: int | None = None
+) -> DataFrame:
     """Keep every positive and a seeded, exact number of negatives per positive.
 
-    Without positives nothing is dropped. ``train`` is scanned several times.
+    Without positives nothing is dropped. ``train`` is scanned several times, and once more if the
+    number of ``positives`` is not given.
     """
-    positives = train.where("label = 1").count()
+    if positives is None:
+        positives = train.where("label = 1").count()
     if not positives:
         return train
     size = positives * settings.negatives_per_positive
@@ -177,10 +189,6 @@ def _joined_with(other: Mapping[str, Column]) -> dict[str, Column]:
     return counts | {n: more_recent(F.col(n), other[n]) for n in RECENCY_FEATURES.values()}
 
 
-def _latest_example(events: DataFrame) -> datetime | None:
-    return latest_time(events.where(is_example()))
-
-
 def _label_and_split(rows: DataFrame, end: datetime | None, settings: ExampleSettings) -> DataFrame:
     """Keep the examples among ``rows``. Splits count back from ``end``."""
     age = seconds_between("event_ts", instant(end))

@@ -69,12 +69,17 @@ def run_gate(
 
 
 def promote(
-    trees: DataFrame, decision: Decision, registry: Store, origin: str | None = None
+    trees: DataFrame,
+    decision: Decision,
+    registry: Store,
+    origin: str | None = None,
+    tested_until: str | None = None,
 ) -> Store:
     """Make the chosen model the registry's next version. Fails unless it passed and loads.
 
     ``origin`` names the run that made the model. Offering the production model's origin again
-    changes nothing, so a run that is repeated promotes once.
+    changes nothing, so a run that is repeated promotes once. ``tested_until`` is the saved model's
+    note of that name; later checks for decay compare with the week that it ends.
     """
     if not decision.passed:
         raise GateError(
@@ -84,4 +89,6 @@ def promote(
     if origin is not None and registry.notes.get("origin") == origin:
         return registry
     model = load_model(trees, decision.model_name)
-    return save_model(registry, model, decision=asdict(decision), origin=origin)
+    return save_model(
+        registry, model, decision=asdict(decision), origin=origin, tested_until=tested_until
+    )

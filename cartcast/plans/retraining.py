@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.columns import literal_rows, union_all
 from cartcast.operators.boosting import BoostingSettings
-from cartcast.operators.drift import feature_drift, prediction_feedback
+from cartcast.operators.decay import DriftLimits, decay_signals
 from cartcast.operators.events import usable_events
-from cartcast.operators.examples import ExampleSettings, labeled_examples
-from cartcast.operators.scoring import TreeModel
+from cartcast.operators.examples import ExampleSettings
 from cartcast.plans.evaluation import measure_models
 from cartcast.plans.event_log import preprocess
 from cartcast.plans.feature_store import build_snapshots, load_online_store, read_snapshots
 from cartcast.plans.promotion import Decision, GatePolicy, promote, recorded_metrics, run_gate
 from cartcast.plans.training import SearchSettings, refit_best, train_baseline, tune
-from cartcast.plans.training_set import build_training_set
-from cartcast.scratch import materialize
+from cartcast.plans.training_set import build_training_set, read_splits
 from cartcast.session import in_parallel
 from cartcast.sources.models import saved_model
 from cartcast.sources.store import Replace, Store
@@ -35,7 +33,7 @@ _SUMMARY_SCHEMA = (
     "model_name string, events bigint, users bigint, items bigint, pairs bigint, "
     "train_rows bigint, val_rows bigint, test_rows bigint, val_pr_auc double, promoted boolean"
 )
-_SIGNAL_SCHEMA = "signal string, value double, max_allowed double, triggered boolean"
+_SIGNAL_SCHEMA = "signal string, value double, noise double, max_allowed double, triggered boolean"
 
 
 @dataclass(frozen=True)
@@ -48,20 +46,6 @@ class RetrainSettings:
     gate: GatePolicy = GatePolicy()
 
 
-@dataclass(frozen=True)
-class DriftLimits:
-    """How far each signal may go before the production model counts as decayed.
-
-    ``max_cdf_gap``          a feature's distance between the training period and the last week
-    ``max_calibration_gap``  the mean distance between served scores and real purchase rates
-    ``max_auc_drop``         the model's loss of ROC AUC from the week before to the last week
-    """
-
-    max_cdf_gap: float = 0.2
-    max_calibration_gap: float = 0.1
-    max_auc_drop: float = 0.05
-
-
 @dataclass(frozen=True)
 class _Run:
     spark: SparkSession
@@ -131,7 +115,7 @@ def retrain_on_drift(
     """
     spark = log.sparkSession
     run = _Run(spark, str(run_folder))
-    production = saved_model(Store.open(spark, registry))
+    production = Store.open(spark, registry)
     checked = run.stage(
         "signals", measure_decay, log, request_log, production, limits, settings.examples
     )
@@ -139,7 +123,10 @@ def retrain_on_drift(
     decision = None
     if checked.notes["decayed"]:
         judged_on = "test" if settings.search and settings.gate.prefer_tuned else "val"
-        to_match = checked.notes["metrics"].get(f"{judged_on}_pr_auc") or 0.0
+        splits = run.stage("training_set", build_training_set, log, settings=settings.examples)
+        incumbent = saved_model(Store.open(spark, registry, checked.notes["registry_version"]))
+        measured = measure_models(read_splits(splits, judged_on), [incumbent])[incumbent.name]
+        to_match = measured.get(f"{judged_on}_pr_auc") or 0.0
         gate = replace(settings.gate, minimum=max(settings.gate.minimum, to_match))
         decision = _train_and_promote(run, log, registry, replace(settings, gate=gate))
 
@@ -156,41 +143,20 @@ def retrain_on_drift(
 def measure_decay(
     log: DataFrame,
     request_log: DataFrame,
-    model: TreeModel,
+    registry: Store,
     limits: DriftLimits,
     settings: ExampleSettings,
     output: str,
 ) -> Store:
-    """Write the table ``signals``, and note whether any passed its limit (``decayed``).
-
-    A signal that the data leaves undefined is null and triggers nothing.
-    """
-    spark, events = log.sparkSession, usable_events(log)
-    examples = materialize(labeled_examples(events, settings))
-    feedback = prediction_feedback(request_log, events, settings.horizon_hours)
-    calibration_gap = "sum(predictions * abs(mean_proba - purchase_rate)) / sum(predictions)"
-    drift, (gap,), metrics = in_parallel(
-        spark,
-        [
-            lambda: feature_drift(examples).where("split = 'test'").collect(),
-            feedback.selectExpr(calibration_gap).first,
-            lambda: measure_models(examples.where("split != 'train'"), [model])[model.name],
-        ],
-    )
-    earlier, recent = metrics.get("val_roc_auc"), metrics.get("test_roc_auc")
-    readings = [
-        *((f"drift:{row.feature}", row.max_cdf_gap, limits.max_cdf_gap) for row in drift),
-        ("calibration_gap", gap, limits.max_calibration_gap),
-        ("auc_drop", None if None in (earlier, recent) else earlier - recent, limits.max_auc_drop),
-    ]
-    signals = [
-        {"signal": name, "value": value, "max_allowed": limit, "triggered": (value or 0) > limit}
-        for name, value, limit in readings
-    ]
-    return Store.open(spark, output).commit(
-        Replace("signals", literal_rows(spark, signals, _SIGNAL_SCHEMA)),
-        decayed=any(signal["triggered"] for signal in signals),
-        metrics=metrics,
+    """Write the production model's ``signals``, and note whether they say it has ``decayed``."""
+    model, tested = saved_model(registry), registry.notes.get("tested_until")
+    tested_until = tested and datetime.fromisoformat(tested)
+    signals = decay_signals(usable_events(log), request_log, model, tested_until, limits, settings)
+    rows = [{**signal._asdict(), "triggered": signal.triggered} for signal in signals]
+    return Store.open(registry.spark, output).commit(
+        Replace("signals", literal_rows(registry.spark, rows, _SIGNAL_SCHEMA)),
+        decayed=any(signal.triggered for signal in signals),
+        registry_version=registry.version,
     )
 
 
@@ -209,6 +175,7 @@ def _train_and_promote(
     decision = Decision(**gate.notes["decisions"][0])
     receipt = run.output("promotion")
     if decision.passed and not receipt.version:
-        promoted = promote(trees, decision, Store.open(run.spark, registry), origin=run.folder)
+        target, tested_until = Store.open(run.spark, registry), baseline.notes["tested_until"]
+        promoted = promote(trees, decision, target, run.folder, tested_until)
         receipt.commit(registry_version=promoted.version)
     return decision

@@ -12,9 +12,10 @@ from cartcast.operators.boosting import (
     fit_trees,
     positive_weight,
     random_settings,
+    training_vectors,
 )
 from cartcast.operators.classification import classifier_metrics, gains_over
-from cartcast.operators.scoring import scored_by_each
+from cartcast.operators.scoring import TreeModel, scored_by_each
 from cartcast.plans.evaluation import Metrics, measure_models
 from cartcast.plans.training_set import read_splits
 from cartcast.session import in_parallel
@@ -28,34 +29,39 @@ OBJECTIVES = {"val_pr_auc": 1, "val_roc_auc": 1, "val_logloss": -1}
 
 _TRIAL_SCHEMA = (
     "trial int, n_trees int, max_depth int, learning_rate double, row_sampling double, "
-    "column_sampling double, min_leaf_rows int, val_roc_auc double, val_pr_auc double, "
-    "val_logloss double, is_best boolean"
+    "column_sampling double, min_leaf_rows int, min_leaf_share double, min_gain double, "
+    "val_roc_auc double, val_pr_auc double, val_logloss double, is_best boolean"
 )
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The budget and the goal of a search. No trial but the first starts after the time limit."""
+    """The budget and the goal of a search.
+
+    Trials that differ only in their number of trees are the beginnings of one fit, which serves
+    ``trials_per_fit`` of them. No fit but the first starts after the time limit.
+    """
 
     trials: int = 30
     min_trees: int = 100
     max_trees: int = 600
     time_limit_sec: float = float("inf")
     objective: str = "val_pr_auc"
-    parallel_trials: int = 4
+    trials_per_fit: int = 3
+    parallel_fits: int = 10
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.objective not in OBJECTIVES:
             raise ValueError(f"The objective must be one of {', '.join(OBJECTIVES)}")
-        if self.trials < 1:
+        if min(self.trials, self.trials_per_fit) < 1:
             raise ValueError("A search needs at least one trial")
 
 
 @dataclass(frozen=True)
 class _Trial:
     settings: BoostingSettings
-    trees: DataFrame
+    model: TreeModel
     metrics: Metrics
 
     def merit(self, objective: str) -> float:
@@ -69,13 +75,14 @@ def train_baseline(
     """Fit to train, and save the model with its settings and its metrics on val and test."""
     train, holdout = read_splits(training_set, "train"), read_splits(training_set, "val", "test")
     weight = positive_weight(train)
-    model = load_model(fit_trees(train, weight, settings, BASELINE), BASELINE)
+    model = _fitted(train, weight, settings, BASELINE)
     return save_model(
         Store.open(training_set.spark, output),
         model,
         settings=asdict(settings),
         class_weight=weight,
         metrics=measure_models(holdout, [model])[BASELINE],
+        tested_until=training_set.notes.get("latest_example"),
     )
 
 
@@ -87,17 +94,22 @@ def tune(training_set: Store, output: str, search: SearchSettings = SearchSettin
     spark = training_set.spark
     train, val = read_splits(training_set, "train"), read_splits(training_set, "val")
     weight = positive_weight(train)
-    planned = random_settings(search.trials, search.min_trees, search.max_trees, search.seed)
+    planned = random_settings(
+        search.trials, search.min_trees, search.max_trees, search.seed, search.trials_per_fit
+    )
     deadline = time.monotonic() + search.time_limit_sec
 
-    def attempt(settings: BoostingSettings) -> _Trial | None:
-        if settings is not planned[0] and time.monotonic() >= deadline:
-            return None
-        trees = fit_trees(train, weight, settings, TUNED)
-        return _Trial(settings, trees, measure_models(val, [load_model(trees, TUNED)])[TUNED])
-
-    attempts = [partial(attempt, settings) for settings in planned]
-    trials = [trial for trial in in_parallel(spark, attempts, search.parallel_trials) if trial]
+    def attempt(vectors: DataFrame, family: list[BoostingSettings]) -> list[_Trial]:
+        if family is not planned[0] and time.monotonic() >= deadline:
+            return []
+        trees = load_model(fit_trees(vectors, family[-1], TUNED), TUNED).trees
+        models = {one: TreeModel(f"{one.n_trees} trees", trees[: one.n_trees]) for one in family}
+        measured = measure_models(val, models.values())
+        return [_Trial(settings, model, measured[model.name]) for settings, model in models.items()]
+
+    with training_vectors(train, weight) as vectors:
+        attempts = [partial(attempt, vectors, family) for family in planned]
+        trials = sum(in_parallel(spark, attempts, search.parallel_fits), [])
     best = max(trials, key=lambda trial: trial.merit(search.objective))
     records = [
         {"trial": number, **asdict(trial.settings), **trial.metrics, "is_best": trial is best}
@@ -105,7 +117,7 @@ def tune(training_set: Store, output: str, search: SearchSettings = SearchSettin
     ]
     return save_model(
         Store.open(spark, output),
-        load_model(best.trees, TUNED),
+        TreeModel(TUNED, best.model.trees),
         Replace("trials", literal_rows(spark, records, _TRIAL_SCHEMA)),
         settings=asdict(best.settings),
         class_weight=weight,
@@ -123,7 +135,7 @@ def refit_best(training_set: Store, tuning: Store, baseline: Store, output: str)
     seen, test = read_splits(training_set, "train", "val"), read_splits(training_set, "test")
     rivals = scored_by_each(test, [saved_model(baseline), saved_model(tuning)])
     settings, weight = BoostingSettings(**tuning.notes["settings"]), tuning.notes["class_weight"]
-    final = load_model(fit_trees(seen, weight, settings, TUNED), TUNED)
+    final = _fitted(seen, weight, settings, TUNED)
     metrics = measure_models(test, [final])[TUNED]
     return save_model(
         Store.open(training_set.spark, output),
@@ -132,4 +144,10 @@ def refit_best(training_set: Store, tuning: Store, baseline: Store, output: str)
         settings=asdict(settings),
         class_weight=weight,
         metrics={f"final_{name}": value for name, value in metrics.items()},
+        tested_until=training_set.notes.get("latest_example"),
     )
+
+
+def _fitted(examples: DataFrame, weight: float, settings: BoostingSettings, name: str) -> TreeModel:
+    with training_vectors(examples, weight) as vectors:
+        return load_model(fit_trees(vectors, settings, name), name)

@@ -7,18 +7,28 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.operators.entities import by_kind, live_state, snapshots
+from cartcast.operators.entities import (
+    EntityTables,
+    by_kind,
+    live_state,
+    snapshots,
+    snapshots_of_pairs,
+)
 from cartcast.operators.events import usable_events
 from cartcast.operators.examples import holdout_examples, labeled_examples
 from cartcast.operators.features import FeatureSources
+from cartcast.operators.ingest import clean_events
 from cartcast.operators.messages import decode_messages
-from cartcast.operators.retrieval import CandidateIndex, build_index
+from cartcast.operators.retrieval import CandidateIndex, build_index, index_of_pairs, pair_totals
 from cartcast.operators.scoring import TreeModel
+from cartcast.plans.event_log import check_delivery
 from cartcast.plans.training import BASELINE
-from cartcast.scratch import materialize
+from cartcast.plans.training_set import build_training_set
+from cartcast.scratch import materialize, scratch_folder
 from cartcast.session import in_parallel
 from cartcast.sources.dataset import read_table
 from cartcast.sources.models import load_model, load_models
+from cartcast.sources.store import Store
 
 # The default for "now", fixed so that a query gives the same result whenever it runs.
 CLOCK = datetime(2025, 5, 6, tzinfo=timezone.utc)
@@ -36,6 +46,17 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_events(read_table(spark, data_dir, "event_log"))
 
 
+def delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean events of the delivered CSV files."""
+    lines = read_table(spark, data_dir, "event_csv_lines")
+    return materialize(clean_events(lines, check_delivery(lines)))
+
+
+def training_set(spark: SparkSession, data_dir: str) -> Store:
+    """The stored train, val and test sets of the log."""
+    return build_training_set(events(spark, data_dir), scratch_folder(spark, "training-set"))
+
+
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled examples of the stored log, unthinned."""
     return labeled_examples(events(spark, data_dir))
@@ -51,6 +72,12 @@ def candidate_index(spark: SparkSession, data_dir: str) -> CandidateIndex:
     return build_index(events(spark, data_dir))
 
 
+def index_and_snapshots(spark: SparkSession, data_dir: str) -> tuple[CandidateIndex, EntityTables]:
+    """The candidate index and the snapshots of the whole log, from a single aggregation."""
+    pairs = materialize(pair_totals(events(spark, data_dir)))
+    return index_of_pairs(pairs), snapshots_of_pairs(pairs)
+
+
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the valid live messages."""
     return decode_messages(read_table(spark, data_dir, "event_messages"))

@@ -65,6 +65,12 @@ def prediction_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.prediction_feedback(log, inputs.events(spark, data_dir))
 
 
+def served_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each model's served predictions against later purchases, week by week."""
+    log = read_table(spark, data_dir, "prediction_log")
+    return drift.weekly_model_quality(log, inputs.events(spark, data_dir))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature has moved from the training period in the last two weeks."""
     return drift.feature_drift(inputs.examples(spark, data_dir))

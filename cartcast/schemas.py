@@ -52,6 +52,10 @@ REQUEST_LOG = (
     "request_id bigint, ts timestamp, url_path string, http_method string, http_status int, "
     "latency_sec double, user_id bigint, item_id bigint, probas array<double>"
 )
+PREDICTION_LOG = (
+    "prediction_id bigint, served_ts timestamp, model_name string, user_id bigint, "
+    "item_id bigint, proba double, threshold double"
+)
 MODEL_TREES = (
     "tree_id bigint, model_name string, nodes array<struct<"
     "feature string, threshold double, left_node int, right_node int, leaf_value double>>"

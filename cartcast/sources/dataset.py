@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "online_features": schemas.ONLINE_FEATURES,
     "index_documents": schemas.INDEX_DOCUMENTS,
     "request_log": schemas.REQUEST_LOG,
+    "prediction_log": schemas.PREDICTION_LOG,
     "model_trees": schemas.MODEL_TREES,
 }
 

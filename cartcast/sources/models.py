@@ -48,8 +48,11 @@ def tree_table(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 
 def save_model(store: Store, model: TreeModel, *changes: Change, **notes: Any) -> Store:
-    """Commit the model and its feature order, together with further tables and notes."""
-    trees = Replace("trees", tree_table(store.spark, model))
+    """Commit the model and its feature order, together with further tables and notes.
+
+    The note ``tested_until`` says when the model's test week ended, if that is known.
+    """
+    trees, notes = Replace("trees", tree_table(store.spark, model)), {"tested_until": None} | notes
     return store.commit(trees, *changes, model_name=model.name, features=list(FEATURES), **notes)
 
 

@@ -1,5 +1,6 @@
 """Fitting, tuning, gating and promoting models."""
 
+import inspect
 from dataclasses import replace
 from functools import partial
 
@@ -13,10 +14,11 @@ from pytest import approx
 from cartcast import schemas
 from cartcast.errors import GateError, InputError
 from cartcast.operators.boosting import BoostingSettings, export_trees, random_settings
+from cartcast.operators.decay import STEADY_FEATURES
 from cartcast.operators.scoring import with_proba
 from cartcast.plans import promotion, retraining, training
 from cartcast.plans.promotion import GatePolicy
-from cartcast.plans.retraining import DriftLimits, RetrainSettings
+from cartcast.plans.retraining import RetrainSettings
 from cartcast.plans.training import SearchSettings
 from cartcast.plans.training_set import build_training_set, read_splits
 from cartcast.queries import training as queries
@@ -30,8 +32,6 @@ from tests.builders import (
     by_key,
     csv_lines,
     csv_text,
-    event_log,
-    frame,
     random_events,
     rows_of,
     tree_model,
@@ -101,15 +101,42 @@ def test_baseline_search_and_refit_beat_the_cart_flag_on_held_out_weeks(splits,
     assert rows_of(final.read("gains"), "roc_auc_gain") == [(approx(gain),)]
 
 
+def test_a_trial_that_shares_a_fit_equals_one_fitted_alone(splits, tmp_path):
+    search = SearchSettings(trials=2, min_trees=3, max_trees=8)
+    ((shorter, _),) = random_settings(2, 3, 8, search.seed, search.trials_per_fit)
+    trial = training.tune(splits, tmp_path / "tuning", search).read("trials").first()
+    alone = training.train_baseline(splits, tmp_path / "alone", shorter).notes["metrics"]
+    assert trial.n_trees == shorter.n_trees
+    assert all(trial[name] == approx(alone[name], rel=1e-12) for name in training.OBJECTIVES)
+
+
+def test_the_training_queries_default_to_the_full_budgets():
+    def defaults(query):
+        return [argument.default for argument in inspect.signature(query).parameters.values()][2:]
+
+    fit = BoostingSettings(200, 6, 0.1, row_sampling=0.8, column_sampling=0.8, seed=42)
+    search = SearchSettings(30, 100, 600, time_limit_sec=float("inf"), seed=42)
+    for query in queries.train_baseline_model, queries.backtest_trained_model:
+        assert defaults(query) == [fit]
+    assert defaults(queries.tune_model) == [search]
+    assert defaults(queries.refit_best_model) == [search, fit]
+    for query in queries.retrain_and_promote, queries.retrain_on_drift:
+        assert defaults(query) == [RetrainSettings(boosting=fit)]
+
+
 def test_a_search_out_of_time_finishes_only_its_first_trial(splits, tmp_path):
-    search = replace(TINY_SEARCH, trials=5, time_limit_sec=0, objective="val_logloss")
+    search = SearchSettings(5, 1, 2, time_limit_sec=0, objective="val_logloss", trials_per_fit=1)
     trials = training.tune(splits, tmp_path, search).read("trials")
     assert rows_of(trials, "trial", "is_best") == [(0, True)]
 
 
-def test_search_draws_are_seeded_distinct_and_in_range():
-    draws = random_settings(30, 100, 600, seed=42)
-    assert draws == random_settings(30, 100, 600, seed=42) and len(set(draws)) == 30
+@pytest.mark.parametrize("family_size", [1, 3, 4])
+def test_search_draws_are_seeded_distinct_and_in_range(family_size):
+    families = random_settings(30, 100, 600, 42, family_size)
+    draws = sum(families, [])
+    assert families == random_settings(30, 100, 600, 42, family_size)
+    assert len(set(draws)) == len(draws) == 30
+    assert len({(draw.min_gain, draw.min_leaf_share) for draw in draws}) == len(families)
     for draw in draws:
         assert 100 <= draw.n_trees <= 600 and 3 <= draw.max_depth <= 10
         assert 0.01 <= draw.learning_rate <= 0.3
@@ -153,7 +180,7 @@ def test_the_training_queries_cover_their_whole_input(spark, small_data):
     delivered = evaluate("preprocess_events", small_data).to_pandas()
     expected = (len(delivered), delivered.user_id.nunique(), delivered.item_id.nunique())
     assert rows_of(summary, "events", "users", "items") == [expected]
-    assert len(by_key(signals, "signal", "value")) == len(schemas.FEATURES) + 2
+    assert len(by_key(signals, "signal", "value")) == len(STEADY_FEATURES) + 3
 
 
 @pytest.mark.parametrize(
@@ -209,33 +236,3 @@ def test_a_stopped_run_resumes_and_promotes_once(spark, tmp_path, monkeypatch):
     assert [Store.open(spark, tmp_path / name).version for name in once] == [1] * len(once)
     entities = summary["users"] + summary["items"] + summary["pairs"]
     assert Store.open(spark, folders[1]).row_counts() == {"features": entities}
-
-
-@pytest.mark.parametrize(
-    "served_score, minimum, outcome",
-    [(0.05, 0.0, (False, False)), (0.95, 0.0, (True, True)), (0.95, 1.1, (True, False))],
-)
-def test_only_a_decayed_model_is_retrained_and_only_a_good_one_promoted(
-    spark, tmp_path, served_score, minimum, outcome
-):
-    # Every cart add is bought and no view is, so one split beats the constant production model.
-    events = []
-    for day in range(30):
-        events += [(day, 1, "view", day * DAY), (day, 2, "addtocart", day * DAY + 1)]
-        events += [(day, 2, "transaction", day * DAY + 2)]
-    served = [(1, at(0), "/predict_proba", "POST", 200, 0.1, 0, 1, [served_score])]
-    constant = tree_model([[{"leaf_value": 0.0}]])
-    registry = save_model(Store.open(spark, tmp_path / "registry"), constant)
-
-    run = retraining.retrain_on_drift(
-        event_log(spark, events),
-        frame(spark, served, schemas.REQUEST_LOG),
-        str(tmp_path / "run"),
-        registry.path,
-        DriftLimits(max_cdf_gap=1.0),
-        replace(ONE_TREE, gate=GatePolicy(minimum=minimum)),
-    )
-    report = by_key(run.read("report"), "signal", "triggered", "retrained", "promoted")
-    assert report.pop("calibration_gap") == (outcome[0], *outcome)
-    assert set(report.values()) == {(False, *outcome)}
-    assert Store.open(spark, registry.path).version == 1 + outcome[1]
