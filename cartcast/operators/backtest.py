@@ -1,6 +1,6 @@
 """Backtests: rank for each later buyer from history alone, and compare with what they bought."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,11 +11,12 @@ from cartcast.errors import InputError
 from cartcast.functions.columns import literal, union_all
 from cartcast.functions.events import is_example, is_purchase
 from cartcast.functions.times import instant
-from cartcast.operators.events import earliest_time, latest_time
-from cartcast.operators.pools import POOL_KEYS, past_pools, pool_candidates, rank_pools
-from cartcast.operators.retrieval import IndexSettings
-from cartcast.operators.scoring import TreeModel, scored_by_each
-from cartcast.operators.serving import best_candidates
+from cartcast.operators.events import earliest_time
+from cartcast.operators.examples import latest_example
+from cartcast.operators.pools import POOL_KEYS, past_pools, rank_pools
+from cartcast.operators.retrieval import IndexSettings, recent_items
+from cartcast.operators.scoring import TreeModel
+from cartcast.operators.similarity import cooccurring_items, neighbours_of_lists
 from cartcast.operators.skew import Lookup, with_lookups
 from cartcast.scratch import materialize
 
@@ -52,20 +53,17 @@ class Backtest:
         periods: Sequence[Period],
         top_k: int,
         settings: IndexSettings = IndexSettings(),
-        max_users: int | None = None,
+        suggest: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "Backtest":
         """Build pools large enough for ``top_k`` items. They carry the buyer's ``truth_size``.
 
-        For a quick look, ``max_users`` keeps only that many buyers, those with the lowest ids.
+        ``suggest`` may turn the buyers into further candidates, as ``past_pools`` takes them.
         """
         purchases = materialize(bought_pairs(events, periods))
-        if max_users is not None:
-            lowest = purchases.select("user_id").distinct().orderBy("user_id").limit(max_users)
-            purchases = purchases.where(F.col("user_id") <= lowest.agg(F.max("user_id")).first()[0])
         buyers = purchases.groupBy(*POOL_KEYS).agg(F.count("*").alias("truth_size"))
-        starts = [period.start for period in periods]
-        pools = past_pools(events, buyers, starts, settings.pool_limit(top_k), settings)
-        return cls(purchases, pools)
+        starts, limit = [period.start for period in periods], settings.pool_limit(top_k)
+        suggested = suggest(buyers.select(*POOL_KEYS)) if suggest else None
+        return cls(purchases, past_pools(events, buyers, starts, limit, settings, suggested))
 
     def rankings(self, model: TreeModel, top_k: int) -> DataFrame:
         """The list that the model would have shown each buyer, with ``hit`` if they bought it."""
@@ -79,14 +77,14 @@ class Backtest:
 
 def last_period(events: DataFrame, days: float = 7) -> Period:
     """From the first to the last view or cart add of the final ``days``: the test split's span."""
-    end = _latest_example(events)
+    end = _end_of_examples(events)
     in_reach = F.col("event_ts") >= instant(end - timedelta(days=days))
     return Period(earliest_time(events.where(is_example() & in_reach)), end)
 
 
 def rolling_periods(events: DataFrame, count: int = 4, days: float = 7) -> list[Period]:
     """``count`` adjoining periods that lead up to, and exclude, the last view or cart add."""
-    end, width = _latest_example(events), timedelta(days=days)
+    end, width = _end_of_examples(events), timedelta(days=days)
     starts = [end - width * back for back in range(count, 0, -1)]
     return [Period(start, start + width - timedelta(microseconds=1)) for start in starts]
 
@@ -197,11 +195,13 @@ def compare_rankers(
             *shared, "offset + 1 AS item_rank", f"'{ranker}' AS ranker"
         )
 
-    scored = scored_by_each(pool_candidates(pools), models)
-    by_model = best_candidates(scored, [*POOL_KEYS, "model_name"], top_k)
+    def by_score(model: TreeModel) -> DataFrame:
+        ranker = F.lit(f"model:{model.name}").alias("ranker")
+        return rank_pools(pools, model, top_k).select(*shared, "item_rank", ranker)
+
     ranked = union_all(
         [
-            by_model.selectExpr(*shared, "item_rank", "'model:' || model_name AS ranker"),
+            *map(by_score, models),
             in_given_order("pool_order", "pool"),
             in_given_order("popular", "map_keys(popular)"),
         ]
@@ -209,6 +209,38 @@ def compare_rankers(
     return mean_metrics(backtest.with_hits(ranked), ["ranker", "is_cold"], ks)
 
 
+def compare_retrieval(
+    events: DataFrame,
+    period: Period,
+    model: TreeModel,
+    ks: Sequence[int] = DEFAULT_KS,
+    settings: IndexSettings = IndexSettings(),
+) -> DataFrame:
+    """Mean metrics, and ``pool_recall``, for two kinds of ``retrieval``: ``plain`` pools, and pools
+    with the co-occurring ``neighbours`` of the user's recent items ahead of the popular ones."""
+    lists = recent_items(history_before(events, period), settings.max_recent_items)
+    recent, top_k = materialize(lists.select("user_id", "recent_items")), max(ks)
+    neighbours = materialize(cooccurring_items(recent))
+
+    def suggest(buyers: DataFrame) -> DataFrame:
+        own = buyers.join(recent, "user_id")
+        return materialize(neighbours_of_lists(own, neighbours, settings.pool_limit(top_k)))
+
+    backtest = Backtest.prepare(events, [period], top_k, settings, suggest)
+    shared = [name for name in backtest.pools.columns if name not in ("pool", "suggested_pool")]
+    both = "stack(2, 'plain', pool, 'neighbours', suggested_pool) AS (retrieval, pool)"
+    pools = backtest.pools.selectExpr(*shared, both)
+    offered = pools.select(*POOL_KEYS, "retrieval", "pool", "truth_size")
+    recall = "sum(int(array_contains(pool, item_id)) / truth_size) / sum(1 / truth_size)"
+    recalls = (
+        with_lookups(backtest.purchases, Lookup(offered, POOL_KEYS, "inner"))
+        .groupBy("retrieval")
+        .agg(F.expr(recall).alias("pool_recall"))
+    )
+    ranked = backtest.with_hits(rank_pools(pools, model, top_k))
+    return mean_metrics(ranked, ["retrieval"], ks).join(recalls, "retrieval")
+
+
 def retrieval_recall(
     backtest: Backtest, top_ks: Sequence[int], settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
@@ -245,8 +277,8 @@ def retrieval_recall(
     )
 
 
-def _latest_example(events: DataFrame) -> datetime:
-    latest = latest_time(events.where(is_example()))
+def _end_of_examples(events: DataFrame) -> datetime:
+    latest = latest_example(events)
     if latest is None:
         raise InputError("There is no view or cart add to place a backtest by")
     return latest

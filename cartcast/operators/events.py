@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartcast.functions.events import is_usable
 from cartcast.functions.times import from_micros
+from cartcast.schemas import PAIR
 
 
 def usable_events(log: DataFrame) -> DataFrame:
@@ -16,6 +17,15 @@ def usable_events(log: DataFrame) -> DataFrame:
     return log.where(is_usable())
 
 
+def followed_by(events: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Both sets of events as one log. At the same instant the delivered ones come last, by item,
+    so their order owes nothing to the files that they came in. ``event_seq`` becomes a pair."""
+    fields = (*PAIR, "event_type", "event_ts")
+    return events.selectExpr(*fields, "struct(0 AS part, event_seq AS place) AS event_seq").union(
+        delivered.selectExpr(*fields, "struct(1 AS part, item_id AS place)")
+    )
+
+
 def earliest_time(events: DataFrame) -> datetime | None:
     """The earliest event time; None without events."""
     return from_micros(events.selectExpr("unix_micros(min(event_ts))").first()[0])

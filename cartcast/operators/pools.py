@@ -5,8 +5,9 @@ everything a user's pool needs is first gathered into one bounded row per user,
 then exploded, scored and ranked where it lies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,9 @@ from cartcast.functions.times import from_micros, instant
 from cartcast.operators.events import latest_time
 from cartcast.operators.history import feature_columns
 from cartcast.operators.retrieval import IndexSettings, candidate_pool
-from cartcast.operators.scoring import TreeModel, with_proba
-from cartcast.operators.serving import best_candidates
-from cartcast.operators.skew import Lookup, top_rows, with_lookups
-from cartcast.schemas import LOG_ORDER
+from cartcast.operators.scoring import TreeModel, best_of_lists
+from cartcast.operators.skew import Lookup, spread, top_rows, with_lookups
+from cartcast.schemas import LOG_ORDER, PAIR
 from cartcast.scratch import materialize
 from cartcast.session import in_parallel
 
@@ -29,16 +29,27 @@ from cartcast.session import in_parallel
 POOL_KEYS = ("user_id", "as_of")
 _ITEM_KEYS = ("item_id", "as_of")
 
+# The last event before a cutoff is first sought this close to it, which spares a scan of the log.
+_USUAL_LULL = timedelta(days=1)
+
+
+class _Clock(NamedTuple):
+    """A moment, which events are known by then, and which of those count towards popularity."""
+
+    as_of: datetime
+    knows: Column
+    is_recent: Column
+
 
 def current_pools(
     events: DataFrame, limit: int, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
     """Every user's pool from all events, with the latest event's time as the clock."""
-    clock = latest_time(events)
-    if clock is None:
+    latest = latest_time(events)
+    if latest is None:
         raise InputError("There is no usable event to build candidate pools from")
-    history = events.withColumns(_clock_columns(clock, clock, settings))
-    return _pools(history, None, limit, settings)
+    clock = _Clock(latest, F.lit(True), settings.counts_as_popular(latest))
+    return _pools(events, [clock], None, None, limit, settings)
 
 
 def past_pools(
@@ -47,26 +58,22 @@ def past_pools(
     cutoffs: Sequence[datetime],
     limit: int,
     settings: IndexSettings = IndexSettings(),
+    suggested: DataFrame | None = None,
 ) -> DataFrame:
     """The pools of ``users``, each from the events strictly before its ``as_of``.
 
     ``users`` has one row per ``POOL_KEYS``, with ``as_of`` among ``cutoffs``. A user without
     history gets popular items; a cutoff without any history gets no rows.
+
+    ``suggested`` may name up to ``limit`` more items per pool, each with a ``suggestion_rank``.
+    Their state is gathered too, and ``suggested_pool`` has them between recent and popular items.
     """
-    time = F.col("event_ts")
-    latest = events.select(
-        *(F.unix_micros(F.max(F.when(time < instant(cutoff), time))) for cutoff in cutoffs)
-    ).first()
     clocks = [
-        F.struct(*named(_clock_columns(cutoff, from_micros(last) or cutoff, settings)))
-        for cutoff, last in zip(cutoffs, latest)
+        _Clock(cutoff, F.col("event_ts") < instant(cutoff), settings.counts_as_popular(latest))
+        for cutoff, latest in zip(cutoffs, _latest_before(events, cutoffs))
     ]
-    history = (
-        events.where(time < instant(max(cutoffs)))
-        .select("*", F.inline(F.array(*clocks)))
-        .where("event_ts < as_of")
-    )
-    return _pools(history, users, limit, settings)
+    history = events.where(F.col("event_ts") < instant(max(cutoffs)))
+    return _pools(history, clocks, users, suggested, limit, settings)
 
 
 def pool_candidates(pools: DataFrame) -> DataFrame:
@@ -94,59 +101,116 @@ def pool_candidates(pools: DataFrame) -> DataFrame:
 
 def rank_pools(pools: DataFrame, model: TreeModel, top_k: int) -> DataFrame:
     """Each pool's ``top_k`` likeliest purchases, with ``proba`` and ``item_rank``."""
-    return best_candidates(with_proba(pool_candidates(pools), model), list(POOL_KEYS), top_k)
+    return best_of_lists(pool_candidates(pools), model, F.lit(top_k))
 
 
-def _clock_columns(
-    clock: datetime, latest_event: datetime, settings: IndexSettings
-) -> dict[str, Column]:
-    since = latest_event - timedelta(days=settings.popular_days)
-    return {"as_of": instant(clock), "popular_since": instant(since)}
+def _latest_before(events: DataFrame, cutoffs: Sequence[datetime]) -> list[datetime | None]:
+    time = F.col("event_ts")
+    lasts = [F.unix_micros(F.max(F.when(time < instant(cutoff), time))) for cutoff in cutoffs]
+    nearby = time.between(instant(min(cutoffs) - _USUAL_LULL), instant(max(cutoffs)))
+    found = events.where(nearby).select(*lasts).first()
+    if None in tuple(found):
+        found = events.select(*lasts).first()
+    return list(map(from_micros, found))
 
 
 def _pools(
-    history: DataFrame, users: DataFrame | None, limit: int, settings: IndexSettings
+    history: DataFrame,
+    clocks: Sequence[_Clock],
+    users: DataFrame | None,
+    suggested: DataFrame | None,
+    limit: int,
+    settings: IndexSettings,
 ) -> DataFrame:
     """One row per user and clock: ``pool``, ``recent_items``, ``is_cold`` and the state they need.
 
     ``touched`` and ``popular`` map item ids to what is known of the pair and of the item.
     """
     pairs, items = in_parallel(
-        history.sparkSession, [lambda: _pair_totals(history, users), lambda: _item_totals(history)]
+        history.sparkSession,
+        [lambda: _pair_totals(history, clocks, users), lambda: _item_totals(history, clocks)],
     )
-    popular_count = min(limit, settings.max_popular_items)
-    popular = _popular_maps(items, popular_count)
-    touches = _touches(pairs, items, popular, popular_count + settings.max_recent_items)
     user_totals = pairs.groupBy(*POOL_KEYS).agg(
         F.expr("struct(sum(events) AS events, max(latest.event_ts) AS last) AS user_state")
     )
-
-    known = touches.join(user_totals, list(POOL_KEYS))
+    popular_count = min(limit, settings.max_popular_items)
+    popular = _popular_maps(items, popular_count)
+    most_touches = popular_count + settings.max_recent_items
+    leading = {"pool": F.col("recent_items")}
+    if suggested is None:
+        pairs = pairs.withColumn("suggestion_rank", F.lit(None).cast("int"))
+    else:
+        pairs = pairs.join(suggested, [*POOL_KEYS, "item_id"], "full")
+        most_touches += limit
+        leading["suggested_pool"] = F.concat("recent_items", "suggested_items")
+
+    known = _touches(pairs, items, popular, most_touches).join(user_totals, list(POOL_KEYS))
     everyone = known if users is None else users.join(known, list(POOL_KEYS), "left")
     return (
-        everyone.join(F.broadcast(popular), "as_of")
+        spread(everyone, *POOL_KEYS)
+        .join(F.broadcast(popular), "as_of")
         .selectExpr(
             "*",
             "touches IS NULL AS is_cold",
-            f"slice(touches.item_id, 1, {settings.max_recent_items}) AS recent_items",
+            f"slice(touches.item_id, 1, least(met, {settings.max_recent_items})) AS recent_items",
             "map_from_arrays(touches.item_id, touches) AS touched",
         )
-        .withColumn("pool", candidate_pool("recent_items", F.map_keys("popular"), F.lit(limit)))
-        .drop("touches")
+        .withColumns(
+            {
+                name: candidate_pool(own_items, F.map_keys("popular"), F.lit(limit))
+                for name, own_items in leading.items()
+            }
+        )
+        .drop("touches", "met", "suggested_items")
     )
 
 
-def _pair_totals(history: DataFrame, users: DataFrame | None) -> DataFrame:
+def _per_clock(
+    history: DataFrame,
+    keys: Sequence[str],
+    clocks: Sequence[_Clock],
+    *more: Callable[[_Clock], Column],
+) -> DataFrame:
+    """Per key, ``totals``: for each clock its ``events`` and ``more`` aggregates.
+
+    Events are aggregated once, however many clocks there are.
+    """
+    totals = (
+        F.struct(
+            instant(clock.as_of).alias("as_of"),
+            F.count_if(clock.knows).alias("events"),
+            *(aggregate(clock) for aggregate in more),
+        )
+        for clock in clocks
+    )
+    return history.groupBy(*keys).agg(F.array(*totals).alias("totals"))
+
+
+def _pair_totals(
+    history: DataFrame, clocks: Sequence[_Clock], users: DataFrame | None
+) -> DataFrame:
+    def latest(clock: _Clock) -> Column:
+        return F.max(F.when(clock.knows, F.struct(*LOG_ORDER))).alias("latest")
+
+    pairs = _per_clock(history, PAIR, clocks, latest)
     if users is not None:
-        history = with_lookups(history, Lookup(users.select(*POOL_KEYS), POOL_KEYS, "left_semi"))
-    totals = (F.count("*").alias("events"), F.max(F.struct(*LOG_ORDER)).alias("latest"))
-    return materialize(history.groupBy(*POOL_KEYS, "item_id").agg(*totals))
+        pairs = pairs.join(users.select("user_id"), "user_id", "left_semi")
+    return materialize(pairs.select(*PAIR, F.inline("totals")).where("events > 0"))
 
 
-def _item_totals(history: DataFrame) -> DataFrame:
-    weight = F.sum(F.when(F.expr("event_ts >= popular_since"), event_weight()))
-    state = F.expr("struct(count(*) AS events, max(event_ts) AS last) AS item_state")
-    return materialize(history.groupBy(*_ITEM_KEYS).agg(state, weight.alias("weight")))
+def _item_totals(history: DataFrame, clocks: Sequence[_Clock]) -> DataFrame:
+    def last(clock: _Clock) -> Column:
+        return F.max(F.when(clock.knows, F.col("event_ts"))).alias("last")
+
+    def weight(clock: _Clock) -> Column:
+        return F.sum(F.when(clock.knows & clock.is_recent, event_weight())).alias("weight")
+
+    return materialize(
+        _per_clock(history, ["item_id"], clocks, last, weight)
+        .select("item_id", F.inline("totals"))
+        .where("events > 0")
+        .selectExpr(*_ITEM_KEYS, "struct(events, last) AS item_state", "weight")
+    )
 
 
 def _popular_maps(items: DataFrame, count: int) -> DataFrame:
@@ -163,15 +227,22 @@ def _popular_maps(items: DataFrame, count: int) -> DataFrame:
 def _touches(pairs: DataFrame, items: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
     """Per user and clock, ``touches``: the pairs that can enter the pool, newest first.
 
-    Those are all the user's popular items and then the latest others, ``limit`` in all.
+    Those are all the user's popular and suggested items and then the latest others, ``limit`` in
+    all. The user has ``met`` the first so many; the rest are only suggested.
     """
     flags = popular.selectExpr("as_of", "explode(map_keys(popular)) AS item_id", "1 AS is_popular")
     described = with_lookups(pairs, Lookup(items.drop("weight"), _ITEM_KEYS))
     flagged = described.join(F.broadcast(flags), list(_ITEM_KEYS), "left")
+    is_optional = F.expr("is_popular IS NULL AND suggestion_rank IS NULL")
     touch = """struct(latest, item_id, item_state,
                       struct(events, latest.event_ts AS last) AS user_item_state)"""
+    suggestion = "if(suggestion_rank IS NULL, NULL, struct(suggestion_rank, item_id))"
     return (
-        top_rows(flagged, POOL_KEYS, [F.desc("is_popular"), F.desc("latest")], limit, "position")
+        top_rows(flagged, POOL_KEYS, [is_optional, F.desc("latest")], limit, "position")
         .groupBy(*POOL_KEYS)
-        .agg(F.expr(f"sort_array(collect_list({touch}), false) AS touches"))
+        .agg(
+            F.expr(f"sort_array(collect_list({touch}), false) AS touches"),
+            F.expr("int(count(latest)) AS met"),
+            F.expr(f"sort_array(collect_list({suggestion})).item_id AS suggested_items"),
+        )
     )

@@ -3,32 +3,30 @@
 A model is a list of trees and a tree a list of nodes, the root first. A split goes to its left
 node when the feature is below the threshold, else to its right; a leaf has no feature. The margin
 is the sum of the leaves reached, and the purchase probability is its logistic function.
+
+Trees are not walked. Each feature's value selects a bit mask of the leaves that it allows, and the
+one bit per tree that is in all seven masks is the leaf reached (Lucchese et al., "QuickScorer",
+2015). This runs over Arrow batches: a real model has too many nodes to compile as expressions.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, reduce
+from operator import iand
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.errors import InputError
 from cartcast.schemas import FEATURES
 
-# Models within these limits run as generated JVM code. Beyond them Spark would spend longer
-# compiling than scoring, so the trees are walked over Arrow batches instead.
-MAX_COMPILED_NODES = 2_000
-MAX_COMPILED_TREES = 100
-MAX_COMPILED_DEPTH = 12
-
-# A zero that whole-stage code generation cannot absorb. Inlined there, the trees make one method
-# too large for the JIT compiler; in a projection of their own they are split up, and 5x faster.
-_UNFUSED_ZERO = "aggregate(array(0D), 0D, (zero, ignored) -> zero)"
-
-_INPUTS = {name: f"_x{position}" for position, name in enumerate(FEATURES)}
+# So many rows meet so many words of mask at a time, which keeps both in a core's cache.
+_ROWS_PER_STEP = 4_096
+_WORDS_PER_BLOCK = 64
 
 
 class TreeModel:
@@ -37,19 +35,32 @@ class TreeModel:
     def __init__(self, name: str, trees: pa.ListArray) -> None:
         self.name = name
         self.trees = trees
-        self._nodes = _NodeArrays.of(name, trees)
+        self._nodes = _Nodes.of(name, trees)
 
     @cached_property
-    def _margin(self) -> Column:
-        small = (
-            len(self.trees) <= MAX_COMPILED_TREES
-            and len(self._nodes.value) <= MAX_COMPILED_NODES
-            and self._nodes.depths.max() <= MAX_COMPILED_DEPTH
-        )
-        if not small:
-            return F.arrow_udf(self._nodes.walker(), "double")(*_INPUTS.values())
-        leaves = (_leaf_reached(nodes) for nodes in self.trees.to_pylist())
-        return F.expr(" + ".join([_UNFUSED_ZERO, *leaves]))
+    def margins(self) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+        """A function from the seven feature columns to the margins. Null counts as not below.
+
+        It closes over plain arrays only, so executors do not need this package.
+        """
+        blocks = list(_mask_blocks(*self._nodes.leaves()))
+
+        def margins(columns: Sequence[pa.Array]) -> np.ndarray:
+            features = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+            totals = np.zeros(features.shape[1])
+            for first in range(0, len(totals), _ROWS_PER_STEP):
+                rows = slice(first, first + _ROWS_PER_STEP)
+                for tables, values in blocks:
+                    allowed = (
+                        masks.take(edges.searchsorted(feature, "right"), axis=0)
+                        for (edges, masks), feature in zip(tables, features[:, rows])
+                    )
+                    lowest_bits = np.bitwise_count(reduce(iand, allowed) - 1)
+                    for of_word, bits in zip(values, lowest_bits.T):
+                        totals[rows] += of_word.take(bits)
+            return totals
+
+        return margins
 
 
 def probability(margin: Column) -> Column:
@@ -59,55 +70,80 @@ def probability(margin: Column) -> Column:
 
 def with_proba(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Add ``proba``, the model's purchase probability for the row's seven features."""
-    return _with_inputs(rows).select(*rows.columns, probability(model._margin).alias("proba"))
+    return rows.select("*", probability(_margin(model)).alias("proba"))
 
 
 def scored_by_each(rows: DataFrame, models: Iterable[TreeModel]) -> DataFrame:
     """Every row once per model, with ``model_name``, ``margin`` and ``proba``, in one pass."""
     margins = [
-        F.struct(F.lit(model.name).alias("model_name"), model._margin.alias("margin"))
+        F.struct(F.lit(model.name).alias("model_name"), _margin(model).alias("margin"))
         for model in models
     ]
     return (
-        _with_inputs(rows)
-        .withColumn("margins", F.array(*margins))
+        rows.withColumn("margins", F.array(*margins))
         .select(*rows.columns, F.inline_outer("margins"))
         .withColumn("proba", probability(F.col("margin")))
     )
 
 
-def _with_inputs(rows: DataFrame) -> DataFrame:
-    """The features as doubles that are never null, so that no split has to cast or check them."""
-    inputs = (f"coalesce(double({name}), double('NaN')) AS {to}" for name, to in _INPUTS.items())
-    return rows.selectExpr("*", *inputs)
+def best_of_lists(candidates: DataFrame, model: TreeModel, top_k: Column) -> DataFrame:
+    """Each list's ``top_k`` likeliest candidates, with ``proba`` and ``item_rank`` in place of
+    their features. Ties keep list order.
+
+    A list is a run of rows whose ``candidate_pos`` counts up from 1, as exploding an array leaves
+    them. It is ranked where it lies, with no shuffle, and only its best rows leave Python.
+    """
+    margins, carried = model.margins, candidates.drop(*FEATURES).schema
+    schema = StructType(list(carried)).add("proba", "double").add("item_rank", "integer")
+
+    def best(lists: pa.RecordBatch) -> pa.RecordBatch:
+        place = lists["candidate_pos"].to_numpy()
+        if ((place != 1) & (np.diff(place, prepend=0) != 1)).any():
+            raise ValueError("The candidates of a list must follow each other in order")
+        with np.errstate(over="ignore"):
+            proba = 1 / (1 + np.exp(-margins(lists.select(FEATURES).columns)))
+        is_kept = place <= lists["_top_k"].to_numpy()
+        winners = np.lexsort((-proba, (place == 1).cumsum()))[is_kept]
+        kept = lists.select(carried.names).take(winners).columns
+        return pa.record_batch([*kept, proba[winners], place[is_kept]], names=schema.names)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.concat_batches([*unfinished, batch])
+            last_start = max(len(rows) - rows["candidate_pos"][-1].as_py(), 0)
+            unfinished = [rows[last_start:]]
+            yield best(rows[:last_start])
+        yield from map(best, unfinished)
 
+    sent = candidates.select(*carried.names, *_inputs(), top_k.alias("_top_k"))
+    return sent.mapInArrow(rank, schema)
 
-def _leaf_reached(nodes: list[dict], position: int = 0) -> str:
-    """SQL for the value of the leaf that a row reaches from the node at ``position``."""
-    node = nodes[position]
-    if node["feature"] is None:
-        return _double(node["leaf_value"])
-    left, right = (_leaf_reached(nodes, node[side]) for side in ("left_node", "right_node"))
-    return f"if({_INPUTS[node['feature']]} < {_double(node['threshold'])}, {left}, {right})"
 
+def _inputs() -> list[Column]:
+    return [F.col(name).cast("double") for name in FEATURES]
 
-def _double(value: float) -> str:
-    return f"{value!r}D" if np.isfinite(value) else f"double('{value}')"
 
+def _margin(model: TreeModel) -> Column:
+    margins = model.margins
 
-@dataclass(frozen=True)
-class _NodeArrays:
-    """All nodes of a model, tree after tree. A leaf is its own child, so a walk can rest on it."""
+    def margin(*columns: pa.Array) -> pa.Array:
+        return pa.array(margins(columns))
+
+    return F.arrow_udf(margin, "double")(*_inputs())
+
+
+class _Nodes(NamedTuple):
+    """All nodes of a model, tree after tree. A leaf has the feature -1."""
 
     roots: np.ndarray
-    depths: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     value: np.ndarray
 
     @classmethod
-    def of(cls, name: str, trees: pa.ListArray) -> "_NodeArrays":
+    def of(cls, name: str, trees: pa.ListArray) -> "_Nodes":
         """Flatten the trees, refusing any that could not be walked from the root to a leaf."""
         sizes = trees.value_lengths().fill_null(0).to_numpy().astype(np.intp)
         if not len(sizes) or not sizes.all():
@@ -121,44 +157,57 @@ class _NodeArrays:
 
         names = pc.struct_field(nodes, "feature")
         is_leaf = names.is_null().to_numpy(zero_copy_only=False)
-        feature = pc.index_in(names, pa.array(FEATURES)).fill_null(-1).to_numpy().astype(np.intp)
+        feature = pc.index_in(names, pa.array(FEATURES)).fill_null(-1).to_numpy()
         threshold, value = field("threshold", np.nan), field("leaf_value", np.nan)
-        itself = np.arange(len(nodes))[:, None]
-        children = np.column_stack([field("right_node", 0), field("left_node", 0)])
-        children = children + roots.repeat(sizes)[:, None]
+        children = np.stack([field("left_node", 0), field("right_node", 0)]) + roots.repeat(sizes)
 
-        leads_on = ((children > itself) & (children < ends.repeat(sizes)[:, None])).all(axis=1)
-        is_split = (feature >= 0) & ~np.isnan(threshold) & leads_on
+        leads_on = (children > np.arange(len(nodes))) & (children < ends.repeat(sizes))
+        is_split = (feature >= 0) & ~np.isnan(threshold) & leads_on.all(axis=0)
         if not np.where(is_leaf, np.isfinite(value), is_split).all():
             raise InputError(f"Model '{name}' has a malformed node")
-
-        tree_of, depths = np.arange(len(sizes)).repeat(sizes), np.zeros(len(sizes), np.intp)
-        level = roots
-        while len(splits := level[~is_leaf[level]]):
-            depths[np.unique(tree_of[splits])] += 1
-            level = np.unique(children[splits])
-
-        children = np.where(is_leaf[:, None], itself, children)
-        return cls(roots, depths, feature.clip(0), threshold, children.ravel(), value)
-
-    def walker(self) -> Callable[..., pa.Array]:
-        """A function that moves a whole batch down each tree, level by level.
-
-        It closes over plain arrays only, so executors do not need this package.
-        """
-        roots, depths, feature = self.roots, self.depths, self.feature
-        threshold, children, value = self.threshold, self.children, self.value
-
-        def walk(*columns: pa.Array) -> pa.Array:
-            cells = np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns]).ravel()
-            row_starts = np.arange(0, len(cells), len(columns))
-            margins = np.zeros(len(row_starts))
-            for root, depth in zip(roots, depths):
-                node = root
-                for _ in range(depth):
-                    goes_left = cells.take(row_starts + feature.take(node)) < threshold.take(node)
-                    node = children.take(2 * node + goes_left)
-                margins += value.take(node)
-            return pa.array(margins)
-
-        return walk
+        return cls(roots, feature, threshold, children, value)
+
+    def leaves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each reachable leaf's tree, its value, and its box: per feature, the least value that
+        reaches it and the least that is too great, or NaN if none is."""
+        node, found = self.roots, []
+        boxes = np.tile([-np.inf, np.nan], (len(node), len(FEATURES), 1))
+        while len(node):
+            is_leaf = self.feature[node] < 0
+            found.append((node[is_leaf], boxes[is_leaf]))
+            node, left, right = node[~is_leaf], boxes[~is_leaf], boxes[~is_leaf]
+            tested = np.arange(len(node)), self.feature[node]
+            left[*tested, 1] = np.fmin(left[*tested, 1], self.threshold[node])
+            right[*tested, 0] = np.maximum(right[*tested, 0], self.threshold[node])
+            node, boxes = self.children[:, node].ravel(), np.concatenate([left, right])
+            is_empty = (boxes[..., 0] >= boxes[..., 1]).any(axis=1)
+            node, boxes = node[~is_empty], boxes[~is_empty]
+        node, boxes = map(np.concatenate, zip(*found))
+        order = node.argsort()
+        tree = self.roots.searchsorted(node[order], "right") - 1
+        return tree, self.value[node[order]], boxes[order]
+
+
+def _mask_blocks(tree: np.ndarray, value: np.ndarray, boxes: np.ndarray) -> Iterator[tuple]:
+    """Give each leaf a bit in one of its tree's words. For each block of words, yield the features'
+    ``_mask_table`` and the value of each bit, followed by 0 for a word in which none is left."""
+    sizes = np.bincount(tree)
+    bits = next((width for width in (8, 16, 32) if sizes.max() <= width), 64)
+    words = -(-sizes // bits)
+    word, bit = np.divmod(np.arange(len(tree)) - (sizes.cumsum() - sizes)[tree], bits)
+    word += (words.cumsum() - words)[tree]
+    values = np.zeros((words.sum(), bits + 1))
+    placed = np.zeros((words.sum(), bits, *boxes.shape[1:]))
+    values[word, bit], placed[word, bit] = value, boxes
+    for first in range(0, len(values), _WORDS_PER_BLOCK):
+        block = slice(first, first + _WORDS_PER_BLOCK)
+        yield [_mask_table(placed[block, :, n]) for n in range(len(FEATURES))], values[block]
+
+
+def _mask_table(limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A feature's distinct limits, and for each span between them the leaves that it allows."""
+    edges = np.unique(limits[~np.isnan(limits)])
+    starts = np.append(-np.inf, edges)[:, None, None]
+    allows = (starts >= limits[..., 0]) & ~(starts >= limits[..., 1])
+    packed = np.ascontiguousarray(np.packbits(allows, axis=2, bitorder="little"))
+    return edges, packed.view(f"<u{packed.shape[2]}")[..., 0]

@@ -1,20 +1,21 @@
 """Answering whole tables of prediction and recommendation requests."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.columns import union_all
 from cartcast.operators.features import FeatureSources, manual_features
 from cartcast.operators.requests import (
     GENERATED,
-    MAX_TOP_K,
     validate_predict_requests,
     validate_recommend_requests,
 )
 from cartcast.operators.retrieval import CandidateIndex
-from cartcast.operators.scoring import TreeModel, with_proba
-from cartcast.operators.skew import Lookup, spread, top_rows, with_lookups
+from cartcast.operators.scoring import TreeModel, best_of_lists, with_proba
+from cartcast.operators.skew import Lookup, spread, with_lookups
 from cartcast.schemas import FEATURES, HISTORY_FEATURES, PAIR
 from cartcast.scratch import materialize
 
@@ -116,11 +117,6 @@ def explode_candidates(listed: DataFrame) -> DataFrame:
     )
 
 
-def best_candidates(scored: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Each list's ``limit`` likeliest candidates, with ``item_rank``. Ties keep list order."""
-    return top_rows(scored, keys, [F.desc("proba"), "candidate_pos"], limit, "item_rank")
-
-
 def recommend(
     requests: DataFrame,
     model: TreeModel,
@@ -130,26 +126,68 @@ def recommend(
 ) -> Recommendations:
     """Answer each recommendation request with its ``top_k`` likeliest candidates.
 
-    A candidate whose features cannot be resolved fails its whole request.
+    A candidate whose features cannot be resolved fails its whole request. Candidates far outnumber
+    requests and are never shuffled: the state that a request needs is gathered into its one row,
+    which is then exploded, scored and ranked where it lies.
     """
-    # A user's state is looked up once per request, before the rows multiply.
-    listed = materialize(with_candidate_lists(requests, index, *sources.lookups(["user"])))
+    # Every pool repeats the popular items, so their state is broadcast instead of looked up.
+    is_popular = f"item_id IN ({', '.join(map(str, index.popular if index else [])) or 0})"
+    by_pair, by_item = sources.lookups(["user_item"]), sources.lookups(["item"])
+    by_user = [*sources.lookups(["user"]), *_popular_items_met(by_pair, is_popular)]
+    listed = materialize(with_candidate_lists(requests, index, *by_user))
     failed = listed.where("error IS NOT NULL").select("request_id", "error")
+    valid = listed.where("error IS NULL")
+    candidates = sources.choose(_candidates_with_state(valid, by_pair, by_item, is_popular))
 
-    offered = explode_candidates(spread(listed, "request_id"))
-    candidates = sources.choose(with_lookups(offered, *sources.lookups(["user_item", "item"])))
+    described = [name for name in RANKED_COLUMNS if name in candidates.columns]
+    offered = candidates.select(*described, "top_k", "candidate_pos", *FEATURES)
+    ranked = best_of_lists(offered, model, F.col("top_k"))
     # With snapshots at hand, validation has already ruled out unresolvable candidates.
     if sources.snapshots is None:
         unresolved = materialize(
             candidates.selectExpr("request_id", "feature_error AS error").dropna().distinct()
         )
-        candidates = candidates.join(unresolved, "request_id", "left_anti")
+        ranked = ranked.join(unresolved, "request_id", "left_anti")
         failed = failed.unionByName(unresolved)
 
-    ranked = best_candidates(with_proba(candidates, model), ["request_id"], MAX_TOP_K)
-    answers = ranked.where("item_rank <= top_k").select(
+    answers = ranked.select(
         *RANKED_COLUMNS,
         F.lit(model.name).alias("model_name"),
         F.lit(float(threshold)).alias("threshold"),
     )
     return Recommendations(answers, failed)
+
+
+def _popular_items_met(by_pair: Sequence[Lookup], is_popular: str) -> list[Lookup]:
+    """The join that adds ``met``: the popular items with which the user has any history."""
+    if not by_pair:
+        return []
+    pairs = union_all(lookup.table.where(is_popular).select(*PAIR) for lookup in by_pair)
+    met = pairs.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("met"))
+    return [Lookup(met, ("user_id",))]
+
+
+def _candidates_with_state(
+    listed: DataFrame, by_pair: Sequence[Lookup], by_item: Sequence[Lookup], is_popular: str
+) -> DataFrame:
+    """``explode_candidates``, with the columns that the lookups would add to each candidate."""
+    if not by_pair:
+        return explode_candidates(spread(listed, "request_id"))
+    personal = f"filter(item_ids, item_id -> NOT {is_popular} OR array_contains(met, item_id))"
+    probes = listed.select(
+        "request_id", "user_id", F.explode(F.array_distinct(F.expr(personal))).alias("item_id")
+    )
+    found = with_lookups(probes, *by_pair, *by_item)
+    state = [name for name in found.columns if name not in probes.columns]
+    entries = F.collect_list(F.struct("item_id", F.struct(*state)))
+    gathered = found.groupBy("request_id").agg(F.map_from_entries(entries).alias("personal"))
+
+    whole = spread(listed.drop("met").join(gathered, "request_id", "left"), "request_id")
+    own = F.try_element_at("personal", "item_id")
+    candidates = explode_candidates(whole).withColumn("own", own)
+    for lookup in by_item:
+        candidates = candidates.join(F.broadcast(lookup.table.where(is_popular)), "item_id", "left")
+    shared = set(candidates.columns)
+    return candidates.withColumns(
+        {name: F.coalesce(f"own.{name}", *shared & {name}) for name in state}
+    )

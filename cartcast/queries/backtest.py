@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import backtest
 from cartcast.operators.backtest import DEFAULT_KS, Backtest, last_period
+from cartcast.operators.events import followed_by
 from cartcast.plans import evaluation
 from cartcast.queries import inputs
 from cartcast.scratch import scratch_folder
 
 _LIST_SIZE = max(DEFAULT_KS)
 _POOL_TOP_KS = (5, 10, 20, 100)
+_MEANS = ("precision_at_k", "recall_at_k", "hit_rate_at_k", "map_at_k")
 
 
 def evaluation_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +45,21 @@ def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.production_model(spark, data_dir),
         scratch_folder(spark, "backtest"),
     )
-    means = ("precision_at_k", "recall_at_k", "hit_rate_at_k", "map_at_k")
     return stored.read("metrics").select(
-        "k", *means, "users_evaluated", "window_start", "window_end", "pool_limit"
+        "k", *_MEANS, "users_evaluated", "window_start", "window_end", "pool_limit"
+    )
+
+
+def backtest_neighbour_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether pools with co-occurring items beat plain ones on the stored test week, once the
+    delivered files have been added to the log."""
+    splits, delivered, model = inputs.together(
+        spark, data_dir, inputs.training_set, inputs.delivered_events, inputs.production_model
+    )
+    log = followed_by(inputs.events(spark, data_dir), delivered)
+    stored = evaluation.evaluate_neighbours(log, splits, model, scratch_folder(spark, "backtest"))
+    return stored.read("metrics").select(
+        "retrieval", "k", "window_start", "window_end", "users_evaluated", "pool_recall", *_MEANS
     )
 
 

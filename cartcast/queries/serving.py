@@ -61,9 +61,9 @@ def resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid recommendation request with its likeliest purchases."""
     asked = read_table(spark, data_dir, "recommend_requests")
-    model, index, sources = inputs.together(
-        spark, data_dir, inputs.production_model, inputs.candidate_index, inputs.feature_sources
-    )
+    needed = (inputs.production_model, inputs.index_and_snapshots, inputs.final_live_state)
+    model, (index, snapshots), live = inputs.together(spark, data_dir, *needed)
+    sources = FeatureSources(by_kind(live), snapshots)
     output = scratch_folder(spark, "recommendations")
     stored = jobs.answer_recommendations(asked, model, index, sources, output)
     return stored.read("ranked").select(*serving.RANKED_COLUMNS)

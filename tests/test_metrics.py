@@ -4,13 +4,20 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from cartcast import schemas
 from cartcast.errors import InputError
 from cartcast.operators import backtest, classification
 from cartcast.operators.calibration import calibrate
-from cartcast.operators.drift import feature_drift
+from cartcast.operators.drift import feature_drift, missing_history_impact, weekly_model_quality
+from cartcast.operators.events import followed_by
+from cartcast.operators.messages import judge_messages
+from cartcast.operators.profiling import message_lateness
+from cartcast.operators.retrieval import IndexSettings
+from cartcast.plans import evaluation
 from cartcast.queries.model_quality import calibrate_scores
 from cartcast.schemas import FEATURES
-from tests.builders import DAY, at, by_key, event_log, frame, rows_of, stump, tree_model
+from cartcast.sources.store import Replace, Store
+from tests.builders import DAY, at, by_key, event_log, frame, payload, rows_of, stump, tree_model
 from tests.comparison import evaluate
 
 EXAMPLES = "split string, label int, " + ", ".join(f"{name} double" for name in FEATURES)
@@ -100,3 +107,70 @@ def test_drift_treats_ties_together_and_skips_an_empty_split(spark):
     found = by_key(drift, "feature", "split", "train_mean", "split_mean", "max_cdf_gap")
     assert found.pop("is_addtocart") == ("val", 0, 0, 0)
     assert list(found.values()) == [("val", 1, 2.5, 0.5)] * 6
+
+
+def test_the_threshold_is_chosen_on_val_and_judged_on_test(spark):
+    # On val, 0.9 and 0.3 both give an F1 of two thirds.
+    val, test = [(1, 0.9), (0, 0.7), (0, 0.5), (1, 0.3)], [(1, 0.9), (0, 0.95), (1, 0.8), (1, 0.1)]
+    rows = [("m", "val", *row) for row in val] + [("m", "test", *row) for row in test]
+    scored = frame(spark, rows, "model_name string, split string, label int, proba double")
+    chosen = classification.best_thresholds(scored)
+    assert rows_of(chosen) == [("m", 0.9, 2 / 3, 1 / 2, 1 / 3, 2 / 5)]
+
+
+def test_a_model_loses_only_by_the_history_that_it_uses(spark):
+    rows = [("test", label, 0, 5 * label, 9, 0, 1, 1, 1) for label in (0, 1)]
+    by_user = tree_model([stump("user_event_count_prev", 1.0, 0, 1)])
+    impact = missing_history_impact(frame(spark, rows, EXAMPLES), [by_user])
+    assert by_key(impact, "missing", "roc_auc") == {"none": 1, "item": 1, "user": 0.5, "both": 0.5}
+
+
+def test_lateness_counts_gaps_refusals_and_delays(spark):
+    sent = {3: payload(seconds=0), 4: payload(seconds=5), 7: b"{", 8: payload(seconds=-9 * DAY)}
+    rows = [(offset, 0, at(0), None, value) for offset, value in sent.items()]
+    messages = frame(spark, rows, schemas.MESSAGES)
+    ((_, *counts, longest),) = rows_of(message_lateness(judge_messages(messages)))
+    assert (counts[:4], set(counts[4:]), longest) == ([4, 2, 1, 1], {1}, 9 * DAY)
+
+
+def test_served_predictions_are_judged_by_model_and_week_once_settled(spark):
+    bought = [(1, 1, "transaction", DAY), (2, 1, "transaction", 0), (3, 1, "transaction", DAY + 1)]
+    served = [
+        *[(1, at(0), "m", 1, 1, 0.5, None)] * 2,
+        (2, at(0), "m", 2, 1, 0.5, 0.6),
+        (3, at(0), "m", 3, 1, 0.2, 0.2),
+        (4, at(0), "m", None, 1, 0.9, None),
+        (5, at(-1), "M", 2, 1, 0.5, None),
+        (6, at(7 * DAY), "m", 1, 1, 0.5, None),
+        (7, at(7 * DAY + 1), "m", 1, 1, 0.5, None),
+        (8, at(14 * DAY), "m", 1, 1, 0.5, None),
+    ]
+    events = event_log(spark, [*bought, (9, 9, "view", 8 * DAY)])
+    weeks = rows_of(weekly_model_quality(frame(spark, served, schemas.PREDICTION_LOG), events))
+    assert {(name, (monday - at(0).date()).days): rest for name, monday, *rest in weeks} == {
+        ("m", 0): approx([0, 3, 1, 2, 1, 0.4, 0.75, 0.5, -np.log(0.5 * 0.5 * 0.8) / 3]),
+        ("M", -7): approx([0, 1, 1, 1, 1, 0.5, None, 1, np.log(2)]),
+        ("m", 7): approx([1, 1, 0, 1, 0, 0.5, None, None, np.log(2)]),
+        ("m", 14): [1, 0, 0, 0, 0, None, None, None, None],
+    }
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_neighbours_find_a_purchase_of_the_stored_test_week_that_popularity_misses(spark, tmp_path):
+    browsed = [(1, 5, "view", 0), (2, 5, "view", 1), (3, 9, "transaction", 2)]
+    tested = [(1, 6, "view", 10), (1, 6, "transaction", 11), (4, 9, "transaction", 12)]
+    delivered = event_log(spark, [(2, 6, "view", 1), (7, 7, "transaction", 99 * DAY)])
+    log = followed_by(event_log(spark, browsed + tested), delivered)
+    test_split = Replace("test", event_log(spark, tested))
+    splits = Store.open(spark, tmp_path / "splits").commit(test_split)
+    model, pools_of_two = tree_model([[{"leaf_value": 0.0}]]), IndexSettings(90, 50, 500, 1, 0)
+
+    both = evaluation.evaluate_neighbours(log, splits, model, tmp_path / "both", [2], pools_of_two)
+    found = by_key(both.read("metrics"), "retrieval", "users_evaluated", "pool_recall", "map_at_k")
+    assert found == {"plain": (2, 0.5, 0.5), "neighbours": (2, 1, 0.75)}
+    plain = evaluation.evaluate_recommender(
+        log, model, tmp_path / "plain", [2], pools_of_two, training_set=splits
+    )
+    assert rows_of(plain.read("metrics"), "window_end", "map_at_k") == [(at(12), 0.5)]
+    with pytest.raises(InputError, match="is empty"):
+        evaluation.stored_period(splits.commit(Replace("test", event_log(spark, []))))

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from cartcast.operators.pools import current_pools, rank_pools
-from cartcast.queries import examples, features, inputs, monitoring, retrieval
+from cartcast.plans.event_log import preprocess
+from cartcast.queries import backtest, examples, features, monitoring, retrieval, serving
+from cartcast.sources.csv_files import read_csv_lines
+from tests.builders import csv_text, random_events
 
 
 @pytest.fixture
@@ -45,9 +48,53 @@ def test_filters_and_columns_reach_the_scan(spark, small_data, plan_of, configur
     assert "EqualTo(http_method,POST)" in errors and "probas" not in errors
 
 
-def test_pool_rows_are_scored_and_ranked_without_a_shuffle(spark, small_data, plan_of):
-    pools = current_pools(inputs.events(spark, small_data), limit=100)
-    plan = plan_of(rank_pools(pools, inputs.production_model(spark, small_data), top_k=10))
-    after_exploding, before = plan.split("Generate posexplode", 1)
+@pytest.fixture
+def plans_run(spark, as_on_a_cluster, configure, monkeypatch):
+    """The physical plan of every action from here on, as planned for a large input."""
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    plans, frame_type = [], type(spark.range(0))
+
+    def record(kind, action, rows_of_call):
+        def recorded(self, *arguments, run=getattr(kind, action), **options):
+            plans.append(rows_of_call(self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(kind, action, recorded)
+
+    for action in "collect", "count", "toArrow":
+        record(frame_type, action, lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
+def whole_scans(plans, table):
+    """How often a table is read without a lower bound on its times."""
+    scans = re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))
+    return sum("GreaterThanOrEqual(event_ts" not in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "query, scans",
+    [
+        (serving.recommend_top_k, 2),
+        (serving.recommend_all_users, 3),
+        (backtest.evaluate_recommender, 3),
+    ],
+)
+def test_candidates_are_ranked_without_a_shuffle_after_few_scans(
+    spark, small_data, plans_run, query, scans
+):
+    query(spark, small_data)
+    (ranking,) = (plan for plan in plans_run if "MapInArrow" in plan)
+    after_exploding, before = ranking.split("MapInArrow", 1)[1].split("Generate posexplode", 1)
     assert "Exchange" not in after_exploding
-    assert re.search("WindowGroupLimit.*Partial", before)
+    assert query is serving.recommend_top_k or re.search("WindowGroupLimit.*Partial", before)
+    assert whole_scans(plans_run, "event_log") == scans
+
+
+def test_csv_text_is_parsed_once_and_never_shuffled(spark, tmp_path, plans_run):
+    (tmp_path / "events.csv").write_text("\n".join(csv_text(random_events(50, seed=1))))
+    preprocess(read_csv_lines(spark, str(tmp_path / "events.csv")), tmp_path / "log")
+    (reading,) = (plan for plan in plans_run if "FileScan text" in plan)
+    (parsing,) = (plan for plan in plans_run if "timestamp_millis" in plan)
+    assert "Exchange" not in reading + parsing.split("FileScan", 1)[0]

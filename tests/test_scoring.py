@@ -24,15 +24,34 @@ def margins(spark, model, rows):
     return rows_of(scoring.scored_by_each(frame(spark, rows, FEATURE_SCHEMA), [model]), "margin")
 
 
-@pytest.mark.parametrize("compiled_nodes", [1_000, 0])
-def test_both_ways_of_scoring_equal_walking_the_trees(spark, monkeypatch, compiled_nodes):
-    monkeypatch.setattr(scoring, "MAX_COMPILED_NODES", compiled_nodes)
+@pytest.mark.parametrize("depths", [(0, 1, 3), (4, 2), (5,), (0, 1, 3, 5, 6), (9, 1, 12)])
+def test_scoring_equals_walking_the_trees(spark, depths):
     draw = random.Random(1)
-    trees, rows = [random_tree(draw, depth) for depth in (0, 1, 3, 5, 6)], random_rows(draw, 200)
+    trees, rows = [random_tree(draw, depth) for depth in depths], random_rows(draw, 200)
     expected = [(margin_by_hand(trees, row),) for row in rows]
     assert margins(spark, tree_model(trees), rows) == expected
 
 
+def test_lists_are_ranked_whole_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    draw = random.Random(3)
+    trees = [random_tree(draw, 2)]
+    lists = [(n, 1 + n % 4, random_rows(draw, size)) for n, size in enumerate([1, 6, 30, 2, 7, 9])]
+    offered = frame(spark, lists, f"n int, top_k int, items array<struct<{FEATURE_SCHEMA}>>")
+    candidates = offered.selectExpr("*", "posexplode(items)").selectExpr(
+        "n", "top_k", "pos + 1 AS candidate_pos", "col.*"
+    )
+    expected = []
+    for n, top_k, rows in lists:
+        order = sorted(range(len(rows)), key=lambda place: -margin_by_hand(trees, rows[place]))
+        expected += [(n, rank, place + 1) for rank, place in enumerate(order[:top_k], start=1)]
+    best = scoring.best_of_lists(candidates, tree_model(trees), candidates.top_k)
+    assert rows_of(best, "n", "item_rank", "candidate_pos") == expected
+    with pytest.raises(Exception, match="must follow each other"):
+        torn = candidates.where("candidate_pos != 2")
+        scoring.best_of_lists(torn, tree_model(trees), torn.top_k).collect()
+
+
 def test_a_model_of_600_deep_trees_scores_the_same_after_saving(spark, tmp_path):
     draw = random.Random(2)
     trees, rows = [random_tree(draw, 10) for _ in range(600)], random_rows(draw, 50)
