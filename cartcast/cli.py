@@ -19,10 +19,12 @@ from cartcast import schemas
 from cartcast.errors import CartcastError, InputError
 from cartcast.operators.backtest import DEFAULT_KS
 from cartcast.operators.boosting import BoostingSettings
+from cartcast.operators.decay import DriftLimits
 from cartcast.operators.examples import ExampleSettings
 from cartcast.operators.ingest import FILE_REPORT
 from cartcast.operators.retrieval import DEFAULT_TOP_K, IndexSettings
 from cartcast.operators.scoring import TreeModel
+from cartcast.operators.serving import DEFAULT_THRESHOLD
 from cartcast.plans import (
     evaluation,
     event_log,
@@ -36,7 +38,7 @@ from cartcast.plans import (
     training_set,
 )
 from cartcast.plans.promotion import GatePolicy
-from cartcast.plans.retraining import DriftLimits, RetrainSettings
+from cartcast.plans.retraining import RetrainSettings
 from cartcast.plans.training import SearchSettings
 from cartcast.session import build_session
 from cartcast.sources.csv_files import read_csv_lines
@@ -44,7 +46,13 @@ from cartcast.sources.dataset import read_parquet
 from cartcast.sources.index_files import saved_index
 from cartcast.sources.models import load_model, saved_model
 from cartcast.sources.store import Replace, Store
-from cartcast.sources.topics import FileTopic, KafkaTopic, Topic, stream_parquet
+from cartcast.sources.topics import (
+    BATCH_BYTES_SETTING,
+    FileTopic,
+    KafkaTopic,
+    Topic,
+    stream_parquet,
+)
 from cartcast.streaming.events import start_landing
 from cartcast.streaming.labels import start_labelling
 from cartcast.streaming.live_state import start_event_scoring, start_live_state
@@ -79,18 +87,21 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "partition": {"default": None, "type": int, "help": "read only this partition"},
     "start": {"default": "earliest", "choices": ["earliest", "latest"]},
     "interval": {"default": None, "help": "keep running, e.g. '10 seconds'; else catch up and end"},
-    "max-delay": {"default": None, "help": "ignore rows later than this, e.g. '1 day'"},
+    "batch-bytes": {"default": None, "type": int, "help": "the most that a batch of files holds"},
+    "batch-messages": {"default": KafkaTopic.messages_per_batch, "type": int, "help": "for Kafka"},
+    "threshold": {"default": DEFAULT_THRESHOLD, "type": float, "help": "the least score of a yes"},
+    "documents": {"help": "a candidate index as JSON: a file or a folder"},
     "clock": {"default": None, "type": datetime.fromisoformat, "help": "instead of the present"},
     "gzip": {"default": False, "action": "store_true"},
     "tuning-trials": {"default": 0, "type": int, "help": "also tune, with this many trials"},
     "top-k": {"default": DEFAULT_TOP_K, "type": int},
     "k": {"default": DEFAULT_KS, "type": int, "nargs": "+"},
     "days": {"default": 7.0, "type": float, "help": "the length of the backtest's period"},
-    "max-users": {"default": None, "type": int, "help": "evaluate only the lowest user ids"},
+    "test-split": {"default": None, "help": "a training set whose test week replaces --days"},
     "name": {"help": "a function of cartcast.queries, such as monitoring.feature_drift"},
     "data-dir": {"help": "the dataset folder"},
 }
-_TOPIC = "topic kafka partition start"
+_TOPIC = "topic kafka partition start batch-bytes batch-messages"
 
 
 class _Call(argparse.Namespace):
@@ -130,9 +141,10 @@ class _Call(argparse.Namespace):
         return load_model(trees, self.model_name)
 
     def messages(self) -> Topic:
+        chosen = (self.topic, self.partition, self.start)
         if self.kafka:
-            return KafkaTopic(self.kafka, self.topic, self.partition, self.start)
-        return FileTopic(self.topic, self.partition, self.start)
+            return KafkaTopic(self.kafka, *chosen, self.batch_messages)
+        return FileTopic(*chosen)
 
     def follow(self, start: Callable[..., StreamingQuery]) -> Store:
         await_all(start(output=self.output, interval=self.interval))
@@ -223,6 +235,12 @@ def _index(call: _Call) -> Store:
     return retrieval.build_candidate_index(call.events(), call.output, settings, call.gzip)
 
 
+@_command("import-index", "documents output")
+def _import_index(call: _Call) -> Store:
+    """Serve a candidate index that another program wrote."""
+    return retrieval.import_index(call.spark, call.documents, call.output)
+
+
 @_command("train", "training-set output", BoostingSettings)
 def _train(call: _Call) -> Store:
     """Train, measure and save the baseline model."""
@@ -249,7 +267,8 @@ def _promote(call: _Call) -> Store:
     saved = call.store(call.model)
     trees = saved.read("trees")
     decision = call.settings(GatePolicy).decide(promotion.recorded_metrics([saved]))
-    return promotion.promote(trees, decision, call.store(call.registry))
+    tested_until = saved.notes.get("tested_until")
+    return promotion.promote(trees, decision, call.store(call.registry), tested_until=tested_until)
 
 
 _RETRAINING = (ExampleSettings, BoostingSettings, GatePolicy)
@@ -272,23 +291,25 @@ def _watch(call: _Call) -> Store:
     )
 
 
-@_command("predict", "requests service output")
+@_command("predict", "requests service output threshold")
 def _predict(call: _Call) -> Store:
     """Answer a table of prediction requests."""
     stores = ServingStores.under(call.service)
     requests = read_parquet(call.spark, call.requests, schemas.PREDICT_REQUESTS)
     model, sources = saved_model(call.store(stores.registry)), stores.feature_sources(call.spark)
-    return serving.answer_predictions(requests, model, sources, call.output)
+    return serving.answer_predictions(requests, model, sources, call.output, call.threshold)
 
 
-@_command("recommend", "requests service output")
+@_command("recommend", "requests service output threshold")
 def _recommend(call: _Call) -> Store:
     """Answer a table of recommendation requests."""
     stores = ServingStores.under(call.service)
     requests = read_parquet(call.spark, call.requests, schemas.RECOMMEND_REQUESTS)
     model, sources = saved_model(call.store(stores.registry)), stores.feature_sources(call.spark)
     index = saved_index(built) if (built := call.store(stores.index)).version else None
-    return serving.answer_recommendations(requests, model, index, sources, call.output)
+    return serving.answer_recommendations(
+        requests, model, index, sources, call.output, call.threshold
+    )
 
 
 @_command("recommend-all", "log model model-name output top-k", IndexSettings)
@@ -299,26 +320,35 @@ def _recommend_all(call: _Call) -> Store:
     )
 
 
-@_command("evaluate", "log model model-name output k days max-users", IndexSettings)
+@_command("evaluate", "log model model-name output k days test-split", IndexSettings)
 def _evaluate(call: _Call) -> Store:
     """Backtest a model's recommendations on the log's last week."""
-    settings = call.settings(IndexSettings)
+    settings, splits = call.settings(IndexSettings), call.test_split and call.store(call.test_split)
     return evaluation.evaluate_recommender(
-        call.events(), call.scorer(), call.output, call.k, settings, call.days, call.max_users
+        call.events(), call.scorer(), call.output, call.k, settings, call.days, splits
+    )
+
+
+@_command("evaluate-neighbours", "log training-set model model-name output k", IndexSettings)
+def _evaluate_neighbours(call: _Call) -> Store:
+    """Backtest pools with and without co-occurring items on a training set's test week."""
+    settings, splits = call.settings(IndexSettings), call.store(call.training_set)
+    return evaluation.evaluate_neighbours(
+        call.events(), splits, call.scorer(), call.output, call.k, settings
     )
 
 
-@_command("dashboard", "request-log output")
+@_command("dashboard", "request-log output threshold")
 def _dashboard(call: _Call) -> Store:
     """Compute the service dashboard's series."""
-    return monitoring.publish_dashboard(call.served(), call.output)
+    return monitoring.publish_dashboard(call.served(), call.output, threshold=call.threshold)
 
 
 @_command("live-state", f"{_TOPIC} service interval")
 def _live_state(call: _Call) -> Store:
     """Consume the topic into the service's live state."""
-    state, quarantine = ServingStores.under(call.service).live_state, f"{call.service}/quarantine"
-    await_all(*start_live_state(call.spark, call.messages(), state, quarantine, call.interval))
+    state, landing = ServingStores.under(call.service).live_state, f"{call.service}/landing"
+    await_all(*start_live_state(call.spark, call.messages(), state, landing, call.interval))
     return call.store(state)
 
 
@@ -352,21 +382,21 @@ def _popular_items(call: _Call) -> Store:
     return call.follow(partial(start_popular_items, call.spark, call.messages()))
 
 
-@_command("serving-metrics", "request-log output max-delay interval")
+@_command("serving-metrics", "request-log output threshold batch-bytes interval")
 def _serving_metrics(call: _Call) -> Store:
     """Keep five-minute traffic, error and score figures current from the request log."""
     log = stream_parquet(call.spark, call.request_log, schemas.REQUEST_LOG)
-    return call.follow(partial(start_serving_metrics, log, max_delay=call.max_delay))
+    return call.follow(partial(start_serving_metrics, log, threshold=call.threshold))
 
 
-@_command("latency", "request-log output max-delay interval")
+@_command("latency", "request-log output batch-bytes interval")
 def _latency(call: _Call) -> Store:
     """Keep five-minute latency percentiles current from the request log."""
     log = stream_parquet(call.spark, call.request_log, schemas.REQUEST_LOG)
-    return call.follow(partial(start_latency_percentiles, log, max_delay=call.max_delay))
+    return call.follow(partial(start_latency_percentiles, log))
 
 
-@_command("serve", f"{_TOPIC} predict-requests recommend-requests service interval")
+@_command("serve", f"{_TOPIC} predict-requests recommend-requests service interval threshold")
 def _serve(call: _Call) -> Store:
     """Consume the topic and answer both request streams, picking up new models and indexes."""
     stores = ServingStores.under(call.service)
@@ -374,7 +404,8 @@ def _serve(call: _Call) -> Store:
         stream_parquet(call.spark, call.predict_requests, schemas.PREDICT_REQUESTS),
         stream_parquet(call.spark, call.recommend_requests, schemas.RECOMMEND_REQUESTS),
     )
-    await_all(*start_service(call.messages(), *requests, stores, call.service, call.interval))
+    options = (call.service, call.interval, call.threshold)
+    await_all(*start_service(call.messages(), *requests, stores, *options))
     return call.store(stores.live_state)
 
 
@@ -414,6 +445,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartcast").setLevel(logging.INFO)
     call.spark = spark or build_session()
+    if getattr(call, "batch_bytes", None):
+        call.spark.conf.set(BATCH_BYTES_SETTING, call.batch_bytes)
     try:
         print(json.dumps(call.job(call).report(), indent=2))
     except CartcastError as error:

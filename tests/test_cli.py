@@ -40,8 +40,18 @@ def test_from_csv_to_answers(run, tmp_path):
     run("publish --log @log --topic @topic --output @unsent")
     assert run("live-state --topic @topic --service @service")["rows"]["state"] > 0
     assert run("land --topic @topic --output @landed")["rows"]["rejected"] == 0
-    answers = run("recommend --requests @asked --service @service --output @answers")
+    recommend = "recommend --requests @asked --service @service --output @answers"
+    answers = run(f"{recommend} --threshold 0.3")
     assert answers["rows"] == {"ranked": 3, "failed": 0}
+    assert set(pq.read_table(tmp_path / "answers/ranked")["threshold"].to_pylist()) == {0.3}
+
+
+@pytest.mark.parametrize("job, table", [("dashboard", "series"), ("serving-metrics", "windows")])
+def test_monitoring_counts_positives_by_the_given_threshold(run, tmp_path, job, table):
+    call = (1, at(0), "/recommend", "POST", 200, 0.1, 1, 1, [0.1, 0.3, 0.4])
+    pq.write_table(arrow_table([call], schemas.REQUEST_LOG), tmp_path / "calls")
+    run(f"{job} --request-log @calls --output @figures --threshold 0.3")
+    assert set(pq.read_table(tmp_path / "figures" / table)["positive_pct"].to_pylist()) == {200}
 
 
 @pytest.mark.parametrize("name, options", [(job[0], job[2]) for job in cli._COMMANDS])
