@@ -11,10 +11,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import GOLDEN, SparseRows, mix, row_keys, sums
+from cartcast.llm.arrays import GOLDEN, SparseRows, from_binary, mix, row_keys, sums
 from cartcast.llm.labelled import labelled_sample
 from cartcast.llm.tasks import Columns, map_groups, slices, with_computed
 from cartcast.llm.words import Words
@@ -26,6 +26,9 @@ MAX_HASH_BITS = 22
 # One task learns from about this much text, whose features it holds in memory.
 _LANE_BYTES = 4 * 2**20
 
+# One task averages this many features at a time, taking at most 128 KB from each lane.
+_STRIPE_FEATURES = 2**14
+
 # A byte's part in a word's shape: punctuation stands for itself, all else for its kind.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint64)
 for _first, _last in ("09", "AZ", "az", "\x80\xff"):
@@ -81,10 +84,11 @@ def fit_quality_model(
     state = np.zeros((2, 2**settings.hash_bits + 1))
     with scratch_scope(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels, label, settings.max_rows))
-        size = sample.select(F.sum(F.octet_length("text"))).first()[0] or 1
-        lane = F.pmod(F.hash("doc_id"), F.lit(ceil(size / _LANE_BYTES)))
-        for _ in range(settings.rounds):
-            state += _mean_update(sample.withColumn("lane", lane), state, settings)
+        (size,) = sample.selectExpr("count(*) + nvl(sum(octet_length(text)), 0)").first()
+        lanes = ceil(size / _LANE_BYTES)
+        dealt = sample.withColumn("lane", F.pmod(F.hash("doc_id"), F.lit(lanes)))
+        for _ in range(settings.rounds if lanes else 0):
+            state += _mean_update(dealt.repartitionById(lanes, "lane"), state, settings)
     return QualityModel(settings, settings.weights(*state).astype(np.float32))
 
 
@@ -124,32 +128,39 @@ def ngram_features(texts: pa.Array, settings: FtrlSettings) -> SparseRows:
 
 
 def _mean_update(sample: DataFrame, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:
-    """How the state changes in one round, averaged over the lanes."""
-    shared, bias = sample.sparkSession.sparkContext.broadcast(state), state.shape[1] - 1
+    """How the state changes in one round, averaged over the lanes.
+
+    A lane sends its change in stripes of features, each as a bitmap and the values that it marks.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(state)
+    stripes = [slice(n, n + _STRIPE_FEATURES) for n in range(0, state.shape[1], _STRIPE_FEATURES)]
 
     def learn(lane: pa.Table) -> Columns:
-        change = _learn(lane.sort_by("doc_id"), shared.value.copy(), settings) - shared.value
-        touched = np.union1d(np.flatnonzero(change[1]), [bias])
-        return touched, *change[:, touched]
-
-    totals = (
-        map_groups(sample, "lane", learn, "feature long, pull double, squares double")
-        .groupBy("feature")
-        .agg(F.count("*"), F.sum(_exactly("pull")), F.sum(_exactly("squares")))
-        .toDF("feature", "lanes", "pull", "squares")
-        .selectExpr("feature", "lanes", "double(pull)", "double(squares)")
-        .toArrow()
-    )
+        learnt = _learn(lane.sort_by("doc_id"), shared.value.copy(), settings)
+        change = (learnt - shared.value).astype(np.float32).T
+        touched = change.any(axis=1)
+        return (
+            [lane["lane"][0].as_py()] * len(stripes),
+            [stripe.start for stripe in stripes],
+            [np.packbits(touched[stripe]).tobytes() for stripe in stripes],
+            [change[stripe][touched[stripe]].tobytes() for stripe in stripes],
+        )
+
+    schema = "lane int, stripe int, touched binary, change binary"
+    changes = map_groups(sample, "lane", learn, schema)
+    means = map_groups(changes, "stripe", _average, "stripe int, change binary").toArrow()
     shared.destroy()
-    features, lanes, *changes = (column.to_numpy() for column in totals.columns)
-    update = np.zeros_like(state)
-    update[:, features] = np.array(changes) / lanes.max(initial=1)
-    return update
+    flat, _ = from_binary(means.sort_by("stripe")["change"].combine_chunks(), np.float32)
+    return flat.reshape(-1, 2)[: state.shape[1]].T
 
 
-def _exactly(name: str) -> Column:
-    """A decimal, whose sum is the same in whatever order the lanes arrive."""
-    return F.col(name).cast("decimal(18, 10)")
+def _average(stripe: pa.Table) -> Columns:
+    """Lanes are added in order, so the sum is the same in whatever order they arrive."""
+    stripe, total = stripe.sort_by("lane"), np.zeros((_STRIPE_FEATURES, 2), np.float32)
+    for bitmap, change in zip(stripe["touched"], stripe["change"]):
+        touched = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap.as_py(), np.uint8)))
+        total[touched] += np.frombuffer(change.as_py(), np.float32).reshape(-1, 2)
+    return [stripe["stripe"][0].as_py()], [(total / len(stripe)).tobytes()]
 
 
 def _learn(lane: pa.Table, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:

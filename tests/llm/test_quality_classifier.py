@@ -40,7 +40,8 @@ def model(spark):
 
 @pytest.mark.parametrize("lang", ["north", "south"])
 def test_held_out_texts_are_told_apart_even_in_unseen_words(spark, model, lang):
-    scores = by_key(with_quality_score(documents(spark, mixed(lang, 500)), model), "doc_id", "score")
+    unseen = documents(spark, mixed(lang, 500))
+    scores = by_key(with_quality_score(unseen, model), "doc_id", "score")
     assert all((score >= 0.7) == (doc_id % 3 > 0) for doc_id, score in scores.items())
 
 
