@@ -48,10 +48,10 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32")
     )
     tree = sharding.ShardTree.uniform(SHARD_COUNT)
-    placed = sharding.with_shard(sharding.with_shard(described, tree), tree.grown(), prefix="grown_")
-    return sharding.with_slot(materialize(placed), described.columns).select(
-        *described.columns, F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack"
-    )
+    placed = sharding.with_shard(described, tree)
+    both = materialize(sharding.with_shard(placed, tree.grown(), prefix="grown_"))
+    place = (F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack")
+    return sharding.with_slot(both, described.columns).select(*described.columns, *place)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_by_rules(docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with the verdict of rules learnt from those of them that the dataset has labelled."""
+    """``docs`` with the verdict of rules learnt from those of them that the dataset labels."""
     labels = _training_labels(docs.sparkSession, data_dir)
     rules = quality_rules.learn_quality_rules(docs, labels, "quality")
     return quality_rules.with_quality_verdict(docs, rules)
@@ -118,8 +118,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give digests of the ids and of the decoded text."""
     tokenizer = TokenizerFile.read(BYTE_TOKENIZER)
-    encoded = trie_bpe.with_bpe_ids(_documents(spark, data_dir), tokenizer)
-    return trie_bpe.with_decoded_text(encoded, tokenizer).select(
+    return trie_bpe.with_round_trip(_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

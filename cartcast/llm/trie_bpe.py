@@ -13,13 +13,13 @@ tokens down the path. Documents are never shuffled.
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cartcast.llm.arrays import bounds_of, from_binary, split, to_lists
@@ -39,6 +39,7 @@ _REMEMBERED = 2**17
 # Sorted new words are put into tries in runs of this size, which bounds a trie's memory.
 _TRIE_BYTES = 2**12
 
+_IDS, _DECODED = "ids array<int>", "decoded string"
 _WORD_END = ""
 _NEVER = float("inf")
 
@@ -51,14 +52,8 @@ def with_bpe_ids(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     its own, repeated ones too; an empty table stays empty; an existing ``ids`` is replaced.
     Tokenizers other than plain byte-level BPE are refused.
     """
-    _check_supported(json.loads(tokenizer.definition))
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.definition)
-
-    def encode(texts: pa.Array) -> Columns:
-        ids, bounds = _trie_encoder(definition.value).encode(texts)
-        return [to_lists(ids.view(np.int32), bounds)]
-
-    return with_computed(docs, "text", encode, "ids array<int>", ENCODING_SLICE_BYTES)
+    encode = _encoding(docs.sparkSession, tokenizer)
+    return with_computed(docs, "text", lambda x: [encode(x)], _IDS, ENCODING_SLICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -67,18 +62,19 @@ def with_decoded_text(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     Null and unknown ids spell nothing, and a null array gives an empty text. Bytes that are not
     valid UTF-8 become U+FFFD. An existing ``decoded`` is replaced.
     """
-    settings = json.loads(tokenizer.definition)
-    _check_supported(settings)
-    spellings = rows.sparkSession.sparkContext.broadcast(_spellings(settings))
+    decode = _decoding(rows.sparkSession, tokenizer)
+    return with_computed(rows, "ids", lambda ids: [decode(ids)], _DECODED)
 
-    def decode(lists: pa.Array) -> Columns:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(spellings.value)))
-        data, token_bounds = from_binary(spellings.value.take(known))
-        bounds = token_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-        return [[text.tobytes().decode(errors="replace") for text in split(data, bounds)]]
 
-    return with_computed(rows, "ids", decode, "decoded string")
+def with_round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """``with_bpe_ids`` and then ``with_decoded_text``, in one Python worker per task, not two."""
+    encode, decode = (step(docs.sparkSession, tokenizer) for step in (_encoding, _decoding))
+
+    def both(texts: pa.Array) -> Columns:
+        ids = encode(texts)
+        return ids, decode(ids)
+
+    return with_computed(docs, "text", both, f"{_IDS}, {_DECODED}", ENCODING_SLICE_BYTES)
 
 
 class MergeTable:
@@ -131,7 +127,7 @@ class MergeTable:
         return ids.tobytes()
 
     def _advance(self, state: str, character: str) -> tuple[str, tuple[str, ...]]:
-        """The longest ending that begins some token, and the tokens that end here, longest first."""
+        """The longest ending that begins a token, and the tokens that end here, longest first."""
         state += character
         while state not in self._beginnings:
             state = state[1:]
@@ -159,6 +155,32 @@ class MergeTable:
                 return False
 
 
+def _encoding(spark: SparkSession, tokenizer: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
+    _check_supported(json.loads(tokenizer.definition))
+    definition = spark.sparkContext.broadcast(tokenizer.definition)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = _trie_encoder(definition.value).encode(texts)
+        return to_lists(ids.view(np.int32), bounds)
+
+    return encode
+
+
+def _decoding(spark: SparkSession, tokenizer: TokenizerFile) -> Callable[[pa.Array], list[str]]:
+    settings = json.loads(tokenizer.definition)
+    _check_supported(settings)
+    spellings = spark.sparkContext.broadcast(_spellings(settings))
+
+    def decode(lists: pa.Array) -> list[str]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = pa.array(ids, mask=(ids < 0) | (ids >= len(spellings.value)))
+        data, token_bounds = from_binary(spellings.value.take(known))
+        bounds = token_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return [text.tobytes().decode(errors="replace") for text in split(data, bounds)]
+
+    return decode
+
+
 @lru_cache(maxsize=1)
 def _trie_encoder(definition: str) -> WordCache:
     """One encoder per worker. The library only finds the words, so that its Unicode tables hold."""

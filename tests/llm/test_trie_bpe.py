@@ -9,7 +9,7 @@ import pytest
 
 from cartcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cartcast.llm.tokenization import TokenizerFile, with_token_ids
-from cartcast.llm.trie_bpe import MergeTable, with_bpe_ids, with_decoded_text
+from cartcast.llm.trie_bpe import MergeTable, with_bpe_ids, with_decoded_text, with_round_trip
 from cartcast.llm.word_cache import WordCache
 from tests.builders import by_key, frame, rows_of
 from tests.llm.corpus import ALPHABETS, ODD_TEXTS, documents, prose, with_clashes
@@ -34,8 +34,8 @@ def library_ids(tokenizer, texts):
 
 def merged_by_hand(word, merges):
     tokens = list(word)
-    while ranked := [(merges.index(x), n) for n, x in enumerate(itertools.pairwise(tokens)) if x in merges]:
-        _, place = min(ranked)
+    while possible := set(merges).intersection(pairs := list(itertools.pairwise(tokens))):
+        place = pairs.index(min(possible, key=merges.index))
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
     return tokens
 
@@ -54,13 +54,18 @@ def test_the_trie_equals_merging_by_hand_for_every_short_word(seed):
         assert [tokens[n] for n in array("I", encoded[word])] == merged_by_hand(word, merges)
 
 
-def test_texts_encode_as_in_the_library_and_decode_to_themselves(spark):
+def in_two_steps(docs, tokenizer):
+    return with_decoded_text(with_bpe_ids(docs, tokenizer), tokenizer)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, with_round_trip])
+def test_texts_encode_as_in_the_library_and_decode_to_themselves(spark, round_trip):
     tokenizer, texts = TokenizerFile.read(BYTE_TOKENIZER), tricky_texts()
     docs = with_clashes(documents(spark, texts), "ids decoded computed")
-    result = with_decoded_text(with_bpe_ids(docs, tokenizer), tokenizer)
     expected = zip(library_ids(tokenizer, texts), (text or "" for text in texts))
-    assert by_key(result, "doc_id", "ids", "decoded") == dict(enumerate(expected))
-    assert with_decoded_text(with_bpe_ids(documents(spark, []), tokenizer), tokenizer).isEmpty()
+    found = by_key(round_trip(docs, tokenizer), "doc_id", "ids", "decoded")
+    assert found == dict(enumerate(expected))
+    assert round_trip(documents(spark, []), tokenizer).isEmpty()
 
 
 def test_any_ids_decode_as_in_the_library(spark):
@@ -86,7 +91,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark, name):
 
 def test_a_full_cache_starts_afresh():
     def code_points(pieces):
-        return pa.array([x.decode().encode("utf-32-le") for x in pieces.to_pylist()], pa.large_binary())
+        wide = [piece.decode().encode("utf-32-le") for piece in pieces.to_pylist()]
+        return pa.array(wide, pa.large_binary())
 
     cache = WordCache(code_points, capacity=64)
     for text in (prose("south", 10 + 3 * n, n) for n in range(40)):
