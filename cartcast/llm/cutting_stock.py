@@ -70,7 +70,8 @@ def _solve_relaxation(
         direction = (inverse[:, present] * entering[present]).sum(axis=1)
         falling = np.flatnonzero(direction > 1e-7)
         leaving = falling[np.argmin(amounts[falling] / direction[falling])]
-        step, pivot_row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        step = amounts[leaving] / direction[leaving]
+        pivot_row = inverse[leaving] / direction[leaving]
         amounts = np.maximum(amounts - step * direction, 0)
         inverse -= np.outer(direction, pivot_row)
         patterns[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, step

@@ -137,6 +137,8 @@ def _best_cut(
     return gains.max(), (high - low) / values.std(), Condition(name, above, threshold)
 
 
-def _prune(beginnings: list[Rule], statistics: Mapping[str, np.ndarray], marked: np.ndarray) -> Rule:
+def _prune(
+    beginnings: list[Rule], statistics: Mapping[str, np.ndarray], marked: np.ndarray
+) -> Rule:
     """The shortest of a rule's beginnings that is right about the most of these rows."""
     return max(beginnings, key=lambda rule: (rule.holds(statistics) == marked).sum())

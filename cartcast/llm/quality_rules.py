@@ -83,4 +83,5 @@ def _base_rule() -> Column:
 
 
 def _ratios() -> dict[str, Column]:
-    return {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
+    one = F.lit(1)
+    return {name: F.col(part) / F.greatest(whole, one) for name, (part, whole) in RATIOS.items()}

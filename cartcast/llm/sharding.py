@@ -69,7 +69,9 @@ class ShardTree:
         return totals
 
 
-def with_shard(rows: DataFrame, tree: ShardTree, key: str = "doc_id", prefix: str = "") -> DataFrame:
+def with_shard(
+    rows: DataFrame, tree: ShardTree, key: str = "doc_id", prefix: str = ""
+) -> DataFrame:
     """Add the integers ``region``, ``rack`` and ``shard``, each name preceded by ``prefix``.
 
     The key and the tree alone decide, without a shuffle. Repeated keys share a shard, as do all

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -28,6 +29,7 @@ SLICE_BYTES = 2**19
 Columns = Sequence[Any]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def with_computed(
@@ -159,8 +161,13 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 def _supply_package(spark: SparkSession) -> None:
     """Let executors import the library. One that runs from an archive was shipped with the job."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if package.is_dir() and spark.sparkContext not in _supplied:
+            spark.sparkContext.addPyFile(_shared_archive(spark, package))
+            _supplied.add(spark.sparkContext)
+
+
+def _shared_archive(spark: SparkSession, package: Path) -> str:
     archive = BytesIO()
     with ZipFile(archive, "w") as modules:
         for module in package.rglob("*.py"):
@@ -173,5 +180,4 @@ def _supply_package(spark: SparkSession) -> None:
         stream.write(archive.getvalue())
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(system.makeQualified(location).toString())
-    _supplied.add(spark.sparkContext)
+    return system.makeQualified(location).toString()

@@ -37,7 +37,8 @@ class WordCache:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, cuts).dictionary_encode()
-        ids, piece_bounds = from_binary(self._look_up(pieces.dictionary).take(pieces.indices), "<u4")
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        ids, piece_bounds = from_binary(encoded, "<u4")
         return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:

@@ -42,7 +42,8 @@ def fewest_bins(sizes, capacity, loads=()):
 
 def test_patterns_beat_first_fit_where_that_needs_eleven_bins_for_nine():
     scale = 10**11
-    assert bins_used({51: 6 * scale, 27: 6 * scale, 26: 6 * scale, 23: 12 * scale}, 100) == 9 * scale
+    demand = {51: 6 * scale, 27: 6 * scale, 26: 6 * scale, 23: 12 * scale}
+    assert bins_used(demand, 100) == 9 * scale
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -78,7 +79,8 @@ def test_sequences_hold_every_id_once_also_of_odd_rows(spark, length_classes):
             filled += part["length"]
         assert filled == n_tokens <= CAPACITY and set(ids[filled:]) <= {PADDING}
     for (doc_id, size), copies in Counter(lengths).items():
-        assert sorted(unpacked[doc_id]) == sorted([*range(doc_id or 0, (doc_id or 0) + size)] * copies)
+        own = range(doc_id or 0, (doc_id or 0) + size)
+        assert Counter(unpacked[doc_id]) == dict.fromkeys(own, copies)
 
     place = ("doc_id", "start", "sequence_id", "offset", "rank")
     again = pack(clashing.repartition(5), CAPACITY, length_classes)

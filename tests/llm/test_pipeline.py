@@ -13,7 +13,7 @@ from tests.llm.corpus import junk, prose, with_clashes
 
 CLEAN = [(n, prose(lang, 40 + n, n), lang) for n, lang in enumerate(["north", "south"] * 50)]
 CLEAN += [(100, prose("south", 9_000, 100), None), (None, prose("north", 70, 101), "north")]
-FOREIGN = [(200, prose("west", 300, 1), None), (201, None, "north"), (202, "", None), (203, "12 34")]
+FOREIGN = [(200, prose("west", 300, 1)), (201, None, "north"), (202, ""), (203, "12 34")]
 POOR = [(300 + n, junk("north", 50, n), "north") for n in range(40)]
 POOR += [(340, prose("south", 19, 1), "south"), (341, prose("south", 30, 2) * 5, "south")]
 COPIES = [CLEAN[3], (401, *CLEAN[4][1:]), (402, CLEAN[100][1] + " mile", "south")]

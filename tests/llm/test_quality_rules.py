@@ -38,7 +38,8 @@ def numbered(first, count):
 
 def test_statistics_equal_brute_force(spark):
     eight = numbered(0, 8)
-    texts = [*ODD_TEXTS, eight, eight, f"{eight} x {eight}", "a\n\n \na\na \na\r\na", "<b> 5% & $ | *#"]
+    texts = [*ODD_TEXTS, eight, eight, f"{eight} x {eight}"]
+    texts += ["a\n\n \na\na \na\r\na", "<b> 5% & $ | *#"]
     texts += [junk("east", 40, 1), junk("north", 40, 2), prose("south", 50, 3) * 2]
     found = by_key(with_statistics(documents(spark, texts)), "doc_id", *COUNTS)
     assert found == {n: counts_by_hand(text or "") for n, text in enumerate(texts)}
@@ -65,13 +66,15 @@ def test_covering_finds_a_planted_conjunction_despite_wrong_labels(spark):
     draw = np.random.default_rng(1)
 
     def sample(count):
-        high = {name: draw.random(count) < share for name, share in zip("abcd", (0.2, 0.2, 0.1, 0.5))}
+        shares = {"a": 0.2, "b": 0.2, "c": 0.1, "d": 0.5}
+        high = {name: draw.random(count) < share for name, share in shares.items()}
         statistics = {name: 10 * is_high + draw.random(count) for name, is_high in high.items()}
         return statistics, high["a"] & high["b"] | high["c"]
 
     statistics, marked = sample(3_000)
     rules = learn_decision_list(statistics, marked ^ (draw.random(3_000) < 0.02), 0.9, 10)
-    assert [{one.statistic for one in rule.conditions} for rule in rules.rules] == [{"c"}, {"a", "b"}]
+    tested = [{condition.statistic for condition in rule.conditions} for rule in rules.rules]
+    assert tested == [{"c"}, {"a", "b"}]
 
     unseen, truth = sample(500)
     rows = frame(spark, list(zip(*unseen.values())), "a double, b double, c double, d double")

@@ -41,7 +41,8 @@ def evaluate(sql, corpus):
 
 
 def encoded(name, texts):
-    encodings = TokenizerFile.read(name).load().encode_batch([*texts.values()], add_special_tokens=False)
+    library = TokenizerFile.read(name).load()
+    encodings = library.encode_batch(list(texts.values()), add_special_tokens=False)
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encodings)}
 
 

@@ -57,14 +57,15 @@ def test_shifting_weight_within_a_rack_moves_rows_only_there(spark):
     first, second, *others = tree.shards
     shifted = ShardTree((first._replace(weight=0.5), second._replace(weight=1.5), *others))
     before, after = places(spark, tree), places(spark, shifted)
-    moves = {(before[doc_id], after[doc_id]) for doc_id in before if after[doc_id] != before[doc_id]}
+    moves = {(old, after[doc_id]) for doc_id, old in before.items() if after[doc_id] != old}
     assert moves and all(old[:2] == new[:2] == (0, 0) for old, new in moves)
     assert all(old[2] == 0 or new[2] == 1 for old, new in moves)
 
 
 def test_slots_are_gapless_for_null_and_repeated_ids_beside_clashing_columns(spark):
     rows = [(n, "text") for n in range(300)] + [(None, None)] * 3 + [(7, "text")] * 150
-    docs = with_clashes(frame(spark, rows, DOCUMENTS), "node trail shard slot piece n before within")
+    names = "node trail shard slot piece n before within"
+    docs = with_clashes(frame(spark, rows, DOCUMENTS), names)
     placed = with_slot(with_shard(docs, UNEVEN))
     found = rows_of(placed, "doc_id", "shard", "slot", "trail", "piece")
     slots = defaultdict(list)

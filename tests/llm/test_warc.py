@@ -94,7 +94,8 @@ def test_a_repeated_row_gives_the_same_records_and_no_row_gives_none(spark):
 def test_archives_read_back_byte_for_byte_also_when_split(spark, tmp_path, configure, gzipped):
     records = [response(n, bytes(range(256)) + b"\r\n\n" * (n % 3)) for n in range(60)]
     path = str(tmp_path / "archive")
-    warc.write_records(frame(spark, [(x,) for x in [*records, None]], "record binary"), path, gzipped)
+    rows = frame(spark, [(record,) for record in [*records, None]], "record binary")
+    warc.write_records(rows, path, gzipped)
     configure("spark.sql.files.maxPartitionBytes", 3_000)
     assert sorted(x for (x,) in rows_of(warc.read_records(spark, path))) == sorted(records)
 
