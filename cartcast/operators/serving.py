@@ -183,11 +183,10 @@ def _candidates_with_state(
     gathered = found.groupBy("request_id").agg(F.map_from_entries(entries).alias("personal"))
 
     whole = spread(listed.drop("met").join(gathered, "request_id", "left"), "request_id")
-    own = F.try_element_at("personal", "item_id")
-    candidates = explode_candidates(whole).withColumn("own", own)
+    candidates = explode_candidates(whole).withColumn("own", F.expr("personal[item_id]"))
+    values = {name: F.col("own")[name] for name in state}
     for lookup in by_item:
-        candidates = candidates.join(F.broadcast(lookup.table.where(is_popular)), "item_id", "left")
-    shared = set(candidates.columns)
-    return candidates.withColumns(
-        {name: F.coalesce(f"own.{name}", *shared & {name}) for name in state}
-    )
+        popular = lookup.table.where(is_popular)
+        candidates = candidates.join(F.broadcast(popular), "item_id", "left")
+        values |= {name: F.coalesce(values[name], name) for name in popular.drop("item_id").columns}
+    return candidates.withColumns(values)

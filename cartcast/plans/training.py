@@ -47,8 +47,8 @@ class SearchSettings:
     max_trees: int = 600
     time_limit_sec: float = float("inf")
     objective: str = "val_pr_auc"
-    trials_per_fit: int = 3
-    parallel_fits: int = 10
+    trials_per_fit: int = 5
+    parallel_fits: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:

@@ -64,16 +64,16 @@ def paths_holding(spark: SparkSession, folder: str, ids: np.ndarray) -> list[str
     """The folder's files that may hold any of the ascending ``ids``, or else the folder itself."""
     if not has_ranges(spark, folder):
         return [folder]
-    ranges = _ranges(spark, folder)
+    ranges = _ranges(folder)
     first = np.searchsorted(ids, ranges["low"].to_numpy())
     beyond = np.searchsorted(ids, ranges["high"].to_numpy(), side="right")
     return [f"{folder}/{name}" for name in ranges["file"].filter(first < beyond).to_pylist()]
 
 
 @lru_cache(maxsize=64)
-def _ranges(spark: SparkSession, folder: str) -> pa.Table:
+def _ranges(folder: str) -> pa.Table:
     """One row per file, like the listing that it spares the planner. Folders never change."""
-    reader = spark.read.schema("file string, low long, high long")
+    reader = SparkSession.active().read.schema("file string, low long, high long")
     return reader.parquet(f"{folder}/{_RANGES}").toArrow()
 
 
