@@ -7,8 +7,8 @@
 4. The remaining candidates are verified exactly, and the links joined into classes.
 
 So no link is false, and one is missed only with the forest's small probability. Nothing is capped.
-Work is linear in the corpus but for the comparisons within a group of distinct near copies, whose
-number of links grows with the square of its size as well.
+Work is linear in the corpus, also for any number of exact or close copies of one text. Only within
+a group of looser copies, where any pair may or may not be a link, does it grow with the square.
 """
 
 from dataclasses import dataclass
@@ -44,7 +44,7 @@ class JoinSettings:
 
 
 class _Classes(NamedTuple):
-    """``documents`` maps each ``doc_id`` to a ``digest``. ``units`` gives each digest's ``n_links``,
+    """``documents`` maps each ``doc_id`` to a ``digest``. ``units`` gives a digest's ``n_links``,
     its ``first`` document, and the ``head``, or first document, of its class."""
 
     documents: DataFrame

@@ -4,6 +4,9 @@ Every set lives in one cell of bounded size, together with the sets that it is m
 candidate with. Two cells are compared if a node of the forest has members in both. So each pair is
 judged once however many trees proposed it, a large group is spread over many tasks, and a
 comparison reports only how many links each set has and enough of them to connect it.
+
+Close copies of one text are not even compared. Jaccard distance is a metric, so all sets within
+half the allowed distance of a common core form a *clique*, whose links only need counting.
 """
 
 from collections.abc import Iterator
@@ -12,11 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import from_lists, owners, run_starts
+from cartcast.functions.columns import union_all
+from cartcast.llm.arrays import from_lists, owners, run_starts, sums
+from cartcast.llm.shingles import set_digest
 from cartcast.llm.tasks import Columns, map_partitions
+from cartcast.operators.skew import Lookup, with_lookups
 from cartcast.scratch import materialize
 
 # A cell holds about this many shingles, 2 MB, and about this many sets at the most.
@@ -25,6 +32,9 @@ CELL_SETS = 512
 
 _SHINGLES_PER_PRODUCT = 4096
 
+# Keeps rounding from admitting a set to a clique that lies exactly on its edge.
+_CLIQUE_CLEARANCE = 1e-9
+
 
 class _Cell(NamedTuple):
     units: np.ndarray
@@ -46,6 +56,13 @@ class _Cell(NamedTuple):
         matrix[owners(self.bounds)[near[found]], columns[found]] = 1
         return matrix
 
+    def around_core(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles that most of the sets hold, and each set's similarity to those."""
+        distinct, which, holders = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        in_core = 2 * holders > len(self.units)
+        overlap = sums(in_core[which], self.bounds)
+        return distinct[in_core], overlap / (np.diff(self.bounds) + in_core.sum() - overlap)
+
 
 def verified_links(
     sets: DataFrame, members: DataFrame, threshold: float, cell_sets: int = CELL_SETS
@@ -53,33 +70,80 @@ def verified_links(
     """Compare the ``sets`` (``unit``, ``copies``, ``n_shingles``, ``shingles``) that are
     ``members`` of one node.
 
-    Returns, for each comparison in which a ``unit`` has links, the documents that it is linked to
-    there, ``n_links``, and the least unit that it is connected with there, ``anchor``.
+    Returns, for each comparison or clique in which a ``unit`` has links, the documents that it is
+    linked to there, ``n_links``, and the least unit that it is connected with there, ``anchor``.
     """
-    cell_of = materialize(_cells(sets, members, cell_sets))
-    member = F.struct("unit", "copies", "shingles")
-    cells = sets.join(cell_of, "unit").groupBy("cell").agg(F.collect_list(member).alias("sets"))
-    present = members.join(cell_of, "unit").select("node", "cell").distinct()
-    meetings = (
-        present.join(present.withColumnRenamed("cell", "other"), "node")
-        .where("cell < other")
-        .select("cell", "other")
-        .distinct()
-    )
-    across = meetings.join(cells, "cell").join(cells.toDF("other", "other_sets"), "other")
-    comparisons = across.unionByName(cells, allowMissingColumns=True).select("sets", "other_sets")
+    cells = materialize(_cells(sets, members, threshold, cell_sets))
+    guests = cells.selectExpr("cell AS guest", "sets AS other_sets")
+    across = _meetings(cells, members).join(guests, "guest").join(cells, "cell")
+    comparisons = union_all([across, cells.where("clique IS NULL")]).select("sets", "other_sets")
     schema = "unit long, n_links long, anchor long"
-    return map_partitions(comparisons, partial(_compare_all, threshold), schema)
+    compared = map_partitions(comparisons, partial(_compare_all, threshold), schema)
+    return compared.unionByName(_clique_links(cells))
 
 
-def _cells(sets: DataFrame, members: DataFrame, cell_sets: int) -> DataFrame:
-    """A set's home is the least leader of its nodes. A home too large for a cell is dealt out."""
+def _cells(sets: DataFrame, members: DataFrame, threshold: float, cell_sets: int) -> DataFrame:
+    """Each ``cell``, named by its least unit, with its ``sets``, ``weight`` and ``clique``, if any.
+
+    A set's home is the least leader of its nodes. A home too large for one cell is dealt out.
+    """
     weight = F.greatest("n_shingles", F.lit(CELL_SHINGLES // cell_sets)).alias("weight")
     homes = members.groupBy("unit").agg(F.min("leader").alias("home"))
     homes = homes.join(sets.select("unit", weight), "unit")
     counts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / CELL_SHINGLES).alias("n_cells"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("unit"), "n_cells"))
-    return homes.join(counts, "home").select("unit", cell.alias("cell"))
+    gathered = (
+        homes.join(counts, "home")
+        .join(sets, "unit")
+        .groupBy("home", "n_cells", F.pmod(F.xxhash64("unit"), "n_cells"))
+        .agg(F.collect_list(F.struct("unit", "copies", "shingles")).alias("sets"))
+        .selectExpr("sets", "n_cells > 1 AS is_dealt_out")
+    )
+    schema = f"sets {gathered.schema['sets'].dataType.simpleString()}, clique string"
+    cells = map_partitions(gathered, partial(_split_off_cliques, threshold), schema)
+    sizes = F.expr("aggregate(sets, 0L, (total, one) -> total + size(one.shingles))")
+    return cells.withColumns({"cell": F.array_min("sets.unit"), "weight": sizes})
+
+
+def _split_off_cliques(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The cells of one home are random parts of it, so they nearly always find the same core."""
+    for batch in batches:
+        whole = batch["sets"].filter(pc.invert(batch["is_dealt_out"]))
+        yield whole, pa.nulls(len(whole))
+        for sets in batch["sets"].filter(batch["is_dealt_out"]):
+            core, similarity = _Cell.of(sets).around_core()
+            is_close = similarity >= (1 + threshold) / 2 + _CLIQUE_CLEARANCE
+            for chosen, clique in (is_close, set_digest(core).hex()), (~is_close, None):
+                if len(part := sets.values.filter(chosen)):
+                    yield pa.ListArray.from_arrays([0, len(part)], part), [clique]
+
+
+def _meetings(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of cells that share a node but no clique. The lighter is the ``guest``, because
+    that one is copied for every meeting. Pairs within a clique are not formed even in passing."""
+    placed = cells.selectExpr(
+        "explode(sets.unit) AS unit",
+        "nvl(clique, string(cell)) AS side",
+        "struct(weight, cell) AS own",
+    )
+    present = materialize(members.join(placed, "unit").select("node", "side", "own").distinct())
+    return (
+        present.join(present.selectExpr("node", "side AS other_side").distinct(), "node")
+        .where("side < other_side")
+        .join(present.toDF("node", "other_side", "other"), ["node", "other_side"])
+        .selectExpr("greatest(own, other).cell AS cell", "least(own, other).cell AS guest")
+        .distinct()
+    )
+
+
+def _clique_links(cells: DataFrame) -> DataFrame:
+    units = cells.where("clique IS NOT NULL").selectExpr(
+        "clique", "inline(arrays_zip(sets.unit, sets.copies)) AS (unit, copies)"
+    )
+    totals = units.groupBy("clique").agg(
+        F.sum("copies").alias("total"), F.min("unit").alias("anchor")
+    )
+    counted = with_lookups(units, Lookup(totals, ("clique",)))
+    return counted.selectExpr("unit", "total - copies AS n_links", "anchor")
 
 
 def _compare_all(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -103,15 +167,23 @@ def _compare(left: _Cell, right: _Cell, threshold: float) -> tuple[np.ndarray, .
         matrices = [cell.incidence(shared[first : first + _SHINGLES_PER_PRODUCT]) for cell in both]
         overlap += matrices[0] @ matrices[-1].T
     union = np.diff(left.bounds)[:, None] + np.diff(right.bounds) - overlap
-    is_link = overlap / union >= threshold
-
-    units = np.concatenate([cell.units for cell in both])
-    copies = np.concatenate([cell.copies for cell in both])
-    near, far = np.nonzero(np.triu(is_link, 1) if left is right else is_link)
-    far = far + len(units) - len(right.units)
-    sources, targets = np.concatenate([near, far]), np.concatenate([far, near])
-    n_links = np.bincount(sources, copies[targets], len(units)).astype(np.int64)
-    anchors = units.copy()
-    while (anchors[sources] != anchors[targets]).any():
-        np.minimum.at(anchors, sources, anchors[targets])
-    return units[n_links > 0], n_links[n_links > 0], anchors[n_links > 0]
+    is_link = (overlap / union >= threshold) & (left.units[:, None] != right.units)
+
+    near, far = _anchors(is_link, left.units, right.units)
+    if left is right:
+        found = left.units, is_link @ left.copies, near
+    else:
+        on_left = left.units, is_link @ right.copies, near
+        on_right = right.units, left.copies @ is_link, far
+        found = tuple(map(np.concatenate, zip(on_left, on_right)))
+    return tuple(column[found[1] > 0] for column in found)
+
+
+def _anchors(is_link: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each row and each column, the least of their names that a chain of links reaches."""
+    while True:
+        rows = np.minimum(rows, np.where(is_link, columns, rows[:, None]).min(axis=1))
+        lowered = np.minimum(columns, np.where(is_link, rows[:, None], columns).min(axis=0))
+        if np.array_equal(lowered, columns):
+            return rows, columns
+        columns = lowered

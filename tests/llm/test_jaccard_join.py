@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cartcast.llm import verification
 from cartcast.llm.components import component_roots
 from cartcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_classes
 from cartcast.llm.lsh_forest import Forest
@@ -53,6 +54,20 @@ def test_classes_and_links_equal_brute_force(spark, settings, request):
     assert by_key(found, "doc_id", "class_id", "n_links") == expected
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_cells(spark, monkeypatch):
+    def watched(cells, members):
+        met.append(meetings(cells, members))
+        return met[-1]
+
+    met, meetings = [], verification._meetings
+    monkeypatch.setattr(verification, "_meetings", watched)
+    base = [f"w{n}" for n in range(200)]
+    texts = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(3_000)]
+    found = near_duplicate_classes(documents(spark, texts + texts[:5]), JoinSettings(cell_sets=64))
+    assert Counter(rows_of(found, "class_id", "n_links")) == {(0, 3_004): 3_005}
+    assert met[0].isEmpty()
+
+
 def test_odd_rows_get_a_class_and_one_row_of_each_class_stays(spark):
     text = " ".join(words("north", 100, 1))
     rows = [(None, text), (5, f"{text} more"), (5, f"{text} more"), (5, "other"), (None, "lone")]
@@ -62,9 +77,9 @@ def test_odd_rows_get_a_class_and_one_row_of_each_class_stays(spark):
     assert Counter(rows_of(near_duplicate_classes(docs))) == Counter(classes)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(rows_of(kept, "doc_id", "text", "text_key", "place")) == Counter(
-        (*row, "mine", "mine") for row in [(5, f"{text} more"), (5, "other"), (None, "lone"), (6, " ")]
-    )
+    heads = [(5, f"{text} more"), (5, "other"), (None, "lone"), (6, " ")]
+    found = rows_of(kept, "doc_id", "text", "text_key", "place")
+    assert Counter(found) == Counter((*row, "mine", "mine") for row in heads)
 
 
 def test_an_empty_table_has_no_classes(spark):
