@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
+from cartcast.functions.columns import literal
 from cartcast.llm import arrays
 from cartcast.llm.arrays import SparseRows
 from cartcast.llm.labelled import MAX_SAMPLE_ROWS
@@ -92,19 +93,25 @@ def fit_language_model(
     not depend on partitioning. Null ids are not sampled, and texts without a letter not clustered.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    n_rows, n_languages = labelled.select(F.count("*"), F.count_distinct("lang")).first()
     n_features = 2**settings.hash_bits
-    model_bytes = 4 * n_features * n_languages * settings.centroids_per_language
-    if model_bytes > MAX_MODEL_BYTES or n_languages * settings.max_rows_per_language > MAX_SAMPLE_ROWS:
-        raise InputError(f"{n_languages} languages are too many for these settings")
+    most_languages = min(
+        MAX_MODEL_BYTES // (4 * n_features * settings.centroids_per_language),
+        MAX_SAMPLE_ROWS // settings.max_rows_per_language,
+    )
+    sizes = F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")
+    languages = labelled.groupBy("lang").agg(*sizes).orderBy("lang").take(most_languages + 1)
+    if len(languages) > most_languages:
+        raise InputError(f"More than {most_languages} languages are too many for these settings")
+    n_rows, n_ids = sum(x.rows for x in languages), {x.lang: x.ids for x in languages}
 
     frequencies = histogram(
         labelled.select("text"), lambda texts: ngram_counts(texts, settings).columns, n_features
     )
     idf = (1 + np.log((1 + n_rows) / (1 + frequencies))).astype(np.float32)
     schema = "lang string, half_size double, centroid binary"
-    vectors = _sampled_vectors(labelled, idf, settings)
-    found = map_groups(vectors, "lang", partial(_cluster, settings), schema).toArrow().sort_by("lang")
+    vectors = _vectors(_sample(labelled, n_ids, settings.max_rows_per_language), idf, settings)
+    clusters = map_groups(vectors, "lang", partial(_cluster, settings), schema)
+    found = clusters.toArrow().sort_by("lang")
     centroids = arrays.from_binary(found["centroid"].combine_chunks(), np.float32)[0]
     return LanguageModel(
         settings,
@@ -175,25 +182,32 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray, settings: LanguageSettings) -> Spa
 
 
 def _cosines(vectors: SparseRows, centroids: np.ndarray) -> np.ndarray:
-    return np.array([values @ centroids.take(columns, axis=0) for columns, values in vectors.rows()])
+    products = (values @ centroids.take(columns, axis=0) for columns, values in vectors.rows())
+    return np.array(list(products))
+
+
+def _sample(labelled: DataFrame, n_ids: dict[str, int], size: int) -> DataFrame:
+    """Each language's ``size`` texts with the smallest hashes of their ids, and their ``place``.
+
+    Only hashes small enough to have a chance are ranked, so a large language makes no large task.
+    """
+    keys, lot = ["lang", "doc_id"], F.xxhash64("doc_id") / 2.0**64 + 0.5
+    expected_place = lot * literal(n_ids, "map<string, bigint>")[F.col("lang")]
+    ids = labelled.select(keys).dropna().where(expected_place <= 2 * size + 100).distinct()
+    chosen = top_rows(ids, ["lang"], [F.xxhash64("doc_id")], size, "place")
+    texts = spread(labelled.join(F.broadcast(chosen), keys), "doc_id")
+    return texts.groupBy(*keys, "place").agg(F.min("text").alias("text"))
 
 
-def _sampled_vectors(labelled: DataFrame, idf: np.ndarray, settings: LanguageSettings) -> DataFrame:
-    shared = labelled.sparkSession.sparkContext.broadcast(idf)
+def _vectors(sample: DataFrame, idf: np.ndarray, settings: LanguageSettings) -> DataFrame:
+    shared = sample.sparkSession.sparkContext.broadcast(idf)
 
     def vectorise(texts: pa.Array) -> Columns:
         columns, values, bounds = _tf_idf(texts, shared.value, settings)
         return arrays.to_binary(columns.astype(np.int32), bounds), arrays.to_binary(values, bounds)
 
-    keys = ["lang", "doc_id"]
-    ids = labelled.select(keys).dropna().distinct()
-    chosen = top_rows(ids, ["lang"], [F.xxhash64("doc_id")], settings.max_rows_per_language, "place")
-    texts = (
-        spread(labelled.join(F.broadcast(chosen), keys), "doc_id")
-        .groupBy(*keys, "place")
-        .agg(F.min("text").alias("text"))
-    )
-    vectors = with_computed(texts, "text", vectorise, "columns binary, values binary", _SLICE_BYTES)
+    schema = "columns binary, values binary"
+    vectors = with_computed(sample, "text", vectorise, schema, _SLICE_BYTES)
     return vectors.where(F.length("columns") > 0).select("lang", "place", "columns", "values")
 
 
@@ -226,4 +240,5 @@ def _cluster(settings: LanguageSettings, language: pa.Table) -> Columns:
     cosines = _cosines(vectors, centroids).max(axis=1)
     half_size = max(float(np.median(sizes * (1 / cosines**2 - 1))), 1.0)
     count = centroids.shape[1]
-    return [language["lang"][0].as_py()] * count, [half_size] * count, [x.tobytes() for x in centroids.T]
+    names = [language["lang"][0].as_py()] * count
+    return names, [half_size] * count, [centroid.tobytes() for centroid in centroids.T]

@@ -37,7 +37,8 @@ def model(spark):
 
 
 def test_held_out_texts_get_their_language_in_either_script(spark, model):
-    found = rows_of(with_language(labelled(spark, 1_000, 30), model), "lang", "lang_pred", "rejected")
+    judged = with_language(labelled(spark, 1_000, 30), model)
+    found = rows_of(judged, "lang", "lang_pred", "rejected")
     assert all(lang == predicted and not rejected for lang, predicted, rejected in found)
     assert model.languages.count("dale") >= 2
 
@@ -80,7 +81,8 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
 def test_a_model_of_no_language_rejects_only_texts_without_letters(spark):
     blank = fit_language_model(documents(spark, []), SMALL)
     judged = with_language(documents(spark, ["word", "12"]), blank)
-    assert by_key(judged, "text", "lang_pred", "rejected") == {"word": ("und", False), "12": ("und", True)}
+    found = by_key(judged, "text", "lang_pred", "rejected")
+    assert found == {"word": ("und", False), "12": ("und", True)}
     assert with_language(documents(spark, []), blank).isEmpty()
 
 
