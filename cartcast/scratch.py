@@ -73,12 +73,12 @@ def outside_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a scratch table.
 
-    ``compression`` names a Parquet codec to use in place of the session's.
+    ``options``, such as ``compression``, go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
