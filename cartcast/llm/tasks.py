@@ -25,6 +25,19 @@ from cartcast.sources.files import locate
 # Arrays derived from this much text stay in a core's cache.
 SLICE_BYTES = 2**19
 
+# A batch is held by both the JVM and the worker, and Spark's default allows far more than a slice.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+# Parquet options for rows that are large, incompressible blocks: row groups of only a few, so that
+# readers can share a file and hold little of it.
+BLOCK_TABLE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 # The values of a batch's columns, in the schema's order: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[Any]
 
@@ -44,7 +57,7 @@ def with_computed(
     Input columns with the same names are replaced. Only ``column`` is sent to Python, and a later
     filter on the new columns does not compute them again.
     """
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -66,7 +79,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +93,7 @@ def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each group. The caller must bound the groups' size."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -158,8 +171,11 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
-def _supply_package(spark: SparkSession) -> None:
-    """Let executors import the library. One that runs from an archive was shipped with the job."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches sent to Python, unless the session does, and let executors import the
+    library. One that runs from an archive was shipped with the job."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     with _supplying:
         if package.is_dir() and spark.sparkContext not in _supplied:

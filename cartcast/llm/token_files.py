@@ -31,7 +31,7 @@ from cartcast.errors import InputError
 from cartcast.llm.arrays import bounds_of, from_binary, to_binary
 from cartcast.llm.ordering import id_cuts, with_id_range
 from cartcast.llm.rans import FrequencyTable
-from cartcast.llm.tasks import Columns, histogram, map_partitions, slices
+from cartcast.llm.tasks import BLOCK_TABLE_OPTIONS, Columns, histogram, map_partitions, slices
 from cartcast.llm.tokenization import TokenizerFile, with_token_ids
 from cartcast.scratch import materialize, scratch_scope
 from cartcast.sources import files
@@ -95,7 +95,7 @@ def write_token_files(
         counts = histogram(tokens.select("ids"), lambda ids: from_binary(ids, id_type)[0], id_count)
         table = FrequencyTable.from_counts(counts)
         blocks = _encoded_blocks(tokens, table, id_type, block_tokens)
-        blocks.write.options(**_block_options()).parquet(f"{path}/blocks")
+        blocks.write.options(**BLOCK_TABLE_OPTIONS).parquet(f"{path}/blocks")
     manifest = {
         "version": FORMAT_VERSION,
         "n_tokens": int(counts.sum()),
@@ -167,14 +167,3 @@ def _encoded_blocks(
         .sortWithinPartitions("doc_id", "ids")
     )
     return map_partitions(in_order, encode, "first_token long, end_token long, block binary")
-
-
-def _block_options() -> dict[str, str]:
-    """Row groups of a few blocks, so that readers can share a file and hold little of it."""
-    return {
-        "compression": "none",
-        "parquet.enable.dictionary": "false",
-        "parquet.block.size": str(8 * 2**20),
-        "parquet.page.size.row.check.min": "1",
-        "parquet.page.size.row.check.max": "1",
-    }
