@@ -81,7 +81,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> _Classes:
     branches = materialize(forest.shared_branches(units))
     sets = materialize(_candidate_sets(docs, units, branches, settings))
     members = materialize(forest.nodes(materialize(_without_loners(branches, sets, settings))))
-    links = materialize(verified_links(sets, members, forest.threshold, settings.cell_sets))
+    links = verified_links(sets, members, forest.threshold, settings.cell_sets)
 
     linked = (
         links.groupBy("unit")

@@ -15,14 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.columns import union_all
 from cartcast.llm.arrays import from_lists, owners, run_starts, sums
 from cartcast.llm.shingles import set_digest
-from cartcast.llm.tasks import Columns, map_partitions
+from cartcast.llm.tasks import BLOCK_TABLE_OPTIONS, Columns, in_batches, map_partitions
 from cartcast.operators.skew import Lookup, with_lookups
 from cartcast.scratch import materialize
 
@@ -35,17 +34,33 @@ _SHINGLES_PER_PRODUCT = 4096
 # Keeps rounding from admitting a set to a clique that lies exactly on its edge.
 _CLIQUE_CLEARANCE = 1e-9
 
+# A cell is named by its least unit. ``block`` holds all its sets, and ``weight`` is that size.
+_CELL_SCHEMA = (
+    "cell long, clique string, units array<long>, copies array<long>, weight long, block binary"
+)
+
 
 class _Cell(NamedTuple):
     units: np.ndarray
     copies: np.ndarray
-    shingles: np.ndarray
     bounds: np.ndarray
+    shingles: np.ndarray
+
+    @classmethod
+    def of(cls, sets: pa.StructArray) -> "_Cell":
+        units, copies, lists = sets.flatten()
+        shingles, bounds = from_lists(lists)
+        return cls(units.to_numpy(), copies.to_numpy(), bounds, shingles)
 
     @classmethod
-    def of(cls, members: pa.ListScalar) -> "_Cell":
-        units, copies, shingles = members.values.flatten()
-        return cls(units.to_numpy(), copies.to_numpy(), *from_lists(shingles))
+    def from_block(cls, block: pa.BinaryScalar) -> "_Cell":
+        (count,), numbers = np.split(np.frombuffer(block.as_py(), np.int64), [1])
+        return cls(*np.split(numbers, [count, 2 * count, 3 * count + 1]))
+
+    def as_row(self, clique: str | None) -> tuple:
+        """The values of ``_CELL_SCHEMA``."""
+        block = np.concatenate([[len(self.units)], *self]).tobytes()
+        return self.units.min(), clique, self.units, self.copies, len(block), block
 
     def incidence(self, wanted: np.ndarray) -> np.ndarray:
         """Which set holds which of the ascending ``wanted`` shingles."""
@@ -73,20 +88,17 @@ def verified_links(
     Returns, for each comparison or clique in which a ``unit`` has links, the documents that it is
     linked to there, ``n_links``, and the least unit that it is connected with there, ``anchor``.
     """
-    cells = materialize(_cells(sets, members, threshold, cell_sets))
-    guests = cells.selectExpr("cell AS guest", "sets AS other_sets")
+    cells = materialize(_cells(sets, members, threshold, cell_sets), **BLOCK_TABLE_OPTIONS)
+    guests = cells.selectExpr("cell AS guest", "block AS guest_block")
     across = _meetings(cells, members).join(guests, "guest").join(cells, "cell")
-    comparisons = union_all([across, cells.where("clique IS NULL")]).select("sets", "other_sets")
+    comparisons = union_all([across, cells.where("clique IS NULL")]).select("block", "guest_block")
     schema = "unit long, n_links long, anchor long"
     compared = map_partitions(comparisons, partial(_compare_all, threshold), schema)
-    return compared.unionByName(_clique_links(cells))
+    return union_all(map(materialize, [compared, _clique_links(cells)]))
 
 
 def _cells(sets: DataFrame, members: DataFrame, threshold: float, cell_sets: int) -> DataFrame:
-    """Each ``cell``, named by its least unit, with its ``sets``, ``weight`` and ``clique``, if any.
-
-    A set's home is the least leader of its nodes. A home too large for one cell is dealt out.
-    """
+    """A set's home is the least leader of its nodes. A home too large for a cell is dealt out."""
     weight = F.greatest("n_shingles", F.lit(CELL_SHINGLES // cell_sets)).alias("weight")
     homes = members.groupBy("unit").agg(F.min("leader").alias("home"))
     homes = homes.join(sets.select("unit", weight), "unit")
@@ -98,30 +110,29 @@ def _cells(sets: DataFrame, members: DataFrame, threshold: float, cell_sets: int
         .agg(F.collect_list(F.struct("unit", "copies", "shingles")).alias("sets"))
         .selectExpr("sets", "n_cells > 1 AS is_dealt_out")
     )
-    schema = f"sets {gathered.schema['sets'].dataType.simpleString()}, clique string"
-    cells = map_partitions(gathered, partial(_split_off_cliques, threshold), schema)
-    sizes = F.expr("aggregate(sets, 0L, (total, one) -> total + size(one.shingles))")
-    return cells.withColumns({"cell": F.array_min("sets.unit"), "weight": sizes})
+    return map_partitions(gathered, lambda x: in_batches(_cell_rows(x, threshold)), _CELL_SCHEMA)
 
 
-def _split_off_cliques(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The cells of one home are random parts of it, so they nearly always find the same core."""
-    for batch in batches:
-        whole = batch["sets"].filter(pc.invert(batch["is_dealt_out"]))
-        yield whole, pa.nulls(len(whole))
-        for sets in batch["sets"].filter(batch["is_dealt_out"]):
-            core, similarity = _Cell.of(sets).around_core()
-            is_close = similarity >= (1 + threshold) / 2 + _CLIQUE_CLEARANCE
-            for chosen, clique in (is_close, set_digest(core).hex()), (~is_close, None):
-                if len(part := sets.values.filter(chosen)):
-                    yield pa.ListArray.from_arrays([0, len(part)], part), [clique]
+def _cell_rows(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tuple]:
+    """A part of a large home gives up its clique as a cell of its own. The parts are random, so
+    they nearly always find the same core, and with it the same clique."""
+    for sets, is_dealt_out in (row for batch in batches for row in zip(*batch.columns)):
+        cell = _Cell.of(sets.values)
+        if not is_dealt_out.as_py():
+            yield cell.as_row(None)
+            continue
+        core, similarity = cell.around_core()
+        is_close = similarity >= (1 + threshold) / 2 + _CLIQUE_CLEARANCE
+        for chosen, clique in (is_close, set_digest(core).hex()), (~is_close, None):
+            if chosen.any():
+                yield _Cell.of(sets.values.filter(chosen)).as_row(clique)
 
 
 def _meetings(cells: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of cells that share a node but no clique. The lighter is the ``guest``, because
     that one is copied for every meeting. Pairs within a clique are not formed even in passing."""
     placed = cells.selectExpr(
-        "explode(sets.unit) AS unit",
+        "explode(units) AS unit",
         "nvl(clique, string(cell)) AS side",
         "struct(weight, cell) AS own",
     )
@@ -137,7 +148,7 @@ def _meetings(cells: DataFrame, members: DataFrame) -> DataFrame:
 
 def _clique_links(cells: DataFrame) -> DataFrame:
     units = cells.where("clique IS NOT NULL").selectExpr(
-        "clique", "inline(arrays_zip(sets.unit, sets.copies)) AS (unit, copies)"
+        "clique", "inline(arrays_zip(units, copies)) AS (unit, copies)"
     )
     totals = units.groupBy("clique").agg(
         F.sum("copies").alias("total"), F.min("unit").alias("anchor")
@@ -149,9 +160,9 @@ def _clique_links(cells: DataFrame) -> DataFrame:
 def _compare_all(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         found = []
-        for sets, other_sets in zip(*batch.columns):
-            cell = _Cell.of(sets)
-            other = _Cell.of(other_sets) if other_sets.is_valid else cell
+        for block, guest_block in zip(*batch.columns):
+            cell = _Cell.from_block(block)
+            other = _Cell.from_block(guest_block) if guest_block.is_valid else cell
             found.append(_compare(cell, other, threshold))
         if found:
             yield [np.concatenate(column) for column in zip(*found)]
