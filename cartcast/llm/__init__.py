@@ -11,6 +11,7 @@
 ``sharding``            placement in a weighted tree of regions, racks and shards
 ``warc_derivatives``    metadata and plain-text records from web archive responses
 ``queries``             the operators as functions of a session and a dataset folder
+``definitions``         SQL for those of their results that SQL can state
 
 Documents are rows with an integer ``doc_id`` and a string ``text``. Nothing else in the library
 depends on this package.

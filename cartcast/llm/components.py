@@ -1,25 +1,52 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
+Before each pair of steps, every task joins up the edges that it holds, which saves most rounds.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.tasks import Columns, map_partitions
 from cartcast.scratch import materialize
 
+# A task is given about this many edges, and holds at most this many batches of them at a time.
+_EDGES_PER_TASK = 1_000_000
+_BATCHES_AT_ONCE = 128
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From two columns of nodes, each ``node`` with the ``root``, or least node, of its component.
 
     Roots themselves are not listed. Rounds grow with the logarithm of a component's size, and
-    each is written to the shared folder. A node's neighbours are only ever reduced to their
-    minimum, map side first, so none is gathered in one task.
+    each is written to the shared folder. Across tasks a node's neighbours are only ever reduced to
+    their minimum, map side first, so none is gathered in one task. ``edges`` is scanned twice.
     """
-    first, second = edges.columns
-    links = _downward(edges, F.greatest(first, second), F.least(first, second)).distinct()
     while True:
-        links = materialize(links)
+        held = edges.coalesce(edges.count() // _EDGES_PER_TASK + 1)
+        links = materialize(map_partitions(held, _local_stars, "node long, root long"))
         if _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        edges = materialize(_small_star(_large_star(links)))
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Hook each edge's greater end under its lesser, and halve the paths, until none is left."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.concatenate([column.to_numpy() for column in pa.concat_batches(some).columns])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            ends = parent[ends]
+        roots = nodes[parent]
+        yield nodes[roots != nodes], roots[roots != nodes]
 
 
 def _downward(rows: DataFrame, node: Column, root: Column) -> DataFrame:

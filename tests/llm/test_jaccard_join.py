@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartcast.llm import verification
+from cartcast.llm import components, verification
 from cartcast.llm.components import component_roots
 from cartcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_classes
 from cartcast.llm.lsh_forest import Forest
@@ -101,7 +101,10 @@ def test_a_recall_out_of_reach_is_refused():
         Forest(trees=2)
 
 
-def test_components_of_a_long_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_at_once", [6, 1_000])
+def test_components_of_a_shuffled_chain_and_a_star(spark, configure, monkeypatch, edges_at_once):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_at_once // 2)
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 2)
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 260)), (900, 900)]
     roots = by_key(component_roots(frame(spark, edges, "a long, b long")), "node", "root")
