@@ -25,7 +25,7 @@ from cartcast.errors import InputError
 from cartcast.schemas import FEATURES
 
 # So many rows meet so many words of mask at a time, which keeps both in a core's cache.
-_ROWS_PER_STEP = 4_096
+_ROWS_PER_STEP = 240
 _WORDS_PER_BLOCK = 64
 
 
@@ -46,18 +46,17 @@ class TreeModel:
         blocks = list(_mask_blocks(*self._nodes.leaves()))
 
         def margins(columns: Sequence[pa.Array]) -> np.ndarray:
-            features = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
-            totals = np.zeros(features.shape[1])
-            for first in range(0, len(totals), _ROWS_PER_STEP):
-                rows = slice(first, first + _ROWS_PER_STEP)
-                for tables, values in blocks:
-                    allowed = (
-                        masks.take(edges.searchsorted(feature, "right"), axis=0)
-                        for (edges, masks), feature in zip(tables, features[:, rows])
-                    )
-                    lowest_bits = np.bitwise_count(reduce(iand, allowed) - 1)
-                    for of_word, bits in zip(values, lowest_bits.T):
-                        totals[rows] += of_word.take(bits)
+            features = [column.to_numpy(zero_copy_only=False) for column in columns]
+            totals = np.zeros(len(features[0]))
+            for edges, masks, values in blocks:
+                spans = [own.searchsorted(x, "right") for own, x in zip(edges, features)]
+                reached = np.empty((len(totals), len(values)), np.uint8)
+                for first in range(0, len(totals), _ROWS_PER_STEP):
+                    rows = slice(first, first + _ROWS_PER_STEP)
+                    allowed = (own.take(span[rows], axis=0) for own, span in zip(masks, spans))
+                    np.bitwise_count(reduce(iand, allowed) - 1, out=reached[rows])
+                for of_word, bits in zip(values, reached.T):
+                    totals += of_word.take(bits)
             return totals
 
         return margins
@@ -190,7 +189,7 @@ class _Nodes(NamedTuple):
 
 def _mask_blocks(tree: np.ndarray, value: np.ndarray, boxes: np.ndarray) -> Iterator[tuple]:
     """Give each leaf a bit in one of its tree's words. For each block of words, yield the features'
-    ``_mask_table`` and the value of each bit, followed by 0 for a word in which none is left."""
+    edges and masks, and the value of each bit, followed by 0 for a word in which none is left."""
     sizes = np.bincount(tree)
     bits = next((width for width in (8, 16, 32) if sizes.max() <= width), 64)
     words = -(-sizes // bits)
@@ -201,7 +200,8 @@ def _mask_blocks(tree: np.ndarray, value: np.ndarray, boxes: np.ndarray) -> Iter
     values[word, bit], placed[word, bit] = value, boxes
     for first in range(0, len(values), _WORDS_PER_BLOCK):
         block = slice(first, first + _WORDS_PER_BLOCK)
-        yield [_mask_table(placed[block, :, n]) for n in range(len(FEATURES))], values[block]
+        edges, masks = zip(*(_mask_table(placed[block, :, n]) for n in range(len(FEATURES))))
+        yield edges, masks, values[block]
 
 
 def _mask_table(limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

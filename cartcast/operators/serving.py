@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import union_all
+from cartcast.functions.columns import literal, union_all
 from cartcast.operators.features import FeatureSources, manual_features
 from cartcast.operators.requests import (
     GENERATED,
@@ -131,13 +131,13 @@ def recommend(
     which is then exploded, scored and ranked where it lies.
     """
     # Every pool repeats the popular items, so their state is broadcast instead of looked up.
-    is_popular = f"item_id IN ({', '.join(map(str, index.popular if index else [])) or 0})"
+    popular = literal(index.popular if index else [], "array<bigint>")
     by_pair, by_item = sources.lookups(["user_item"]), sources.lookups(["item"])
-    by_user = [*sources.lookups(["user"]), *_popular_items_met(by_pair, is_popular)]
+    by_user = [*sources.lookups(["user"]), *_popular_items_met(by_pair, popular)]
     listed = materialize(with_candidate_lists(requests, index, *by_user))
     failed = listed.where("error IS NOT NULL").select("request_id", "error")
-    valid = listed.where("error IS NULL")
-    candidates = sources.choose(_candidates_with_state(valid, by_pair, by_item, is_popular))
+    valid = spread(listed.where("error IS NULL"), "request_id")
+    candidates = sources.choose(_candidates_with_state(valid, by_pair, by_item, popular))
 
     described = [name for name in RANKED_COLUMNS if name in candidates.columns]
     offered = candidates.select(*described, "top_k", "candidate_pos", *FEATURES)
@@ -158,35 +158,40 @@ def recommend(
     return Recommendations(answers, failed)
 
 
-def _popular_items_met(by_pair: Sequence[Lookup], is_popular: str) -> list[Lookup]:
+def _popular_items_met(by_pair: Sequence[Lookup], popular: Column) -> list[Lookup]:
     """The join that adds ``met``: the popular items with which the user has any history."""
     if not by_pair:
         return []
-    pairs = union_all(lookup.table.where(is_popular).select(*PAIR) for lookup in by_pair)
+    pairs = _of_items(union_all(lookup.table.select(*PAIR) for lookup in by_pair), popular)
     met = pairs.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("met"))
     return [Lookup(met, ("user_id",))]
 
 
 def _candidates_with_state(
-    listed: DataFrame, by_pair: Sequence[Lookup], by_item: Sequence[Lookup], is_popular: str
+    listed: DataFrame, by_pair: Sequence[Lookup], by_item: Sequence[Lookup], popular: Column
 ) -> DataFrame:
     """``explode_candidates``, with the columns that the lookups would add to each candidate."""
     if not by_pair:
-        return explode_candidates(spread(listed, "request_id"))
-    personal = f"filter(item_ids, item_id -> NOT {is_popular} OR array_contains(met, item_id))"
-    probes = listed.select(
-        "request_id", "user_id", F.explode(F.array_distinct(F.expr(personal))).alias("item_id")
-    )
+        return explode_candidates(listed)
+    met = F.coalesce(F.array_intersect("met", "item_ids"), F.array())
+    personal = F.concat(F.array_except("item_ids", popular), met)
+    probes = listed.select("request_id", "user_id", F.explode(personal).alias("item_id"))
     found = with_lookups(probes, *by_pair, *by_item)
     state = [name for name in found.columns if name not in probes.columns]
     entries = F.collect_list(F.struct("item_id", F.struct(*state)))
     gathered = found.groupBy("request_id").agg(F.map_from_entries(entries).alias("personal"))
 
-    whole = spread(listed.drop("met").join(gathered, "request_id", "left"), "request_id")
+    whole = listed.drop("met").join(gathered, "request_id", "left")
     candidates = explode_candidates(whole).withColumn("own", F.expr("personal[item_id]"))
     values = {name: F.col("own")[name] for name in state}
     for lookup in by_item:
-        popular = lookup.table.where(is_popular)
-        candidates = candidates.join(F.broadcast(popular), "item_id", "left")
-        values |= {name: F.coalesce(values[name], name) for name in popular.drop("item_id").columns}
+        shared = _of_items(lookup.table, popular)
+        candidates = candidates.join(F.broadcast(shared), "item_id", "left")
+        values |= {name: F.coalesce(values[name], name) for name in shared.drop("item_id").columns}
     return candidates.withColumns(values)
+
+
+def _of_items(table: DataFrame, items: Column) -> DataFrame:
+    """The rows whose item is in a constant array."""
+    wanted = table.sparkSession.range(1, numPartitions=1).select(F.explode(items).alias("item_id"))
+    return table.join(F.broadcast(wanted), "item_id", "left_semi")

@@ -4,8 +4,6 @@ import time
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from cartcast.functions.columns import literal_rows
 from cartcast.operators.boosting import (
     BoostingSettings,
@@ -75,7 +73,7 @@ def train_baseline(
     """Fit to train, and save the model with its settings and its metrics on val and test."""
     train, holdout = read_splits(training_set, "train"), read_splits(training_set, "val", "test")
     weight = positive_weight(train)
-    model = _fitted(train, weight, settings, BASELINE)
+    model = load_model(fit_trees(training_vectors(train, weight), settings, BASELINE), BASELINE)
     return save_model(
         Store.open(training_set.spark, output),
         model,
@@ -94,12 +92,13 @@ def tune(training_set: Store, output: str, search: SearchSettings = SearchSettin
     spark = training_set.spark
     train, val = read_splits(training_set, "train"), read_splits(training_set, "val")
     weight = positive_weight(train)
+    vectors = training_vectors(train, weight)
     planned = random_settings(
         search.trials, search.min_trees, search.max_trees, search.seed, search.trials_per_fit
     )
     deadline = time.monotonic() + search.time_limit_sec
 
-    def attempt(vectors: DataFrame, family: list[BoostingSettings]) -> list[_Trial]:
+    def attempt(family: list[BoostingSettings]) -> list[_Trial]:
         if family is not planned[0] and time.monotonic() >= deadline:
             return []
         trees = load_model(fit_trees(vectors, family[-1], TUNED), TUNED).trees
@@ -107,9 +106,8 @@ def tune(training_set: Store, output: str, search: SearchSettings = SearchSettin
         measured = measure_models(val, models.values())
         return [_Trial(settings, model, measured[model.name]) for settings, model in models.items()]
 
-    with training_vectors(train, weight) as vectors:
-        attempts = [partial(attempt, vectors, family) for family in planned]
-        trials = sum(in_parallel(spark, attempts, search.parallel_fits), [])
+    attempts = [partial(attempt, family) for family in planned]
+    trials = sum(in_parallel(spark, attempts, search.parallel_fits), [])
     best = max(trials, key=lambda trial: trial.merit(search.objective))
     records = [
         {"trial": number, **asdict(trial.settings), **trial.metrics, "is_best": trial is best}
@@ -135,7 +133,7 @@ def refit_best(training_set: Store, tuning: Store, baseline: Store, output: str)
     seen, test = read_splits(training_set, "train", "val"), read_splits(training_set, "test")
     rivals = scored_by_each(test, [saved_model(baseline), saved_model(tuning)])
     settings, weight = BoostingSettings(**tuning.notes["settings"]), tuning.notes["class_weight"]
-    final = _fitted(seen, weight, settings, TUNED)
+    final = load_model(fit_trees(training_vectors(seen, weight), settings, TUNED), TUNED)
     metrics = measure_models(test, [final])[TUNED]
     return save_model(
         Store.open(training_set.spark, output),
@@ -146,8 +144,3 @@ def refit_best(training_set: Store, tuning: Store, baseline: Store, output: str)
         metrics={f"final_{name}": value for name, value in metrics.items()},
         tested_until=training_set.notes.get("latest_example"),
     )
-
-
-def _fitted(examples: DataFrame, weight: float, settings: BoostingSettings, name: str) -> TreeModel:
-    with training_vectors(examples, weight) as vectors:
-        return load_model(fit_trees(vectors, settings, name), name)

@@ -115,7 +115,7 @@ class Store:
         """The rows of ``table`` in this version; those of ids not ``wanted`` may be left out."""
         stored = self._table(table)
         ranged = (key_ranges.has_ranges(self.spark, folder) for folder in self.folders(table))
-        if not wanted or not any(ranged) or any(keys.ids is None for keys in wanted):
+        if not (wanted and stored.order and any(ranged)) or any(x.ids is None for x in wanted):
             return self._content(stored)
         return self._content(stored, np.unique(np.concatenate([keys.ids for keys in wanted])))
 

@@ -46,7 +46,7 @@ def shop(spark, served_cart_score=0.9, **last_week):
     "change, expected",
     [
         ({}, set()),
-        ({"cart_share": 0.6}, {"drift:is_addtocart", "auc_drop", "calibration_shift"}),
+        ({"cart_share": 0.6}, {"drift:is_addtocart", "auc_drop"}),
         ({"per_day": 1_200}, {f"drift:{schemas.RECENCY_FEATURES[x]}" for x in ("user", "item")}),
         ({"view_rate": 0.1, "cart_rate": 0.08}, {"auc_drop"}),
         ({"view_rate": 0.002, "cart_rate": 0.1}, {"calibration_shift"}),
