@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
-from cartcast.llm.arrays import bounds_of, from_binary, split, to_binary
-from cartcast.llm.tasks import Columns, slices, with_computed
+from cartcast.llm.arrays import bounds_of, from_binary, run_starts, split, to_binary
+from cartcast.llm.tasks import Columns, with_computed
 from cartcast.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -21,11 +21,18 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A tokenizer's definition is broadcast, so its size is checked.
 MAX_DEFINITION_BYTES = 64 * 2**20
 
-# New words go to the library in one string of about this size, kept apart by an added token that
-# no piece can hold, because texts are cut between its two characters.
+# New pieces go to the library in strings of about this size.
 _BYTES_PER_CALL = 2**12
+
+# An added token that no piece can hold, because texts are cut between its two characters.
 _SEPARATOR = "\x01\t"
 
+# A space and Latin-1 letters, in UTF-8. Neither lower case nor composition changes their length.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xc3[\x80-\xbf])+$"
+
+# How byte-level vocabularies spell a space.
+_SPACE = "\u0120"
+
 # Text on which a tokenizer shows whether its tokens reach beyond the end of a word.
 _PROBE = "One of the 12 words, e.g. this.\n\nIt's  so,\r\n\tisn't it? \n é  www.example.com;\n}\n  "
 
@@ -87,7 +94,7 @@ def _encoder(file: TokenizerFile) -> Callable[[pa.Array], tuple[np.ndarray, np.n
     probe = pa.array([" a ".join([_PROBE, *added, _PROBE])])
     expected, _ = _encode_whole(tokenizer, probe)
     tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-    by_word = WordCache(partial(_encode_pieces, tokenizer)).encode
+    by_word = WordCache(partial(_encode_pieces, tokenizer, _token_widths(tokenizer))).encode
     if np.array_equal(by_word(probe)[0], expected):
         return by_word
     return partial(_encode_whole, file.load())
@@ -98,14 +105,45 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), bounds_of(np.array([len(own) for own in ids]))
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id of a byte-level vocabulary, how many bytes other than spaces it spells."""
+    vocabulary = tokenizer.get_vocab()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    widths = [len(token.removesuffix(suffix).replace(_SPACE, "")) for token in vocabulary]
+    return np.bincount(list(vocabulary.values()), widths).astype(np.int64)
+
+
+def _encode_pieces(tokenizer: Tokenizer, widths: np.ndarray, pieces: pa.Array) -> pa.Array:
+    is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    plain = _encode_in_a_row(tokenizer, widths, pieces.filter(is_plain))
+    others = _encode_apart(tokenizer, pieces.filter(~is_plain))
+    places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+    return pa.concat_arrays([plain, others]).take(places)
+
+
+def _encode_in_a_row(tokenizer: Tokenizer, widths: np.ndarray, words: pa.Array) -> pa.Array:
+    """Plain words need no separators if their tokens' widths add up to each one's end."""
+    data, bounds = from_binary(words)
+    ids = _ids_of_all(tokenizer, data, bounds)
+    spelt, ends = bounds_of(widths[ids]), bounds - np.arange(len(bounds))
+    cuts = spelt.searchsorted(ends)
+    if cuts[-1] == len(ids) and np.array_equal(spelt[cuts], ends):
+        return to_binary(ids, cuts)
+    return _encode_apart(tokenizer, words)
+
+
+def _encode_apart(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
     closed = pc.binary_join_element_wise(pieces.cast(pa.binary()), b"", _SEPARATOR.encode())
-    strings = (from_binary(part)[0].tobytes() for part in slices(closed, _BYTES_PER_CALL))
-    ids = np.concatenate([_ids_of(tokenizer, string) for string in strings])
+    ids = _ids_of_all(tokenizer, *from_binary(closed))
     is_end = ids == tokenizer.token_to_id(_SEPARATOR)
     return to_binary(ids[~is_end], bounds_of(np.diff(np.flatnonzero(is_end), prepend=-1) - 1))
 
 
+def _ids_of_all(tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    calls = np.append(bounds[run_starts(bounds // _BYTES_PER_CALL)], len(data))
+    return np.concatenate([_ids_of(tokenizer, text.tobytes()) for text in split(data, calls)])
+
+
 def _ids_of(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     decoded = text.decode(errors="replace")
     return np.array(tokenizer.encode_batch_fast([decoded], add_special_tokens=False)[0].ids, "<u4")

@@ -6,6 +6,9 @@ from array import array
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from cartcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cartcast.llm.tokenization import TokenizerFile, with_token_ids
@@ -24,7 +27,8 @@ SCRAPS = [
 def tricky_texts():
     draw = random.Random(1)
     scrambled = ["".join(draw.choices(SCRAPS, k=draw.randint(1, 25))) for _ in range(3_000)]
-    return [*ODD_TEXTS, *(prose(lang, 300, 1) for lang in ALPHABETS), *scrambled]
+    latin = "".join(f" {chr(point)} A{chr(point)}z" for point in range(0xA0, 0x180))
+    return [*ODD_TEXTS, latin, *(prose(lang, 300, 1) for lang in ALPHABETS), *scrambled]
 
 
 def library_ids(tokenizer, texts):
@@ -97,3 +101,11 @@ def test_a_full_cache_starts_afresh():
     cache = WordCache(code_points, capacity=64)
     for text in (prose("south", 10 + 3 * n, n) for n in range(40)):
         assert cache.encode(pa.array([text]))[0].tolist() == list(map(ord, text))
+
+
+def test_a_vocabulary_of_whole_words_is_also_encoded_word_by_word(spark):
+    library = Tokenizer(WordLevel({"?": 0, "a": 1, "été": 2}, unk_token="?"))
+    library.pre_tokenizer = WhitespaceSplit()
+    docs = documents(spark, ["a été unknown a x"])
+    ((ids,),) = rows_of(with_token_ids(docs, TokenizerFile(library.to_str()), end_id=9), "ids")
+    assert list(array("I", ids)) == [1, 2, 0, 1, 0, 9]
