@@ -21,6 +21,7 @@ from cartcast.operators.backtest import DEFAULT_KS
 from cartcast.operators.boosting import BoostingSettings
 from cartcast.operators.decay import DriftLimits
 from cartcast.operators.examples import ExampleSettings
+from cartcast.operators.halving import SearchSettings
 from cartcast.operators.ingest import FILE_REPORT
 from cartcast.operators.retrieval import DEFAULT_TOP_K, IndexSettings
 from cartcast.operators.scoring import TreeModel
@@ -39,7 +40,6 @@ from cartcast.plans import (
 )
 from cartcast.plans.promotion import GatePolicy
 from cartcast.plans.retraining import RetrainSettings
-from cartcast.plans.training import SearchSettings
 from cartcast.session import build_session
 from cartcast.sources.csv_files import read_csv_lines
 from cartcast.sources.dataset import read_parquet

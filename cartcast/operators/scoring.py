@@ -37,6 +37,10 @@ class TreeModel:
         self.trees = trees
         self._nodes = _Nodes.of(name, trees)
 
+    def first(self, n_trees: int, name: str) -> "TreeModel":
+        """The model of the first ``n_trees``, under a new name."""
+        return TreeModel(name, self.trees[:n_trees])
+
     @cached_property
     def margins(self) -> Callable[[Sequence[pa.Array]], np.ndarray]:
         """A function from the seven feature columns to the margins. Null counts as not below.

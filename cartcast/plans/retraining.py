@@ -19,11 +19,12 @@ from cartcast.operators.boosting import BoostingSettings
 from cartcast.operators.decay import DriftLimits, decay_signals
 from cartcast.operators.events import usable_events
 from cartcast.operators.examples import ExampleSettings
+from cartcast.operators.halving import SearchSettings
 from cartcast.plans.evaluation import measure_models
 from cartcast.plans.event_log import preprocess
 from cartcast.plans.feature_store import build_snapshots, load_online_store, read_snapshots
 from cartcast.plans.promotion import Decision, GatePolicy, promote, recorded_metrics, run_gate
-from cartcast.plans.training import SearchSettings, refit_best, train_baseline, tune
+from cartcast.plans.training import train_baseline, tune_and_refit
 from cartcast.plans.training_set import build_training_set, read_splits
 from cartcast.session import in_parallel
 from cartcast.sources.models import saved_model
@@ -164,11 +165,12 @@ def _train_and_promote(
     run: _Run, log: DataFrame, registry: str, settings: RetrainSettings
 ) -> Decision:
     splits = run.stage("training_set", build_training_set, log, settings=settings.examples)
-    baseline = run.stage("baseline", train_baseline, splits, settings=settings.boosting)
-    candidates = [baseline]
+    baseline = partial(run.stage, "baseline", train_baseline, splits, settings=settings.boosting)
+    tuned = []
     if settings.search:
-        tuning = run.stage("tuning", tune, splits, search=settings.search)
-        candidates.append(run.stage("tuned", refit_best, splits, tuning, baseline))
+        inputs = (splits, run.output("tuning").path, baseline)
+        tuned.append(run.stage("tuned", tune_and_refit, *inputs, search=settings.search))
+    candidates = [baseline(), *tuned]
 
     trees = union_all(saved.read("trees") for saved in candidates)
     gate = run.stage("gate", run_gate, trees, recorded_metrics(candidates), [settings.gate])

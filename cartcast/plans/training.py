@@ -1,70 +1,36 @@
 """Jobs that fit the purchase model to a stored training set: baseline, search and final refit."""
 
+import logging
 import time
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from cartcast.functions.columns import literal_rows
 from cartcast.operators.boosting import (
+    SETTINGS_SCHEMA,
     BoostingSettings,
     fit_trees,
     positive_weight,
-    random_settings,
     training_vectors,
 )
 from cartcast.operators.classification import classifier_metrics, gains_over
+from cartcast.operators.halving import Curve, SearchSettings, Standings
 from cartcast.operators.scoring import TreeModel, scored_by_each
-from cartcast.plans.evaluation import Metrics, measure_models
+from cartcast.plans.evaluation import measure_models
 from cartcast.plans.training_set import read_splits
-from cartcast.session import in_parallel
 from cartcast.sources.models import load_model, save_model, saved_model
 from cartcast.sources.store import Replace, Store
+from cartcast.sources.trial_ledger import MEASURES_SCHEMA, TrialLedger
+from cartcast.speculation import Speculator
 
-BASELINE, TUNED = "baseline", "tuned"
-
-# What a search can optimise, with the sign that makes greater better.
-OBJECTIVES = {"val_pr_auc": 1, "val_roc_auc": 1, "val_logloss": -1}
-
-_TRIAL_SCHEMA = (
-    "trial int, n_trees int, max_depth int, learning_rate double, row_sampling double, "
-    "column_sampling double, min_leaf_rows int, min_leaf_share double, min_gain double, "
-    "val_roc_auc double, val_pr_auc double, val_logloss double, is_best boolean"
-)
-
-
-@dataclass(frozen=True)
-class SearchSettings:
-    """The budget and the goal of a search.
-
-    Trials that differ only in their number of trees are the beginnings of one fit, which serves
-    ``trials_per_fit`` of them. No fit but the first starts after the time limit.
-    """
-
-    trials: int = 30
-    min_trees: int = 100
-    max_trees: int = 600
-    time_limit_sec: float = float("inf")
-    objective: str = "val_pr_auc"
-    trials_per_fit: int = 5
-    parallel_fits: int = 8
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if self.objective not in OBJECTIVES:
-            raise ValueError(f"The objective must be one of {', '.join(OBJECTIVES)}")
-        if min(self.trials, self.trials_per_fit) < 1:
-            raise ValueError("A search needs at least one trial")
-
+logger = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class _Trial:
-    settings: BoostingSettings
-    model: TreeModel
-    metrics: Metrics
+BASELINE, TUNED = "baseline", "tuned"
 
-    def merit(self, objective: str) -> float:
-        value = self.metrics.get(objective)
-        return float("-inf") if value is None else OBJECTIVES[objective] * value
+_TRIAL_SCHEMA = f"trial int, {SETTINGS_SCHEMA}, trees_fitted int, {MEASURES_SCHEMA}, is_best boolean"
 
 
 def train_baseline(
@@ -73,7 +39,7 @@ def train_baseline(
     """Fit to train, and save the model with its settings and its metrics on val and test."""
     train, holdout = read_splits(training_set, "train"), read_splits(training_set, "val", "test")
     weight = positive_weight(train)
-    model = load_model(fit_trees(training_vectors(train, weight), settings, BASELINE), BASELINE)
+    model = _fitted(training_vectors(train, weight), settings, BASELINE)
     return save_model(
         Store.open(training_set.spark, output),
         model,
@@ -84,43 +50,63 @@ def train_baseline(
     )
 
 
-def tune(training_set: Store, output: str, search: SearchSettings = SearchSettings()) -> Store:
-    """Random search: fit each trial to train and measure it on val. Test plays no part.
+def tune(
+    training_set: Store,
+    output: str,
+    search: SearchSettings = SearchSettings(),
+    watch: Callable[[Standings], None] = lambda standings: None,
+) -> Store:
+    """Search by successive halving: fit to train and measure on val. Test plays no part.
+
+    Each fit is committed to the store ``ledger`` under ``output`` when it ends, so a rerun makes
+    only the missing ones. While a rung's last fits run, its leaders start their longer ones, which
+    are cancelled if they are overtaken. ``watch`` sees the standings whenever they change.
 
     Saves the best trial's model and settings, and every trial in the table ``trials``.
     """
     spark = training_set.spark
     train, val = read_splits(training_set, "train"), read_splits(training_set, "val")
+    ledger = TrialLedger(Store.open(spark, f"{output}/ledger"), training_set, search)
     weight = positive_weight(train)
     vectors = training_vectors(train, weight)
-    planned = random_settings(
-        search.trials, search.min_trees, search.max_trees, search.seed, search.trials_per_fit
-    )
     deadline = time.monotonic() + search.time_limit_sec
 
-    def attempt(family: list[BoostingSettings]) -> list[_Trial]:
-        if family is not planned[0] and time.monotonic() >= deadline:
-            return []
-        trees = load_model(fit_trees(vectors, family[-1], TUNED), TUNED).trees
-        models = {one: TreeModel(f"{one.n_trees} trees", trees[: one.n_trees]) for one in family}
-        measured = measure_models(val, models.values())
-        return [_Trial(settings, model, measured[model.name]) for settings, model in models.items()]
-
-    attempts = [partial(attempt, family) for family in planned]
-    trials = sum(in_parallel(spark, attempts, search.parallel_fits), [])
-    best = max(trials, key=lambda trial: trial.merit(search.objective))
+    def attempt(fit: BoostingSettings) -> tuple[TreeModel, Curve]:
+        model = _fitted(vectors, fit)
+        shorter = [model.first(n, str(n)) for n in search.lengths(fit.n_trees)]
+        return model, {int(n): measures for n, measures in measure_models(val, shorter).items()}
+
+    with Speculator(spark, attempt) as fits:
+        while True:
+            standings = ledger.standings()
+            watch(standings)
+            running = [fit for fit in standings.open_fits if fit in fits.started]
+            waiting = [fit for fit in standings.open_fits if fit not in running]
+            room = search.parallel_fits - len(running)
+            if time.monotonic() >= deadline:
+                room = 0 if running or standings.trials else 1
+            fits.want(running + waiting[:room])
+            if not fits.started:
+                break
+            fit, (model, curve) = fits.take_first()
+            ledger.record(fit, model, curve)
+            logger.info("Fitted %s: %s", fit, curve[fit.n_trees])
+
+    best = standings.best
     records = [
-        {"trial": number, **asdict(trial.settings), **trial.metrics, "is_best": trial is best}
-        for number, trial in enumerate(trials)
+        {"trial": number, "trees_fitted": trial.fit.n_trees, "is_best": trial is best}
+        | asdict(trial.settings)
+        | trial.measures
+        for number, trial in enumerate(standings.trials)
     ]
     return save_model(
         Store.open(spark, output),
-        TreeModel(TUNED, best.model.trees),
+        ledger.model(best.fit).first(best.settings.n_trees, TUNED),
         Replace("trials", literal_rows(spark, records, _TRIAL_SCHEMA)),
         settings=asdict(best.settings),
         class_weight=weight,
         objective=search.objective,
-        metrics=best.metrics,
+        metrics=best.measures,
     )
 
 
@@ -130,17 +116,68 @@ def refit_best(training_set: Store, tuning: Store, baseline: Store, output: str)
     Saves that final model with its test metrics. Table ``gains`` compares the best trial with the
     baseline on test; both saw train alone, so the gain is that of the settings.
     """
-    seen, test = read_splits(training_set, "train", "val"), read_splits(training_set, "test")
+    final = _fitted(_final_vectors(training_set), BoostingSettings(**tuning.notes["settings"]))
+    return _save_final(final, training_set, tuning, baseline, output)
+
+
+def tune_and_refit(
+    training_set: Store,
+    tuning_output: str,
+    baseline: Callable[[], Store],
+    output: str,
+    search: SearchSettings = SearchSettings(),
+) -> Store:
+    """``tune``, then ``refit_best``, with the same results but in about the time of the search.
+
+    A fit is a long chain of short jobs that leaves most of a cluster idle. So ``baseline`` runs
+    beside the search, and so do the refits of the settings that may still win. A refit is cancelled
+    when its settings are out of the race, and the winner's is cut to the best number of trees.
+    """
+    spark = training_set.spark
+    refit = partial(_fitted, _final_vectors(training_set))
+    with Speculator(spark, lambda _: baseline()) as rival, Speculator(spark, refit) as refits:
+
+        def follow(standings: Standings) -> None:
+            refits.want(_covering(standings.contenders, refits.started))
+
+        rival.want([BASELINE])
+        tuning = tune(training_set, tuning_output, search, follow)
+        best = BoostingSettings(**tuning.notes["settings"])
+        (longer,) = _covering([best], refits.started)
+        refits.want([longer])
+        final = refits.take(longer).first(best.n_trees, TUNED)
+        return _save_final(final, training_set, tuning, rival.take(BASELINE), output)
+
+
+def _fitted(vectors: DataFrame, settings: BoostingSettings, name: str = TUNED) -> TreeModel:
+    return load_model(fit_trees(vectors, settings, name), name)
+
+
+def _final_vectors(training_set: Store) -> DataFrame:
+    weight = positive_weight(read_splits(training_set, "train"))
+    return training_vectors(read_splits(training_set, "train", "val"), weight)
+
+
+def _covering(
+    needed: Sequence[BoostingSettings], started: Sequence[BoostingSettings]
+) -> set[BoostingSettings]:
+    """Fits whose first trees give all ``needed`` models, preferring those already ``started``."""
+    offered = [*started, *sorted(needed, key=lambda fit: -fit.n_trees)]
+    return {next(fit for fit in offered if fit.begins_with(model)) for model in needed}
+
+
+def _save_final(
+    final: TreeModel, training_set: Store, tuning: Store, baseline: Store, output: str
+) -> Store:
+    test = read_splits(training_set, "test")
     rivals = scored_by_each(test, [saved_model(baseline), saved_model(tuning)])
-    settings, weight = BoostingSettings(**tuning.notes["settings"]), tuning.notes["class_weight"]
-    final = load_model(fit_trees(training_vectors(seen, weight), settings, TUNED), TUNED)
     metrics = measure_models(test, [final])[TUNED]
     return save_model(
         Store.open(training_set.spark, output),
         final,
         Replace("gains", gains_over(classifier_metrics(rivals, ["model_name", "split"]), BASELINE)),
-        settings=asdict(settings),
-        class_weight=weight,
+        settings=tuning.notes["settings"],
+        class_weight=tuning.notes["class_weight"],
         metrics={f"final_{name}": value for name, value in metrics.items()},
         tested_until=training_set.notes.get("latest_example"),
     )

@@ -1,7 +1,7 @@
 """Fitting, tuning, gating and promoting models."""
 
 import inspect
-from dataclasses import replace
+from dataclasses import fields, replace
 from functools import partial
 
 import pyarrow.compute as pc
@@ -13,19 +13,20 @@ from pytest import approx
 
 from cartcast import schemas
 from cartcast.errors import GateError, InputError
-from cartcast.operators.boosting import BoostingSettings, export_trees, random_settings
+from cartcast.operators.boosting import BoostingSettings, export_trees
 from cartcast.operators.decay import STEADY_FEATURES
+from cartcast.operators.halving import OBJECTIVES, SearchSettings
 from cartcast.operators.scoring import with_proba
 from cartcast.plans import promotion, retraining, training
 from cartcast.plans.promotion import GatePolicy
 from cartcast.plans.retraining import RetrainSettings
-from cartcast.plans.training import SearchSettings
 from cartcast.plans.training_set import build_training_set, read_splits
 from cartcast.queries import training as queries
 from cartcast.session import in_parallel
 from cartcast.sources.dataset import read_table
 from cartcast.sources.models import load_model, save_model, saved_model, tree_table
 from cartcast.sources.store import Store
+from cartcast.sources.trial_ledger import TrialLedger
 from tests.builders import (
     DAY,
     at,
@@ -40,6 +41,7 @@ from tests.comparison import assert_same_rows, evaluate
 
 SMALL_FIT = BoostingSettings(n_trees=3, max_depth=4)
 TINY_SEARCH = SearchSettings(trials=2, min_trees=1, max_trees=2)
+THREE_RUNGS = SearchSettings(4, 2, 8, objective="val_logloss", reduction=2, parallel_fits=3)
 ONE_TREE = RetrainSettings(boosting=BoostingSettings(n_trees=1, max_depth=2))
 
 
@@ -101,13 +103,57 @@ def test_baseline_search_and_refit_beat_the_cart_flag_on_held_out_weeks(splits,
     assert rows_of(final.read("gains"), "roc_auc_gain") == [(approx(gain),)]
 
 
-def test_a_trial_that_shares_a_fit_equals_one_fitted_alone(splits, tmp_path):
-    search = SearchSettings(trials=2, min_trees=3, max_trees=8)
-    ((shorter, _),) = random_settings(2, 3, 8, search.seed, search.trials_per_fit)
-    trial = training.tune(splits, tmp_path / "tuning", search).read("trials").first()
-    alone = training.train_baseline(splits, tmp_path / "alone", shorter).notes["metrics"]
-    assert trial.n_trees == shorter.n_trees
-    assert all(trial[name] == approx(alone[name], rel=1e-12) for name in training.OBJECTIVES)
+@pytest.fixture(scope="module")
+def halved(splits, tmp_path_factory):
+    """A search over three rungs that ran without a stop."""
+    return training.tune(splits, tmp_path_factory.mktemp("halved"), THREE_RUNGS)
+
+
+def test_a_point_of_a_learning_curve_equals_a_fit_of_that_length(spark, splits, halved, tmp_path):
+    fitted = sorted(by_key(halved.read("trials"), "trial", "trees_fitted").values())
+    assert fitted in ([2, 2, 2, 8], [2, 2, 4, 8])
+    curves = Store.open(spark, f"{halved.path}/ledger").read("curves")
+    point = curves.where("n_trees = 8 AND trees_used = 5").first()
+    fit = BoostingSettings(*(point[field.name] for field in fields(BoostingSettings)))
+    alone = training.train_baseline(splits, tmp_path, replace(fit, n_trees=5)).notes["metrics"]
+    assert all(point[name] == approx(alone[name], rel=1e-12) for name in OBJECTIVES)
+
+
+def test_a_stopped_search_makes_only_the_missing_fits(splits, halved, tmp_path, monkeypatch):
+    def stop_after_two(standings):
+        recorded[:] = standings.curves
+        if len(recorded) == 2:
+            raise KeyboardInterrupt
+
+    def noted_fit(vectors, settings, name):
+        fitted.append(settings)
+        return fit_trees(vectors, settings, name)
+
+    recorded, fitted, fit_trees = [], [], training.fit_trees
+    with pytest.raises(KeyboardInterrupt):
+        training.tune(splits, tmp_path, THREE_RUNGS, stop_after_two)
+    monkeypatch.setattr(training, "fit_trees", noted_fit)
+    resumed = training.tune(splits, tmp_path, THREE_RUNGS)
+    assert fitted and not set(fitted) & set(recorded)
+    assert_same_rows(resumed.read("trials"), halved.read("trials").toArrow())
+    assert saved_model(resumed).trees == saved_model(halved).trees
+
+
+def test_a_ledger_of_other_splits_is_not_resumed(spark, splits, halved, tmp_path):
+    ledger = Store.open(spark, f"{halved.path}/ledger")
+    assert not TrialLedger(ledger, splits, THREE_RUNGS).standings().open_fits
+    assert not TrialLedger(ledger, replace(splits, path=tmp_path), THREE_RUNGS).standings().trials
+
+
+def test_an_overlapped_refit_equals_a_plain_one(splits, halved, tmp_path):
+    rival = partial(training.train_baseline, splits, tmp_path / "baseline", ONE_TREE.boosting)
+    overlapped = training.tune_and_refit(splits, tmp_path / "a", rival, tmp_path / "b", THREE_RUNGS)
+    baseline = Store.open(splits.spark, tmp_path / "baseline")
+    plain = training.refit_best(splits, halved, baseline, tmp_path / "plain")
+    assert saved_model(overlapped).trees == saved_model(plain).trees
+    assert overlapped.notes["settings"] == plain.notes["settings"]
+    assert overlapped.notes["metrics"] == approx(plain.notes["metrics"])
+    assert_same_rows(overlapped.read("gains"), plain.read("gains").toArrow())
 
 
 def test_the_training_queries_default_to_the_full_budgets():
@@ -125,24 +171,11 @@ def test_the_training_queries_default_to_the_full_budgets():
 
 
 def test_a_search_out_of_time_finishes_only_its_first_trial(splits, tmp_path):
-    search = SearchSettings(5, 1, 2, time_limit_sec=0, objective="val_logloss", trials_per_fit=1)
+    search = SearchSettings(5, 1, 2, time_limit_sec=0, objective="val_logloss")
     trials = training.tune(splits, tmp_path, search).read("trials")
     assert rows_of(trials, "trial", "is_best") == [(0, True)]
 
 
-@pytest.mark.parametrize("family_size", [1, 3, 4])
-def test_search_draws_are_seeded_distinct_and_in_range(family_size):
-    families = random_settings(30, 100, 600, 42, family_size)
-    draws = sum(families, [])
-    assert families == random_settings(30, 100, 600, 42, family_size)
-    assert len(set(draws)) == len(draws) == 30
-    assert len({(draw.min_gain, draw.min_leaf_share) for draw in draws}) == len(families)
-    for draw in draws:
-        assert 100 <= draw.n_trees <= 600 and 3 <= draw.max_depth <= 10
-        assert 0.01 <= draw.learning_rate <= 0.3
-        assert 0.5 <= draw.row_sampling <= 1 and 0.5 <= draw.column_sampling <= 1
-
-
 def test_training_needs_its_splits(spark, tmp_path):
     with pytest.raises(InputError, match="no table 'train'"):
         training.train_baseline(Store.open(spark, tmp_path), tmp_path / "model")
