@@ -10,6 +10,9 @@
 ``packing``             fixed-length sequences from cutting-stock patterns
 ``sharding``            placement in a weighted tree of regions, racks and shards
 ``warc_derivatives``    metadata and plain-text records from web archive responses
+``lexical_search``      exact BM25 ranking by best-first search of ball trees
+``collocations``        firm phrases, counted in the dictionary of a prefix-free parse
+``main_text``           a web page's article, by a conditional random field over its blocks
 ``queries``             the operators as functions of a session and a dataset folder
 ``definitions``         SQL for those of their results that SQL can state
 

@@ -1,5 +1,7 @@
 """Plain DuckDB SQL for the corpus results that SQL can state, with no thought for scale."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 # What ``queries.find_near_duplicates`` returns.
@@ -49,3 +51,67 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN repeated USING (doc_id)
 """
+
+_ASCII_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_TERM = rf"unnest(regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+# What ``queries.search_benchmark_items`` returns.
+BEST_MATCHES = f"""
+WITH counts AS MATERIALIZED (
+    SELECT place, doc_id, term, count(*) AS tf
+    FROM (SELECT place, doc_id, {_TERM} AS term
+          FROM (SELECT *, row_number() OVER () AS place FROM documents))
+    GROUP BY ALL
+), totals AS (
+    SELECT count(DISTINCT place) AS documents, sum(tf) AS terms FROM counts
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, totals GROUP BY term, documents
+), norms AS (
+    SELECT place, 25 + 75 * sum(tf) * documents // terms AS norm
+    FROM counts, totals GROUP BY place, documents, terms
+), scores AS (
+    SELECT item_id, text, place, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT item_id, text, {_TERM} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (place)
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+# What ``queries.mine_collocations`` returns.
+COLLOCATIONS = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), frequent AS MATERIALIZED (
+    SELECT lang, gram, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + more] FOR i IN range(1, len(words) - more + 1)]) AS gram
+          FROM pieces, range(4) sizes(more))
+    GROUP BY ALL HAVING f >= 30
+), absorbed AS (
+    SELECT shorter.lang, shorter.gram
+    FROM (SELECT lang, f, gram[i:j] AS part FROM frequent, range(1, 4) a(i), range(2, 5) b(j)
+          WHERE i < j AND j <= len(gram) AND j - i + 1 < len(gram)) longer
+    JOIN frequent shorter ON shorter.lang = longer.lang AND shorter.gram = longer.part
+    WHERE 100 * longer.f >= 80 * shorter.f
+), weakest AS (
+    SELECT c.lang, array_to_string(c.gram, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(gram))) AS k
+          FROM frequent ANTI JOIN absorbed USING (lang, gram)) c
+    JOIN frequent head ON head.lang = c.lang AND head.gram = c.gram[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.gram = c.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.llm import (
+    collocations,
     jaccard_join,
     language_id,
+    lexical_search,
+    main_text,
     packing,
     quality_classifier,
     quality_rules,
@@ -20,6 +23,7 @@ from cartcast.scratch import materialize, scratch_folder
 from cartcast.sources.dataset import read_parquet, table_path
 
 TABLE_SCHEMAS = {
+    "benchmark": "item_id long, text string",
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
@@ -41,7 +45,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards in three regions, and its shard once there are 25.
 
     ``size`` is the text's bytes plus 8 for the id. ``law`` is ``key``: the id and the number of
-    shards decide, and the added shard takes rows only into itself.
+    shards decide, and the added shard takes rows only into itself. That holds for a tree and its
+    ``grown()`` one; two trees that are laid out afresh with ``uniform`` may differ in more.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     described = read_table(spark, data_dir, "documents").select(
@@ -140,6 +145,38 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, where a leak of it would show."""
+    items = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    hits = lexical_search.search(_documents(spark, data_dir), items)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words.
+    """
+    return collocations.find_collocations(_documents(spark, data_dir)).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "head_count AS l",
+        "tail_count AS r",
+        "language_words AS n",
+        "score",
+    )
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, by a model fitted to a sample that its markup labels."""
+    pages = read_table(spark, data_dir, "pages")
+    model = main_text.fit_extractor(main_text.label_by_markup(pages))
+    extracted = main_text.with_main_text(on_all_cores(pages), model)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 

@@ -142,6 +142,21 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (values[start:end] for start, end in pairwise(cuts))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose values of ``column`` fill about ``size`` bytes."""
+    parts, filled = [], 0
+    for batch in batches:
+        start = 0
+        for values in slices(batch[column], max(size // 8, 1)):
+            parts.append(batch.slice(start, len(values)))
+            start, filled = start + len(values), filled + values.nbytes
+            if filled >= size:
+                yield pa.concat_batches(parts)
+                parts, filled = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def in_batches(rows: Iterable[tuple], size: int = 4 * SLICE_BYTES) -> Iterator[Columns]:
     """The columns of runs of rows whose last values, the large ones, fill about ``size`` bytes."""
     batch, filled = [], 0

@@ -19,6 +19,14 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | between(data, "\t", "\r")
 
 
+def translated(texts: pa.Array, table: bytes) -> tuple[bytes, np.ndarray]:
+    """The texts, each closed by a line feed, with their bytes replaced by ``table``; and their
+    bounds. Null counts as empty."""
+    closed = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
+    data, bounds = from_binary(closed)
+    return data.tobytes().translate(table), bounds
+
+
 class Words:
     """The runs of anything but ASCII white space in some texts. A null text has none.
 

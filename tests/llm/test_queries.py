@@ -1,6 +1,8 @@
 """The corpus queries over a whole dataset, against SQL, the tokenizers library or held-out rows."""
 
 import hashlib
+import html
+import re
 import zlib
 from array import array
 
@@ -35,8 +37,10 @@ def run(spark, medium_data):
     return lambda query: query(spark, medium_data).toArrow()
 
 
-def evaluate(sql, corpus):
+def evaluate(sql, corpus, **others):
     with duckdb.connect() as database:
+        for name, table in others.items():
+            database.register(name, table)
         return database.register("documents", corpus).sql(sql).to_arrow_table()
 
 
@@ -121,3 +125,24 @@ def test_packing(run, texts):
     filled = pieces.groupby("sequence_id").length.sum()
     assert filled.sum() == sum(map(len, ids.values()))
     assert filled.max() <= 2048 and filled.mean() > 0.99 * 2048
+
+
+def test_best_matches(run, corpus, medium_data):
+    items = pq.read_table(table_path(medium_data, "benchmark"))
+    expected = evaluate(definitions.BEST_MATCHES, corpus, benchmark=items)
+    assert_same_rows(run(queries.search_benchmark_items), expected)
+
+
+def test_collocations(run, corpus):
+    assert_same_rows(run(queries.mine_collocations), evaluate(definitions.COLLOCATIONS, corpus))
+
+
+def test_main_texts_are_the_articles(run, medium_data):
+    def article(page):
+        pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        return "\n".join(filter(None, (" ".join(html.unescape(x).split()) for x in pieces)))
+
+    pages = pq.read_table(table_path(medium_data, "pages")).to_pandas().sort_values("page_id")
+    found = run(queries.extract_main_texts).to_pandas().sort_values("page_id")
+    assert list(found.text) == list(map(article, pages.html))
+    assert list(found.n_chars) == list(map(len, found.text)) and list(found.url) == list(pages.url)
