@@ -35,9 +35,11 @@ def derive_records(records: DataFrame) -> DataFrame:
     the digest of the response's payload.
 
     Ids are made from the source's bytes, so a rerun or a repeated row gives the same records. A
-    null or damaged record, or one that contradicts its digest, gives only metadata, with the
-    reason in ``error``. An empty page gives an empty conversion. Records of other types give
-    nothing, nor does an empty table; other columns are ignored. Nothing is shuffled.
+    null or damaged record, or one that contradicts either digest, gives only metadata, with the
+    reason in ``error``. An empty page gives an empty conversion, and a very long one is converted
+    whole. Only a body that inflates beyond ``warc.MAX_RECORD_BYTES``, as a compression bomb does,
+    is refused as ``too_large``. Records of other types give nothing, nor does an empty table; other
+    columns are ignored. Nothing is shuffled.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -108,6 +110,11 @@ def _examine(record: Record, facts: dict[str, Any]) -> Page | None:
         payload_length=len(response.payload),
         payload_digest=warc.digest_of(response.payload),
     )
+    # Crawlers disagree on whether a chunked payload is digested as it was sent.
+    declared = record.headers.get("WARC-Payload-Digest")
+    contents = () if declared == facts["payload_digest"] else (response.payload, response.body)
+    if contents and all(warc.contradicts(declared, content) for content in contents):
+        raise DamagedRecord("digest_mismatch")
     if response.media_type == "text/plain":
         return Page(response.text())
     if response.media_type not in ("text/html", "application/xhtml+xml"):

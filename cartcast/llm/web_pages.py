@@ -3,9 +3,9 @@
 import codecs
 import re
 import zlib
-from html import unescape
 from typing import NamedTuple
 
+from cartcast.llm.html_text import unescaped
 from cartcast.llm.warc import MAX_RECORD_BYTES, DamagedRecord, Headers
 
 # The HTML elements that begin a new line of text.
@@ -16,9 +16,10 @@ _BLOCK_ELEMENTS = frozenset(
 )
 
 # Every branch also ends at the end of the page, so that unclosed markup is scanned only once.
+# An element that closes itself, as XHTML and SVG allow, hides nothing and counts as a plain tag.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|template|title)(?![\w-])[^>]*+>?(.*?)(?:</\1\s*+>|\Z)
+           | (script|style|template|title)(?![\w-])[^>]*+(?<!/)>?(.*?)(?:</\1\s*+>|\Z)
            | [/!?]?([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -31,25 +32,30 @@ _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:;[^\n]*)?\r?\n")
 # How far into a page browsers look for its character set.
 _CHARSET_PRESCAN_BYTES = 1024
 
+# Deflate packs a thousandfold at best, so a step of this size gives at most about 16 MB.
+_INFLATION_STEP = 2**14
+_GZIP_MAGIC = b"\x1f\x8b"
+
 
 class Response(NamedTuple):
-    """An HTTP response. The payload is free of chunking, but may still be compressed."""
+    """An HTTP response. The payload is the body free of chunking, but may still be compressed."""
 
     status: int
     headers: Headers
+    body: bytes
     payload: bytes
 
     @classmethod
     def parse(cls, block: bytes) -> "Response":
         """The response in a record's block."""
-        head, *body = _END_OF_HEAD.split(block, maxsplit=1)
+        head, *rest = _END_OF_HEAD.split(block, maxsplit=1)
         status_line, headers = Headers.parse(head)
         if not (status := _STATUS_LINE.match(status_line)):
             raise DamagedRecord("not_http")
-        payload = b"".join(body)
+        payload = body = b"".join(rest)
         if "chunked" in (headers.get("Transfer-Encoding") or "").lower():
             payload = _without_chunking(payload)
-        return cls(int(status[1]), headers, payload)
+        return cls(int(status[1]), headers, body, payload)
 
     @property
     def media_type(self) -> str:
@@ -74,14 +80,15 @@ class Response(NamedTuple):
             return self.payload
         if coding not in ("gzip", "x-gzip", "deflate"):
             raise DamagedRecord("unknown_content_encoding")
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
         try:
-            content = inflater.decompress(self.payload, MAX_RECORD_BYTES)
+            return _inflated(self.payload, zlib.MAX_WBITS | 32)
+        except zlib.error:
+            pass
+        # Many servers send a bare deflate stream, without the wrapper that the standard asks for.
+        try:
+            return _inflated(self.payload, -zlib.MAX_WBITS)
         except zlib.error as error:
             raise DamagedRecord("bad_compression") from error
-        if not inflater.eof:
-            raise DamagedRecord("bad_compression")
-        return content
 
 
 class Page(NamedTuple):
@@ -101,7 +108,7 @@ class Page(NamedTuple):
             if name in _BLOCK_ELEMENTS:
                 blocks.append([])
             elif name == "a" and (href := _HREF.search(attributes)):
-                links.append(unescape(href[href.lastindex]))
+                links.append(unescaped(href[href.lastindex]))
             elif name == "title" and hidden and title is None:
                 title = _as_line(content)
             if text:
@@ -111,10 +118,25 @@ class Page(NamedTuple):
 
 
 def _as_line(text: str) -> str:
-    line = unescape(text).strip()
+    line = unescaped(text).strip()
     return line if line.isprintable() and "  " not in line else " ".join(line.split())
 
 
+def _inflated(payload: bytes, window_bits: int) -> bytes:
+    """The content of all members of a compressed payload. Padding after the last is ignored."""
+    content, position = bytearray(), 0
+    while not position or payload.startswith(_GZIP_MAGIC, position):
+        inflater = zlib.decompressobj(window_bits)
+        while not inflater.eof:
+            if not (piece := payload[position : position + _INFLATION_STEP]):
+                raise zlib.error("The stream is cut off")
+            content += inflater.decompress(piece)
+            position += len(piece) - len(inflater.unused_data)
+            if len(content) > MAX_RECORD_BYTES:
+                raise DamagedRecord("too_large")
+    return bytes(content)
+
+
 def _without_chunking(body: bytes) -> bytes:
     """Some crawlers undo the chunking but keep its header; such a body is left as it is."""
     chunks, position = [], 0

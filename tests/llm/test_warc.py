@@ -3,14 +3,18 @@
 import gzip
 import hashlib
 import json
+import zlib
 from base64 import b32encode
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartcast.llm import warc
 from cartcast.llm.warc import Record
 from cartcast.llm.warc_derivatives import build_derivatives, derive_records
 from cartcast.llm.web_pages import Page
+from cartcast.sources.dataset import table_path
 from tests.builders import frame, rows_of
 from tests.llm.corpus import with_clashes
 
@@ -60,11 +64,18 @@ def test_a_response_gives_linked_records_that_keep_its_headers_and_digests(spark
 
 def test_codings_are_undone_and_damage_is_named(spark):
     chunked, packed = "Transfer-Encoding: chunked", "Content-Encoding: gzip"
+    sent = b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     texts = {
-        response("chunks", b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", chunked): "abc",
+        response("chunks", sent, chunked): "abc",
         response("gzip", gzip.compress(PAGE), packed): TEXT,
         response("latin", b"<meta charset=latin-1>\xe9"): "é",
         response("plain", b"<p>\xff", "Content-Type: text/plain; charset=nonsense"): "<p>\ufffd",
+        response("members", gzip.compress(b"a") + gzip.compress(b"b") + b"\0", packed): "ab",
+        response("bare", zlib.compress(PAGE, wbits=-15), "Content-Encoding: deflate"): TEXT,
+        response("as sent", sent, chunked, **{"Payload-Digest": sha1(sent)}): "abc",
+        response("joined", sent, chunked, **{"Payload-Digest": sha1(b"abc")}): "abc",
+        response("xhtml", b'<script src="a.js"/><svg><title/></svg><p>seen'): "seen",
+        response("huge reference", b"<a href='&#%s'>&#%s;" % (2 * (b"7" * 5_000,))): "\ufffd",
         response("empty", b""): "",
         response("long", b"<p>word" * 100_000): "\n".join(["word"] * 100_000),
     }
@@ -72,6 +83,9 @@ def test_codings_are_undone_and_damage_is_named(spark):
         response("image", b"\x89PNG", "Content-Type: image/png"): None,
         response("cut")[:-20]: "truncated",
         response("altered", **{"Block-Digest": sha1(b"")}): "digest_mismatch",
+        response("forged", **{"Payload-Digest": sha1(b"")}): "digest_mismatch",
+        response("cut gzip", gzip.compress(PAGE)[:-9], packed): "bad_compression",
+        response("bomb", 300 * gzip.compress(bytes(2**20)), packed): "too_large",
         response("bad gzip", b"plain", packed): "bad_compression",
         response("bad chunks", b"9\r\nab", chunked): "bad_chunking",
         warc.record_bytes([("WARC-Type", "response")], b"hello"): "not_http",
@@ -121,3 +135,33 @@ def test_a_line_break_cannot_add_a_header():
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", "<a href='", "<a = "])
 def test_unclosed_markup_is_scanned_once(opening):
     assert Page.parse("seen" + opening * 100_000).text == "seen"
+
+
+class VisibleText(HTMLParser):
+    """The lines of a page whose only inline elements are links and bold type."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.lines, self._is_hidden = [""], False
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.handle_endtag(tag)
+        self._is_hidden = tag in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self.lines += [""] * (tag not in ("a", "b"))
+        self._is_hidden = False
+
+    def handle_data(self, text):
+        self.lines[-1] += "" if self._is_hidden else text
+
+
+def test_the_text_of_a_whole_crawl_equals_that_of_the_standard_parser(spark, medium_data):
+    pages = pq.read_table(table_path(medium_data, "pages"))["html"].fill_null("").to_pylist()
+    rows = derive(spark, [response(number, page.encode()) for number, page in enumerate(pages)])
+    converted = [Record.parse(x["record"]).block for x in rows if x["record_type"] == "conversion"]
+    for block, page in zip(converted, pages, strict=True):
+        lines = (" ".join(line.split()) for line in VisibleText(page).lines)
+        assert block.decode() == "\n".join(filter(None, lines))
