@@ -1,12 +1,12 @@
 """A linear-chain conditional random field with two labels (Lafferty et al., 2001).
 
-A labelling scores the weights of the features at its positive places, plus a weight for each pair of
-neighbouring labels, which depends on the kind of edge between them. A chain starts after an unseen
+A labelling scores the weights of the features at its positive places, plus a weight for each pair
+of neighbouring labels, which depends on the kind of edge between them. Chains start after an unseen
 negative place. Weights maximise the penalised likelihood; Viterbi finds the best labelling.
 """
 
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 from math import fsum, inf
@@ -29,7 +29,7 @@ class Chain(NamedTuple):
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """``transitions`` is indexed by the kind of edge, the label before it and the label after it."""
+    """``transitions`` is indexed by the kind of edge, the label before it and the one after."""
 
     weights: Mapping[str, float]
     transitions: Sequence[Sequence[Sequence[float]]]
@@ -78,7 +78,8 @@ class Likelihood:
         """The loss and its gradient. Forward and backward passes take all chains in step."""
         transitions = weights[len(self.names) :].reshape(-1, 2, 2)
         scores = transitions[self._edges]
-        scores[:, :, 1] += np.bincount(self._place_of, weights[self._features], len(scores))[:, None]
+        own = np.bincount(self._place_of, weights[self._features], len(scores))
+        scores[:, :, 1] += own[:, None]
         before, after = np.tile([0, -inf], (len(scores), 1)), np.zeros((len(scores), 2))
         for now in self._steps[1:]:
             ways = before[now - 1, :, None] + scores[now - 1]
@@ -89,7 +90,8 @@ class Likelihood:
 
         joint = before[:, :, None] + scores + after[:, None, :]
         log_totals = np.logaddexp(*joint[self._is_first, 0].T)
-        excess = np.exp(joint - log_totals[self._is_first.cumsum() - 1, None, None]) - self._observed
+        expected = np.exp(joint - log_totals[self._is_first.cumsum() - 1, None, None])
+        excess = expected - self._observed
         positive = excess[:, 0, 1] + excess[:, 1, 1]
         by_feature = np.bincount(self._features, positive[self._place_of], len(self.names))
         by_edge = [np.bincount(self._edges, x, len(transitions)) for x in excess.reshape(-1, 4).T]
@@ -106,7 +108,7 @@ def fit_crf(
     return likelihood.model(_minimum(likelihood, np.zeros(likelihood.size)))
 
 
-def _minimum(convex: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+def _minimum(convex: Likelihood, at: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with backtracking, until a step gains next to nothing."""
     (value, gradient), history = convex(at), deque(maxlen=_REMEMBERED_STEPS)
     while gradient.any():

@@ -65,7 +65,7 @@ def find_collocations(
 
 
 def _not_absorbed(candidates: DataFrame, percent: int) -> DataFrame:
-    """Counts only fall as a phrase grows, so its most frequent extension is one of a single word."""
+    """Counts only fall as a phrase grows, so its most frequent extension adds a single word."""
     shortened = "explode(transform(array(less, -less), n -> substring_index(phrase, ' ', n)))"
     extensions = (
         candidates.where("n_words > 2")

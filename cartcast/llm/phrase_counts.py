@@ -76,7 +76,7 @@ def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> D
 
 
 class _Phrases:
-    """The phrases that a block owns, all of one length: at first none, then one more word each time.
+    """The phrases that a block owns, all of one length: no word at first, then one more each time.
 
     A phrase has its ``hashes``, its chunk's frequency as its ``weights``, and ``codes`` that a
     caller may use; they start as the number of its language.
@@ -186,14 +186,16 @@ def _count(max_words: int, shards: int, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         for packed, replies in zip(batch["chunks"], batch["heavy"]):
             heavy = [
-                (reply["shard"] << _CELL_BITS) + _restored(reply["cells"], reply["entries"]).cumsum()
-                for reply in replies.as_py()
+                (shard << _CELL_BITS) + _restored(cells, entries).cumsum()
+                for shard, entries, cells in map(dict.values, replies.as_py())
             ]
             phrases = _Phrases(packed.as_buffer())
             yield from _spelt_out(phrases, pa.array(np.concatenate(heavy)), max_words, shards)
 
 
-def _spelt_out(phrases: _Phrases, heavy: pa.Array, max_words: int, shards: int) -> Iterator[Columns]:
+def _spelt_out(
+    phrases: _Phrases, heavy: pa.Array, max_words: int, shards: int
+) -> Iterator[Columns]:
     """Count the phrases whose every beginning has a heavy cell, as any frequent one's has.
 
     Equal phrases share a code, which comes from the code of their beginning and their last word.

@@ -142,7 +142,9 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (values[start:end] for start, end in pairwise(cuts))
 
 
-def rebatched(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def rebatched(
+    batches: Iterable[pa.RecordBatch], column: str, size: int
+) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose values of ``column`` fill about ``size`` bytes."""
     parts, filled = [], 0
     for batch in batches:

@@ -82,7 +82,8 @@ def test_no_bound_is_below_a_score_in_its_ball_and_radii_tighten_them():
         while waiting:
             ball, outer = waiting.pop()
             narrowed = ball.narrowed(outer)
-            for child, bound in zip(ball.children, ball.children and ball.bounds(narrowed).tolist()):
+            bounds = ball.bounds(narrowed).tolist() if ball.children else []
+            for child, bound in zip(ball.children, bounds):
                 assert bound >= int((chosen[child.keys] @ query.weights).max())
                 tighter += bound < chosen[child.keys].max(axis=0) @ query.weights
                 waiting.append((child, narrowed))

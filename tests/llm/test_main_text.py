@@ -97,7 +97,8 @@ def test_a_title_that_the_menu_repeats_is_labelled_only_at_the_article():
 def model(spark):
     pages = [(n, None, f"<article><p>{prose('north', 90, n)}</article>") for n in range(20)]
     odd = [(None, None, None), (30, "u", ""), pages[0], (31, "u", "<p>no article")]
-    return fit_extractor(label_by_markup(with_clashes(frame(spark, pages + odd, PAGES), "text key")))
+    crawl = with_clashes(frame(spark, pages + odd, PAGES), "text key")
+    return fit_extractor(label_by_markup(crawl))
 
 
 LAYOUTS = {
@@ -132,8 +133,11 @@ def test_held_out_layouts_in_another_language(model):
     assert np.mean(right) > 0.97
 
 
+SCRAPS = [*"< > </ <p> </p> <b> </b> </a> <li> <svg> x &".split(), "<a href>"]
+
+
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <b> </b> <a\thref> </a> <li> <svg> x &".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_some_of_its_blocks_in_order(model, pieces):
     blocks = iter(block.text for block in Dom.parse("".join(pieces)).blocks)
     assert all(line in blocks for line in main_text("".join(pieces), model).splitlines())
