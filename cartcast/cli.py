@@ -48,6 +48,7 @@ from cartcast.sources.models import load_model, saved_model
 from cartcast.sources.store import Replace, Store
 from cartcast.sources.topics import (
     BATCH_BYTES_SETTING,
+    DEFAULT_BATCH_MESSAGES,
     FileTopic,
     KafkaTopic,
     Topic,
@@ -88,7 +89,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "start": {"default": "earliest", "choices": ["earliest", "latest"]},
     "interval": {"default": None, "help": "keep running, e.g. '10 seconds'; else catch up and end"},
     "batch-bytes": {"default": None, "type": int, "help": "the most that a batch of files holds"},
-    "batch-messages": {"default": KafkaTopic.messages_per_batch, "type": int, "help": "for Kafka"},
+    "batch-messages": {"default": DEFAULT_BATCH_MESSAGES, "type": int, "help": "the most at once"},
+    "producer": {"default": event_log.LOG_PRODUCER, "help": "who numbered the log's events"},
     "threshold": {"default": DEFAULT_THRESHOLD, "type": float, "help": "the least score of a yes"},
     "documents": {"help": "a candidate index as JSON: a file or a folder"},
     "clock": {"default": None, "type": datetime.fromisoformat, "help": "instead of the present"},
@@ -141,10 +143,8 @@ class _Call(argparse.Namespace):
         return load_model(trees, self.model_name)
 
     def messages(self) -> Topic:
-        chosen = (self.topic, self.partition, self.start)
-        if self.kafka:
-            return KafkaTopic(self.kafka, *chosen, self.batch_messages)
-        return FileTopic(*chosen)
+        chosen = (self.topic, self.partition, self.start, self.batch_messages)
+        return KafkaTopic(self.kafka, *chosen) if self.kafka else FileTopic(*chosen)
 
     def follow(self, start: Callable[..., StreamingQuery]) -> Store:
         await_all(start(output=self.output, interval=self.interval))
@@ -184,10 +184,17 @@ def _append(call: _Call) -> Store:
     return event_log.append_delivery(call.lines(), call.output)
 
 
-@_command("publish", f"log {_TOPIC} output clock")
+@_command("publish", f"log {_TOPIC} output clock producer")
 def _publish(call: _Call) -> Store:
-    """Replay the event log to the topic, setting invalid events aside."""
-    return event_log.publish_log(call.events(), call.messages(), call.output, call.now())
+    """Send the log's events that the topic lacks, setting invalid ones aside."""
+    topic = call.messages()
+    return event_log.publish_log(call.events(), topic, call.output, call.now(), call.producer)
+
+
+@_command("publish-files", f"csv {_TOPIC} output clock")
+def _publish_files(call: _Call) -> Store:
+    """Send the events of CSV files that the topic lacks, each file as a producer of its own."""
+    return event_log.publish_delivery(call.lines(), call.messages(), call.output, call.now())
 
 
 @_command("training-set", "log output", ExampleSettings)
@@ -347,8 +354,8 @@ def _dashboard(call: _Call) -> Store:
 @_command("live-state", f"{_TOPIC} service interval")
 def _live_state(call: _Call) -> Store:
     """Consume the topic into the service's live state."""
-    state, landing = ServingStores.under(call.service).live_state, f"{call.service}/landing"
-    await_all(*start_live_state(call.spark, call.messages(), state, landing, call.interval))
+    state = ServingStores.under(call.service).live_state
+    await_all(start_live_state(call.spark, call.messages(), state, call.interval))
     return call.store(state)
 
 

@@ -51,6 +51,12 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
     return chosen
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether a SQL expression is one of some 64-bit numbers, which are sent in one piece."""
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,8 +15,8 @@ from cartcast.schemas import ENTITY_KEYS, PAIR
 # For each kind of entity, a table with its id columns, ``event_count`` and ``last_event_ts``.
 EntityTables = dict[str, DataFrame]
 
-# Tables that hold all kinds are looked up by the first id in a key: the user's, or the item's.
-KEYED_STATE_ORDER = ("try_cast(split_part(entity_key, ':', 2) AS bigint)", "entity_key")
+# How the ``live_totals`` of several batches combine, in any order.
+LIVE_TOTALS = {"event_count": "sum", "last_arrival": "max", "max_event_ts": "max"}
 
 
 def snapshots(events: DataFrame) -> EntityTables:
@@ -36,7 +36,7 @@ def snapshots_of_pairs(pairs: DataFrame) -> EntityTables:
 
 
 def live_state(arrivals: DataFrame) -> DataFrame:
-    """One row per entity of the decoded messages, as a single aggregation that a stream can run.
+    """One row per entity of the decoded messages, from a single aggregation.
 
     ``last_event_ts`` is the event time of the last message to arrive, so a late message moves it
     backwards; ``max_event_ts`` is the greatest event time.
@@ -62,6 +62,15 @@ def live_state(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def live_totals(arrivals: DataFrame) -> dict[str, DataFrame]:
+    """For each kind of entity, what some decoded messages add to its ``LIVE_TOTALS``."""
+    single = arrivals.selectExpr(
+        *PAIR, "1L AS event_count", f"{LAST_ARRIVAL} AS last_arrival", "event_ts AS max_event_ts"
+    )
+    totals = [F.expr(f"{function}({name}) AS {name}") for name, function in LIVE_TOTALS.items()]
+    return {kind: single.groupBy(*keys).agg(*totals) for kind, keys in ENTITY_KEYS.items()}
+
+
 def by_kind(state: DataFrame) -> EntityTables:
     """Split a table that has ``kind``, ``user_id`` and ``item_id`` into one per kind."""
     return {

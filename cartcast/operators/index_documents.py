@@ -18,7 +18,8 @@ from cartcast.operators.retrieval import (
     candidate_pool,
     pool_limit,
 )
-from cartcast.operators.skew import on_all_cores
+from cartcast.operators.skew import Lookup, on_all_cores, with_file_lookup
+from cartcast.scratch import materialize
 
 FORMAT_VERSION = 1
 
@@ -29,6 +30,13 @@ _SHARED_FIELDS = (
 _USERS_AS_LIST = "array<struct<user_id bigint, item_ids array<bigint>>>"
 _USERS_AS_OBJECT = "map<string, array<bigint>>"
 
+# What a document says for all its users, and what stands in if it does not.
+_SETTINGS = {
+    "popular_items": "NULL",
+    "pool_multiplier": IndexSettings.pool_multiplier,
+    "min_pool_size": IndexSettings.min_pool_size,
+}
+
 
 def encode_index(index: CandidateIndex, documents: int) -> DataFrame:
     """The index as ``doc_text`` rows, its users dealt out over up to ``documents`` of them."""
@@ -52,29 +60,44 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     A null field counts as absent. A field that is repeated must have the right shape every time.
     """
+    return _judged(with_content(documents.select("doc_id", "doc_text")))
+
+
+def with_content(documents: DataFrame) -> DataFrame:
+    """Replace ``doc_text`` by the struct ``doc`` of the fields that it has; null if it is unfit."""
     text = F.col("doc_text")
     one_object = F.isnotnull(parse_json_object(text))
     content = F.coalesce(_parse(text, _USERS_AS_LIST), _parse(text, _USERS_AS_OBJECT))
-    parsed = on_all_cores(documents).select(
-        "doc_id", evaluated_once(doc=F.when(one_object, content))
+    lacks_an_id = """exists(parsed.popular_items, item -> item IS NULL)
+                     OR exists(parsed.users, u -> u.user_id IS NULL OR u.item_ids IS NULL
+                                                  OR exists(u.item_ids, item -> item IS NULL))"""
+    others = documents.drop("doc_text").columns
+    return (
+        on_all_cores(documents)
+        .select(*others, evaluated_once(parsed=F.when(one_object, content)))
+        .select(*others, evaluated_once(doc=F.expr(f"if({lacks_an_id}, NULL, parsed)")))
     )
 
-    lacks_an_id = F.expr(
-        """exists(doc.popular_items, item -> item IS NULL)
-           OR exists(doc.users, u -> u.user_id IS NULL OR u.item_ids IS NULL
-                                     OR exists(u.item_ids, item -> item IS NULL))"""
-    )
-    error = first_true(
-        {
-            "bad_json": F.isnull("doc") | lacks_an_id,
-            "bad_version": F.expr(f"NOT doc.version <=> {FORMAT_VERSION}"),
-            "no_users": F.isnull("doc.users"),
-            "no_popular_items": F.expr("coalesce(array_size(doc.popular_items), 0) = 0"),
-        }
-    )
-    fields = ("users", "popular_items", "pool_multiplier", "min_pool_size")
-    return parsed.select("*", evaluated_once(error=error)).selectExpr(
-        "doc_id", "error", *(f"if(error IS NULL, doc.{name}, NULL) AS {name}" for name in fields)
+
+def joined_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge documents that were read in parts, given each part ``with_content``.
+
+    Returns what ``parse_documents`` would, but for the users, who may be too many for one row. They
+    come second, as rows for ``listed_users``. Of a repeated field the last counts.
+    """
+
+    def last(value: str) -> str:
+        return f"max_by({value}, nvl2({value}, part, NULL))"
+
+    fields = [f"{last(f'doc.{name}')} AS {name}" for name in ("version", *_SETTINGS)]
+    fields.append(f"{last('slice(doc.users, 1, 0)')} AS users")
+    whole = f"if(count_if(doc IS NULL) = 0, struct({', '.join(fields)}), NULL) AS doc"
+    listing = parts.where("doc.users IS NOT NULL")
+    restarts = listing.where("NOT continues").groupBy("doc_id").agg(F.max("part").alias("restart"))
+    users = with_file_lookup(listing, Lookup(materialize(restarts), ("doc_id",)))
+    return (
+        _judged(parts.groupBy("doc_id").agg(F.expr(whole))),
+        users.where("part >= restart").selectExpr("part AS doc_id", "doc.users"),
     )
 
 
@@ -112,6 +135,22 @@ def document_pools(parsed: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     )
 
 
+def _judged(contents: DataFrame) -> DataFrame:
+    error = first_true(
+        {
+            "bad_json": F.isnull("doc"),
+            "bad_version": F.expr(f"NOT doc.version <=> {FORMAT_VERSION}"),
+            "no_users": F.isnull("doc.users"),
+            "no_popular_items": F.expr("coalesce(array_size(doc.popular_items), 0) = 0"),
+        }
+    )
+    values = (
+        f"if(error IS NULL, coalesce(doc.{name}, {default}), NULL) AS {name}"
+        for name, default in {"users": "NULL", **_SETTINGS}.items()
+    )
+    return contents.withColumn("error", error).selectExpr("doc_id", "error", *values)
+
+
 def _parse(text: Column, users_type: str) -> Column:
     """The document read in one layout, in a form common to both; null if it does not fit."""
     schema = f"{_SHARED_FIELDS}, user_recent_items {users_type}, _misfit string"
@@ -124,14 +163,12 @@ def _parse(text: Column, users_type: str) -> Column:
         users = doc.user_recent_items
         if users_type == _USERS_AS_OBJECT:
             users = F.transform(F.map_entries(users), as_record)
-        multiplier = F.coalesce(doc.candidate_pool_multiplier, F.lit(IndexSettings.pool_multiplier))
-        min_size = F.coalesce(doc.min_candidate_pool_size, F.lit(IndexSettings.min_pool_size))
         content = F.struct(
             doc.artifact_version.alias("version"),
             users.alias("users"),
             doc.popular_items.alias("popular_items"),
-            multiplier.alias("pool_multiplier"),
-            min_size.alias("min_pool_size"),
+            doc.candidate_pool_multiplier.alias("pool_multiplier"),
+            doc.min_candidate_pool_size.alias("min_pool_size"),
         )
         return F.when(doc["_misfit"].isNull(), content)
 

@@ -17,7 +17,7 @@ from cartcast.schemas import MESSAGE_ID, PAIR
 REQUIRED_FIELDS = ("user_id", "item_id", "event_type", "event_ts")
 FIELDS = (*REQUIRED_FIELDS, "session_id")
 
-# A message exactly as ``encode_events`` writes it, with no escapes and no id near 64 bits.
+# A message exactly as ``message_text`` writes it, with no escapes and no id near 64 bits.
 _ID, _PLAIN_STRING = r"(?:0|[1-9]\d{0,17})", r'"[^"\\\x00-\x1f]*+"'
 _COMPACT_MESSAGE = (
     rf'^\{{"user_id":{_ID},"item_id":{_ID},"event_type":{_PLAIN_STRING},'
@@ -66,12 +66,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return accepted_events(judge_messages(messages))
 
 
-def encode_events(log: DataFrame, clock: datetime) -> DataFrame:
-    """Add ``error`` and, for valid events, the text of ``msg_key`` and ``msg_value``.
+def sending_error(clock: datetime) -> Column:
+    """Why an event cannot be sent, or null. One without a time can: it gets that of ``clock``."""
+    return _value_error(_sent_time(clock))
 
-    An event without a time is sent with ``clock``, in whole seconds.
-    """
-    time = F.coalesce("event_ts", instant(clock.replace(microsecond=0)))
+
+def message_text(clock: datetime) -> Column:
+    """A valid event as compact JSON. One without a time gets ``clock``, in whole seconds."""
+    time = _sent_time(clock)
     payload = F.struct(
         *PAIR, "event_type", time.alias("event_ts"), F.lit(None).cast("string").alias("session_id")
     )
@@ -80,16 +82,13 @@ def encode_events(log: DataFrame, clock: datetime) -> DataFrame:
         options = {"timestampFormat": time_format, "timeZone": "UTC", "ignoreNullFields": "false"}
         return F.to_json(payload, options)
 
-    value = F.when(
+    return F.when(
         F.unix_micros(time) % MICROS_PER_SECOND == 0, as_json("yyyy-MM-dd'T'HH:mm:ss'Z'")
     ).otherwise(as_json("yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
-    valid = F.isnull("error")
-    return log.withColumn("error", _value_error(time)).withColumns(
-        {
-            "msg_key": F.when(valid, F.col("user_id").cast("string")),
-            "msg_value": F.when(valid, value),
-        }
-    )
+
+
+def _sent_time(clock: datetime) -> Column:
+    return F.coalesce("event_ts", instant(clock.replace(microsecond=0)))
 
 
 @cache

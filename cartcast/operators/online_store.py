@@ -15,6 +15,9 @@ from cartcast.scratch import materialize
 
 STORE_COLUMNS = ("entity_key", "event_count", "last_event_ts", "event_timestamp")
 
+# The kind of the keys that no id would spell, like ``user:007``. Serving never asks for them.
+UNKNOWN_KIND = "unknown"
+
 
 def decode_store(exported: DataFrame) -> DataFrame:
     """Type a store export, whose ``last_event_text`` mixes epoch numbers and ISO text."""
@@ -32,21 +35,28 @@ def values_at(store: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def entity_tables(store: DataFrame) -> EntityTables:
-    """The store by numeric ids. Keys that no id would spell, like ``user:007``, are left out."""
-    tables = {}
+def split_by_kind(store: DataFrame) -> dict[str, DataFrame]:
+    """The store's rows for each kind of entity, with their ids, and those of ``UNKNOWN_KIND``."""
+    tables, rest = {}, store
     for kind, keys in ENTITY_KEYS.items():
         ids = {
             key: F.expr(f"try_cast(split_part(entity_key, ':', {part}) AS bigint)")
             for part, key in enumerate(keys, start=2)
         }
-        tables[kind] = (
-            store.where(F.col("entity_key").startswith(f"{kind}:"))
-            .withColumns(ids)
-            .where(F.col("entity_key") == entity_key(kind))
-            .select(*keys, "event_count", "last_event_ts")
-        )
-    return tables
+        is_spelt = F.coalesce(F.col("entity_key") == entity_key(kind), F.lit(False))
+        likely = store.where(F.col("entity_key").startswith(f"{kind}:"))
+        tables[kind] = likely.withColumns(ids).where(is_spelt)
+        rest = rest.withColumns(ids).where(~is_spelt).drop(*keys)
+    return tables | {UNKNOWN_KIND: rest}
+
+
+def entity_tables(store: DataFrame) -> EntityTables:
+    """The store by numeric ids, without the keys of ``UNKNOWN_KIND``."""
+    tables = split_by_kind(store)
+    return {
+        kind: tables[kind].select(*keys, "event_count", "last_event_ts")
+        for kind, keys in ENTITY_KEYS.items()
+    }
 
 
 def store_rows(snapshots: EntityTables) -> DataFrame:

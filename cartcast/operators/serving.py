@@ -123,12 +123,16 @@ def recommend(
     index: CandidateIndex | None,
     sources: FeatureSources,
     threshold: float = DEFAULT_THRESHOLD,
+    popular_state: FeatureSources | None = None,
 ) -> Recommendations:
     """Answer each recommendation request with its ``top_k`` likeliest candidates.
 
     A candidate whose features cannot be resolved fails its whole request. Candidates far outnumber
     requests and are never shuffled: the state that a request needs is gathered into its one row,
     which is then exploded, scored and ranked where it lies.
+
+    A caller that already has the popular items' state gives it as ``popular_state``, and may then
+    leave those items out of ``sources``.
     """
     # Every pool repeats the popular items, so their state is broadcast instead of looked up.
     popular = literal(index.popular if index else [], "array<bigint>")
@@ -137,7 +141,9 @@ def recommend(
     listed = materialize(with_candidate_lists(requests, index, *by_user))
     failed = listed.where("error IS NOT NULL").select("request_id", "error")
     valid = spread(listed.where("error IS NULL"), "request_id")
-    candidates = sources.choose(_candidates_with_state(valid, by_pair, by_item, popular))
+    of_popular = (popular_state or sources).lookups(["item"])
+    shared = [_of_items(lookup.table, popular) for lookup in of_popular]
+    candidates = sources.choose(_candidates_with_state(valid, by_pair + by_item, shared, popular))
 
     described = [name for name in RANKED_COLUMNS if name in candidates.columns]
     offered = candidates.select(*described, "top_k", "candidate_pos", *FEATURES)
@@ -168,15 +174,15 @@ def _popular_items_met(by_pair: Sequence[Lookup], popular: Column) -> list[Looku
 
 
 def _candidates_with_state(
-    listed: DataFrame, by_pair: Sequence[Lookup], by_item: Sequence[Lookup], popular: Column
+    listed: DataFrame, lookups: Sequence[Lookup], of_popular: Sequence[DataFrame], popular: Column
 ) -> DataFrame:
     """``explode_candidates``, with the columns that the lookups would add to each candidate."""
-    if not by_pair:
+    if not lookups:
         return explode_candidates(listed)
     met = F.coalesce(F.array_intersect("met", "item_ids"), F.array())
     personal = F.concat(F.array_except("item_ids", popular), met)
     probes = listed.select("request_id", "user_id", F.explode(personal).alias("item_id"))
-    found = with_lookups(probes, *by_pair, *by_item)
+    found = with_lookups(probes, *lookups)
     state = [name for name in found.columns if name not in probes.columns]
     entries = F.collect_list(F.struct("item_id", F.struct(*state)))
     gathered = found.groupBy("request_id").agg(F.map_from_entries(entries).alias("personal"))
@@ -184,8 +190,7 @@ def _candidates_with_state(
     whole = listed.drop("met").join(gathered, "request_id", "left")
     candidates = explode_candidates(whole).withColumn("own", F.expr("personal[item_id]"))
     values = {name: F.col("own")[name] for name in state}
-    for lookup in by_item:
-        shared = _of_items(lookup.table, popular)
+    for shared in of_popular:
         candidates = candidates.join(F.broadcast(shared), "item_id", "left")
         values |= {name: F.coalesce(values[name], name) for name in shared.drop("item_id").columns}
     return candidates.withColumns(values)

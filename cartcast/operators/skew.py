@@ -16,7 +16,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import ColumnOrName, literal
+from cartcast.functions.columns import ColumnOrName, is_among, literal
 from cartcast.session import shuffle_partitions
 
 # No key is cut into slices smaller than this.
@@ -180,7 +180,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by their input, which is far too few for such a step.
     """
     spark = rows.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _TINY_BYTES)
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _TINY_BYTES)
     return rows.repartition(min(useful, shuffle_partitions(spark)), *keys)
 
 
@@ -195,6 +195,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's own estimate, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @dataclass(frozen=True)
 class _Sample:
     """For some random rows: the hash of each set of keys, and the row's place in the order.
@@ -213,7 +218,7 @@ class _Sample:
     ) -> "_Sample":
         spark = rows.sparkSession
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        worth_counting = key_sets and _estimated_bytes(rows) >= 2 * smallest * _MIN_BYTES_PER_ROW
+        worth_counting = key_sets and estimated_bytes(rows) >= 2 * smallest * _MIN_BYTES_PER_ROW
         total = rows.count() if worth_counting else 0
         wanted = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
         slices = min(total // smallest, wanted)
@@ -251,7 +256,7 @@ def _place(rows: DataFrame, order: Sequence[str]) -> list[str]:
 
 
 def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    return F.expr(f"{_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+    return is_among(_hash(keys), hashes)
 
 
 def _slice_count(keys: Sequence[str], slices: dict[int, int]) -> Column:
@@ -331,11 +336,6 @@ def _merged(total: Running, within: str, carry: str) -> str:
     return f"{_MERGE_WITH_CARRY[total.function].format(within, carry)} AS {total.name}"
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's own estimate, which costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` read, which unlike the estimate no join inflates."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -344,4 +344,4 @@ def _input_bytes(rows: DataFrame) -> int:
 
 def _under_broadcast_threshold(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

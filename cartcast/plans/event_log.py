@@ -1,4 +1,4 @@
-"""Jobs that load CSV deliveries into the stored event log, and replay the log to the topic."""
+"""Jobs that load CSV deliveries into the stored event log, and send events to the topic."""
 
 import logging
 from dataclasses import dataclass
@@ -11,8 +11,14 @@ from cartcast.errors import InputError
 from cartcast.functions.columns import union_all
 from cartcast.functions.times import utc_date
 from cartcast.operators.events import usable_events
-from cartcast.operators.ingest import EVENT_COLUMNS, FILE_REPORT, check_files, clean_events
-from cartcast.operators.messages import encode_events
+from cartcast.operators.ingest import (
+    EVENT_COLUMNS,
+    FILE_REPORT,
+    check_files,
+    clean_events,
+    parse_lines,
+)
+from cartcast.operators.messages import REQUIRED_FIELDS, message_text, sending_error
 from cartcast.schemas import LOG_ORDER
 from cartcast.scratch import materialize
 from cartcast.sources.store import Append, Change, Replace, Store
@@ -20,6 +26,8 @@ from cartcast.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
+LOG_PRODUCER = "log"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -104,12 +112,36 @@ def reconcile_append(log: Store) -> DataFrame:
     )
 
 
-def publish_log(log: DataFrame, topic: Topic, rejects: str, clock: datetime) -> Store:
-    """Send the valid events to the topic; set the others aside (table ``rejected``)."""
-    encoded = encode_events(log, clock)
-    topic.publish(encoded.where("error IS NULL"))
-    invalid = encoded.where("error IS NOT NULL").select(*log.columns, "error")
-    return Store.open(log.sparkSession, rejects).commit(Replace("rejected", invalid))
+def publish_log(
+    log: DataFrame, topic: Topic, rejects: str, clock: datetime, producer: str = LOG_PRODUCER
+) -> Store:
+    """Offer the log's events to the topic as those of one producer, numbered by ``event_seq``."""
+    origin = {"producer": F.lit(producer), "producer_seq": F.col("event_seq")}
+    return publish(log.withColumns(origin), topic, rejects, clock)
+
+
+def publish_delivery(lines: DataFrame, topic: Topic, rejects: str, clock: datetime) -> Store:
+    """Offer a delivery's clean events to the topic. Each file is a producer, called ``file:`` and
+    its name, and numbers its events by their lines."""
+    events = parse_lines(lines, check_delivery(lines)).where("error IS NULL")
+    origin = ("'file:' || file_name AS producer", "line_no AS producer_seq")
+    return publish(materialize(events.selectExpr(*origin, *REQUIRED_FIELDS)), topic, rejects, clock)
+
+
+def publish(events: DataFrame, topic: Topic, rejects: str, clock: datetime) -> Store:
+    """Send the valid ``events``, keyed by user, that their ``producer`` has not sent before.
+
+    The store at ``rejects`` gets the invalid ones with a reason (table ``rejected``), and notes how
+    many were ``sent``. An event without a ``producer_seq`` is invalid: no rerun could recognise it.
+    """
+    unnumbered = F.when(F.isnull("producer") | F.isnull("producer_seq"), "no_origin")
+    judged = events.withColumn("error", F.coalesce(sending_error(clock), unnumbered))
+    offer = judged.where("error IS NULL").selectExpr(
+        "producer", "bigint(producer_seq)", "string(user_id) AS msg_key", *REQUIRED_FIELDS
+    )
+    sent = topic.publish(offer, message_text(clock))
+    invalid = Replace("rejected", judged.where("error IS NOT NULL"))
+    return Store.open(events.sparkSession, rejects).commit(invalid, sent=sent)
 
 
 def _rows_per_day(events: DataFrame, name: str) -> DataFrame:

@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.columns import union_all
 from cartcast.functions.times import instant, zoned
 from cartcast.operators import online_store
 from cartcast.operators.entities import (
-    KEYED_STATE_ORDER,
     EntityTables,
     by_kind,
     merged_state,
@@ -19,7 +19,7 @@ from cartcast.operators.events import usable_events
 from cartcast.plans.event_log import Delivery
 from cartcast.schemas import ENTITY_KEYS, PAIR
 from cartcast.scratch import materialize
-from cartcast.sources.key_ranges import Keys
+from cartcast.sources.buckets import Keys
 from cartcast.sources.store import Replace, Store, Upsert
 
 # How far back the first load of an online store looks.
@@ -27,7 +27,8 @@ FIRST_LOAD_REACH = timedelta(days=3_650)
 
 
 def build_snapshots(log: DataFrame, output: str) -> Store:
-    """Replace the tables ``user``, ``item`` and ``user_item``, each ordered by its ids.
+    """Replace the tables ``user``, ``item`` and ``user_item``. Each is partitioned for lookups,
+    and ordered by its ids within every file.
 
     Files that were merged in earlier stay on record as loaded; the log should hold them by now.
     """
@@ -36,20 +37,31 @@ def build_snapshots(log: DataFrame, output: str) -> Store:
     return Store.open(log.sparkSession, output).commit(*ordered).logged(*tables)
 
 
-def read_snapshots(store: Store, *wanted: Keys) -> EntityTables:
-    """The tables that ``build_snapshots`` wrote, with all later merges.
+def read_entities(
+    store: Store, users: Keys | None, items: Keys | None, *columns: str
+) -> EntityTables:
+    """The ids and some SQL ``columns`` of a store that has a table for each kind of entity.
 
-    ``wanted`` is nothing, or the users and then the items whose rows are needed.
+    Of other ``users`` and their pairs, and of other ``items``, the rows may be left out.
     """
-    users, items = wanted[:1], wanted[1:]
-    return {kind: store.read(kind, *(items if kind == "item" else users)) for kind in ENTITY_KEYS}
+    wanted = dict(zip(PAIR, (users, items)))
+    return {
+        kind: store.read(kind, wanted[keys[0]]).selectExpr(*keys, *columns)
+        for kind, keys in ENTITY_KEYS.items()
+    }
 
 
-def serving_snapshots(store: Store, *wanted: Keys) -> EntityTables:
+def read_snapshots(
+    store: Store, users: Keys | None = None, items: Keys | None = None
+) -> EntityTables:
     """The snapshots in either kind of store that can feed serving: their own, or the online one."""
-    if "features" in store:
-        return online_store.entity_tables(store.read("features", *wanted))
-    return read_snapshots(store, *wanted)
+    return read_entities(store, users, items, "event_count", "last_event_ts")
+
+
+def online_rows(store: Store) -> DataFrame:
+    """All rows of an online store by ``entity_key``, whatever their kind."""
+    kinds = (kind for kind in (*ENTITY_KEYS, online_store.UNKNOWN_KIND) if kind in store)
+    return union_all(store.read(kind).drop(*PAIR) for kind in kinds)
 
 
 def merge_delivery(lines: DataFrame, snapshots_path: str) -> Store:
@@ -69,12 +81,12 @@ def merge_delivery(lines: DataFrame, snapshots_path: str) -> Store:
 
 
 def adopt_online_store(exported: DataFrame, output: str, loaded_until: datetime) -> Store:
-    """Start an online store (table ``features``) from a copy of an export that is that current."""
+    """Start an online store, a table per kind, from a copy of an export that is that current."""
     load = {"action": F.lit("inserted"), "loaded_until": instant(loaded_until)}
-    rows = online_store.decode_store(exported).withColumns(load)
-    return Store.open(exported.sparkSession, output).commit(
-        Replace("features", rows, order=KEYED_STATE_ORDER), loaded_until=loaded_until.isoformat()
-    )
+    tables = online_store.split_by_kind(online_store.decode_store(exported).withColumns(load))
+    copies = (Replace(kind, rows, order=ENTITY_KEYS.get(kind, ())) for kind, rows in tables.items())
+    store = Store.open(exported.sparkSession, output)
+    return store.commit(*copies, loaded_until=loaded_until.isoformat())
 
 
 def load_online_store(snapshot_tables: EntityTables, store: Store, end: datetime) -> Store:
@@ -87,13 +99,12 @@ def load_online_store(snapshot_tables: EntityTables, store: Store, end: datetime
     start = datetime.fromisoformat(previous_end) if previous_end else end - FIRST_LOAD_REACH
     if zoned(end) <= zoned(start):
         return store
-    current = store.read_or_empty("features", online_store.store_rows(snapshot_tables))
-    updates = online_store.store_updates(current, snapshot_tables, start, end)
-    rows = updates.withColumn("loaded_until", instant(end))
-    return store.commit(
-        Upsert("features", rows, ["entity_key"], order=KEYED_STATE_ORDER),
-        loaded_until=end.isoformat(),
-    )
+    nothing = online_store.store_rows(snapshot_tables).where(F.lit(False))
+    current = online_rows(store) if previous_end else nothing
+    updates = materialize(online_store.store_updates(current, snapshot_tables, start, end))
+    tables = online_store.split_by_kind(updates.withColumn("loaded_until", instant(end)))
+    upserts = (Upsert(kind, tables[kind], keys, order=keys) for kind, keys in ENTITY_KEYS.items())
+    return store.commit(*upserts, loaded_until=end.isoformat())
 
 
 def audit_coverage(log: DataFrame, live: EntityTables, features: DataFrame, output: str) -> Store:

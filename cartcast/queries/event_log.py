@@ -9,11 +9,13 @@ from cartcast.operators.ingest import FILE_REPORT, dropped_lines
 from cartcast.operators.messages import judge_messages
 from cartcast.plans import event_log
 from cartcast.queries import inputs
-from cartcast.schemas import MESSAGES
+from cartcast.schemas import MESSAGE_ID
 from cartcast.scratch import scratch_folder
-from cartcast.sources.dataset import read_parquet, read_table
+from cartcast.sources.dataset import read_table
 from cartcast.sources.topics import FileTopic
 
+_MESSAGE_TEXTS = ("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
+
 
 def check_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered CSV file whether its header is usable, before anything is loaded."""
@@ -47,9 +49,23 @@ def publish_events(spark: SparkSession, data_dir: str, clock: datetime = inputs.
     topic = FileTopic(f"{folder}/topic")
     log = read_table(spark, data_dir, "event_log")
     event_log.publish_log(log, topic, f"{folder}/rejects", clock)
-    return read_parquet(spark, topic.path, MESSAGES).selectExpr(
-        "msg_offset AS event_seq", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
-    )
+    return topic.messages(spark).selectExpr("producer_seq AS event_seq", *_MESSAGE_TEXTS)
+
+
+def append_to_live_topic(
+    spark: SparkSession, data_dir: str, clock: datetime = inputs.CLOCK
+) -> DataFrame:
+    """Let the log and every delivered file send their events to a copy of the live topic, and list
+    the messages that it has gained. All offer their events twice, as after a lost reply."""
+    folder = scratch_folder(spark, "producers")
+    topic = FileTopic(f"{folder}/topic", new_partitions=1)
+    read_table(spark, data_dir, "event_messages").write.parquet(topic.path)
+    log, lines = (read_table(spark, data_dir, name) for name in ("event_log", "event_csv_lines"))
+    for _ in range(2):
+        event_log.publish_delivery(lines, topic, f"{folder}/rejected-lines", clock)
+        event_log.publish_log(log, topic, f"{folder}/rejected-events", clock)
+    gained = topic.messages(spark).where("producer IS NOT NULL")
+    return gained.selectExpr("producer", "producer_seq", *MESSAGE_ID, *_MESSAGE_TEXTS)
 
 
 def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def materialize_online_features(
     store = feature_store.adopt_online_store(exported, scratch_folder(spark, "online"), start)
     loaded = feature_store.load_online_store(snapshots(inputs.events(spark, data_dir)), store, end)
     action = F.when(F.col("loaded_until") > instant(start), F.col("action")).otherwise("kept")
-    return loaded.read("features").select(
+    return feature_store.online_rows(loaded).select(
         "entity_key", action.alias("action"), "event_count", "last_event_ts", "event_timestamp"
     )
 

@@ -11,13 +11,13 @@ from cartcast.plans import retrieval as jobs
 from cartcast.queries import inputs
 from cartcast.scratch import scratch_folder
 from cartcast.sources.dataset import read_table
-from cartcast.sources.index_files import documents_path, read_index
+from cartcast.sources.index_files import exported_index
 
 
 def build_candidate_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every user's recent items and the popular items, and read the lists back."""
     log, output = inputs.events(spark, data_dir), scratch_folder(spark, "index")
-    index = read_index(spark, documents_path(jobs.build_candidate_index(log, output)))
+    index = exported_index(jobs.build_candidate_index(log, output))
     popular = {"list_key": "popular", "item_ids": index.popular}
     return index.recent.select(
         entity_key("user").alias("list_key"), F.col("recent_items").alias("item_ids")

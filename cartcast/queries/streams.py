@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.operators.entities import stacked
 from cartcast.operators.serving import RANKED_COLUMNS
 from cartcast.plans.feature_store import build_snapshots
 from cartcast.plans.retrieval import build_candidate_index
@@ -34,7 +35,8 @@ def stream_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's, item's and pair's event count and last event time current."""
     output = scratch_folder(spark, "live-state")
     _consume_events(spark, data_dir, output)
-    return Store.open(spark, output).read("state").drop(*PAIR)
+    state = stacked(live_state.read_live_state(Store.open(spark, output)))
+    return state.select("entity_key", "kind", "event_count", "last_event_ts", "max_event_ts")
 
 
 def stream_scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +120,7 @@ def _landed(spark: SparkSession, data_dir: str) -> Store:
 
 
 def _consume_events(spark: SparkSession, data_dir: str, output: str) -> None:
-    landing = scratch_folder(spark, "landing")
-    await_all(*live_state.start_live_state(spark, _topic(data_dir), output, landing))
+    await_all(live_state.start_live_state(spark, _topic(data_dir), output))
 
 
 def _deploy(spark: SparkSession, data_dir: str, with_index: bool) -> serving.ServingStores:

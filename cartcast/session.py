@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Parquet skips by each value of a list up to this long; of a longer one, only by its range.
+PUSHED_IDS_SETTING, PUSHED_IDS = "spark.sql.parquet.pushdown.inFilterThreshold", 250
+
 # Results do not depend on these settings; speed and the size of streaming state do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Live state never expires, so it must not have to fit on the heap.
+    PUSHED_IDS_SETTING: str(PUSHED_IDS),
+    # Streaming state never expires, so it must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -4,6 +4,7 @@ import json
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern names any file or folder."""
+    return count_matches(spark, pattern) > 0
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a path or glob pattern names."""
     system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or ())
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -38,6 +44,31 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has made in this run, under a name of its own."""
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+
+
+def move_files(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Move each file in ``folder`` to ``prefix`` plus its name. Others may be doing the same."""
+    system, location = locate(spark, folder)
+    for source in [entry.getPath() for entry in system.listStatus(location)]:
+        _, target = locate(spark, prefix + source.getName())
+        try:
+            if not system.rename(source, target):
+                raise OSError(f"Cannot move {source} to {target}")
+        except (OSError, Py4JJavaError):
+            if not system.exists(target):
+                raise
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = locate(spark, path)

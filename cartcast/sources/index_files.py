@@ -11,19 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
-from cartcast.operators.index_documents import encode_index, listed_users, parse_documents
+from cartcast.operators.index_documents import (
+    encode_index,
+    joined_parts,
+    listed_users,
+    parse_documents,
+    with_content,
+)
 from cartcast.operators.retrieval import CandidateIndex, IndexSettings, with_live_touches
 from cartcast.scratch import materialize
 from cartcast.sources import files
-from cartcast.sources.key_ranges import Keys
+from cartcast.sources.buckets import Keys
+from cartcast.sources.json_parts import LARGE_ROW_OPTIONS, read_json_parts
 from cartcast.sources.store import Replace, Store
 
 # Keeps every document small enough to be built and parsed as one value.
 USERS_PER_DOCUMENT = 1_000
 
-# A document that spans lines cannot be split among tasks, so its file's size is checked.
-MAX_WHOLE_FILE_BYTES = 2**28
-
 
 def save_index(store: Store, index: CandidateIndex, gzipped: bool = False) -> Store:
     """Write the index as the store's next version, noting how many users and items it holds."""
@@ -42,7 +46,7 @@ def save_index(store: Store, index: CandidateIndex, gzipped: bool = False) -> St
     )
 
 
-def saved_index(store: Store, *users: Keys) -> CandidateIndex:
+def saved_index(store: Store, users: Keys | None = None) -> CandidateIndex:
     """The index that ``save_index`` committed, with what the live stream has added to its lists.
 
     Both are merged by event time, so a rebuild loses no live event, whether or not its log holds
@@ -50,9 +54,9 @@ def saved_index(store: Store, *users: Keys) -> CandidateIndex:
     """
     if "recent" not in store:
         raise InputError(f"There is no candidate index at {store.path}")
-    settings, recent = IndexSettings(**store.notes["settings"]), store.read("recent", *users)
+    settings, recent = IndexSettings(**store.notes["settings"]), store.read("recent", users)
     if "recent" in (live := live_lists(store)):
-        recent = with_live_touches(recent, live.read("recent", *users), settings.max_recent_items)
+        recent = with_live_touches(recent, live.read("recent", users), settings.max_recent_items)
     return CandidateIndex(recent, store.notes["popular"], settings)
 
 
@@ -66,19 +70,29 @@ def documents_path(store: Store) -> str:
     return f"{store.path}/{store.notes['documents']}"
 
 
+def exported_index(store: Store) -> CandidateIndex:
+    """A saved index as other programs see it: from its documents, each a line of bounded length."""
+    lines = store.spark.read.text(documents_path(store))
+    documents = lines.selectExpr("monotonically_increasing_id() AS doc_id", "value AS doc_text")
+    parsed = materialize(parse_documents(documents))
+    return _index_of(parsed, parsed, store.path)
+
+
 def read_index(spark: SparkSession, path: str) -> CandidateIndex:
     """Load the documents under ``path`` as one index. Fails, naming the reason, on a bad one.
 
-    Either every line is a document, or every file is one, with any white space.
+    A file may hold one document or many, of any size, indented or on a single line. No task holds
+    more than a small part of one.
     """
     if not files.matches_any(spark, path):
         raise InputError(f"There is no candidate index at {path}")
-    for whole_files in False, True:
-        parsed = _parsed(spark, path, whole_files)
-        by_fault = parsed.drop("doc_id", "users").distinct().orderBy(F.asc_nulls_last("error"))
-        variants = by_fault.take(2)
-        if not variants or variants[0].error != "bad_json" or _has_large_file(spark, path):
-            break
+    parts = materialize(with_content(read_json_parts(spark, path)), **LARGE_ROW_OPTIONS)
+    return _index_of(*joined_parts(parts), path)
+
+
+def _index_of(documents: DataFrame, users: DataFrame, path: str) -> CandidateIndex:
+    by_fault = documents.drop("doc_id", "users").distinct().orderBy(F.asc_nulls_last("error"))
+    variants = by_fault.take(2)
     if variants and variants[0].error:
         raise InputError(f"The candidate index at {path} is refused: {variants[0].error}")
     if len(variants) != 1:
@@ -87,18 +101,5 @@ def read_index(spark: SparkSession, path: str) -> CandidateIndex:
     settings = IndexSettings(
         pool_multiplier=shared.pool_multiplier, min_pool_size=shared.min_pool_size
     )
-    recent = listed_users(parsed).withColumn("recent_times", F.lit(None).cast("array<timestamp>"))
+    recent = listed_users(users).withColumn("recent_times", F.lit(None).cast("array<timestamp>"))
     return CandidateIndex(recent, list(dict.fromkeys(shared.popular_items)), settings)
-
-
-def _parsed(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    texts = spark.read.text(path, wholetext=whole_files).where(F.col("value").rlike(r"\S"))
-    documents = texts.select(
-        F.monotonically_increasing_id().alias("doc_id"), F.col("value").alias("doc_text")
-    )
-    return materialize(parse_documents(documents))
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    listing = spark.read.format("binaryFile").load(path)
-    return not listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty()

@@ -2,8 +2,8 @@
 
 Every write goes to a fresh subfolder, and a small numbered JSON file then lists the subfolders
 that make up each table. Readers follow the newest such file, so they never see half a run, and a
-run that stopped midway can simply be repeated. Nothing is overwritten or deleted; earlier
-versions stay readable. A store has one writer at a time.
+run that stopped midway can simply be repeated. Nothing that was published is overwritten or deleted
+here; earlier versions stay readable. A store has one writer at a time.
 
     <store>/<table>/v<version>-<token>/part-*.parquet
     <store>/_versions/<version>.json
@@ -21,17 +21,15 @@ from itertools import count
 from typing import Any
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.errors import ConcurrentCommitError, InputError
 from cartcast.functions.columns import union_all
 from cartcast.session import in_parallel
-from cartcast.sources import files, key_ranges
-from cartcast.sources.key_ranges import Keys
+from cartcast.sources import buckets, files
+from cartcast.sources.buckets import Keys
 
 logger = logging.getLogger(__name__)
 
@@ -46,8 +44,8 @@ SETTLED_BYTES = 2**30
 
 @dataclass(frozen=True)
 class Change:
-    """Rows for a table. With an ``order``, of SQL expressions that begin with a 64-bit id, a large
-    table is kept sorted, and ``Store.read`` can fetch some ids without scanning the rest."""
+    """Rows for a table. With an ``order``, of columns that begin with a 64-bit id, the table is
+    laid out so that ``Store.read`` can fetch some ids without scanning the rest."""
 
     table: str
     rows: DataFrame
@@ -73,6 +71,14 @@ class Upsert(Change):
     keys: Sequence[str]
 
 
+@dataclass(frozen=True)
+class Accumulate(Upsert):
+    """Combine ``rows`` with those of the same ``keys``, by each other column's ``sum``, ``min`` or
+    ``max``. That is left to readers and to later merges, so the stored rows are not read now."""
+
+    functions: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class _Table:
     """The first ``settled`` of the ``folders`` are never merged again."""
@@ -82,6 +88,8 @@ class _Table:
     upsert_keys: list[str]
     order: Sequence[str] = ()
     settled: int = 0
+    in_buckets: bool = False
+    functions: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -93,6 +101,7 @@ class Store:
     version: int = 0
     tables: Mapping[str, _Table] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    _listed: dict[tuple, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, version: int | None = None) -> Store:
@@ -111,17 +120,13 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, *wanted: Keys) -> DataFrame:
+    def read(self, table: str, wanted: Keys | None = None) -> DataFrame:
         """The rows of ``table`` in this version; those of ids not ``wanted`` may be left out."""
-        stored = self._table(table)
-        ranged = (key_ranges.has_ranges(self.spark, folder) for folder in self.folders(table))
-        if not (wanted and stored.order and any(ranged)) or any(x.ids is None for x in wanted):
-            return self._content(stored)
-        return self._content(stored, np.unique(np.concatenate([keys.ids for keys in wanted])))
+        return self._content(self._table(table), wanted)
 
-    def read_or_empty(self, table: str, like: DataFrame, *wanted: Keys) -> DataFrame:
+    def read_or_empty(self, table: str, like: DataFrame, wanted: Keys | None = None) -> DataFrame:
         """As ``read``; before the table's first commit, no rows with the columns of ``like``."""
-        return self.read(table, *wanted) if table in self else like.where(F.lit(False))
+        return self.read(table, wanted) if table in self else like.where(F.lit(False))
 
     def folders(self, table: str) -> list[str]:
         """Where the Parquet files of ``table`` lie, oldest first."""
@@ -185,24 +190,29 @@ class Store:
         return self.tables[name]
 
     def _apply(self, change: Change) -> _Table:
-        name, schema, order = change.table, change.rows.schema.jsonValue(), list(change.order)
-        if isinstance(change, Replace):
-            return _Table(schema, [self._write(name, change.rows, order)], [], order)
-        keys = list(change.keys) if isinstance(change, Upsert) else []
-        table = _Table(schema, [self._write(name, change.rows)], keys, order)
-        # Sorting reads its input twice, so it starts from the written rows, and only if worth it.
-        if order and key_ranges.is_large(self.spark, f"{self.path}/{table.folders[0]}"):
-            table = self._merged(name, table, 0)
-        if earlier := self.tables.get(name):
-            table = replace(table, folders=earlier.folders + table.folders, settled=earlier.settled)
+        name, table = change.table, self.tables.get(change.table)
+        if table is None or isinstance(change, Replace):
+            table = _Table({}, [], [], list(change.order), in_buckets=bool(change.order))
+        table = replace(table, schema=change.rows.schema.jsonValue())
+        if isinstance(change, Upsert):
+            functions = change.functions if isinstance(change, Accumulate) else None
+            table = replace(table, upsert_keys=list(change.keys), functions=functions)
+        table = self._extended(name, table, change.rows)
+        draft = table.folders[-1]
+        # Only the written rows tell their size, and so how many buckets they need.
+        if table.in_buckets and self._needs_sorting(draft, isinstance(change, Replace)):
+            table = self._merged(name, table, len(table.folders) - 1)
         if isinstance(change, Append) and change.final:
-            return replace(table, settled=len(table.folders))
-        overdue = len(table.folders) - table.settled > 1 + MAX_PENDING_FOLDERS
-        return self._compacted(name, table) if overdue else table
+            table = replace(table, settled=len(table.folders))
+        elif len(table.folders) - table.settled > 1 + MAX_PENDING_FOLDERS:
+            table = self._compacted(name, table)
+        if draft not in table.folders:
+            files.remove(self.spark, f"{self.path}/{draft}")
+        return table
 
     def _compacted(self, name: str, table: _Table) -> _Table:
         """Folder sizes fall geometrically, so a row is rewritten a logarithmic number of times."""
-        sizes = [files.size(self.spark, f"{self.path}/{x}") for x in table.folders[table.settled :]]
+        sizes = [self._size([folder]) for folder in table.folders[table.settled :]]
         while len(sizes) > 2 and sum(sizes[1:]) < sizes[0] * MAX_PENDING_SHARE:
             del sizes[0]
         merged = self._merged(name, table, len(table.folders) - len(sizes))
@@ -210,43 +220,56 @@ class Store:
         return replace(merged, settled=len(merged.folders)) if is_final else merged
 
     def _merged(self, name: str, table: _Table, first: int) -> _Table:
-        rows = self._content(replace(table, folders=table.folders[first:]))
-        folder = self._write(name, rows if table.order else rows.hint("rebalance"), table.order)
-        return replace(table, folders=[*table.folders[:first], folder])
-
-    def _write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
+        kept, joined = table.folders[:first], table.folders[first:]
+        rows = self._content(replace(table, folders=joined))
+        if not table.in_buckets:
+            return self._extended(name, replace(table, folders=kept), rows.hint("rebalance"))
+        ids = self._scan(table, slice(first, None), None).select(table.order[0])
+        starts = buckets.bucket_starts(ids, self._size(joined))
+        return self._extended(name, replace(table, folders=kept), rows, starts)
+
+    def _extended(
+        self, name: str, table: _Table, rows: DataFrame, bucket_starts: Sequence[int] = ()
+    ) -> _Table:
         folder = self.new_folder(name)
-        if order:
-            key_ranges.write_in_order(rows, f"{self.path}/{folder}", order)
+        if table.in_buckets:
+            buckets.write(rows, f"{self.path}/{folder}", table.order, bucket_starts)
         else:
             rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _scan(self, table: _Table, folders: Sequence[str], ids: np.ndarray | None) -> DataFrame:
-        schema, paths = StructType.fromJson(table.schema), [f"{self.path}/{x}" for x in folders]
-        if ids is None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        paths = [file for path in paths for file in key_ranges.paths_holding(self.spark, path, ids)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
-        wanted = F.broadcast(self.spark.createDataFrame(pa.table({"_wanted": ids})))
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.join(wanted, F.expr(f"{table.order[0]} = _wanted"), "left_semi")
-
-    def _content(self, table: _Table, ids: np.ndarray | None = None) -> DataFrame:
+        return replace(table, folders=[*table.folders, folder])
+
+    def _needs_sorting(self, folder: str, is_whole_table: bool) -> bool:
+        is_large = self._size([folder]) > buckets.bucket_bytes(self.spark)
+        parts = f"{self.path}/{folder}/*/*/*.parquet"
+        return is_large or is_whole_table and files.count_matches(self.spark, parts) > 1
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
+
+    def _scan(self, table: _Table, part: slice, wanted: Keys | None, *more: Column) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        paths = tuple(f"{self.path}/{folder}" for folder in table.folders[part])
+        if not table.in_buckets:
+            return self.spark.read.schema(schema).parquet(*paths).select("*", *more)
+        if paths not in self._listed:
+            self._listed[paths] = buckets.scan(self.spark, paths, schema)
+        rows = self._listed[paths].select("*", *more)
+        return buckets.narrowed(rows, table.order[0], wanted)
+
+    def _content(self, table: _Table, wanted: Keys | None = None) -> DataFrame:
         """Scan a table. Only upserted rows are ranked by age; the bulk is merely filtered."""
-        if not table.upsert_keys or len(table.folders) == 1:
-            return self._scan(table, table.folders, ids)
-        bulk, *upserts = (self._scan(table, [folder], ids) for folder in table.folders)
-        numbered = union_all(rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts))
-        newest_first = Window.partitionBy(*table.upsert_keys).orderBy(F.desc("_upsert"))
-        changed = (
-            numbered.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_upsert", "_age")
-        )
-        changed_keys = self._scan(table, table.folders[1:], ids).select(*table.upsert_keys)
-        return changed.unionByName(bulk.join(changed_keys, table.upsert_keys, "left_anti"))
+        keys = table.upsert_keys
+        if not keys or len(table.folders) == 1:
+            return self._scan(table, slice(None), wanted)
+        if table.functions:
+            combined = (F.expr(f"{how}({name}) AS {name}") for name, how in table.functions.items())
+            return self._scan(table, slice(None), wanted).groupBy(*keys).agg(*combined)
+        version = F.regexp_extract("_metadata.file_path", r".*/v(\d+)-", 1).cast("bigint")
+        upserts = self._scan(table, slice(1, None), wanted, version.alias("_version"))
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+        changed = upserts.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+        bulk = self._scan(table, slice(1), wanted)
+        return changed.unionByName(bulk.join(upserts.select(*keys), keys, "left_anti"))
 
 
 def _newest_version(spark: SparkSession, path: str) -> int:

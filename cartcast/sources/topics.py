@@ -1,28 +1,49 @@
 """The live event topic, on Kafka or as a folder of Parquet files, and tables read as streams.
 
-Both kinds of topic yield the columns of ``schemas.MESSAGES`` in batches of bounded size, and the
-``segment`` that each message came from: its file, or its Kafka partition.
+Both kinds of topic yield the columns of ``schemas.MESSAGES``, and the ``segment`` that each message
+came from: its file, or its Kafka partition.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
-from cartcast.functions.columns import literal
+from cartcast.functions.arrival import Place, arrival_place, as_place
+from cartcast.functions.columns import is_among, literal, union_all
 from cartcast.schemas import MESSAGES
+from cartcast.scratch import materialize
 from cartcast.sources import files
 from cartcast.sources.dataset import read_parquet
+from cartcast.sources.producer import ORIGIN, PRODUCED_MESSAGES, append_to_folder, not_yet_sent
+from cartcast.sources.store import Accumulate, Change, Store
 
 # The most that a batch of files holds, unless a single file is larger.
 BATCH_BYTES_SETTING = "spark.cartcast.batchBytes"
 DEFAULT_BATCH_BYTES = 2**30
 
-# Kafka's source rounds each partition's share of a batch down, so a full one is a little short.
-_FULL_BATCH_SHARE = 0.99
+DEFAULT_BATCH_MESSAGES = 10_000_000
+
+# By default Spark overlooks a file that is dated a week before the newest, as a copied one may be.
+_ANY_AGE = "100000d"
+
+# If more files than this are new at once, a scan of them all is cheaper than a list of the new.
+_MAX_NAMED_FILES = 50_000
+
+# How what is learnt about a file in different batches combines.
+_LEDGER = {"first": "min", "is_read": "max"}
+
+
+class Backlog(NamedTuple):
+    """Where a topic's first unread message arrived, if it has one, and what to commit with the
+    batch so that the next backlog can be told."""
+
+    unread_from: Place | None = None
+    changes: Sequence[Change] = ()
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -34,61 +55,66 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
         # A stream takes a single file only through a pattern.
         path = f"{location.getParent()}/{{{location.getName()}}}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class FileTopic:
-    """Messages in Parquet files, consumed in order of modification time."""
+    """Messages in Parquet files. A file is known by its path, and never changes once it is there.
+
+    ``new_partitions`` is how many partitions publishing gives a topic that has none yet.
+    """
 
     path: str
     partition: int | None = None
     start: Literal["earliest", "latest"] = "earliest"
+    messages_per_batch: int = DEFAULT_BATCH_MESSAGES
+    new_partitions: int = 4
 
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """The messages of one partition or all. ``job_folder`` remembers where "latest" was."""
         return self._chosen(stream_parquet(spark, self.path, MESSAGES), job_folder)
 
-    def backlog(self, batch: DataFrame, before: DataFrame | None, job_folder: str) -> DataFrame:
-        """Per segment, ``unread_from``: when the first of its messages that are still unread after
-        ``batch`` was received. ``before`` is the previous batch's backlog.
+    def is_oversized(self, batch: DataFrame) -> bool:
+        """Whether a batch has more than ``messages_per_batch``. Spark takes only whole files."""
+        return batch.count() > self.messages_per_batch
 
-        Each file's times are scanned once, when it is first seen.
+    def backlog(self, batch: DataFrame, store: Store) -> Backlog:
+        """What is unread once ``batch`` is, for the consumer that writes to ``store``.
+
+        Its table ``topic_files`` is a ledger of every file's first arrival and whether it has been
+        read. A file is scanned for it once, when its path is first listed.
         """
-        messages = self._chosen(read_parquet(batch.sparkSession, self.path, MESSAGES), job_folder)
-        modified = F.unix_micros("_metadata.file_modification_time")
-        seen_until = before and before.agg(F.max("modified")).first()[0]
-        is_new = F.lit(True) if seen_until is None else modified > seen_until
-        segments = (
-            messages.where(is_new)
-            .groupBy("segment", modified.alias("modified"))
-            .agg(F.min("received_ts").alias("unread_from"))
-        )
-        if seen_until is not None:
-            still_needed = F.isnotnull("unread_from") | (F.col("modified") == seen_until)
-            segments = segments.unionByName(before.where(still_needed))
+        spark = batch.sparkSession
+        listing = spark.read.format("binaryFile").load(self.path)
+        listed = listing.selectExpr("_metadata.file_path AS segment")
+        earlier = [store.read("topic_files")] if "topic_files" in store else []
+        new, messages = listed, self._chosen(read_parquet(spark, self.path, MESSAGES), store.path)
+        if earlier:
+            new = listed.join(*earlier, "segment", "left_anti")
+            named = new.select(F.xxhash64("segment")).limit(_MAX_NAMED_FILES + 1).collect()
+            if len(named) <= _MAX_NAMED_FILES:
+                messages = messages.where(is_among("xxhash64(segment)", [row[0] for row in named]))
+
+        def per_file(*facts: DataFrame) -> DataFrame:
+            merged = (F.expr(f"{how}({name}) AS {name}") for name, how in _LEDGER.items())
+            return union_all(facts).groupBy("segment").agg(*merged)
+
+        arrivals = messages.select("segment", arrival_place().alias("first"))
         read = batch.selectExpr("segment", "true AS is_read").distinct()
-        return segments.join(read, "segment", "left").selectExpr(
-            "segment", "modified", "if(is_read, NULL, unread_from) AS unread_from"
-        )
+        entries = materialize(per_file(arrivals, new, read))
+        unread = per_file(entries, *earlier).where("is_read IS NULL").join(listed, "segment")
+        entered = Accumulate("topic_files", entries, ["segment"], _LEDGER)
+        return Backlog(as_place(unread.agg(F.min("first")).first()[0]), [entered])
 
-    def publish(self, messages: DataFrame, partitions: int = 4) -> None:
-        """Append text messages. The key picks the partition; ``event_seq`` becomes the offset.
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """All that the topic holds now, with the origin of what ``publish`` sent."""
+        return read_parquet(spark, self.path, PRODUCED_MESSAGES)
 
-        An offset that the topic already holds is skipped, so a rerun sends only what is missing.
-        """
-        spark = messages.sparkSession
-        rows = messages.selectExpr(
-            "event_seq AS msg_offset",
-            f"pmod(xxhash64(msg_key), {partitions}) AS msg_partition",
-            "current_timestamp() AS received_ts",
-            "binary(msg_key) AS msg_key",
-            "binary(msg_value) AS msg_value",
-        )
-        if files.exists(spark, self.path):
-            sent = read_parquet(spark, self.path, MESSAGES).select("msg_offset")
-            rows = rows.join(sent, "msg_offset", "left_anti")
-        rows.write.parquet(self.path, mode="append")
+    def publish(self, offer: DataFrame, value: Column) -> int:
+        """Send the offered events that the topic lacks, exactly once, and return their number."""
+        return append_to_folder(offer, value, self.path, self.new_partitions)
 
     def _chosen(self, messages: DataFrame, job_folder: str) -> DataFrame:
         messages = messages.withColumn("segment", F.col("_metadata.file_path"))
@@ -118,7 +144,7 @@ class KafkaTopic:
     name: str
     partition: int | None = None
     start: Literal["earliest", "latest"] = "earliest"
-    messages_per_batch: int = 10_000_000
+    messages_per_batch: int = DEFAULT_BATCH_MESSAGES
 
     def read_options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -136,27 +162,67 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """The topic's messages. Spark's own checkpoint remembers where "latest" was."""
         records = spark.readStream.format("kafka").options(**self.read_options()).load()
-        return records.selectExpr(
-            "offset AS msg_offset",
-            "bigint(partition) AS msg_partition",
-            "timestamp AS received_ts",
-            "key AS msg_key",
-            "value AS msg_value",
-            "string(partition) AS segment",
+        return _from_records(records, "string(partition) AS segment")
+
+    def is_oversized(self, batch: DataFrame) -> bool:
+        """Never: the source itself keeps to ``messages_per_batch``."""
+        return False
+
+    def backlog(self, batch: DataFrame, store: Store) -> Backlog:
+        """As ``FileTopic.backlog``, from the next record before each partition's end offset.
+
+        A batch takes some records from every partition that has any, so no other has a backlog.
+        """
+        heads = [batch.drop("segment").where(F.lit(False))]
+        for partition, last in batch.groupBy("msg_partition").agg(F.max("msg_offset")).collect():
+            rest = self.records(
+                batch.sparkSession,
+                assign=json.dumps({self.name: [partition]}),
+                startingOffsets=json.dumps({self.name: {partition: last + 1}}),
+            )
+            heads.append(_from_records(rest.limit(1)))
+        return Backlog(as_place(union_all(heads).agg(F.min(arrival_place())).first()[0]))
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """All that the topic still retains, with the origin that ``publish`` put in the headers."""
+        origin = (
+            f"try_cast(string(get(filter(headers, h -> h.key = '{x}'), 0).value) AS {kind}) {x}"
+            for x, kind in zip(ORIGIN, ("string", "bigint", "bigint"))
         )
+        records = self.records(spark, subscribe=self.name, includeHeaders="true")
+        return _from_records(records, *origin)
 
-    def backlog(self, batch: DataFrame, before: DataFrame | None, job_folder: str) -> DataFrame:
-        """As ``FileTopic.backlog``. A full batch takes messages from every partition that has more,
-        and those are no older than its last. After a smaller one nothing is left unread."""
-        is_full = batch.count() >= _FULL_BATCH_SHARE * self.messages_per_batch
-        unread_from = F.when(F.lit(is_full), F.max("received_ts"))
-        return batch.groupBy("segment").agg(unread_from.alias("unread_from"))
-
-    def publish(self, messages: DataFrame) -> None:
-        """Send text messages. Kafka assigns the offsets, so a retry or rerun sends some again."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**options).save()
+    def publish(self, offer: DataFrame, value: Column) -> int:
+        """Send the offered events that the topic lacks, and return their number.
+
+        Spark's Kafka sink has no transactions, so a task that is retried may send some twice.
+        """
+        missing = materialize(not_yet_sent(offer, self.messages(offer.sparkSession)))
+        headers = (F.expr(f"struct('{x}' AS key, binary(string({x})) AS value)") for x in ORIGIN)
+        records = missing.select("msg_key", value, F.array(*headers))
+        self.send(records.toDF("key", "value", "headers"))
+        return missing.count()
+
+    def records(self, spark: SparkSession, **options: str) -> DataFrame:
+        """The records that ``options`` choose, up to the partitions' present end offsets."""
+        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return reader.load(**options)
+
+    def send(self, records: DataFrame) -> None:
+        """Write records to the topic as they are."""
+        writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        writer.save(topic=self.name)
+
+
+def _from_records(records: DataFrame, *more: str) -> DataFrame:
+    return records.selectExpr(
+        "offset AS msg_offset",
+        "bigint(partition) AS msg_partition",
+        "timestamp AS received_ts",
+        "key AS msg_key",
+        "value AS msg_value",
+        *more,
+    )
 
 
 Topic = FileTopic | KafkaTopic

@@ -9,7 +9,7 @@ from cartcast.schemas import MESSAGE_ID
 from cartcast.scratch import materialize
 from cartcast.sources.store import Append, Change, Store
 from cartcast.sources.topics import Topic
-from cartcast.streaming.runner import start
+from cartcast.streaming.runner import consume
 
 
 def start_landing(
@@ -18,13 +18,13 @@ def start_landing(
     """Append valid messages to the table ``events``, and the others, as sent, to ``rejected``."""
 
     def land(batch: DataFrame, store: Store) -> list[Change]:
-        judged = materialize(judge_messages(batch.drop("segment")))
+        judged = materialize(judge_messages(batch))
         return [
             Append("events", accepted_events(judged)),
             Append("rejected", rejected_messages(judged)),
         ]
 
-    return start(topic.stream(spark, output), output, land, interval)
+    return consume(spark, topic, output, land, interval)
 
 
 def verdicts(landed: Store) -> DataFrame:

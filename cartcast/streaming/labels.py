@@ -12,10 +12,10 @@ from cartcast.operators.messages import decode_messages
 from cartcast.operators.skew import Lookup, with_lookups
 from cartcast.schemas import ARRIVAL_ORDER, MESSAGE_ID, PAIR
 from cartcast.scratch import materialize
-from cartcast.sources.key_ranges import Keys
+from cartcast.sources.buckets import Keys
 from cartcast.sources.store import Append, Change, Store, Upsert
 from cartcast.sources.topics import Topic
-from cartcast.streaming.runner import start
+from cartcast.streaming.runner import consume
 
 _BY_PAIR = (*PAIR, *MESSAGE_ID)
 
@@ -57,7 +57,7 @@ def start_labelling(
             Append("purchases", purchases, order=_BY_PAIR),
         ]
 
-    return start(topic.stream(spark, output), output, relabel, interval)
+    return consume(spark, topic, output, relabel, interval)
 
 
 def _of_the_same_pairs(store: Store, table: str, arrivals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions.columns import named
 from cartcast.functions.events import cart_flag, is_example
-from cartcast.operators.entities import KEYED_STATE_ORDER, live_state, snapshots
+from cartcast.operators.entities import LIVE_TOTALS, EntityTables, live_totals, snapshots
 from cartcast.operators.features import with_state
 from cartcast.operators.history import LAST_ARRIVAL, entity_totals, feature_columns
 from cartcast.operators.messages import (
@@ -17,46 +17,45 @@ from cartcast.operators.messages import (
 )
 from cartcast.operators.scoring import TreeModel, with_proba
 from cartcast.operators.skew import with_running
+from cartcast.plans.feature_store import read_entities
 from cartcast.schemas import ARRIVAL_ORDER, ENTITY_KEYS, MESSAGE_ID, PAIR
 from cartcast.scratch import materialize
-from cartcast.session import in_parallel
-from cartcast.sources.key_ranges import Keys
-from cartcast.sources.store import Append, Change, Replace, Store, Upsert
-from cartcast.sources.topics import Topic, stream_parquet
-from cartcast.streaming.runner import await_all, start, start_copying
+from cartcast.sources.buckets import Keys
+from cartcast.sources.store import Accumulate, Append, Change, Store, Upsert
+from cartcast.sources.topics import Topic
+from cartcast.streaming.runner import consume
 
 
 def start_live_state(
-    spark: SparkSession, topic: Topic, output: str, landing: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Parse the topic once into the Parquet table at ``landing``, and from there keep the table
-    ``state`` at ``output`` current. Bad messages stay at ``landing``; see ``quarantined``.
+    spark: SparkSession, topic: Topic, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the tables ``user``, ``item`` and ``user_item`` current; see ``read_live_state``. Bad
+    messages go to ``rejected``, with their bytes and the reason. All four change in one commit.
 
-    State never expires and nothing is dropped for lateness. A message's user, item and pair are
-    rows of the same table and change in the same commit.
+    A batch is parsed once and writes only its own totals. It reads no state, so its cost does not
+    grow with the stream's age. State never expires and nothing is dropped for lateness.
     """
-    refused = F.isnotnull("error")
-    judged = judge_messages(topic.stream(spark, output).drop("segment")).withColumns(
-        {raw: F.when(refused, F.col(raw)) for raw in ("msg_key", "msg_value")}
-    )
-    parsing = start_copying(judged, landing, interval)
-    if not interval:
-        await_all(parsing)
 
-    def publish(changed: DataFrame, store: Store) -> list[Change]:
-        return [Upsert("state", changed, ["entity_key"], order=KEYED_STATE_ORDER)]
+    def add_up(batch: DataFrame, store: Store) -> list[Change]:
+        raw = {name: F.when(F.isnotnull("error"), F.col(name)) for name in ("msg_key", "msg_value")}
+        judged = materialize(judge_messages(batch).withColumns(raw))
+        totals = live_totals(accepted_events(judged))
+        added = [
+            Accumulate(kind, totals[kind], keys, LIVE_TOTALS, order=keys)
+            for kind, keys in ENTITY_KEYS.items()
+        ]
+        return [*added, Append("rejected", rejected_messages(judged))]
 
-    try:
-        arrivals = accepted_events(stream_parquet(spark, landing, judged.schema.toDDL()))
-        return [parsing, start(live_state(arrivals), output, publish, interval, mode="update")]
-    except BaseException:
-        parsing.stop()
-        raise
+    return consume(spark, topic, output, add_up, interval)
 
 
-def quarantined(spark: SparkSession, landing: str) -> DataFrame:
-    """The messages that ``start_live_state`` refused, with their bytes and the reason."""
-    return rejected_messages(spark.read.parquet(landing))
+def read_live_state(
+    store: Store, users: Keys | None = None, items: Keys | None = None
+) -> EntityTables:
+    """Each entity's ``event_count``, the ``last_event_ts`` of its last message to arrive, and its
+    ``max_event_ts``. If some ``users`` or ``items`` are named, others may be left out."""
+    values = ("event_count", "last_arrival.event_ts AS last_event_ts", "max_event_ts")
+    return read_entities(store, users, items, *values)
 
 
 def start_event_scoring(
@@ -64,31 +63,16 @@ def start_event_scoring(
 ) -> StreamingQuery:
     """Append every view and cart add, with its features and score, to the table ``scored``.
 
-    Events count in arrival order however the topic is cut into batches: one waits in the table
-    ``held`` for as long as the topic has an unread message that may have arrived before it. The
-    state is kept in tables beside the scores instead of Spark's per-key state, which would pass
-    all of a best seller's events through one task.
+    Events count in arrival order, however the topic is cut into files and batches. The state is
+    kept in tables beside the scores instead of Spark's per-key state, which would pass all of a
+    best seller's events through one task.
     """
 
     def score(batch: DataFrame, store: Store) -> list[Change]:
-        decoded = decode_messages(batch).drop("session_id")
-        before = store.read("backlog") if "backlog" in store else None
-        waiting, backlog = in_parallel(
-            store.spark,
-            [
-                lambda: materialize(decoded.unionByName(store.read_or_empty("held", decoded))),
-                lambda: materialize(topic.backlog(batch, before, output)),
-            ],
-        )
-        (unread_from,) = backlog.selectExpr("unix_micros(min(unread_from))").first()
-        is_due = F.lit(True) if unread_from is None else F.unix_micros("received_ts") < unread_from
-        return [
-            *_scores_and_state(waiting.where(is_due), store, model),
-            Replace("held", waiting.where(~is_due)),
-            Replace("backlog", backlog),
-        ]
+        arrivals = materialize(decode_messages(batch).drop("session_id"))
+        return _scores_and_state(arrivals, store, model)
 
-    return start(topic.stream(spark, output), output, score, interval)
+    return consume(spark, topic, output, score, interval, in_order=True)
 
 
 def _scores_and_state(arrivals: DataFrame, store: Store, model: TreeModel) -> list[Change]:

@@ -11,11 +11,11 @@ from cartcast.operators.skew import top_rows
 from cartcast.plans.retrieval import build_candidate_index
 from cartcast.schemas import PAIR
 from cartcast.scratch import materialize
+from cartcast.sources.buckets import Keys
 from cartcast.sources.index_files import live_lists
-from cartcast.sources.key_ranges import Keys
 from cartcast.sources.store import Change, Store, Upsert
 from cartcast.sources.topics import Topic
-from cartcast.streaming.runner import start
+from cartcast.streaming.runner import consume, start
 
 
 def start_recent_items(
@@ -45,7 +45,7 @@ def start_recent_items(
             touches = touches.unionByName(earlier.select("user_id", F.inline("touches")))
         return [Upsert("recent", latest_touches(touches, limit), ["user_id"], order=["user_id"])]
 
-    return start(topic.stream(spark, folder), folder, refresh, interval)
+    return consume(spark, topic, folder, refresh, interval)
 
 
 def start_popular_items(

@@ -1,18 +1,25 @@
 """Committing micro-batches to a store, each exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.errors import InputError
 from cartcast.scratch import scratch_scope
+from cartcast.session import PUSHED_IDS, PUSHED_IDS_SETTING
 from cartcast.sources import files
 from cartcast.sources.store import Change, Store
+from cartcast.sources.topics import Backlog, Topic
+from cartcast.streaming.reorder import ReorderBuffer
+from cartcast.streaming.retention import Retention
 
 # Given a micro-batch and the store as earlier batches left it, what the batch changes.
 BatchHandler = Callable[[DataFrame, Store], Sequence[Change]]
 
+# Given a micro-batch, its number and the store: each version that it then commits.
+_Commits = Callable[[DataFrame, int, Store], Iterator[Store]]
+
 _CHECKPOINT = "_checkpoint"
 
 
@@ -29,25 +36,49 @@ def start(
     when it has caught up. A batch's changes are committed together with its number, so a batch
     that Spark repeats after a stop is recognised and changes nothing.
     """
-    has_batches = "batch_id" in Store.open(stream.sparkSession, output).notes
-    if has_batches and not files.exists(stream.sparkSession, f"{output}/{_CHECKPOINT}"):
-        raise InputError(f"{output} has lost its checkpoint; new batches would be taken for old")
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        store = Store.open(batch.sparkSession, output)
-        if batch_id <= store.notes.get("batch_id", -1):
+    def commits(batch: DataFrame, batch_id: int, store: Store) -> Iterator[Store]:
+        if _is_new(batch_id, store):
+            yield store.commit(*handler(batch, store), batch_id=batch_id)
+        else:
             # Spark's own state advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(batch.sparkSession):
-            store.commit(*handler(batch, store), batch_id=batch_id)
 
-    return _writer(stream, output, interval).outputMode(mode).foreachBatch(commit).start()
+    return _run(stream, output, commits, interval, mode)
+
+
+def consume(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    handler: BatchHandler,
+    interval: str | None = None,
+    in_order: bool = False,
+) -> StreamingQuery:
+    """As ``start``, for a topic. ``handler`` never gets more than its ``messages_per_batch``.
 
+    With ``in_order``, a message is held back for as long as the topic has an unread one that
+    arrived before it. The handler then sees arrival order, however files and batches are cut.
+    """
 
-def start_copying(stream: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Start appending ``stream`` to a Parquet table that other streams can follow, exactly once."""
-    return _writer(stream, output, interval).format("parquet").start(output)
+    def commits(batch: DataFrame, batch_id: int, store: Store) -> Iterator[Store]:
+        if _is_new(batch_id, store):
+            unread_from, changes = topic.backlog(batch, store) if in_order else Backlog()
+            buffer, messages, held = ReorderBuffer(store), batch.drop("segment"), []
+            if unread_from or buffer.runs or topic.is_oversized(batch):
+                held = buffer.with_batch(messages)
+            else:
+                changes = [*changes, *handler(messages, store)]
+            store = store.commit(*changes, batch_id=batch_id, held=held, unread_from=unread_from)
+            yield store
+        limits = store.notes.get("unread_from"), topic.messages_per_batch
+        for end in ReorderBuffer(store).release_points(*limits):
+            buffer = ReorderBuffer(store)
+            changes = handler(buffer.before(end), store)
+            store = store.commit(*changes, held=buffer.released_until(end))
+            yield store
+
+    return _run(topic.stream(spark, output), output, commits, interval, "append")
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -61,7 +92,31 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
+def _is_new(batch_id: int, store: Store) -> bool:
+    return batch_id > store.notes.get("batch_id", -1)
+
+
+def _run(
+    stream: DataFrame, output: str, commits: _Commits, interval: str | None, mode: str
+) -> StreamingQuery:
+    has_batches = "batch_id" in Store.open(stream.sparkSession, output).notes
+    if has_batches and not files.exists(stream.sparkSession, f"{output}/{_CHECKPOINT}"):
+        raise InputError(f"{output} has lost its checkpoint; new batches would be taken for old")
+    retention = Retention()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # A query has a session of its own, so the caller's settings stay as they are.
+        spark = batch.sparkSession
+        spark.conf.set(PUSHED_IDS_SETTING, PUSHED_IDS)
+        store = Store.open(spark, output)
+        versions = commits(batch, batch_id, store)
+        while True:
+            with scratch_scope(spark):
+                before, store = store, next(versions, None)
+            if store is None:
+                return
+            retention.follow(before, store)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/{_CHECKPOINT}")
-    return writer.trigger(**trigger)
+    return writer.trigger(**trigger).outputMode(mode).foreachBatch(process).start()

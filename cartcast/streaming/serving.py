@@ -1,31 +1,39 @@
 """Answering streams of requests from whatever model, index and state are newest.
 
 Every micro-batch looks at the stores again, so a promotion, a rebuilt index or fresh live state
-takes effect with the next batch, without a restart. Of large tables it reads only the files that
-hold its own users and items.
+takes effect with the next batch, without a restart. Of large tables it reads only the pages that
+hold its own users and items. What all batches need is kept until its store changes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartcast.operators.entities import by_kind
+from cartcast.functions.columns import is_among, literal, literal_rows
+from cartcast.operators.entities import EntityTables
 from cartcast.operators.features import FeatureSources
 from cartcast.operators.scoring import TreeModel
 from cartcast.operators.serving import DEFAULT_THRESHOLD, predict, recommend, with_candidate_lists
-from cartcast.plans.feature_store import serving_snapshots
+from cartcast.plans.feature_store import read_snapshots
 from cartcast.schemas import PAIR
 from cartcast.scratch import materialize
+from cartcast.sources.buckets import Keys
 from cartcast.sources.index_files import saved_index
-from cartcast.sources.key_ranges import Keys
 from cartcast.sources.models import saved_model
 from cartcast.sources.store import Append, Change, Store
 from cartcast.sources.topics import Topic
-from cartcast.streaming.live_state import start_live_state
+from cartcast.streaming.live_state import read_live_state, start_live_state
 from cartcast.streaming.runner import start
 
+T = TypeVar("T")
+
+# How each of the ``FeatureSources`` is read from its store.
+_READERS = {"live": read_live_state, "snapshots": read_snapshots}
+
 
 @dataclass(frozen=True)
 class ServingStores:
@@ -44,30 +52,58 @@ class ServingStores:
         """The usual layout: one subfolder for each store."""
         return cls(*(f"{folder}/{field.name}" for field in fields(cls)))
 
-    def feature_sources(self, spark: SparkSession, *wanted: Keys) -> FeatureSources:
-        """The newest live state and snapshots. A store without a commit is unavailable.
+    def feature_sources(self, spark: SparkSession) -> FeatureSources:
+        """The newest live state and snapshots. A store without a commit is unavailable."""
+        return _sources(_Shelf(self).feature_stores(spark))
+
+
+class _Shelf:
+    """What a stream keeps between its batches. Each thing is made again when its store changes."""
+
+    def __init__(self, stores: ServingStores) -> None:
+        self._stores = stores
+        self._kept: dict[str, tuple[object, Any]] = {}
+
+    def newest(self, spark: SparkSession, path: str) -> Store:
+        """A store's newest version. An unchanged one still knows its files."""
+        store = Store.open(spark, path)
+        return self._keep(path, store.version, lambda: store)
+
+    def model(self, spark: SparkSession) -> tuple[int, TreeModel]:
+        """The registry's newest version and its model."""
+        store = self.newest(spark, self._stores.registry)
+        return store.version, self._keep("model", store.version, lambda: saved_model(store))
+
+    def feature_stores(self, spark: SparkSession) -> dict[str, Store]:
+        """The stores of the available sources of features."""
+        paths = zip(_READERS, (self._stores.live_state, self._stores.snapshots))
+        return {name: store for name, path in paths if (store := self.newest(spark, path)).version}
+
+    def popular_state(self, stores: dict[str, Store], items: list[int]) -> FeatureSources:
+        """The state of an index's popular items: at most one short row for each."""
+
+        def fetched(name: str) -> EntityTables:
+            spark = stores[name].spark
+            wanted = Keys(literal_rows(spark, [{"id": item} for item in items], "id bigint"))
+            rows = _READERS[name](stores[name], items=wanted)["item"]
+            found = rows.where(is_among("item_id", items)).toArrow()
+            return {"item": spark.createDataFrame(found, rows.schema)}
 
-        ``wanted`` is nothing, or the users and then the items that will be looked up.
-        """
-        live, snapshots = Store.open(spark, self.live_state), Store.open(spark, self.snapshots)
-        return FeatureSources(
-            live=by_kind(live.read("state", *wanted)) if live.version else None,
-            snapshots=serving_snapshots(snapshots, *wanted) if snapshots.version else None,
-        )
+        def kept(name: str) -> EntityTables:
+            version = stores[name].version, items
+            return self._keep(f"popular {name}", version, lambda: fetched(name))
 
+        return FeatureSources(**{name: kept(name) for name in stores})
 
-class _Production:
-    """A registry's newest version and its model, which is loaded again only when that changes."""
+    def _keep(self, name: str, version: object, make: Callable[[], T]) -> T:
+        if name not in self._kept or self._kept[name][0] != version:
+            self._kept[name] = version, make()
+        return self._kept[name][1]
 
-    def __init__(self, registry: str) -> None:
-        self._registry = registry
-        self._loaded: tuple[int, TreeModel] | None = None
 
-    def get(self, spark: SparkSession) -> tuple[int, TreeModel]:
-        store = Store.open(spark, self._registry)
-        if self._loaded is None or self._loaded[0] != store.version:
-            self._loaded = store.version, saved_model(store)
-        return self._loaded
+def _sources(stores: dict[str, Store], *users_and_items: Keys) -> FeatureSources:
+    tables = {name: _READERS[name](store, *users_and_items) for name, store in stores.items()}
+    return FeatureSources(**tables)
 
 
 def start_predictions(
@@ -78,11 +114,12 @@ def start_predictions(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Append the answer to each prediction request, with ``model_version``, to ``answers``."""
-    production = _Production(stores.registry)
+    shelf = _Shelf(stores)
 
     def answer(batch: DataFrame, store: Store) -> list[Change]:
-        asked, (version, model) = materialize(batch), production.get(store.spark)
-        sources = stores.feature_sources(store.spark, *(Keys(asked.select(key)) for key in PAIR))
+        asked, (version, model) = materialize(batch), shelf.model(store.spark)
+        users, items = (Keys(asked.select(key)) for key in PAIR)
+        sources = _sources(shelf.feature_stores(store.spark), users, items)
         answers = predict(asked, model, sources, threshold)
         return [Append("answers", answers.withColumn("model_version", F.lit(version)))]
 
@@ -100,15 +137,17 @@ def start_recommendations(
 
     Lists carry the ``model_version`` and ``index_version`` that made them.
     """
-    production = _Production(stores.registry)
+    shelf = _Shelf(stores)
 
     def answer(batch: DataFrame, store: Store) -> list[Change]:
-        asked, (model_version, model) = materialize(batch), production.get(store.spark)
-        users, built = Keys(asked.select("user_id")), Store.open(store.spark, stores.index)
+        asked, (model_version, model) = materialize(batch), shelf.model(store.spark)
+        users, built = Keys(asked.select("user_id")), shelf.newest(store.spark, stores.index)
         index = saved_index(built, users) if built.version else None
-        items = Keys(with_candidate_lists(asked, index).select(F.explode("item_ids")))
-        sources = stores.feature_sources(store.spark, users, items)
-        answers = recommend(asked, model, index, sources, threshold)
+        popular, state = index.popular if index else [], shelf.feature_stores(store.spark)
+        personal = F.array_except("item_ids", literal(popular, "array<bigint>"))
+        items = Keys(with_candidate_lists(asked, index).select(F.explode(personal)))
+        sources, shared = _sources(state, users, items), shelf.popular_state(state, popular)
+        answers = recommend(asked, model, index, sources, threshold, shared)
         versions = {"model_version": F.lit(model_version), "index_version": F.lit(built.version)}
         return [
             Append("ranked", answers.ranked.withColumns(versions)),
@@ -129,12 +168,12 @@ def start_service(
 ) -> list[StreamingQuery]:
     """Consume events and answer both kinds of request side by side.
 
-    Answers go to the stores ``predictions`` and ``recommendations`` under ``output``, and judged
-    messages to its folder ``landing``. The event queries come first in the returned list.
+    Answers go to the stores ``predictions`` and ``recommendations`` under ``output``. The event
+    query comes first in the returned list.
     """
     spark, options = predict_requests.sparkSession, (interval, threshold)
     return [
-        *start_live_state(spark, topic, stores.live_state, f"{output}/landing", interval),
+        start_live_state(spark, topic, stores.live_state, interval),
         start_predictions(predict_requests, stores, f"{output}/predictions", *options),
         start_recommendations(recommend_requests, stores, f"{output}/recommendations", *options),
     ]

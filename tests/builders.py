@@ -4,8 +4,10 @@ import json
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +61,14 @@ def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def deliver(inbox: Path, rows: pa.Table) -> Path:
+    """Add a file that appears whole; streams ignore names that start with an underscore."""
+    inbox.mkdir(exist_ok=True)
+    target = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(rows, inbox / "_incoming")
+    return (inbox / "_incoming").rename(target)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order they come, with times in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -71,3 +71,22 @@ def as_on_a_cluster(configure):
     configure(MIN_SLICE_ROWS_SETTING, 2)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 4)
+
+
+@pytest.fixture
+def bytes_read(spark, configure):
+    """Tells how many bytes Spark has asked of files since it was last called."""
+    # Vectored reads are not counted, and a buffer would read ahead of what is asked for.
+    configure("parquet.hadoop.vectored.io.enabled", "false")
+    configure("fs.file.impl.disable.cache", "true")
+    configure("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    configure("io.file.buffer.size", 64)
+    systems, total = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem"), 0
+
+    def since_last_call():
+        nonlocal total
+        before, total = total, sum(system.getBytesRead() for system in systems.getAllStatistics())
+        return total - before
+
+    since_last_call()
+    return since_last_call

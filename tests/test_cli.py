@@ -38,7 +38,7 @@ def test_from_csv_to_answers(run, tmp_path):
     run("snapshots --log @log --output @service/snapshots")
     assert run("index --log @log --output @service/index --gzip")["users_indexed"] == 12
     run("publish --log @log --topic @topic --output @unsent")
-    assert run("live-state --topic @topic --service @service")["rows"]["state"] > 0
+    assert run("live-state --topic @topic --service @service")["rows"]["user"] == 12
     assert run("land --topic @topic --output @landed")["rows"]["rejected"] == 0
     recommend = "recommend --requests @asked --service @service --output @answers"
     answers = run(f"{recommend} --threshold 0.3")

@@ -62,7 +62,7 @@ def test_a_load_upserts_only_newer_snapshots_of_its_period(spark, tmp_path):
     )
 
     def users(store):
-        rows = store.read("features").where("entity_key LIKE 'user:%'")
+        rows = feature_store.online_rows(store).where("entity_key LIKE 'user:%'")
         return by_key(rows, "entity_key", "event_count")
 
     loaded = feature_store.load_online_store(tables, adopted, at(200))
@@ -76,9 +76,9 @@ def test_a_load_upserts_only_newer_snapshots_of_its_period(spark, tmp_path):
 def test_the_first_load_looks_back_ten_years(spark, tmp_path):
     tables = snapshots(event_log(spark, [(1, 1, "view", -1), (2, 2, "view", 0)]))
     store = feature_store.load_online_store(tables, Store.open(spark, tmp_path), at(3_650 * DAY))
-    keys = by_key(store.read("features"), "entity_key", "action")
+    keys = by_key(feature_store.online_rows(store), "entity_key", "action")
     assert keys == dict.fromkeys(["user:2", "item:2", "user_item:2:2"], "inserted")
-    assert state(feature_store.serving_snapshots(store)) == dict.fromkeys(keys, (1, at(0)))
+    assert state(feature_store.read_snapshots(store)) == dict.fromkeys(keys, (1, at(0)))
 
 
 def test_the_audit_counts_the_pairs_that_neither_source_serves(spark, tmp_path):
@@ -96,3 +96,5 @@ def test_store_keys_must_match_exactly(spark):
     exported = frame(spark, [(key, 1, None, at(0)) for key in keys], schemas.ONLINE_FEATURES)
     tables = online_store.entity_tables(online_store.decode_store(exported))
     assert set(state(tables)) == {"user:7", "item:-1", "user_item:7:8"}
+    kinds = online_store.split_by_kind(online_store.decode_store(exported))
+    assert [rows.count() for rows in kinds.values()] == [1, 1, 1, 6]

@@ -1,9 +1,7 @@
 """Validation and encoding of live messages. The broken payloads are made up for the tests."""
 
-import pytest
-
 from cartcast import schemas
-from cartcast.operators.messages import decode_messages, encode_events, judge_messages
+from cartcast.operators.messages import judge_messages, message_text
 from cartcast.plans.event_log import publish_log
 from cartcast.sources.topics import FileTopic, KafkaTopic
 from tests.builders import at, by_key, event_log, frame, payload
@@ -72,9 +70,9 @@ def test_only_a_string_is_a_session_id(spark):
 def test_messages_are_compact_and_in_utc(spark):
     log = event_log(spark, [(1, 2, "view", 0.25), (1, 2, "favorite", None)])
     template = '{"user_id":1,"item_id":2,"event_type":"%s","event_ts":"%s","session_id":null}'
-    assert by_key(encode_events(log, at(61.9)), "event_seq", "msg_key", "msg_value") == {
-        1: ("1", template % ("view", "2024-01-01T00:00:00.250000Z")),
-        2: ("1", template % ("favorite", "2024-01-01T00:01:01Z")),
+    assert by_key(log.withColumn("text", message_text(at(61.9))), "event_seq", "text") == {
+        1: template % ("view", "2024-01-01T00:00:00.250000Z"),
+        2: template % ("favorite", "2024-01-01T00:01:01Z"),
     }
 
 
@@ -84,32 +82,14 @@ def test_published_events_decode_to_what_was_sent(spark, tmp_path):
     topic = FileTopic(str(tmp_path / "topic"))
     rejects = publish_log(event_log(spark, valid + invalid), topic, tmp_path / "rejects", at(0))
 
-    decoded = decode_messages(spark.read.parquet(topic.path))
-    assert by_key(decoded, "msg_offset", "user_id", "item_id", "event_type", "event_ts") == {
+    decoded = judge_messages(topic.messages(spark)).where("string(msg_key) = string(user_id)")
+    assert by_key(decoded, "producer_seq", "user_id", "item_id", "event_type", "event_ts") == {
         seq: (*event[:3], at(event[3])) for seq, event in enumerate(valid, start=1)
     }
     reasons = by_key(rejects.read("rejected"), "event_seq", "error")
     assert reasons == {4: "bad_user_id", 5: "bad_item_id", 6: "bad_event_type"}
 
 
-def test_publishing_again_sends_only_what_the_topic_lacks(spark, tmp_path):
-    topic, events = FileTopic(str(tmp_path / "topic")), [(n, 1, "view", n) for n in range(5)]
-    for count in 3, 3, 5:
-        publish_log(event_log(spark, events[:count]), topic, tmp_path / "rejects", at(0))
-    sent = by_key(spark.read.parquet(topic.path), "msg_offset", "msg_key")
-    assert sorted(sent) == [1, 2, 3, 4, 5]
-
-
-@pytest.mark.parametrize(
-    "limit, expected", [(3, {"0": at(5), "1": at(2)}), (9, {"0": None, "1": None})]
-)
-def test_kafka_has_a_backlog_only_after_a_full_batch(spark, limit, expected):
-    received = [("0", at(1)), ("0", at(5)), ("1", at(2))]
-    batch = frame(spark, received, "segment string, received_ts timestamp")
-    backlog = KafkaTopic("broker:9092", "events", messages_per_batch=limit).backlog(batch, None, "")
-    assert by_key(backlog, "segment", "unread_from") == expected
-
-
 def test_kafka_reads_the_whole_topic_or_one_partition():
     whole = KafkaTopic("broker:9092", "events").read_options()
     single = KafkaTopic("broker:9092", "events", partition=0, start="latest").read_options()

@@ -52,14 +52,11 @@ def test_a_gzipped_index_of_several_documents_reads_back(spark, tmp_path, monkey
         }
 
 
-def test_an_indented_index_file_is_imported_unless_it_is_huge(spark, tmp_path, monkeypatch):
+def test_an_indented_index_file_is_imported(spark, tmp_path):
     file = tmp_path / "index.json.gz"
     file.write_bytes(gzip.compress(json.dumps(json.loads(document()), indent=2).encode()))
     index = index_files.saved_index(import_index(spark, str(file), tmp_path / "index"))
     assert (index.popular, by_key(index.recent, "user_id", "recent_items")) == ([9, 4], {7: [4, 2]})
-    monkeypatch.setattr(index_files, "MAX_WHOLE_FILE_BYTES", 10)
-    with pytest.raises(InputError, match="bad_json"):
-        index_files.read_index(spark, str(file))
 
 
 def test_unpacking_names_the_documents_that_it_refuses(spark, tmp_path):

@@ -3,14 +3,15 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartcast.errors import CartcastError, ConcurrentCommitError, InputError
 from cartcast.scratch import outside_scope, scratch_folder, scratch_scope, shared_folder
-from cartcast.sources import key_ranges
+from cartcast.sources import buckets
 from cartcast.sources import store as store_module
-from cartcast.sources.store import Append, Replace, Store, Upsert
+from cartcast.sources.store import Accumulate, Append, Replace, Store, Upsert
 from tests.builders import by_key, frame
 
 
@@ -70,8 +71,8 @@ def test_appended_folders_are_merged_until_they_are_large_or_final(spark, tmp_pa
     assert len(store.folders("log")) == 6
 
 
-def test_a_lookup_reads_only_the_files_of_its_ids(spark, tmp_path, configure, monkeypatch):
-    configure(key_ranges.FILE_ROWS_SETTING, 200)
+def test_a_lookup_opens_only_the_partitions_of_its_ids(spark, tmp_path, configure, monkeypatch):
+    configure(buckets.BUCKET_BYTES_SETTING, 10_000)
 
     def numbers(ids, value):
         return spark.range(ids.start, ids.stop, ids.step).selectExpr(
@@ -79,20 +80,36 @@ def test_a_lookup_reads_only_the_files_of_its_ids(spark, tmp_path, configure, mo
         )
 
     def look_up(*ids):
-        return store.read("t", key_ranges.Keys(frame(spark, [(n,) for n in ids], "id long")))
+        return store.read("t", buckets.Keys(frame(spark, [(n,) for n in ids], "id long")))
 
     bulk = Replace("t", numbers(range(6_000), 0), order=["key"])
     store = Store.open(spark, tmp_path).commit(bulk)
     for value, ids in (1, range(0, 6_000, 3)), (2, range(30, 32)):
         store = store.commit(Upsert("t", numbers(ids, value), ["key"], order=["key"]))
-    found = look_up(29, 30, 33, 33, 9_999, None)
-    assert by_key(found, "key", "value") == {29: 0, 30: 2, 33: 1}
-    for large in store.folders("t")[:2]:
-        assert sum(large in file for file in found.inputFiles()) == 1
-        assert sum(large in file for file in store.read("t").inputFiles()) >= 10
-    assert look_up().isEmpty()
-    monkeypatch.setattr(key_ranges, "MAX_KEYS", 1)
-    assert look_up(1, 2).count() == 6_000
+    assert look_up().isEmpty() and not store.obsolete_folders()
+    with monkeypatch.context() as patch:
+        patch.setattr(buckets, "MAX_IDS", 1)
+        assert look_up(1, 2).count() == 6_000
+
+    held = {x: pq.read_table(x)["key"].to_pylist() for x in tmp_path.glob("t/v*01-*/*/*/*.parquet")}
+    assert sum(sorted(held.values()), []) == list(range(6_000))
+    # A file that is spoilt here would fail the lookup if it were opened.
+    others = [file for file, keys in held.items() if not {29, 30, 33, 5_998} & set(keys)]
+    assert len(others) >= 13
+    for file in others:
+        file.write_bytes(b"spoilt")
+    found = look_up(29, 30, 33, 33, 5_998, 9_999, None)
+    assert by_key(found, "key", "value") == {29: 0, 30: 2, 33: 1, 5_998: 0}
+
+
+def test_accumulated_rows_add_up_before_and_after_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_FOLDERS", 1)
+    bulk = spark.range(5_000).selectExpr("string(id) AS key", "10L AS value")
+    store, totals = Store.open(spark, tmp_path), []
+    for rows in bulk, *3 * [bulk.where("key = '7'")]:
+        store = store.commit(Accumulate("t", rows, ["key"], {"value": "sum"}))
+        totals.append((content(store)["7"], content(store)["8"], len(store.folders("t"))))
+    assert totals == [(10, 10, 1), (20, 10, 2), (30, 10, 2), (40, 10, 2)]
 
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):

@@ -4,7 +4,6 @@ import random
 from dataclasses import dataclass
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from cartcast import schemas
 from cartcast.errors import InputError
-from cartcast.operators.retrieval import IndexSettings
-from cartcast.operators.serving import RANKED_COLUMNS, recommend
-from cartcast.plans.feature_store import build_snapshots, load_online_store, read_snapshots
+from cartcast.operators.entities import stacked
+from cartcast.operators.serving import RANKED_COLUMNS
+from cartcast.plans.feature_store import build_snapshots
 from cartcast.plans.retrieval import build_candidate_index
 from cartcast.schemas import MESSAGE_ID, PAIR
+from cartcast.sources.buckets import BUCKET_BYTES_SETTING
 from cartcast.sources.index_files import saved_index
-from cartcast.sources.key_ranges import FILE_ROWS_SETTING
 from cartcast.sources.models import save_model
 from cartcast.sources.store import Store
 from cartcast.sources.topics import BATCH_BYTES_SETTING, FileTopic, stream_parquet
@@ -28,8 +27,8 @@ from tests.builders import (
     arrow_table,
     at,
     by_key,
+    deliver,
     event_log,
-    frame,
     payload,
     random_events,
     random_tree,
@@ -73,13 +72,6 @@ def dataset(spark, tmp_path_factory) -> Path:
     return folder
 
 
-def deliver(inbox: Path, rows: pa.Table) -> None:
-    """Add a file that appears whole; streams ignore names that start with an underscore."""
-    inbox.mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / "_incoming")
-    (inbox / "_incoming").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
-
-
 @dataclass
 class Ordeal:
     """Runs a job over three deliveries, stopping after each; the second run crashes."""
@@ -124,8 +116,8 @@ class Ordeal:
 
 @pytest.fixture
 def ordeal(spark, dataset, tmp_path, monkeypatch, configure) -> Ordeal:
-    """State counts as large, so it is kept in key order and looked up file by file."""
-    configure(FILE_ROWS_SETTING, 25)
+    """State counts as large, so it is partitioned and looked up by key."""
+    configure(BUCKET_BYTES_SETTING, 2_000)
     return Ordeal(spark, dataset, tmp_path / "inbox", str(tmp_path / "output"), monkeypatch)
 
 
@@ -135,13 +127,11 @@ def test_landing(spark, ordeal):
     ordeal.expect(events.verdicts(store), "stream_validate_events")
 
 
-def test_live_state(spark, ordeal, tmp_path):
-    landing = str(tmp_path / "landing")
-    store = ordeal.run(
-        lambda: live_state.start_live_state(spark, ordeal.topic, ordeal.output, landing)
-    )
-    ordeal.expect(store.read("state").drop(*PAIR), "stream_live_features")
-    rejected = live_state.quarantined(spark, landing)
+def test_live_state(spark, ordeal):
+    store = ordeal.run(lambda: [live_state.start_live_state(spark, ordeal.topic, ordeal.output)])
+    state = stacked(live_state.read_live_state(store))
+    ordeal.expect(state.select("entity_key", "kind", *state.columns[3:]), "stream_live_features")
+    rejected = store.read("rejected")
     verdicts = evaluate("stream_validate_events", str(ordeal.dataset))
     refused = verdicts.filter(~pc.field("accepted")).drop_columns("accepted")
     assert_same_rows(rejected.select(*MESSAGE_ID, "error"), refused)
@@ -208,7 +198,7 @@ def stores(spark, dataset, tmp_path_factory) -> serving.ServingStores:
     save_model(Store.open(spark, stores.registry), tree_model(TREES))
     build_snapshots(log, stores.snapshots)
     build_candidate_index(log, stores.index)
-    await_all(*live_state.start_live_state(spark, topic, stores.live_state, f"{folder}/bad"))
+    await_all(live_state.start_live_state(spark, topic, stores.live_state))
     return stores
 
 
@@ -255,7 +245,7 @@ def test_event_scoring_keeps_arrival_order_across_files(spark, ordeal, configure
         deliver(ordeal.inbox, messages.filter(numbers == number))
     await_all(live_state.start_event_scoring(spark, ordeal.topic, tree_model(TREES), ordeal.output))
     store = Store.open(spark, ordeal.output)
-    assert store.version == len(set(numbers)) > 1 and store.read("held").isEmpty()
+    assert store.notes["batch_id"] + 1 == len(set(numbers)) > 1 and not store.notes["held"]
     ordeal.expect(store.read("scored"), "stream_scored_events")
 
 
@@ -287,45 +277,6 @@ def test_a_streamed_view_leads_the_next_pool_also_after_a_restart_and_a_rebuild(
     assert next_pool(3) == [7, 8, 6, 5]
 
 
-@pytest.mark.parametrize("from_online_store", [False, True])
-def test_a_small_batch_reads_a_small_share_of_large_state(
-    spark, tmp_path, configure, monkeypatch, from_online_store
-):
-    configure(FILE_ROWS_SETTING, 100)
-    stores = serving.ServingStores.under(str(tmp_path))
-    log = event_log(spark, [(n, n, "view", 977 * n) for n in range(1_500)])
-    save_model(Store.open(spark, stores.registry), tree_model(TREES))
-    index = build_candidate_index(log, stores.index, IndexSettings(max_popular_items=5))
-    built = build_snapshots(log, tmp_path / "built" if from_online_store else stores.snapshots)
-    if from_online_store:
-        load_online_store(read_snapshots(built), Store.open(spark, stores.snapshots), at(10**7))
-    sent = [(n, 0, at(0), None, payload(2 * n + 1, 2 * n + 1)) for n in range(500)]
-    deliver(tmp_path / "topic", arrow_table(sent, schemas.MESSAGES))
-    topic = FileTopic(str(tmp_path / "topic"))
-    await_all(*live_state.start_live_state(spark, topic, stores.live_state, f"{tmp_path}/landing"))
-
-    def files_behind(index, sources):
-        tables = [index.recent, *sources.live.values(), *sources.snapshots.values()]
-        return {file for table in tables for file in table.inputFiles()}
-
-    def watched(requests, model, index, sources, threshold):
-        read.update(files_behind(index, sources))
-        return recommend(requests, model, index, sources, threshold)
-
-    read, asked = set(), [(1, at(10**7), 700), (2, at(10**7), 701)]
-    monkeypatch.setattr(serving, "recommend", watched)
-    deliver(tmp_path / "inbox", arrow_table(asked, schemas.RECOMMEND_REQUESTS))
-    requests = stream_parquet(spark, str(tmp_path / "inbox"), schemas.RECOMMEND_REQUESTS)
-    await_all(serving.start_recommendations(requests, stores, str(tmp_path / "lists")))
-
-    everything = saved_index(index), stores.feature_sources(spark)
-    assert 0 < len(read) < 0.2 * len(files_behind(*everything))
-    table = frame(spark, asked, schemas.RECOMMEND_REQUESTS)
-    in_bulk = recommend(table, tree_model(TREES), *everything)
-    streamed = Store.open(spark, tmp_path / "lists").read("ranked")
-    assert_same_rows(streamed.select(in_bulk.ranked.columns), in_bulk.ranked.toArrow())
-
-
 def test_the_service_picks_up_state_models_and_indexes_while_running(spark, tmp_path):
     stores = serving.ServingStores.under(str(tmp_path))
     topic, predictions, recommendations = inboxes = [tmp_path / name for name in "abc"]
@@ -373,7 +324,7 @@ def test_the_service_picks_up_state_models_and_indexes_while_running(spark, tmp_
         2: ("realtime", 2, 1.0),
         3: ("realtime", 2, 1.0),
     }
-    state = Store.open(spark, stores.live_state).read("state")
+    state = stacked(live_state.read_live_state(Store.open(spark, stores.live_state)))
     assert by_key(state, "entity_key", "event_count")["user:1"] == 2
     lists = Store.open(spark, tmp_path / "recommendations")
     for answered in answers, lists.read("ranked"):

@@ -267,5 +267,5 @@ def test_a_stopped_run_resumes_and_promotes_once(spark, tmp_path, monkeypatch):
     assert summary["pairs"] == len({event[:2] for event in events})
     once = ("run/log", "run/training_set", "run/baseline", "run/tuned", "online", "registry")
     assert [Store.open(spark, tmp_path / name).version for name in once] == [1] * len(once)
-    entities = summary["users"] + summary["items"] + summary["pairs"]
-    assert Store.open(spark, folders[1]).row_counts() == {"features": entities}
+    entities = {"user": summary["users"], "item": summary["items"], "user_item": summary["pairs"]}
+    assert Store.open(spark, folders[1]).row_counts() == entities
