@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 BASELINE, TUNED = "baseline", "tuned"
 
-_TRIAL_SCHEMA = f"trial int, {SETTINGS_SCHEMA}, trees_fitted int, {MEASURES_SCHEMA}, is_best boolean"
+_TRIALS = f"trial int, {SETTINGS_SCHEMA}, trees_fitted int, {MEASURES_SCHEMA}, is_best boolean"
 
 
 def train_baseline(
@@ -102,7 +102,7 @@ def tune(
     return save_model(
         Store.open(spark, output),
         ledger.model(best.fit).first(best.settings.n_trees, TUNED),
-        Replace("trials", literal_rows(spark, records, _TRIAL_SCHEMA)),
+        Replace("trials", literal_rows(spark, records, _TRIALS)),
         settings=asdict(best.settings),
         class_weight=weight,
         objective=search.objective,
