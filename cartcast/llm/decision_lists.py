@@ -19,12 +19,10 @@ from cartcast.functions.columns import first_true
 
 Values = TypeVar("Values", Column, np.ndarray)
 
-_MAX_CONDITIONS = 4
-_MAX_RULES = 32
-
-# While a threshold is sought, unmarked rows count as lying this many interquartile ranges further
-# towards it. A small sample lacks their tail, and a threshold placed there would mark it wrongly.
-_SAFETY_MARGIN = 2
+# While a threshold is sought, unmarked rows may count as lying so many interquartile ranges further
+# towards it: a small sample lacks their tail, and a threshold placed there would mark it wrongly.
+# A rule is grown with each margin. A narrower one must find more held-back rows, at no more errors.
+_SAFETY_MARGINS = (2, 1, 0)
 
 
 class Condition(NamedTuple):
@@ -80,31 +78,35 @@ def learn_decision_list(
         return marked[covered].sum() >= max(min_support, min_precision * covered.sum())
 
     rules: list[Rule] = []
-    while marked.any() and len(rules) < _MAX_RULES:
+    while marked.any():
         place_in_class = np.where(marked, marked.cumsum(), (~marked).cumsum())
         held_back = place_in_class % 3 == 0
-        grown = _grow(_select(statistics, ~held_back), marked[~held_back])
-        beginnings = [Rule(grown[: end + 1]) for end in range(len(grown))]
-        if not (sound := list(filter(is_sound, beginnings))):
+        growing = _select(statistics, ~held_back), marked[~held_back]
+        grown = (_beginnings(grow(*growing, margin)) for margin in _SAFETY_MARGINS)
+        pruned = [
+            _prune(sound, _select(statistics, held_back), marked[held_back])
+            for beginnings in grown
+            if (sound := list(filter(is_sound, beginnings)))
+        ]
+        if not pruned:
             break
-        rules.append(_prune(sound, _select(statistics, held_back), marked[held_back]))
+        rules.append(_safest(pruned, statistics, marked, held_back))
         left = ~rules[-1].holds(statistics)
         statistics, marked = _select(statistics, left), marked[left]
     return DecisionList(tuple(rules))
 
 
-def _select(statistics: Mapping[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: values[rows] for name, values in statistics.items()}
-
-
-def _grow(statistics: Mapping[str, np.ndarray], marked: np.ndarray) -> tuple[Condition, ...]:
+def grow(
+    statistics: Mapping[str, np.ndarray], marked: np.ndarray, margin: float = 0
+) -> tuple[Condition, ...]:
+    """Add the condition of greatest gain, until only marked rows are left or none gains."""
     conditions: list[Condition] = []
-    while not marked.all() and len(conditions) < _MAX_CONDITIONS:
+    while not marked.all():
         options = [
             _best_cut(name, values, above, marked)
             for name in statistics
             for above in (True, False)
-            if np.ptp(values := _with_margin(statistics[name], above, marked))
+            if np.ptp(values := _with_margin(statistics[name], above, marked, margin))
         ]
         gain, _, condition = max(options, default=(0, 0, None))
         if gain <= 0:
@@ -115,9 +117,13 @@ def _grow(statistics: Mapping[str, np.ndarray], marked: np.ndarray) -> tuple[Con
     return tuple(conditions)
 
 
-def _with_margin(values: np.ndarray, above: bool, marked: np.ndarray) -> np.ndarray:
-    margin = _SAFETY_MARGIN * np.ptp(np.quantile(values[~marked], [0.25, 0.75]))
-    return values + ~marked * (margin if above else -margin)
+def _select(statistics: Mapping[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[rows] for name, values in statistics.items()}
+
+
+def _with_margin(values: np.ndarray, above: bool, marked: np.ndarray, margin: float) -> np.ndarray:
+    shift = margin * np.ptp(np.quantile(values[~marked], [0.25, 0.75]))
+    return values + ~marked * (shift if above else -shift)
 
 
 def _best_cut(
@@ -137,6 +143,25 @@ def _best_cut(
     return gains.max(), (high - low) / values.std(), Condition(name, above, threshold)
 
 
+def _beginnings(conditions: tuple[Condition, ...]) -> list[Rule]:
+    return [Rule(conditions[: end + 1]) for end in range(len(conditions))]
+
+
+def _safest(
+    rules: list[Rule],
+    statistics: Mapping[str, np.ndarray],
+    marked: np.ndarray,
+    held_back: np.ndarray,
+) -> Rule:
+    """Of the rules that mark the fewest rows wrongly, the first that finds most held-back ones."""
+
+    def faults(rule: Rule) -> tuple[int, int]:
+        covered = rule.holds(statistics)
+        return (covered & ~marked).sum(), (~covered & marked & held_back).sum()
+
+    return min(rules, key=faults)
+
+
 def _prune(
     beginnings: list[Rule], statistics: Mapping[str, np.ndarray], marked: np.ndarray
 ) -> Rule:

@@ -65,8 +65,8 @@ def with_quality_verdict(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add the counts of ``with_statistics``, ``base_failed``, ``rejected_by`` (the first base or
     learnt rule that holds, as text) and ``kept`` (none holds).
 
-    Each row is judged by its whole text alone, so repeated rows fare alike. A null or empty text
-    has too few words. Columns with the new names are replaced; an empty table stays empty.
+    Each row is judged by its whole text alone, however long, so repeated rows fare alike. A null or
+    empty text has too few words. Columns with the new names are replaced; an empty table stays so.
     """
     rejected_by = F.coalesce(_base_rule(), rules.first_match(_ratios()))
     return with_statistics(docs).withColumns(

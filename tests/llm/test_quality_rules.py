@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.llm.decision_lists import DecisionList, learn_decision_list
+from cartcast.llm.decision_lists import DecisionList, grow, learn_decision_list
 from cartcast.llm.quality_rules import BASE_RULES, learn_quality_rules, with_quality_verdict
 from cartcast.llm.text_statistics import COUNTS, with_statistics
 from tests.builders import by_key, frame, rows_of
@@ -84,6 +84,40 @@ def test_covering_finds_a_planted_conjunction_despite_wrong_labels(spark):
     assert [match for (match,) in matches] == list(expected)
 
 
+@pytest.mark.parametrize("edge", [0.1, 0.5, 0.9])
+def test_an_exact_threshold_is_found_wherever_it_lies(edge):
+    values = np.random.default_rng(1).random(20_000)
+    (rule,) = learn_decision_list({"x": values}, values > edge, 0.9, 20).rules
+    assert rule.conditions == (("x", True, pytest.approx(edge, abs=0.001)),)
+
+
+def test_rules_get_as_long_and_as_many_as_the_rows_call_for():
+    corners = np.repeat(list(itertools.product([0.0, 1.0], repeat=6)), 9, axis=0)
+    (rule,) = learn_decision_list(dict(zip("abcdef", corners.T)), corners.all(axis=1), 0.9, 2).rules
+    flags = np.vstack(6 * [np.eye(40)] + [np.zeros((200, 40))])
+    statistics = {f"flag {n}": values for n, values in enumerate(flags.T)}
+    rules = learn_decision_list(statistics, flags.any(axis=1), 0.9, 2).rules
+    assert (len(rule.conditions), len(rules)) == (6, 40)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_each_growing_step_equals_an_exhaustive_search(seed):
+    def gain(covered):
+        found = marked[covered].sum()
+        return found and found * np.log2(marked[covered].mean() / marked[left].mean())
+
+    draw = np.random.default_rng(seed)
+    statistics = {name: draw.integers(12, size=150).astype(float) for name in "abc"}
+    marked = statistics["a"] - statistics["b"] + draw.normal(size=150) > 3
+    left, conditions = np.ones(150, bool), grow(statistics, marked)
+    for condition in conditions:
+        cuts = [values > edge for values in statistics.values() for edge in range(12)]
+        best = max(gain(left & side) for cut in cuts for side in (cut, ~cut))
+        assert gain(left & condition.holds(statistics)) == pytest.approx(best)
+        left &= condition.holds(statistics)
+    assert len(conditions) > 1 and marked[left].all()
+
+
 def test_learnt_rules_reject_held_out_junk_and_keep_clean_texts(spark):
     texts = [(prose if n % 3 else junk)("north", 30 + n, n) for n in range(180)]
     docs = with_clashes(documents(spark, texts), "label quality")
