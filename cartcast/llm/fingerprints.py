@@ -8,7 +8,7 @@ Vishkin, 1994), and texts that share passages share phrase names.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,9 @@ _LOWEST_SKETCHED_LEVEL = 2
 # Four tosses take 64-bit names to six colours, so a phrase has at most ten runs of equal parts.
 _TOSSES = 4
 
+# A longer text is parsed this many bytes at a time.
+WINDOW = 2**19
+
 
 class Phrases(NamedTuple):
     """The phrases of one level, in order: the number of each one's text, its bytes and its name."""
@@ -45,7 +48,8 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
 
     Only the text counts, so equal texts and repeated rows have equal fingerprints, and different
     texts differ in the root. Null counts as empty, whose names are zeros. The size is bounded
-    however long the text. A column called ``name`` is replaced; an empty table stays empty.
+    however long the text, and a very long one is parsed whole, in windows. A column called ``name``
+    is replaced; an empty table stays empty.
     """
     return with_computed(docs, text, lambda texts: [fingerprints_of(texts)], f"`{name}` string")
 
@@ -87,18 +91,18 @@ def phrase_spans(docs: DataFrame, lowest_level: int = 4) -> DataFrame:
 
 def fingerprints_of(texts: pa.Array) -> list[str]:
     """The fingerprint of each text."""
+    data, bounds = arrays.from_binary(texts)
+    if np.diff(bounds).max(initial=0) > WINDOW:
+        return list(map(_fingerprint_in_windows, arrays.split(data, bounds)))
     roots, keys = np.zeros(len(texts), np.uint64), []
-    for phrases in parse(*arrays.from_binary(texts)):
+    for phrases in parse(data, bounds):
         leading = np.flatnonzero(arrays.run_starts(phrases.texts))
         roots[phrases.texts[leading]] = phrases.names[leading]
         if phrases.level >= _LOWEST_SKETCHED_LEVEL:
             keys.append(phrases.texts.astype(np.uint64) << 32 | phrases.names >> 32)
     keys.append(np.arange(len(texts), dtype=np.uint64) << 32 | roots >> 32)
     names = arrays.SparseRows.counting(np.concatenate(keys), 32, len(texts))
-    return [
-        f"{root:016x}:{ascending[:SKETCH_SIZE].astype('>u4').tobytes().hex('-', 4)}"
-        for root, (ascending, _) in zip(roots.tolist(), names.rows())
-    ]
+    return [_spelt(root, ascending) for root, (ascending, _) in zip(roots.tolist(), names.rows())]
 
 
 def parse(data: np.ndarray, bounds: np.ndarray) -> Iterator[Phrases]:
@@ -123,6 +127,57 @@ def parse(data: np.ndarray, bounds: np.ndarray) -> Iterator[Phrases]:
         names = arrays.sequence_hashes(names, parts)
 
 
+def _spelt(root: int, ascending: np.ndarray) -> str:
+    return f"{root:016x}:{ascending[:SKETCH_SIZE].astype('>u4').tobytes().hex('-', 4)}"
+
+
+def _fingerprint_in_windows(text: np.ndarray) -> str:
+    """Each level hands its names on as they come, so none holds more than about a window."""
+    if not len(text):
+        return _spelt(0, np.zeros(1))
+    smallest = np.zeros(0, np.uint64)
+
+    def sketched(names: np.ndarray) -> np.ndarray:
+        nonlocal smallest
+        merged = np.sort(np.concatenate([smallest, names >> 32]))
+        smallest = merged[arrays.run_starts(merged)][:SKETCH_SIZE]
+        return names
+
+    windows = (text[start : start + WINDOW] for start in range(0, len(text), WINDOW))
+    for level in count(1):
+        windows = _names_in_windows(windows)
+        if level >= _LOWEST_SKETCHED_LEVEL:
+            windows = map(sketched, windows)
+        if len(leading := np.concatenate(list(islice(windows, 2)))) == 1:
+            return _spelt(sketched(leading).item(), smallest)
+        windows = chain([leading], windows)
+
+
+def _names_in_windows(windows: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The names of the phrases that one text's bytes, or its names of one level, form.
+
+    A window's last phrase may be unfinished. It is carried into the next window together with a few
+    runs before it, which is all that the tosses look back.
+    """
+    carried, done = [], 0
+    for window in windows:
+        symbols = np.concatenate([*carried, window])
+        firsts = np.flatnonzero(_starts_phrase(symbols, np.zeros(1, int)))
+        if firsts[-1] > done:
+            yield _named(symbols[done : firsts[-1]], np.append(done, firsts[firsts > done]) - done)
+            done = firsts[-1]
+        start = np.flatnonzero(arrays.run_starts(symbols[: done + 1]))[-2 * _TOSSES :][0]
+        carried, done = [symbols[start:]], done - start
+    last = carried[0][done:]
+    yield _named(last, np.array([0, len(last)]))
+
+
+def _named(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    if symbols.dtype == np.uint8:
+        return arrays.span_hashes(symbols, bounds[:-1], bounds[1:])
+    return arrays.sequence_hashes(symbols, bounds)
+
+
 def _starts_phrase(symbols: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Which symbols begin a text, or a run of equal symbols whose colour is a local maximum.
 

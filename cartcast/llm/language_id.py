@@ -5,7 +5,9 @@ vectors are clustered, so that its scripts and registers get centroids of their
 lies far from every centroid, for its size, is rejected.
 """
 
+import codecs
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -31,6 +33,9 @@ MAX_MODEL_BYTES = 512 * 2**20
 # A character makes several n-grams, so slices are smaller than usual.
 _SLICE_BYTES = 2**17
 
+# A longer text is counted in pieces of about this size, which end at white space if there is any.
+PIECE_BYTES = 2**19
+
 _CLUSTERING_ROUNDS = 8
 _MIN_CLUSTER_ROWS = 10
 _MULTIPLIER = np.uint32(arrays.GOLDEN >> 32)
@@ -128,8 +133,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. A model that knows
     no language calls every text ``und`` but rejects only those. A tie goes to the first language
-    by name. Only the text counts, so repeated rows fare alike. Columns with the new names are
-    replaced; an empty table stays empty. Nothing is shuffled.
+    by name. Only the text counts, so repeated rows fare alike. A very long one is read whole, piece
+    by piece. Columns with the new names are replaced; an empty table stays empty. Nothing is
+    shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, rejected boolean"
@@ -138,21 +144,61 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def ngram_counts(texts: pa.Array, settings: LanguageSettings) -> SparseRows:
     """Each text's hashed n-grams of its words in lower case, with one space around each word."""
-    characters, bounds = _letters(texts)
+    raw = list(arrays.split(*arrays.from_binary(texts)))
+    if max(map(len, raw)) <= PIECE_BYTES:
+        return _counted(*_letters(raw), settings)
+    dense = (_counted_in_pieces(text, settings) for text in raw)
+    columns, counts = zip(*((np.flatnonzero(row), row[row > 0]) for row in dense))
+    bounds = arrays.bounds_of(np.array(list(map(len, columns))))
+    return SparseRows(np.concatenate(columns), np.concatenate(counts), bounds)
+
+
+def _counted_in_pieces(text: np.ndarray, settings: LanguageSettings) -> np.ndarray:
+    """Each piece is counted after the end of the one before, less what that end has by itself."""
+    totals, has_letter = np.zeros(2**settings.hash_bits, np.int64), False
+
+    def add(characters: np.ndarray, sign: int) -> None:
+        columns, counts, _ = _counted(characters, np.array([0, len(characters)]), settings)
+        totals[columns] += sign * counts
+
+    add(end := np.array([ord(" ")], np.uint32), 1)
+    for piece in _pieces(text):
+        points = np.frombuffer(piece.lower().encode("utf-32-le"), "<u4")
+        kinds = _character_kinds().take(points)
+        has_letter |= bool((kinds == _LETTER).any())
+        in_word = np.append(end[-1] != ord(" "), kinds > 0)
+        letters = np.maximum(points * in_word[1:], ord(" "))[in_word[1:] | in_word[:-1]]
+        add(end, -1)
+        add(characters := np.concatenate([end, letters]), 1)
+        end = characters[-settings.longest_ngram :]
+    return totals * has_letter
+
+
+def _pieces(text: np.ndarray) -> Iterator[str]:
+    decoder, start = codecs.getincrementaldecoder("utf-8")("replace"), 0
+    while start < len(text):
+        piece = text[start : start + PIECE_BYTES].tobytes()
+        size = max(piece.rfind(b" "), piece.rfind(b"\n")) + 1 or len(piece)
+        yield decoder.decode(piece[:size])
+        start += size
+    yield " "
+
+
+def _counted(characters: np.ndarray, bounds: np.ndarray, settings: LanguageSettings) -> SparseRows:
+    n_texts = len(bounds) - 1
     rows, keys = arrays.row_keys(bounds, settings.hash_bits), []
     ngrams = np.zeros_like(characters)
     for reach in range(settings.longest_ngram):
         ngrams = ((ngrams ^ ngrams >> 15) + np.roll(characters, -reach)) * _MULTIPLIER
         keys.append(rows | ngrams >> (32 - settings.hash_bits))
         overhanging = (bounds[1:, None] - np.arange(1, reach + 1)).ravel()
-        keys[-1][overhanging[overhanging >= 0]] = len(texts) << settings.hash_bits
-    return SparseRows.counting(np.concatenate(keys), settings.hash_bits, len(texts))
+        keys[-1][overhanging[overhanging >= 0]] = n_texts << settings.hash_bits
+    return SparseRows.counting(np.concatenate(keys), settings.hash_bits, n_texts)
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _letters(raw: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Code points and their bounds, with all but letters and marks squeezed to single spaces.
     A text without a letter has none."""
-    raw = arrays.split(*arrays.from_binary(texts))
     padded = [f" {text.tobytes().decode(errors='replace').lower()} " for text in raw]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     bounds = arrays.bounds_of(np.array([len(text) for text in padded]))

@@ -1,6 +1,8 @@
 """Small corpora for the tests. Every language, word and text here is made up."""
 
 import random
+import tracemalloc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,3 +62,13 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 def with_clashes(docs: DataFrame, names: str) -> DataFrame:
     """Add text columns whose names an operator may want for itself."""
     return docs.withColumns({name: F.lit("mine") for name in names.split()})
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

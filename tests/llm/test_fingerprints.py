@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartcast.llm import fingerprints
 from cartcast.llm.arrays import from_binary
 from cartcast.llm.fingerprints import (
     fingerprints_of,
@@ -17,7 +18,7 @@ from cartcast.llm.fingerprints import (
     with_fingerprint,
 )
 from tests.builders import by_key, frame, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, peak_bytes, prose, with_clashes
 
 
 def levels_of(text):
@@ -91,3 +92,16 @@ def test_spans_with_one_name_locate_a_shared_passage(spark):
     shared = spelt[0].keys() & spelt[2].keys()
     assert len(shared) > 10 and not spelt[1]
     assert all(spelt[0][name] == spelt[2][name] in passage.encode() for name in shared)
+
+
+@pytest.mark.parametrize("window", [1, 7, 500])
+def test_parsing_in_windows_changes_no_fingerprint(monkeypatch, window):
+    texts = pa.array([*ODD_TEXTS[:-2], prose("east", 150, 1), "ab" * 99 + "c" * 99 + "abc" * 99])
+    whole = fingerprints_of(texts)
+    monkeypatch.setattr(fingerprints, "WINDOW", window)
+    assert fingerprints_of(texts) == whole
+
+
+def test_a_text_of_fifty_megabytes_takes_little_memory():
+    texts = pa.array([prose("east", 10_000, 1) * 480])
+    assert texts.nbytes > 50e6 and peak_bytes(lambda: fingerprints_of(texts)) < 100e6

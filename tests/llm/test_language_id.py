@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cartcast.errors import InputError
+from cartcast.llm import language_id
 from cartcast.llm.language_id import (
     LanguageSettings,
     fit_language_model,
@@ -16,7 +17,7 @@ from cartcast.llm.language_id import (
     with_language,
 )
 from tests.builders import by_key, frame, rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, peak_bytes, prose, with_clashes
 
 SMALL = LanguageSettings(max_rows_per_language=50, hash_bits=15)
 
@@ -89,3 +90,30 @@ def test_a_model_of_no_language_rejects_only_texts_without_letters(spark):
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(InputError, match="too many"):
         fit_language_model(labelled(spark, 0, 1), replace(SMALL, hash_bits=26))
+
+
+def test_weights_and_a_single_centroid_equal_plain_sums(spark):
+    texts = [prose("north", 20 + n, n) for n in range(15)]
+    settings = replace(SMALL, centroids_per_language=1)
+    rows = [(n, text, "fell") for n, text in enumerate(texts)]
+    model = fit_language_model(frame(spark, rows, DOCUMENTS), settings)
+    counted = [dict(zip(*row)) for row in ngram_counts(pa.array(texts), settings).rows()]
+    holders, total = Counter(ngram for counts in counted for ngram in counts), Counter()
+    idf = [1 + math.log(16 / (1 + holders[ngram])) for ngram in range(len(model.idf))]
+    for counts in counted:
+        vector = {ngram: math.sqrt(count) * idf[ngram] for ngram, count in counts.items()}
+        total.update({ngram: x / math.hypot(*vector.values()) for ngram, x in vector.items()})
+    centroid = np.array([total[ngram] for ngram in range(len(idf))]) / math.hypot(*total.values())
+    assert np.allclose(model.idf, idf) and np.allclose(model.centroids[:, 0], centroid, atol=1e-6)
+
+
+def test_counting_in_pieces_changes_no_count(monkeypatch):
+    texts = pa.array([*ODD_TEXTS[:-1], prose("east", 300, 1), "日本語" * 99, "1 " * 99 + "é"])
+    whole = ngram_counts(texts, SMALL)
+    monkeypatch.setattr(language_id, "PIECE_BYTES", 50)
+    assert all(map(np.array_equal, ngram_counts(texts, SMALL), whole))
+
+
+def test_a_text_of_fifty_megabytes_takes_little_memory(model):
+    texts = pa.array([prose("east", 10_000, 1) * 480])
+    assert texts.nbytes > 50e6 and peak_bytes(lambda: model.predict(texts)) < 60e6
