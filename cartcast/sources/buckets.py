@@ -55,32 +55,34 @@ def bucket_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
 
 
-def bucket_starts(ids: DataFrame, size: int) -> list[int]:
-    """The least id of each bucket for ``size`` bytes of rows, from a sample of their ``ids``."""
-    if size <= bucket_bytes(ids.sparkSession):
-        return [_LEAST_ID]
-    count = size // bucket_bytes(ids.sparkSession) + 1
+def dealt(rows: DataFrame, ids: DataFrame, size: int, is_sorted: bool) -> DataFrame:
+    """Give ``size`` bytes of rows their buckets, which are cut at a sample of their ``ids``.
+
+    Rows that lie in order need no shuffle. A bucket that a crawler's id overfills has many tasks.
+    """
+    count = size // bucket_bytes(rows.sparkSession) + 1
+    if count == 1:
+        return rows.repartition(1)
     share = min(1.0, count * _SAMPLES_PER_BUCKET / max(ids.count(), 1))
-    drawn = sorted(row[0] for row in ids.sample(share, seed=0).dropna().collect())
-    return sorted({_LEAST_ID, *(drawn[len(drawn) * n // count] for n in range(1, count) if drawn)})
+    drawn = sorted(row[0] for row in ids.sample(share, seed=0).dropna().collect()) or [_LEAST_ID]
+    starts = sorted({_LEAST_ID, *(drawn[len(drawn) * n // count] for n in range(1, count))})
+    least = literal(starts, "array<bigint>")
+    greatest = literal([start - 1 for start in starts[1:]] + [_GREATEST_ID], "array<bigint>")
+    numbered = rows.withColumn("_bucket", _last_not_above(F.col(*ids.columns), least, len(starts)))
+    gathered = numbered if is_sorted else numbered.hint("rebalance", "_bucket")
+    ends = (F.get(values, "_bucket") for values in (least, greatest))
+    return gathered.withColumns(dict(zip(_BUCKET, ends))).drop("_bucket")
 
 
-def write(rows: DataFrame, folder: str, order: Sequence[str], starts: Sequence[int] = ()) -> None:
-    """Write ``rows`` by the columns ``order``, of which the first is the id.
+def write(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Write files that are sorted by the columns ``order``, of which the first is the id.
 
-    Without ``starts`` they are not shuffled, and only each file is in order. A bucket that a
-    crawler's id overfills is shared among tasks.
+    Rows that have not been ``dealt`` go to a single bucket, from wherever they lie.
     """
-    if len(starts) > 1:
-        least = literal(list(starts), "array<bigint>")
-        greatest = literal([start - 1 for start in starts[1:]] + [_GREATEST_ID], "array<bigint>")
-        numbered = rows.withColumn("_bucket", _last_not_above(F.col(order[0]), least, len(starts)))
-        dealt = numbered.hint("rebalance", "_bucket")
-        ends = (F.get(values, "_bucket") for values in (least, greatest))
-        bucketed = dealt.withColumns(dict(zip(_BUCKET, ends))).drop("_bucket")
-        writer = bucketed.sortWithinPartitions(*_BUCKET, *order).write.partitionBy(*_BUCKET)
+    if _BUCKET[0] in rows.columns:
+        writer = rows.sortWithinPartitions(*_BUCKET, *order).write.partitionBy(*_BUCKET)
     else:
-        writer = (rows.repartition(1) if starts else rows).sortWithinPartitions(*order).write
+        writer = rows.sortWithinPartitions(*order).write
         folder = f"{folder}/from_id={_LEAST_ID}/to_id={_GREATEST_ID}"
     writer.options(**_SMALL_PAGES).parquet(folder)
 

@@ -197,11 +197,13 @@ class Store:
         if isinstance(change, Upsert):
             functions = change.functions if isinstance(change, Accumulate) else None
             table = replace(table, upsert_keys=list(change.keys), functions=functions)
-        table = self._extended(name, table, change.rows)
+        is_sorted = table.in_buckets and isinstance(change, Replace)
+        rows = change.rows.orderBy(*table.order) if is_sorted else change.rows
+        table = self._extended(name, table, rows)
         draft = table.folders[-1]
         # Only the written rows tell their size, and so how many buckets they need.
-        if table.in_buckets and self._needs_sorting(draft, isinstance(change, Replace)):
-            table = self._merged(name, table, len(table.folders) - 1)
+        if table.in_buckets and self._size([draft]) > buckets.bucket_bytes(self.spark):
+            table = self._merged(name, table, len(table.folders) - 1, is_sorted)
         if isinstance(change, Append) and change.final:
             table = replace(table, settled=len(table.folders))
         elif len(table.folders) - table.settled > 1 + MAX_PENDING_FOLDERS:
@@ -219,30 +221,22 @@ class Store:
         is_final = sum(sizes) >= SETTLED_BYTES and not (table.upsert_keys or table.order)
         return replace(merged, settled=len(merged.folders)) if is_final else merged
 
-    def _merged(self, name: str, table: _Table, first: int) -> _Table:
-        kept, joined = table.folders[:first], table.folders[first:]
+    def _merged(self, name: str, table: _Table, first: int, is_sorted: bool = False) -> _Table:
+        kept, joined = replace(table, folders=table.folders[:first]), table.folders[first:]
         rows = self._content(replace(table, folders=joined))
         if not table.in_buckets:
-            return self._extended(name, replace(table, folders=kept), rows.hint("rebalance"))
+            return self._extended(name, kept, rows.hint("rebalance"))
         ids = self._scan(table, slice(first, None), None).select(table.order[0])
-        starts = buckets.bucket_starts(ids, self._size(joined))
-        return self._extended(name, replace(table, folders=kept), rows, starts)
+        return self._extended(name, kept, buckets.dealt(rows, ids, self._size(joined), is_sorted))
 
-    def _extended(
-        self, name: str, table: _Table, rows: DataFrame, bucket_starts: Sequence[int] = ()
-    ) -> _Table:
+    def _extended(self, name: str, table: _Table, rows: DataFrame) -> _Table:
         folder = self.new_folder(name)
         if table.in_buckets:
-            buckets.write(rows, f"{self.path}/{folder}", table.order, bucket_starts)
+            buckets.write(rows, f"{self.path}/{folder}", table.order)
         else:
             rows.write.parquet(f"{self.path}/{folder}")
         return replace(table, folders=[*table.folders, folder])
 
-    def _needs_sorting(self, folder: str, is_whole_table: bool) -> bool:
-        is_large = self._size([folder]) > buckets.bucket_bytes(self.spark)
-        parts = f"{self.path}/{folder}/*/*/*.parquet"
-        return is_large or is_whole_table and files.count_matches(self.spark, parts) > 1
-
     def _size(self, folders: Sequence[str]) -> int:
         return sum(files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
 
