@@ -16,8 +16,9 @@ from cartcast.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every language in ``lang``.
 
-    If no row names a language, every text with a letter stays. Repeated rows fare alike, all
-    columns come back unchanged whatever their names, and an empty table stays empty.
+    If no row names a language, every text with a letter stays. A very long text is judged whole,
+    repeated rows fare alike, all columns come back unchanged whatever their names, and an empty
+    table stays empty.
     """
     inputs = ("doc_id", "text", "lang")
     return rows_that_pass(on_all_cores(docs), inputs, queries.with_learnt_language, "NOT rejected")
@@ -26,8 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short or repetitive, or meet a rule learnt from ``labels``.
 
-    If no row has a label, only the fixed rules apply. Repeated rows fare alike, all columns come
-    back unchanged whatever their names, and an empty table stays empty.
+    If no row has a label, only the fixed rules apply. A very long text is judged whole, repeated
+    rows fare alike, all columns come back unchanged whatever their names, and an empty table stays
+    empty.
     """
 
     def judge(texts: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of exact or near copies.
 
-    Repeated rows are copies, as are all null and blank texts. All columns come back unchanged
-    whatever their names, and an empty table stays empty.
+    Repeated rows are copies, as are all null and blank texts. Very long texts are compared whole.
+    All columns come back unchanged whatever their names, and an empty table stays empty.
     """
     return drop_near_duplicates(on_all_cores(docs))
 
@@ -48,8 +50,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Say where each piece of each document lies in sequences of 2,048 tokens.
 
-    A null or empty text is one end token, and a repeated row is packed each time. Other columns
-    are ignored, and an empty table gives no pieces.
+    A null or empty text is one end token, a very long one fills as many sequences as it needs, and
+    a repeated row is packed each time. Other columns are ignored; an empty table gives no pieces.
     """
     return queries.packed_pieces(on_all_cores(docs))
 
