@@ -38,8 +38,8 @@ BLOCK_BYTES = 2**17
 _BLOCK_ID = ("file", "split", "number")
 _RISE = "if(quotes_before % 2 = 0, rise, rise_if_in_string)"
 
-# Rows of this size must not be buffered by the thousand when they are written or read.
-LARGE_ROW_OPTIONS = {"parquet.block.size": str(2**23), "parquet.enable.dictionary": "false"}
+# A reader holds a whole row group. Indented text packs so well that only a count can bound that.
+LARGE_ROW_OPTIONS = {"parquet.block.row.count.limit": "32", "parquet.enable.dictionary": "false"}
 
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _ANOTHER_ENTRY = re.compile(rb",\s*[^\s\]}]")
