@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
 from cartcast.llm.tasks import Columns, in_batches, map_partitions
+from cartcast.operators.skew import Lookup, with_file_lookup
+from cartcast.scratch import materialize
 
 # A record that claims to be larger is not waited for, so a wrong length cannot exhaust memory.
 MAX_RECORD_BYTES = 2**28
@@ -88,16 +90,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of the plain or gzipped archives at ``path``, as a binary.
 
     Files are streamed, and plain ones shared among tasks. Damaged stretches are returned as they
-    are, and reading goes on at the next record. A record whose content itself holds records is
-    kept whole, unless a plain file's split falls inside it; it then arrives truncated.
+    are, and reading goes on at the next record. A record whose content itself holds records is kept
+    whole, at any split size: a plain file that has one is read by one task, as a gzipped one is.
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pieces = (piece.as_py() for batch in batches for piece in batch[0])
         return in_batches((record,) for record in _whole_records(pieces))
 
-    pieces = spark.read.text(path, lineSep=f"\n{_MAGIC.decode()}")
-    return map_partitions(pieces.select(F.col("value").cast("binary")), assemble, "record binary")
+    lines = spark.read.text(path, lineSep=f"\n{_MAGIC.decode()}")
+    pieces = lines.selectExpr(
+        "binary(value) AS piece", "_metadata.file_path AS file", "_metadata.file_block_start"
+    )
+    plain = pieces.where("file NOT LIKE '%.gz'")
+    nesting = materialize(map_partitions(plain, _files_with_overruns, "file string").distinct())
+    if not nesting.isEmpty():
+        numbered = pieces.withColumn("n", F.monotonically_increasing_id())
+        tangled = with_file_lookup(numbered, Lookup(nesting, ("file",), "left_semi"))
+        in_order = tangled.repartition("file").sortWithinPartitions("file", "file_block_start", "n")
+        others = with_file_lookup(pieces, Lookup(nesting, ("file",), "left_anti"))
+        pieces = in_order.drop("n").unionByName(others)
+    return map_partitions(pieces.select("piece"), assemble, "record binary")
 
 
 def write_records(records: DataFrame, path: str, gzip: bool = True) -> None:
@@ -119,11 +132,23 @@ def _block_span(raw: bytes) -> tuple[int, int]:
     return start, start + int(length[1])
 
 
+def _with_magic(piece: bytes) -> bytes:
+    return piece if piece.startswith(_MAGIC) else _MAGIC + piece
+
+
+def _files_with_overruns(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The files in which some record's length runs past the next version line."""
+    for batch in batches:
+        pieces = map(_with_magic, batch["piece"].to_pylist())
+        overruns = [_block_span(piece)[1] > len(piece) + 1 for piece in pieces]
+        yield [batch["file"].filter(overruns).unique()]
+
+
 def _whole_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
     """Join the pieces between version lines wherever a record's length runs exactly over them."""
     waiting: list[bytes] = []
     for piece in pieces:
-        waiting.append(piece if piece.startswith(_MAGIC) else _MAGIC + piece)
+        waiting.append(_with_magic(piece))
         if len(waiting) == 1:
             end, size = _block_span(waiting[0])[1], -1
         size += len(waiting[-1]) + 1

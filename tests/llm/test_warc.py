@@ -114,8 +114,12 @@ def test_archives_read_back_byte_for_byte_also_when_split(spark, tmp_path, confi
     assert sorted(x for (x,) in rows_of(warc.read_records(spark, path))) == sorted(records)
 
 
-def test_reading_keeps_a_nested_archive_whole_and_goes_on_after_damage(spark, tmp_path):
-    nested = response("outer", response("inner") * 2, "Content-Type: application/warc")
+@pytest.mark.parametrize("split", [10**6, 500])
+def test_a_nested_archive_stays_whole_and_reading_goes_on_after_damage(
+    spark, tmp_path, configure, split
+):
+    configure("spark.sql.files.maxPartitionBytes", split)
+    nested = response("outer", response("inner") * 6, "Content-Type: application/warc")
     (tmp_path / "crawl.warc").write_bytes(nested + response("cut")[:-90] + b"\n" + response("last"))
     build_derivatives(spark, str(tmp_path / "crawl.warc"), str(tmp_path / "derived"))
 
