@@ -177,7 +177,7 @@ def _train_and_promote(
     decision = Decision(**gate.notes["decisions"][0])
     receipt = run.output("promotion")
     if decision.passed and not receipt.version:
-        target, tested_until = Store.open(run.spark, registry), baseline.notes["tested_until"]
+        target, tested_until = Store.open(run.spark, registry), candidates[0].notes["tested_until"]
         promoted = promote(trees, decision, target, run.folder, tested_until)
         receipt.commit(registry_version=promoted.version)
     return decision
