@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import bounds_of, to_lists
 from cartcast.llm.components import component_roots
+from cartcast.llm.id_filter import id_filter
 from cartcast.llm.lsh_forest import Forest
 from cartcast.llm.shingles import set_digest, shingle_sets
 from cartcast.llm.tasks import Columns, free_name, with_computed
@@ -67,11 +68,17 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``, with all its columns: the one
-    with the least id. Different texts with that id are told apart by their hashes."""
-    key = free_name(docs, "text_key")
-    heads = _classify(docs, settings).units.where("first = head")
-    kept = heads.select(F.col("head.text_key").alias(key))
-    return _one_row_per_text(docs, key).join(kept, key, "left_semi").drop(key)
+    with the least id. Different texts with that id are told apart by their hashes.
+
+    Only rows that may have a link are shuffled; the others go straight from the scan to the result.
+    """
+    key, (documents, units) = free_name(docs, "text_key"), _classify(docs, settings)
+    units = materialize(units)
+    linked = Lookup(units.where("n_links > 0").select("digest"), ("digest",), "left_semi")
+    suspects = id_filter(materialize(with_lookups(documents, linked).select("doc_id")))
+    heads = units.where("first = head").select(F.col("head.text_key").alias(key))
+    chosen = _one_row_per_text(suspects(docs, True), key).join(heads, key, "left_semi")
+    return suspects(docs, False).union(chosen.drop(key))
 
 
 def _classify(docs: DataFrame, settings: JoinSettings) -> _Classes:
@@ -147,12 +154,13 @@ def _candidate_sets(
         return [to_lists(np.concatenate(sets).view(np.int64), bounds)]
 
     is_crowded = F.max("branch_rows") > settings.crowded_rows
-    candidates = (
+    candidates = materialize(
         branches.groupBy("unit")
         .agg(is_crowded.alias("crowded"))
-        .join(units.select("unit", "copies", "n_shingles", "first.text_key"), "unit")
+        .join(units.select("unit", "copies", "n_shingles", "first.*"), "unit")
     )
-    texts = _one_row_per_text(docs, "text_key").join(candidates, "text_key")
+    likely = id_filter(candidates)(docs, True)
+    texts = _one_row_per_text(likely, "text_key").drop("doc_id").join(candidates, "text_key")
     shingled = with_computed(texts, "text", shingle, "shingles array<long>")
     return shingled.select("unit", "copies", "n_shingles", "crowded", "shingles")
 

@@ -9,6 +9,7 @@ import pytest
 
 from cartcast.llm import components, verification
 from cartcast.llm.components import component_roots
+from cartcast.llm.id_filter import id_filter
 from cartcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_classes
 from cartcast.llm.lsh_forest import Forest
 from tests.builders import by_key, frame, rows_of
@@ -109,3 +110,12 @@ def test_components_of_a_shuffled_chain_and_a_star(spark, configure, monkeypatch
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 260)), (900, 900)]
     roots = by_key(component_roots(frame(spark, edges, "a long, b long")), "node", "root")
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 260), 500], 200)
+
+
+def test_the_id_filter_passes_every_member_and_few_others(spark):
+    docs = with_clashes(spark.range(-5_000, 5_000).selectExpr("nullif(id, 0) AS doc_id"), "passes")
+    members = docs.where("doc_id IS NULL OR doc_id % 10 = 0")
+    keep = id_filter(members)
+    passing, others = (set(rows_of(keep(docs, side))) for side in (True, False))
+    assert set(rows_of(members)) <= passing and len(passing) < 1_200
+    assert passing ^ others == set(rows_of(docs))
