@@ -6,6 +6,7 @@ place beside the page's densest text, and by the length, links and punctuation o
 
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 from cartcast.llm.chain_crf import Chain
 from cartcast.llm.dom_blocks import Block, Dom, Element
@@ -30,7 +31,7 @@ ROLE_WORDS = {
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip topnav",
     "header": "header masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular recommended related side sidebar trending",
+    "sidebar": "aside complementary popular recommended related secondary side sidebar trending",
     "notice": "alert consent cookie cookies dialog gdpr modal notice paywall popup",
     "advert": "ad ads adsbygoogle advert advertisement adverts banner promo sponsor sponsored",
     "form": "login newsletter search signup subscribe",
@@ -51,30 +52,40 @@ _SENTENCE_ENDS = tuple(".!?…。！？।؟\"”»")
 FURNITURE = "furniture"
 _IN_CONTENT, _ARTICLE_HEADER = f"role:{CONTENT}", "article_header"
 
-# How a block follows the one before: as the page's first, in the same container, or in another.
-EDGE_KINDS = 3
-FIRST, SIBLING, APART = range(EDGE_KINDS)
+# How a block follows the one before: as the page's first, in the same container, in another, or
+# with marked furniture on either side, which says little of the other.
+EDGE_KINDS = 4
+FIRST, SIBLING, APART, BY_FURNITURE = range(EDGE_KINDS)
 
 
 def describe(dom: Dom) -> Chain:
     """The features of the page's blocks, and the edges between them."""
     contexts = contexts_of(dom)
-    nearness = _nearness_to_core(dom, contexts)
     placed = [contexts[block.holder.number] for block in dom.blocks]
     bodies = [context for context in set(placed) if FURNITURE not in context]
     marks = [x for x in ("in:article", _IN_CONTENT) if any(x in context for context in bodies)]
-    features, edges, container = [], [], None
-    for block, context in zip(dom.blocks, placed):
-        element = block.element
-        place = nearness[element.number]
-        own = [*context, *_text_features(block, dom.title), f"{place}:{bool(marks)}"]
-        own += [f"not_{mark}" for mark in marks if mark not in context]
-        if _ARTICLE_HEADER in context and element.tag not in _HEADINGS:
+    masses = [
+        0 if FURNITURE in context else len(block.text) - block.linked_chars
+        for block, context in zip(dom.blocks, placed)
+    ]
+    containers, most, total = _containers(dom), max(masses, default=0), sum(masses)
+    places, features = _places(dom, containers, masses), []
+    for block, context, mass, place, holder in zip(dom.blocks, placed, masses, places, containers):
+        tag = f"none_{place}" if holder == block.element.number else block.element.tag
+        own = [*context, *_text_features(block, tag, dom.title)]
+        if FURNITURE not in context:
+            standing = ",".join(mark if mark in context else f"not_{mark}" for mark in marks[:1])
+            own += [place, f"{place}:{standing}", *(f"not_{x}" for x in marks if x not in context)]
+        if _ARTICLE_HEADER in context and block.element.tag not in _HEADINGS:
             own.append("byline")
+        if mass == most > 0:
+            own += ["longest", f"alone:{mass == total}"]
         features.append(own)
-        edges.append(SIBLING if container == element.parent else APART if edges else FIRST)
-        container = element.parent
-    return Chain(features, edges)
+    edges = [
+        BY_FURNITURE if any(FURNITURE in side for side in sides) else APART if a != b else SIBLING
+        for sides, (a, b) in zip(pairwise(placed), pairwise(containers))
+    ]
+    return Chain(features, [FIRST, *edges][: len(features)])
 
 
 def contexts_of(dom: Dom) -> list[frozenset[str]]:
@@ -104,7 +115,8 @@ def _within(outer: frozenset[str], tag: str, names: str, is_wrapper: bool) -> fr
     if tag in _TELLING_TAGS and not (is_wrapper and tag == "form"):
         roles.add(ROLE_TAGS.get(tag))
         added.add(f"in:{tag}")
-    if "header" in roles and ("in:article" in outer or CONTENT in roles and _IN_CONTENT in outer):
+    is_inner = outer & {"in:article", "in:main"} or CONTENT in roles and _IN_CONTENT in outer
+    if "header" in roles and is_inner:
         roles.remove("header")
         added.add(_ARTICLE_HEADER)
     if furniture := roles - {None, CONTENT}:
@@ -133,28 +145,37 @@ def _wrappers(dom: Dom) -> set[int]:
     return wrappers | has_main
 
 
-def _nearness_to_core(dom: Dom, contexts: list[frozenset[str]]) -> list[str]:
-    """Where each element lies: in the core, which is the container whose children and grandchildren
-    hold the most plain text; elsewhere in the core's parent; or far from it."""
+def _containers(dom: Dom) -> list[int]:
+    """For each block, its element if that holds other blocks too, or else that element's parent."""
+    numbers = [block.element.number for block in dom.blocks]
+    shared = {block.element.parent for block in dom.blocks}
+    shared.update(own for before, own in pairwise(numbers) if before == own)
+    return [number if number in shared else dom.elements[number].parent for number in numbers]
+
+
+def _places(dom: Dom, containers: list[int], masses: list[int]) -> list[str]:
+    """Where each block lies: directly in the core, which is the container whose children and
+    grandchildren hold the most plain text; deeper in it; elsewhere in its parent; or far away."""
     mass = [0.0] * len(dom.elements)
-    for block in dom.blocks:
-        if FURNITURE not in contexts[block.holder.number]:
-            parent, chars = block.element.parent, len(block.text) - block.linked_chars
-            mass[parent] += chars
-            if parent:
-                mass[dom.elements[parent].parent] += chars / 2
+    for container, chars in zip(containers, masses):
+        mass[container] += chars
+        if container:
+            mass[dom.elements[container].parent] += chars / 2
     core = dom.elements[mass.index(max(mass))]
-    places = {0: "far", core.parent: "near" if core.parent else "far", core.number: "core"}
+    places = {0: "far", core.parent: "near" if core.parent else "far", core.number: "deeper"}
     nearness = [places[0]]
     for element in dom.elements[1:]:
         nearness.append(places.get(element.number) or nearness[element.parent])
-    return nearness
+    return [
+        "direct" if container == core.number else nearness[block.element.number]
+        for block, container in zip(dom.blocks, containers)
+    ]
 
 
-def _text_features(block: Block, title: str) -> tuple[str, ...]:
+def _text_features(block: Block, tag: str, title: str) -> tuple[str, ...]:
     text = block.text
     return _named(
-        block.element.tag,
+        tag,
         min(len(text).bit_length(), 10),
         -(-4 * block.linked_chars // len(text)),
         text.endswith(_SENTENCE_ENDS),

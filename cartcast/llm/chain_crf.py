@@ -101,7 +101,7 @@ class Likelihood:
 
 
 def fit_crf(
-    examples: Sequence[tuple[Chain, Sequence[bool]]], edge_kinds: int, penalty: float = 1.0
+    examples: Sequence[tuple[Chain, Sequence[bool]]], edge_kinds: int, penalty: float = 0.1
 ) -> ChainCrf:
     """The field that fits the labelled chains best. Without any, all its weights are zero."""
     likelihood = Likelihood(examples, edge_kinds, penalty)

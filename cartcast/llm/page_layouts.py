@@ -38,16 +38,20 @@ class _Composer(Random):
 
         column = self._article(title) + some("sharing comments form", fullness / 2)
         if self.random() < 0.4:
-            tag = "main" if self._marking == "tags" else "div"
-            column = f"<{tag}>{some('menu advert', fullness / 3)}{column}</{tag}>"
+            column = some("menu advert", fullness / 3) + column + some("sidebar", fullness / 2)
+            column = self._marked(CONTENT, column, self.random() < 0.6, "main")
         above = some("notice header menu advert", fullness) + some("sidebar", fullness / 3)
         below = some("sidebar advert comments", fullness / 2) + some("footer", 1.5 * fullness)
         shown = self.choice([title, f"{title} | {self._phrase(1, 2)}", self._phrase(1, 4)])
         return f"<title>{shown}</title>{above}{column}{below}{some('notice', fullness / 4)}"
 
     def _article(self, title: str) -> str:
+        if self.random() < 0.06:
+            remark = self._line("p", self._phrase(1, 5) + self.choice(["", "."]))
+            return self.choice([remark, self._marked(CONTENT, remark, True)])
         heading = self._line(self.choice(["h1", "h1", "h2"]), title) if self.random() < 0.8 else ""
-        parts = [self._passage() for _ in range(self.choice([1, 1, 2, 3, 5, 8, 12]))]
+        parts = [self._passage() for _ in range(self.choice([0, 1, 1, 2, 3, 3, 5, 5, 8, 12]))]
+        parts = parts or [self._line("p", self._phrase(1, 5) + self.choice(["", "."]))]
         if self._marking != "none":
             for role in self.sample(_INSERTS, self.choice([0, 0, 1, 3])):
                 parts.insert(self.randint(0, len(parts)), self._furniture(role, in_article=True))
@@ -55,7 +59,10 @@ class _Composer(Random):
             size, tag = self.choice([2, 3, 20]), self.choice(["div", "section"])
             runs = ("".join(parts[n : n + size]) for n in range(0, len(parts), size))
             parts = [f"<{tag}>{run}</{tag}>" for run in runs]
-        if self._marking == "tags" and self.random() < 0.3:
+        elif self.random() < 0.25:
+            heading = heading and self.choice([heading, f"<b>{heading[4:-5]}</b><br><br>"])
+            parts = [f"{part[3:-4]}<br><br>" if part.startswith("<p>") else part for part in parts]
+        if self._marking == "tags" and heading.startswith("<h") and self.random() < 0.4:
             byline = f"<p>{self._phrase(2, 6)}</p>" * self.randint(0, 1)
             return f"<article><header>{heading}{byline}</header>{''.join(parts)}</article>"
         body = heading + "".join(parts)
@@ -66,7 +73,7 @@ class _Composer(Random):
             case "short":
                 return self._line(self.choice(["p", "p", "div", "pre"]), self._phrase(1, 6))
             case "section":
-                return self._line(self.choice(["h2", "h3"]), self._phrase(1, 7)) + self._passage()
+                return self._line(f"h{self.randint(2, 4)}", self._phrase(1, 7)) + self._passage()
             case "list":
                 tag, items = self.choice(["ul", "ol"]), self._several(self._phrase, 1, 12)
                 return f"<{tag}>{''.join(self._line('li', item) for item in items)}</{tag}>"
@@ -88,7 +95,8 @@ class _Composer(Random):
         return f"<{tag}>{link} {' '.join(words[linked_words:])}</{tag}>"
 
     def _furniture(self, role: str, in_article: bool = False) -> str:
-        heading = f"<h3>{self._phrase(1, 3)}</h3>" * self.randint(0, 1)
+        heading = "<h{0}>{1}</h{0}>".format(self.randint(2, 4), self._phrase(1, 3))
+        heading *= self.randint(0, 1)
         note = self.choice(["<p>{}</p>", "{}"]).format(self._sentences(self.choice([1, 1, 4])))
         match role:
             case "menu" | "sharing":
@@ -100,12 +108,18 @@ class _Composer(Random):
                 owner = f"<p>© {self._phrase(1, 3)} · {self._phrase(1, 12)}</p>"
                 content = "".join(self.sample([owner, note, self._links(3)], self.randint(1, 2)))
             case "sidebar":
-                content = heading + self.choice([note, self._links(9), self._links(9)])
+                teasers = "".join(self._several(self._teaser))
+                choices = [note, self._links(9), self._links(4) + note, teasers]
+                content = heading + self.choice(choices)
             case "comments":
                 content = heading + "".join(self._several(self._comment))
             case _:
                 content = note + self.choice(["", _link(self._phrase(1, 3))])
-        return self._marked(role, content, in_article or self.random() < 0.9)
+        return self._marked(role, content, in_article or self.random() < 0.8)
+
+    def _teaser(self) -> str:
+        tag = "article" if self._marking == "tags" else "div"
+        return f"<{tag}><h3>{_link(self._phrase(2, 8))}</h3><p>{self._sentences(1)}</p></{tag}>"
 
     def _comment(self) -> str:
         tag = self.choice(["div", "article"]) if self._marking == "tags" else "div"
@@ -113,13 +127,14 @@ class _Composer(Random):
         comment = f"<{tag}>{author}<p>{self._sentences(3)}</p></{tag}>"
         return self._marked("comments", comment, True) if tag == "article" else comment
 
-    def _marked(self, role: str, content: str, is_marked: bool) -> str:
+    def _marked(self, role: str, content: str, is_marked: bool, *tags: str) -> str:
+        plain = self.choice(["div", "div", "section"])
         if self._marking == "none" or not is_marked:
-            return f"<div>{content}</div>"
-        tags = [tag for tag, meaning in ROLE_TAGS.items() if meaning == role]
+            return f"<{plain}>{content}</{plain}>"
+        tags = tags or tuple(tag for tag, meaning in ROLE_TAGS.items() if meaning == role)
         if self._marking == "tags" and tags:
             return "<{0}>{1}</{0}>".format(self.choice(tags), content)
-        return f'<div class="{self.choice(ROLE_WORDS[role].split())}">{content}</div>'
+        return f'<{plain} class="{self.choice(ROLE_WORDS[role].split())}">{content}</{plain}>'
 
     def _links(self, most_words: int) -> str:
         links = map(_link, self._several(self._phrase, 1, most_words))

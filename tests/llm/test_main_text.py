@@ -114,6 +114,11 @@ LAYOUTS = {
         <div><ul>{LINKS}</ul></div><div>&copy; Daily</div>""",
     "in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{ONE}<p>Yes.
         <p>{TWO}</table></form>""",
+    "line breaks": f"<ul>{LINKS}</ul><div>Title<br><br>{ONE}<br><br>Yes.<br><br>{TWO}</div>",
+    "comments within": f"""<article><h1>Title</h1><p>{ONE}<p>Yes.<section class="comments">
+        <h2>Replies</h2><p>{CHAT}</section><p>{TWO}</article>""",
+    "unmarked column": f"""<div class="main"><div><h1>Title</h1><p>{ONE}<p>Yes.<p>{TWO}</div>
+        <div><ul>{LINKS}</ul><p>{CHAT[:80]}</div></div>""",
     "alone": f"<h1>Title</h1><p>{ONE}<p>Yes.<p>{TWO}",
 }
 
@@ -123,6 +128,11 @@ def test_handwritten_layouts(model, layout):
     assert main_text(LAYOUTS[layout], model).split("\n") == ["Title", ONE, "Yes.", TWO]
 
 
+@pytest.mark.parametrize("html", ["Hello", "<p>Hello", f"<nav>{LINKS}</nav><p>Hello<footer>Bye"])
+def test_a_page_of_one_short_line_keeps_it(model, html):
+    assert main_text(html, model) == "Hello"
+
+
 def test_held_out_layouts_in_another_language(model):
     right = []
     for seed in range(200):
