@@ -96,8 +96,8 @@ def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole text is to have label 1.
 
     Only the text counts, so equal texts tie and repeated rows get equal scores. A null or wordless
-    text is scored by the bias alone. An existing ``score`` is replaced, and an empty table stays
-    empty. Nothing is shuffled.
+    text is scored by the bias alone, and a very long one by all its n-grams. An existing ``score``
+    is replaced, and an empty table stays empty. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, "text", lambda texts: [shared.value.scores(texts)], "score double")

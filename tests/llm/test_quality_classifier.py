@@ -1,7 +1,8 @@
 """Logistic regression on hashed n-grams, learnt by following the regularised leader."""
 
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -45,6 +46,33 @@ def test_held_out_texts_are_told_apart_even_in_unseen_words(spark, model, lang):
     assert all((score >= 0.7) == (doc_id % 3 > 0) for doc_id, score in scores.items())
 
 
+def test_features_equal_counting_words_shapes_and_their_pairs():
+    def counts_by_hand(text):
+        words = text.split()
+        kinds = (re.sub("[a-z]", "a", re.sub("[A-Z]", "A", f"{word} ")) for word in words)
+        befores = [None, *words]
+        shapes = [(word == before, x[:2], x[-2]) for word, before, x in zip(words, befores, kinds)]
+        counts = Counter()
+        for tokens in words, shapes:
+            counts.update([*tokens, *tokens[:1], *zip(tokens, tokens[1:])])
+        return sorted(counts.values())
+
+    texts = ["Red fish, red fish fish OK! a a ", "", prose("south", 60, 1).replace("\n", " ") + " "]
+    features = ngram_features(pa.array(texts), FtrlSettings(hash_bits=22))
+    for counts, (_, values) in zip(map(counts_by_hand, texts), features.rows()):
+        assert sorted(values**2) == pytest.approx([count / sum(counts) for count in counts], 1e-5)
+
+
+def test_a_round_takes_the_mean_of_its_lanes(spark):
+    def update(rows):
+        lanes = frame(spark, rows, "doc_id long, text string, label double, lane int")
+        return quality_classifier._mean_update(lanes, np.zeros((2, 2**SMALL.hash_bits + 1)), SMALL)
+
+    rows = [(n, text, float(n % 3 > 0), n % 2) for n, text in enumerate(mixed("north", 0))]
+    alone = [update(rows[lane::2]) for lane in range(2)]
+    assert np.allclose(update(rows), np.mean(alone, axis=0), atol=1e-6) and alone[0].any()
+
+
 def test_updates_equal_the_published_rule(spark):
     text, settings = "red fish blue fish", replace(SMALL, rounds=2)
     labels = frame(spark, [(0, 1)], LABELS)
