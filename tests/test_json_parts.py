@@ -84,3 +84,12 @@ def test_a_fault_anywhere_refuses_the_whole(spark, tmp_path, monkeypatch, old, n
     (tmp_path / "index").write_text(json.dumps(index(RECORDS[190:])).replace(old, new))
     with pytest.raises(InputError, match=f"refused: {reason}"):
         read_index(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "text, reason", [("", "do not make up"), (" \n", "do not make up"), ("no JSON", "bad_json")]
+)
+def test_a_file_without_an_object_is_refused(spark, tmp_path, text, reason):
+    (tmp_path / "index").write_text(text)
+    with pytest.raises(InputError, match=reason):
+        read_index(spark, str(tmp_path))
