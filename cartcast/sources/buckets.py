@@ -18,7 +18,7 @@ from cartcast.functions.columns import is_among, literal, union_all
 from cartcast.operators.skew import estimated_bytes
 from cartcast.session import PUSHED_IDS
 
-# About the most that one bucket holds. A table of under a sixteenth of this is read whole.
+# About the most that one bucket holds.
 BUCKET_BYTES_SETTING = "spark.cartcast.bucketBytes"
 DEFAULT_BUCKET_BYTES = 2**26
 
@@ -29,6 +29,9 @@ _BUCKET = ("from_id", "to_id")
 _LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
 _SAMPLES_PER_BUCKET = 20
 
+# So many scans for some ids cost about as much as reading a bucket whole.
+_SCANS_PER_BUCKET = 16
+
 # A page that is read alone should need no dictionary, and its row group only a short index.
 _SMALL_PAGES = {
     "parquet.page.row.count.limit": 200,
@@ -96,10 +99,13 @@ def scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> Dat
 def narrowed(table: DataFrame, id_column: str, wanted: Keys | None) -> DataFrame:
     """The rows of a ``scan``, of which those with other ids than the ``wanted`` may be left out.
 
-    Parquet takes only a short list of ids, so each run of buckets is asked for its own.
+    Parquet takes only a short list of ids, so each run of buckets is asked for its own. A table
+    that is small for so many ids is read whole.
     """
-    is_worth_it = wanted and 16 * estimated_bytes(table) > bucket_bytes(table.sparkSession)
-    if not is_worth_it or wanted.ids is None:
+    if wanted is None:
+        return table.drop(*_BUCKET)
+    scans = _SCANS_PER_BUCKET * estimated_bytes(table) // bucket_bytes(table.sparkSession)
+    if not scans or wanted.ids is None or len(wanted.ids) > scans * PUSHED_IDS:
         return table.drop(*_BUCKET)
     parts, (least, greatest) = [table.where(F.lit(False))], map(F.col, _BUCKET)
     for start in range(0, len(wanted.ids), PUSHED_IDS):
