@@ -8,9 +8,11 @@
 
 So no link is false, and one is missed only with the forest's small probability. Nothing is capped.
 Work is linear in the corpus, also for any number of exact or close copies of one text. Only within
-a group of looser copies, where any pair may or may not be a link, does it grow with the square.
+a group of looser copies, where any pair may or may not be a link, does counting the links grow with
+the square. Dropping such copies needs no counts, and stays linear while the group hangs together.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,7 +27,7 @@ from cartcast.llm.id_filter import id_filter
 from cartcast.llm.lsh_forest import Forest
 from cartcast.llm.shingles import set_digest, shingle_sets
 from cartcast.llm.tasks import Columns, free_name, with_computed
-from cartcast.llm.verification import CELL_SETS, verified_links
+from cartcast.llm.verification import CELL_SETS, connecting_links, verified_links
 from cartcast.operators.skew import Lookup, top_rows, with_lookups
 from cartcast.scratch import materialize
 
@@ -61,7 +63,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     another. Repeated rows are copies too, and each is returned. A null id names a class only if
     it has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    documents, units = _classify(docs, settings)
+    documents, units = _classify(docs, settings, verified_links)
     classes = units.select("digest", F.col("head.doc_id").alias("class_id"), "n_links")
     return with_lookups(documents, Lookup(classes, ("digest",))).drop("digest")
 
@@ -72,8 +74,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Only rows that may have a link are shuffled; the others go straight from the scan to the result.
     """
-    key, (documents, units) = free_name(docs, "text_key"), _classify(docs, settings)
-    units = materialize(units)
+    documents, units = _classify(docs, settings, connecting_links)
+    key, units = free_name(docs, "text_key"), materialize(units)
     linked = Lookup(units.where("n_links > 0").select("digest"), ("digest",), "left_semi")
     suspects = id_filter(materialize(with_lookups(documents, linked).select("doc_id")))
     heads = units.where("first = head").select(F.col("head.text_key").alias(key))
@@ -81,14 +83,14 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return suspects(docs, False).union(chosen.drop(key))
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> _Classes:
+def _classify(docs: DataFrame, settings: JoinSettings, link: Callable[..., DataFrame]) -> _Classes:
     docs, forest = docs.select("doc_id", "text"), settings.forest
     signed = materialize(_signatures(docs, settings))
     units = materialize(_units(signed))
     branches = materialize(forest.shared_branches(units))
     sets = materialize(_candidate_sets(docs, units, branches, settings))
     members = materialize(forest.nodes(materialize(_without_loners(branches, sets, settings))))
-    links = verified_links(sets, members, forest.threshold, settings.cell_sets)
+    links = link(sets, members, forest.threshold, settings.cell_sets)
 
     linked = (
         links.groupBy("unit")

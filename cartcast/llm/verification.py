@@ -7,6 +7,10 @@ comparison reports only how many links each set has and enough of them to connec
 
 Close copies of one text are not even compared. Jaccard distance is a metric, so all sets within
 half the allowed distance of a common core form a *clique*, whose links only need counting.
+
+Where links need only connect, looser copies are spared as well. In a *crowd* of cells that share
+nodes, each first meets three others at most. What that connects is then treated like a clique, and
+only the sets left over are compared with all the rest.
 """
 
 from collections.abc import Iterator
@@ -15,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.columns import union_all
 from cartcast.llm.arrays import from_lists, owners, run_starts, sums
+from cartcast.llm.components import component_roots
 from cartcast.llm.shingles import set_digest
 from cartcast.llm.tasks import BLOCK_TABLE_OPTIONS, Columns, in_batches, map_partitions
 from cartcast.operators.skew import Lookup, with_lookups
@@ -29,6 +34,9 @@ from cartcast.scratch import materialize
 CELL_SHINGLES = 2**18
 CELL_SETS = 512
 
+# Up to so many cells are sooner compared pair by pair than scouted and gathered anew.
+_FEW_CELLS = 16
+
 _SHINGLES_PER_PRODUCT = 4096
 
 # Keeps rounding from admitting a set to a clique that lies exactly on its edge.
@@ -88,38 +96,76 @@ def verified_links(
     Returns, for each comparison or clique in which a ``unit`` has links, the documents that it is
     linked to there, ``n_links``, and the least unit that it is connected with there, ``anchor``.
     """
-    cells = materialize(_cells(sets, members, threshold, cell_sets), **BLOCK_TABLE_OPTIONS)
-    guests = cells.selectExpr("cell AS guest", "block AS guest_block")
-    across = _meetings(cells, members).join(guests, "guest").join(cells, "cell")
-    comparisons = union_all([across, cells.where("clique IS NULL")]).select("block", "guest_block")
-    schema = "unit long, n_links long, anchor long"
-    compared = map_partitions(comparisons, partial(_compare_all, threshold), schema)
-    return union_all(map(materialize, [compared, _clique_links(cells)]))
+    cells = _cells(sets, _homes(sets, members, cell_sets), threshold)
+    return _all_links(cells, _presence(cells, members), threshold)
 
 
-def _cells(sets: DataFrame, members: DataFrame, threshold: float, cell_sets: int) -> DataFrame:
-    """A set's home is the least leader of its nodes. A home too large for a cell is dealt out."""
+def connecting_links(
+    sets: DataFrame, members: DataFrame, threshold: float, cell_sets: int = CELL_SETS
+) -> DataFrame:
+    """Rows that connect the same candidates as ``verified_links``, but whose ``n_links`` only tell
+    whether there are any. A connected group of loose copies costs work in proportion to its size.
+    """
+    homes = materialize(_homes(sets, members, cell_sets))
+    cells = _cells(sets, homes, threshold)
+    present = _presence(cells, members)
+    crowds = materialize(_crowds(present))
+    if crowds.isEmpty():
+        return _all_links(cells, present, threshold)
+    crowded = cells.join(crowds, "cell", "left_semi")
+    scouted = _compared(_with_blocks(_scouting_meetings(crowds), cells), threshold)
+    found = union_all([scouted, materialize(_clique_links(crowded))]).select("unit", "anchor")
+    moving = homes.join(crowded.selectExpr("explode(units) AS unit"), "unit", "left_semi")
+    regathered = _cells(sets, _homes_by_component(moving, component_roots(found)), threshold)
+    cells = union_all([cells.join(crowds, "cell", "left_anti"), regathered])
+    return _all_links(cells, _presence(cells, members), threshold)
+
+
+def _all_links(cells: DataFrame, present: DataFrame, threshold: float) -> DataFrame:
+    across, within = _with_blocks(_meetings(present), cells), cells.where("clique IS NULL")
+    compared = _compared(union_all([across, within]), threshold)
+    return union_all([compared, materialize(_clique_links(cells))])
+
+
+def _homes(sets: DataFrame, members: DataFrame, cell_sets: int) -> DataFrame:
+    """A set's ``home`` is the least leader of its nodes, and ``weight`` its share of a cell."""
     weight = F.greatest("n_shingles", F.lit(CELL_SHINGLES // cell_sets)).alias("weight")
     homes = members.groupBy("unit").agg(F.min("leader").alias("home"))
-    homes = homes.join(sets.select("unit", weight), "unit")
-    counts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / CELL_SHINGLES).alias("n_cells"))
+    return homes.join(sets.select("unit", weight), "unit").withColumn("is_connected", F.lit(False))
+
+
+def _homes_by_component(homes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move each component that fills a cell into a home of its own."""
+    rooted = homes.join(roots.toDF("unit", "root"), "unit", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "unit")).drop("is_connected"))
+    sizes = rooted.groupBy("root").agg((F.sum("weight") > CELL_SHINGLES).alias("is_connected"))
+    return with_lookups(rooted, Lookup(sizes, ("root",))).selectExpr(
+        "unit", "if(is_connected, root, home) AS home", "weight", "is_connected"
+    )
+
+
+def _cells(sets: DataFrame, homes: DataFrame, threshold: float) -> DataFrame:
+    """Each home's sets as a cell. A home too large for one is dealt out."""
+    home = ["home", "is_connected"]
+    counts = homes.groupBy(home).agg(F.ceil(F.sum("weight") / CELL_SHINGLES).alias("n_cells"))
     gathered = (
-        homes.join(counts, "home")
+        homes.join(counts, home)
         .join(sets, "unit")
-        .groupBy("home", "n_cells", F.pmod(F.xxhash64("unit"), "n_cells"))
+        .groupBy(*home, "n_cells", F.pmod(F.xxhash64("unit"), "n_cells"))
         .agg(F.collect_list(F.struct("unit", "copies", "shingles")).alias("sets"))
-        .selectExpr("sets", "n_cells > 1 AS is_dealt_out")
+        .selectExpr("sets", "n_cells > 1 AS is_dealt_out", "if(is_connected, home, NULL) AS root")
     )
-    return map_partitions(gathered, lambda x: in_batches(_cell_rows(x, threshold)), _CELL_SCHEMA)
+    cells = map_partitions(gathered, lambda x: in_batches(_cell_rows(x, threshold)), _CELL_SCHEMA)
+    return materialize(cells, **BLOCK_TABLE_OPTIONS)
 
 
 def _cell_rows(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tuple]:
     """A part of a large home gives up its clique as a cell of its own. The parts are random, so
     they nearly always find the same core, and with it the same clique."""
-    for sets, is_dealt_out in (row for batch in batches for row in zip(*batch.columns)):
+    for sets, is_dealt_out, root in (row for batch in batches for row in zip(*batch.columns)):
         cell = _Cell.of(sets.values)
-        if not is_dealt_out.as_py():
-            yield cell.as_row(None)
+        if root.is_valid or not is_dealt_out.as_py():
+            yield cell.as_row(f"component {root}" if root.is_valid else None)
             continue
         core, similarity = cell.around_core()
         is_close = similarity >= (1 + threshold) / 2 + _CLIQUE_CLEARANCE
@@ -128,15 +174,19 @@ def _cell_rows(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[
                 yield _Cell.of(sets.values.filter(chosen)).as_row(clique)
 
 
-def _meetings(cells: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of cells that share a node but no clique. The lighter is the ``guest``, because
-    that one is copied for every meeting. Pairs within a clique are not formed even in passing."""
+def _presence(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """Which cell (``own``) has members in which ``node``. Those of a clique are on one ``side``."""
     placed = cells.selectExpr(
         "explode(units) AS unit",
         "nvl(clique, string(cell)) AS side",
         "struct(weight, cell) AS own",
     )
-    present = materialize(members.join(placed, "unit").select("node", "side", "own").distinct())
+    return materialize(members.join(placed, "unit").select("node", "side", "own").distinct())
+
+
+def _meetings(present: DataFrame) -> DataFrame:
+    """The pairs of cells that share a node but no clique. The lighter is the ``guest``, because
+    that one is copied for every meeting. Pairs within a clique are not formed even in passing."""
     return (
         present.join(present.selectExpr("node", "side AS other_side").distinct(), "node")
         .where("side < other_side")
@@ -146,6 +196,41 @@ def _meetings(cells: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _crowds(present: DataFrame) -> DataFrame:
+    """A cell's ``hub`` is the heaviest that it shares a node with, and a crowd is the many cells
+    of one hub. Gives each its ``place`` there, heaviest first, from one short row per cell."""
+    hubs = present.groupBy("node").agg(F.max("own").alias("hub"))
+    crowd = Window.partitionBy("hub")
+    return (
+        present.join(hubs, "node")
+        .groupBy("own", "side")
+        .agg(F.max("hub")["cell"].alias("hub"))
+        .withColumn("place", F.row_number().over(crowd.orderBy(F.desc("own"))))
+        .withColumn("nth_side", F.dense_rank().over(crowd.orderBy("side")))
+        .withColumn("sides", F.max("nth_side").over(crowd))
+        .where(F.col("sides") > _FEW_CELLS)
+        .select("own.cell", "side", "hub", "place")
+    )
+
+
+def _scouting_meetings(crowds: DataFrame) -> DataFrame:
+    """The edges of a binary tree over each crowd, so that no cell is copied more than thrice."""
+    guests = crowds.selectExpr("cell AS guest", "side AS other_side", "hub", "place DIV 2 AS place")
+    return crowds.join(guests, ["hub", "place"]).where("side != other_side").select("cell", "guest")
+
+
+def _with_blocks(meetings: DataFrame, cells: DataFrame) -> DataFrame:
+    guests = cells.selectExpr("cell AS guest", "block AS guest_block")
+    return meetings.join(guests, "guest").join(cells, "cell")
+
+
+def _compared(comparisons: DataFrame, threshold: float) -> DataFrame:
+    """The links of each ``block`` with its ``guest_block``, or with itself if that is null."""
+    blocks = comparisons.select("block", "guest_block")
+    schema = "unit long, n_links long, anchor long"
+    return materialize(map_partitions(blocks, partial(_compare_all, threshold), schema))
+
+
 def _clique_links(cells: DataFrame) -> DataFrame:
     units = cells.where("clique IS NOT NULL").selectExpr(
         "clique", "inline(arrays_zip(units, copies)) AS (unit, copies)"

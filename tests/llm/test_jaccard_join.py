@@ -56,8 +56,8 @@ def test_classes_and_links_equal_brute_force(spark, settings, request):
 
 
 def test_a_large_group_of_close_copies_is_counted_without_comparing_its_cells(spark, monkeypatch):
-    def watched(cells, members):
-        met.append(meetings(cells, members))
+    def watched(present):
+        met.append(meetings(present))
         return met[-1]
 
     met, meetings = [], verification._meetings
@@ -69,6 +69,45 @@ def test_a_large_group_of_close_copies_is_counted_without_comparing_its_cells(sp
     assert met[0].isEmpty()
 
 
+def loose_copies(count, name="w", edits=(2, 2, 2, 3)):
+    """Too far from their common text for a clique, and linked with only some of the others."""
+    draw, texts = random.Random(name), []
+    for n in range(count):
+        text = [f"{name}{place}" for place in range(170)]
+        for place in draw.sample(range(len(text)), edits[n % len(edits)]):
+            text[place] = f"{name}-edit{n}-{place}"
+        texts.append(" ".join(text))
+    return texts
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """How many pairs of cells each step has compared."""
+
+    def counted(pairs, threshold):
+        counts.append(pairs.count())
+        return compared(pairs, threshold)
+
+    counts, compared = [], verification._compared
+    monkeypatch.setattr(verification, "_compared", counted)
+    return counts
+
+
+def test_scouted_crowds_keep_the_rows_that_brute_force_keeps(spark, as_on_a_cluster, comparisons):
+    texts = loose_copies(300) + loose_copies(300, "v", (1, 2, 3, 4, 5)) + planted_corpus()
+    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(cell_sets=8))
+    heads = {head for head, _ in classes_by_brute_force(texts).values()}
+    assert sorted(rows_of(kept, "doc_id")) == sorted(zip(heads))
+    assert len(comparisons) == 2 and len(heads & set(range(600))) > 20
+
+
+def test_dropping_a_group_of_loose_copies_compares_each_cell_only_a_few_times(spark, comparisons):
+    texts, cells = loose_copies(6_400, edits=[2]), 100
+    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(cell_sets=64))
+    assert rows_of(kept, "doc_id") == [(0,)]
+    assert cells <= sum(comparisons) <= 3 * cells
+
+
 def test_odd_rows_get_a_class_and_one_row_of_each_class_stays(spark):
     text = " ".join(words("north", 100, 1))
     rows = [(None, text), (5, f"{text} more"), (5, f"{text} more"), (5, "other"), (None, "lone")]
