@@ -4,32 +4,52 @@ The input is a histogram of sizes, so time and memory depend on the capacity and
 items there are. A pattern says how many items of each size share a bin.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
 # Generation stops when the bins used are provably within this share of the fewest possible.
 _OPTIMALITY_GAP = 1e-4
 
-# Every basis is a valid plan, so this limit on pivots can only cost a little padding.
-_PIVOTS_PER_SIZE = 40
+PIVOTS_PER_SIZE = 40
 
 _ZERO = 1e-9
 
 
-def plan_patterns(demand: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], int]:
-    """How many bins to fill with each pattern, so that every item has exactly one place.
+class Plan(NamedTuple):
+    """How many bins to fill with each of the ``patterns``, which list sizes, largest first. No plan
+    for the same items has fewer bins than ``fewest_bins``."""
 
-    ``demand`` counts the items of each size. A pattern lists its items' sizes, largest first.
+    patterns: dict[tuple[int, ...], int]
+    fewest_bins: int
+    was_cut_short: bool = False
+
+    @property
+    def bins(self) -> int:
+        """How many bins the plan fills."""
+        return sum(self.patterns.values())
+
+
+def plan_patterns(
+    demand: Mapping[int, int], capacity: int, pivots_per_size: float = PIVOTS_PER_SIZE
+) -> Plan:
+    """A plan in which every item has exactly one place. ``demand`` counts the items of each size.
+
+    Every basis is a valid plan, so running out of pivots can only cost bins, and the plan tells
+    how many at most. With ``math.inf`` pivots the linear program is always solved.
     """
     if not all(0 < size <= capacity for size in demand):
         raise ValueError(f"Sizes must lie between 1 and {capacity}")
     if not demand:
-        return {}
+        return Plan({}, 0)
     sizes = np.array(sorted(demand, reverse=True))
     remaining = np.array([demand[size] for size in sizes], np.int64)
-    patterns, amounts = _solve_relaxation(sizes, remaining, capacity)
+    max_pivots = pivots_per_size * len(sizes)
+    patterns, amounts, fewest = _solve_relaxation(sizes, remaining, capacity, max_pivots)
     plan: Counter[tuple[int, ...]] = Counter()
 
     def use(pattern: np.ndarray, at_most: int) -> None:
@@ -46,13 +66,18 @@ def plan_patterns(demand: Mapping[int, int], capacity: int) -> dict[tuple[int, .
             use(patterns[nearest], 1)
     while remaining.any():
         use(_fullest_pattern(sizes, remaining, capacity), int(remaining.max()))
-    return dict(plan)
+    return Plan(dict(plan), math.ceil(fewest * (1 - _ZERO)), not _is_solved(amounts, fewest))
+
+
+def _is_solved(amounts: np.ndarray, fewest: float) -> bool:
+    return amounts.sum() <= fewest * (1 + _OPTIMALITY_GAP)
 
 
 def _solve_relaxation(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The basic patterns, one per row, and their fractional amounts: a revised simplex method.
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, max_pivots: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The basic patterns, one per row, their fractional amounts, and a lower bound on the bins
+    (Farley, 1990): a revised simplex method.
 
     It starts from bins of one size each. The dual prices say what an item of each size costs in
     bins; a pattern whose items are worth more than one bin enters the basis.
@@ -60,11 +85,11 @@ def _solve_relaxation(
     per_bin = capacity // sizes
     patterns, inverse, amounts = np.diag(per_bin), np.diag(1 / per_bin), demand / per_bin
     fewest = sizes @ (demand / capacity)
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    for pivots in count():
         prices = inverse.sum(axis=0)
         entering = _dearest_pattern(sizes, prices, capacity)
         fewest = max(fewest, amounts.sum() / (prices @ entering))
-        if amounts.sum() <= fewest * (1 + _OPTIMALITY_GAP):
+        if _is_solved(amounts, fewest) or pivots >= max_pivots:
             break
         present = np.flatnonzero(entering)
         direction = (inverse[:, present] * entering[present]).sum(axis=1)
@@ -73,9 +98,10 @@ def _solve_relaxation(
         step = amounts[leaving] / direction[leaving]
         pivot_row = inverse[leaving] / direction[leaving]
         amounts = np.maximum(amounts - step * direction, 0)
-        inverse -= np.outer(direction, pivot_row)
+        changed = np.flatnonzero(direction)
+        inverse[changed] -= np.outer(direction[changed], pivot_row)
         patterns[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, step
-    return patterns, amounts
+    return patterns, amounts, fewest
 
 
 def _dearest_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -5,6 +5,7 @@ linear program over that histogram chooses how often to use which pattern of len
 piece's rank among those of its length tells it its sequence. Only the histogram is collected.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Mapping
 
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 
 from cartcast.errors import InputError
 from cartcast.functions.columns import literal_rows
-from cartcast.llm.cutting_stock import plan_patterns
+from cartcast.llm.cutting_stock import PIVOTS_PER_SIZE, plan_patterns
 from cartcast.llm.ordering import with_rank
 from cartcast.llm.tasks import free_name
 from cartcast.scratch import materialize
 
-# Bounds the linear program, and with it the broadcast table of places: a few MB at the most.
-MAX_LENGTH_CLASSES = 512
+logger = logging.getLogger(__name__)
 
 _ID_BYTES = 4
 
@@ -45,7 +45,12 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack(pieces: DataFrame, capacity: int, length_classes: int = 256) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    length_classes: int = 256,
+    pivots_per_class: float = PIVOTS_PER_SIZE,
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     For planning, a length is rounded up to one of ``length_classes`` equal steps of the capacity,
@@ -54,9 +59,14 @@ def pack(pieces: DataFrame, capacity: int, length_classes: int = 256) -> DataFra
     that agree in all three are interchangeable, and each gets a place. A piece whose length is
     null or 0 holds nothing and is left out; one above the capacity is an error. Other columns are
     kept, those with the new names replaced. An empty table stays empty.
+
+    As many classes as the capacity plan with exact lengths. The classes, and not the data, bound
+    the broadcast table of places and the linear program, which takes 16 bytes times their square:
+    64 MB for 2,048. The plan is logged beside the fewest sequences possible for its classes, as a
+    warning if it ran out of pivots; ``math.inf`` allows any number.
     """
-    if capacity < 1 or not 0 < length_classes <= MAX_LENGTH_CLASSES:
-        raise ValueError(f"Packing needs a capacity and 1 to {MAX_LENGTH_CLASSES} length classes")
+    if min(capacity, length_classes) < 1:
+        raise ValueError("Packing needs a capacity and at least one length class")
     steps = min(length_classes, capacity)
     size, rank, places = (free_name(pieces, name) for name in ("size_class", "rank", "places"))
     rounded_up = F.expr(f"(bigint(length) * {steps} + {capacity - 1}) DIV {capacity}")
@@ -65,8 +75,11 @@ def pack(pieces: DataFrame, capacity: int, length_classes: int = 256) -> DataFra
     if steps + 1 in demand:
         raise InputError(f"{demand[steps + 1]} pieces are longer than {capacity} tokens")
 
+    plan = plan_patterns(demand, steps, pivots_per_class)
+    level = logging.WARNING if plan.was_cut_short else logging.INFO
+    logger.log(level, "Planned %d sequences; at least %d are needed", plan.bins, plan.fewest_bins)
     schema = "size long, first_rank long, end_rank long, first_sequence long, per_sequence long"
-    runs = literal_rows(pieces.sparkSession, _runs_of_places(plan_patterns(demand, steps)), schema)
+    runs = literal_rows(pieces.sparkSession, _runs_of_places(plan.patterns), schema)
     run = F.col(places)
     has_place = (
         (F.col(size) == run["size"])

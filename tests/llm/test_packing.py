@@ -22,14 +22,14 @@ def tokenized(spark, lengths):
     return frame(spark, rows, "doc_id long, n_tokens long, ids binary")
 
 
-def bins_used(demand, capacity):
-    plan, placed = plan_patterns(demand, capacity), Counter()
-    for pattern, times in plan.items():
+def bins_used(demand, capacity, *pivots_per_size):
+    plan, placed = plan_patterns(demand, capacity, *pivots_per_size), Counter()
+    for pattern, times in plan.patterns.items():
         assert sum(pattern) <= capacity
         for size in pattern:
             placed[size] += times
     assert placed == demand
-    return sum(plan.values())
+    return sum(plan.patterns.values())
 
 
 def fewest_bins(sizes, capacity, loads=()):
@@ -50,6 +50,24 @@ def test_patterns_beat_first_fit_where_that_needs_eleven_bins_for_nine():
 def test_small_plans_are_within_one_bin_of_brute_force(seed):
     sizes = random.Random(seed).choices(range(3, 21), k=9)
     assert bins_used(Counter(sizes), 20) <= fewest_bins(sizes, 20) + 1
+    for pivots in 0, 0.3, math.inf:
+        assert plan_patterns(Counter(sizes), 20, pivots).fewest_bins <= fewest_bins(sizes, 20)
+
+
+def test_a_plan_that_runs_out_of_pivots_is_whole_and_tells_its_gap(spark, caplog):
+    demand = {40: 50, 24: 50}
+    assert bins_used(demand, CAPACITY, 0) == 75
+    assert plan_patterns(demand, CAPACITY, math.inf) == ({(40, 24): 50}, 50, False)
+    pieces = cut_pieces(tokenized(spark, enumerate(Counter(demand).elements())), CAPACITY)
+    assert pack(pieces, CAPACITY, pivots_per_class=0).count() == 100
+    assert "Planned 75 sequences; at least 50 are needed" in caplog.messages
+
+
+def test_exact_lengths_fill_sequences_that_rounded_ones_cannot(spark):
+    sizes = [size for short in range(701, 1_001, 10) for size in (short, 2_048 - short)]
+    pieces = cut_pieces(tokenized(spark, enumerate(sizes)), 2_048)
+    exact, rounded = (set(rows_of(pack(pieces, 2_048, n), "sequence_id")) for n in (2_048, 256))
+    assert len(exact) == 30 < len(rounded)
 
 
 def test_a_wide_histogram_is_packed_almost_without_waste():
