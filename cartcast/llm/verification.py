@@ -113,7 +113,7 @@ def connecting_links(
     if crowds.isEmpty():
         return _all_links(cells, present, threshold)
     crowded = cells.join(crowds, "cell", "left_semi")
-    scouted = _compared(_with_blocks(_scouting_meetings(crowds), cells), threshold)
+    scouted = _compared(_with_blocks(_scouting_meetings(crowds), crowded), threshold)
     found = union_all([scouted, materialize(_clique_links(crowded))]).select("unit", "anchor")
     moving = homes.join(crowded.selectExpr("explode(units) AS unit"), "unit", "left_semi")
     regathered = _cells(sets, _homes_by_component(moving, component_roots(found)), threshold)
