@@ -9,7 +9,7 @@
 So no link is false, and one is missed only with the forest's small probability. Nothing is capped.
 Work is linear in the corpus, also for any number of exact or close copies of one text. Only within
 a group of looser copies, where any pair may or may not be a link, does counting the links grow with
-the square. Dropping such copies needs no counts, and stays linear while the group hangs together.
+the square. Dropping such copies needs no counts, so ``scout_crowds`` can keep it linear.
 """
 
 from collections.abc import Callable
@@ -36,14 +36,16 @@ from cartcast.scratch import materialize
 class JoinSettings:
     """Shingles have ``width`` words, and ``forest`` holds the threshold and the target recall.
 
-    The other two only shape the work: a branch of more than ``crowded_rows`` is crowded, and at
-    most about ``cell_sets`` sets are compared with as many others at a time.
+    The others only shape the work: a branch of more than ``crowded_rows`` is crowded, and at
+    most about ``cell_sets`` sets are compared with as many others at a time. With ``scout_crowds``,
+    dropping a connected group of loose copies takes linear work, at the price of a further pass.
     """
 
     width: int = 5
     forest: Forest = Forest()
     crowded_rows: int = 32
     cell_sets: int = CELL_SETS
+    scout_crowds: bool = False
 
 
 class _Classes(NamedTuple):
@@ -74,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Only rows that may have a link are shuffled; the others go straight from the scan to the result.
     """
-    documents, units = _classify(docs, settings, connecting_links)
+    link = connecting_links if settings.scout_crowds else verified_links
+    documents, units = _classify(docs, settings, link)
     key, units = free_name(docs, "text_key"), materialize(units)
     linked = Lookup(units.where("n_links > 0").select("digest"), ("digest",), "left_semi")
     suspects = id_filter(materialize(with_lookups(documents, linked).select("doc_id")))

@@ -95,7 +95,8 @@ def comparisons(monkeypatch):
 
 def test_scouted_crowds_keep_the_rows_that_brute_force_keeps(spark, as_on_a_cluster, comparisons):
     texts = loose_copies(300) + loose_copies(300, "v", (1, 2, 3, 4, 5)) + planted_corpus()
-    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(cell_sets=8))
+    settings = JoinSettings(cell_sets=8, scout_crowds=True)
+    kept = drop_near_duplicates(documents(spark, texts), settings)
     heads = {head for head, _ in classes_by_brute_force(texts).values()}
     assert sorted(rows_of(kept, "doc_id")) == sorted(zip(heads))
     assert len(comparisons) == 2 and len(heads & set(range(600))) > 20
@@ -103,7 +104,8 @@ def test_scouted_crowds_keep_the_rows_that_brute_force_keeps(spark, as_on_a_clus
 
 def test_dropping_a_group_of_loose_copies_compares_each_cell_only_a_few_times(spark, comparisons):
     texts, cells = loose_copies(6_400, edits=[2]), 100
-    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(cell_sets=64))
+    settings = JoinSettings(cell_sets=64, scout_crowds=True)
+    kept = drop_near_duplicates(documents(spark, texts), settings)
     assert rows_of(kept, "doc_id") == [(0,)]
     assert cells <= sum(comparisons) <= 3 * cells
 
