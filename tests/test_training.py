@@ -38,6 +38,7 @@ from tests.builders import (
     tree_model,
 )
 from tests.comparison import assert_same_rows, evaluate
+from tests.costs import measured
 
 SMALL_FIT = BoostingSettings(n_trees=3, max_depth=4)
 TINY_SEARCH = SearchSettings(trials=2, min_trees=1, max_trees=2)
@@ -269,3 +270,9 @@ def test_a_stopped_run_resumes_and_promotes_once(spark, tmp_path, monkeypatch):
     assert [Store.open(spark, tmp_path / name).version for name in once] == [1] * len(once)
     entities = {"user": summary["users"], "item": summary["items"], "user_item": summary["pairs"]}
     assert Store.open(spark, folders[1]).row_counts() == entities
+
+
+def test_the_baseline_needs_fewer_jobs_than_its_trees_have_levels(spark, splits, tmp_path):
+    with measured(spark) as cost:
+        saved = training.train_baseline(splits, tmp_path, BoostingSettings(16, 8))
+    assert len(saved_model(saved).trees) == 16 and cost.jobs < 16 * 8
