@@ -1,7 +1,7 @@
 """Fitting, tuning, gating and promoting models."""
 
 import inspect
-from dataclasses import fields, replace
+from dataclasses import asdict, fields, replace
 from functools import partial
 
 import pyarrow.compute as pc
@@ -276,3 +276,14 @@ def test_the_baseline_needs_fewer_jobs_than_its_trees_have_levels(spark, splits,
     with measured(spark) as cost:
         saved = training.train_baseline(splits, tmp_path, BoostingSettings(16, 8))
     assert len(saved_model(saved).trees) == 16 and cost.jobs < 16 * 8
+
+
+def test_a_refit_needs_fewer_jobs_than_its_trees_have_levels(spark, splits, tmp_path):
+    notes = {"settings": asdict(BoostingSettings(16, 8)), "class_weight": 10}
+    tuning, baseline = (
+        save_model(Store.open(spark, tmp_path / x), tree_model([[{"leaf_value": 0.0}]], x), **notes)
+        for x in ("tuned", "baseline")
+    )
+    with measured(spark) as cost:
+        final = training.refit_best(splits, tuning, baseline, tmp_path / "final")
+    assert len(saved_model(final).trees) == 16 and cost.jobs < 16 * 8
