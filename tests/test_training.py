@@ -287,3 +287,12 @@ def test_a_refit_needs_fewer_jobs_than_its_trees_have_levels(spark, splits, tmp_
     with measured(spark) as cost:
         final = training.refit_best(splits, tuning, baseline, tmp_path / "final")
     assert len(saved_model(final).trees) == 16 and cost.jobs < 16 * 8
+
+
+def test_a_further_tree_costs_a_trial_about_one_job(spark, splits, tmp_path):
+    def jobs(n_trees):
+        with measured(spark) as cost:
+            training.tune(splits, tmp_path / str(n_trees), SearchSettings(1, n_trees, n_trees))
+        return cost.jobs
+
+    assert jobs(14) - jobs(2) < 1.5 * 12
