@@ -20,7 +20,7 @@ from cartcast.operators.events import latest_time
 from cartcast.operators.history import feature_columns
 from cartcast.operators.retrieval import IndexSettings, candidate_pool
 from cartcast.operators.scoring import TreeModel, best_of_lists
-from cartcast.operators.skew import Lookup, top_rows, with_lookups
+from cartcast.operators.skew import Lookup, top_rows, with_keys_among, with_lookups
 from cartcast.schemas import LOG_ORDER, PAIR
 from cartcast.scratch import materialize
 from cartcast.session import in_parallel
@@ -191,9 +191,9 @@ def _pair_totals(
     def latest(clock: _Clock) -> Column:
         return F.max(F.when(clock.knows, F.struct(*LOG_ORDER))).alias("latest")
 
-    pairs = _per_clock(history, PAIR, clocks, latest)
     if users is not None:
-        pairs = pairs.join(users.select("user_id"), "user_id", "left_semi")
+        history = with_keys_among(history, users.select("user_id"))
+    pairs = _per_clock(history, PAIR, clocks, latest)
     return materialize(pairs.select(*PAIR, F.inline("totals")).where("events > 0"))
 
 

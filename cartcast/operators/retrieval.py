@@ -6,11 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.columns import ColumnOrName, literal
+from cartcast.functions.columns import ColumnOrName, literal, union_all
 from cartcast.functions.events import event_weight
 from cartcast.functions.times import instant
 from cartcast.operators.events import latest_time
-from cartcast.operators.skew import Lookup, top_rows
+from cartcast.operators.skew import Lookup, has_heavy_key, top_rows
 from cartcast.schemas import ARRIVAL_ORDER, LOG_ORDER, PAIR
 
 DEFAULT_TOP_K = 10
@@ -97,9 +97,14 @@ def latest_touches(touches: DataFrame, limit: int) -> DataFrame:
 
 
 def recent_items(events: DataFrame, limit: int = IndexSettings.max_recent_items) -> DataFrame:
-    """Per user, ``recent_items``: distinct items over all history, newest first."""
-    touches = events.select(*PAIR, F.struct(*LOG_ORDER).alias("touched"))
-    return _as_lists(latest_touches(touches, limit))
+    """Per user, ``recent_items``: distinct items over all history, newest first.
+
+    One shuffle by user serves all steps. Only a crawler's events go by pair first.
+    """
+    is_crawler = has_heavy_key(events, "user_id")
+    parts = events.where(~is_crawler).repartition("user_id"), events.where(is_crawler)
+    touches = (part.select(*PAIR, F.struct(*LOG_ORDER).alias("touched")) for part in parts)
+    return _as_lists(union_all(latest_touches(part, limit) for part in touches))
 
 
 def with_live_touches(recent: DataFrame, live: DataFrame, limit: int) -> DataFrame:

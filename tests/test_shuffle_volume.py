@@ -1,6 +1,7 @@
 """Large jobs move few rows between tasks, and still give the plain results. Data is made up."""
 
 from cartcast.operators.history import with_history
+from cartcast.operators.retrieval import recent_items
 from cartcast.operators.skew import MIN_SLICE_ROWS_SETTING
 from cartcast.schemas import COUNT_FEATURES
 from cartcast.scratch import materialize
@@ -18,3 +19,13 @@ def test_a_crawler_does_not_cost_all_users_another_shuffle(spark, configure):
         counts = by_key(with_history(events), "item_id", *COUNT_FEATURES.values())
     assert counts == {n: (n // 400 if n % 5 else n // 5, 0, 0) for n in range(2_000)}
     assert 2.1 < cost.rows_shuffled / len(CRAWLED) < 2.3
+
+
+def test_recent_lists_shuffle_each_event_once(spark, configure):
+    configure(MIN_SLICE_ROWS_SETTING, 100)
+    events = materialize(event_log(spark, CRAWLED))
+    with measured(spark) as cost:
+        lists = by_key(recent_items(events), "user_id", "recent_items")
+    users = {user for user, *_ in CRAWLED}
+    assert lists == {user: [e[1] for e in CRAWLED[::-1] if e[0] == user][:50] for user in users}
+    assert cost.rows_shuffled < 1.1 * len(CRAWLED)
