@@ -1,11 +1,12 @@
 """Large jobs move few rows between tasks, and still give the plain results. Data is made up."""
 
+from cartcast.operators.examples import corrected_examples, labeled_examples
 from cartcast.operators.history import with_history
 from cartcast.operators.retrieval import recent_items
 from cartcast.operators.skew import MIN_SLICE_ROWS_SETTING
 from cartcast.schemas import COUNT_FEATURES
 from cartcast.scratch import materialize
-from tests.builders import by_key, event_log
+from tests.builders import DAY, by_key, event_log
 from tests.costs import measured
 
 # User 0 is a crawler with a fifth of the events. No pair comes twice.
@@ -29,3 +30,15 @@ def test_recent_lists_shuffle_each_event_once(spark, configure):
     users = {user for user, *_ in CRAWLED}
     assert lists == {user: [e[1] for e in CRAWLED[::-1] if e[0] == user][:50] for user in users}
     assert cost.rows_shuffled < 1.1 * len(CRAWLED)
+
+
+def test_one_ancient_late_event_does_not_shuffle_all_examples(spark):
+    log = event_log(spark, [(n, n, "view", n) for n in range(3_000)])
+    examples = materialize(labeled_examples(log))
+    recent = [(n, n, "view", 30 * DAY + n) for n in range(300)]
+    late = event_log(spark, [(7, 9, "view", -DAY), (11, 11, "transaction", 60), *recent])
+    with measured(spark) as cost:
+        corrected = corrected_examples(examples, late, 24)
+        found = by_key(corrected, "user_id", "label", *COUNT_FEATURES.values())
+    assert found == {7: (0, 1, 0, 0), 9: (0, 0, 1, 0), 11: (1, 0, 0, 0)}
+    assert cost.rows_shuffled < 1_000
