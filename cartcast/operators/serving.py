@@ -48,7 +48,7 @@ def resolve_features(requests: DataFrame, sources: FeatureSources) -> DataFrame:
         .withColumn("manual", manual_features())
         .drop(*HISTORY_FEATURES)
     )
-    chosen = sources.choose(with_lookups(checked, *sources.lookups()))
+    chosen = sources.choose(with_lookups(checked, *sources.lookups(), selective=True))
     return chosen.withColumn("error", F.coalesce("error", "feature_error")).selectExpr(
         "request_id",
         "as_of",
@@ -90,7 +90,7 @@ def with_candidate_lists(
         lookups, pool, failure = (index.lookup(), *by_user), index.pool("top_k"), "empty_pool"
     lacks_pool = F.expr(f"request_mode = '{GENERATED}' AND size(item_ids) = 0")
     return (
-        with_lookups(checked, *lookups)
+        with_lookups(checked, *lookups, selective=True)
         .withColumn("item_ids", F.coalesce("candidate_item_ids", "candidates.item_id", pool))
         .withColumn("error", F.when(lacks_pool, failure).otherwise(F.col("error")))
         .drop("candidate_item_ids", "recent_items")
@@ -182,7 +182,7 @@ def _candidates_with_state(
     met = F.coalesce(F.array_intersect("met", "item_ids"), F.array())
     personal = F.concat(F.array_except("item_ids", popular), met)
     probes = listed.select("request_id", "user_id", F.explode(personal).alias("item_id"))
-    found = with_lookups(probes, *lookups)
+    found = with_lookups(probes, *lookups, selective=True)
     state = [name for name in found.columns if name not in probes.columns]
     entries = F.collect_list(F.struct("item_id", F.struct(*state)))
     gathered = found.groupBy("request_id").agg(F.map_from_entries(entries).alias("personal"))

@@ -3,10 +3,10 @@
 from cartcast.operators.examples import corrected_examples, labeled_examples
 from cartcast.operators.history import with_history
 from cartcast.operators.retrieval import recent_items
-from cartcast.operators.skew import MIN_SLICE_ROWS_SETTING
+from cartcast.operators.skew import MIN_SLICE_ROWS_SETTING, Lookup, with_lookups
 from cartcast.schemas import COUNT_FEATURES
 from cartcast.scratch import materialize
-from tests.builders import DAY, by_key, event_log
+from tests.builders import DAY, by_key, event_log, frame
 from tests.costs import measured
 
 # User 0 is a crawler with a fifth of the events. No pair comes twice.
@@ -42,3 +42,16 @@ def test_one_ancient_late_event_does_not_shuffle_all_examples(spark):
         found = by_key(corrected, "user_id", "label", *COUNT_FEATURES.values())
     assert found == {7: (0, 1, 0, 0), 9: (0, 0, 1, 0), 11: (1, 0, 0, 0)}
     assert cost.rows_shuffled < 1_000
+
+
+def test_a_selective_lookup_leaves_most_of_its_table_out_of_the_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(MIN_SLICE_ROWS_SETTING, 100)
+    table = spark.range(20_000).selectExpr("id AS user_id", "-id AS state")
+    asked = [None, -5, 3, 3, *range(0, 20_000, 40)]
+    requests = frame(spark, list(enumerate(asked)), "request_id bigint, user_id int")
+    with measured(spark) as cost:
+        joined = with_lookups(requests, Lookup(table, ("user_id",)), selective=True)
+        found = by_key(joined, "request_id", "state")
+    assert found == {n: -user if n > 1 else None for n, user in enumerate(asked)}
+    assert cost.rows_shuffled < 2_000
