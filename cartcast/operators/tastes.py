@@ -43,25 +43,33 @@ class TasteModel:
     settings: TasteSettings
 
     def recommend(self) -> DataFrame:
-        """Each user's ``list_size`` items of greatest ``affinity``, with ``item_rank``."""
+        """Each user's ``list_size`` items of greatest ``affinity``, with ``item_rank``.
+
+        The best items that a user has met and their group's favourites are merged within the user's
+        one row, so the lists themselves are never shuffled.
+        """
         size, prior = self.settings.list_size, self.settings.group_prior
-        users = self.interests.groupBy("user_id", "taste").agg(F.sum("interest").alias("total"))
-        favourites = top_rows(self.tastes, ["taste"], [F.desc("share"), "item_id"], size, "place")
-        favourite_lists = favourites.groupBy("taste").agg(
-            F.expr("collect_list(struct(item_id, share)) AS favourites")
-        )
-        suggested = with_lookups(users, Lookup(favourite_lists, ("taste",))).select(
-            "user_id", F.inline("favourites")
+
+        def shortlists(rows: DataFrame, key: str, merit: Column, appeal: Column) -> DataFrame:
+            best = top_rows(rows, [key], [merit.desc(), "item_id"], size, "place")
+            entry = F.struct((-appeal).alias("aversion"), "item_id")
+            return best.groupBy(key).agg(F.collect_list(entry).alias(f"by_{key}"))
+
+        share, appeal = F.col("share"), F.col("appeal")
+        favourites = shortlists(self.tastes, "taste", share, prior * share)
+        met = with_lookups(self.interests, Lookup(self.tastes, ("taste", "item_id"))).select(
+            *PAIR, (F.col("interest") + prior * share).alias("appeal")
         )
-        met = with_lookups(self.interests, Lookup(self.tastes, ("taste", "item_id")))
+        totals = self.interests.groupBy("user_id", "taste").agg(F.sum("interest").alias("total"))
+        users = materialize(totals.join(shortlists(met, "user_id", appeal, appeal), "user_id"))
 
-        appeal = F.max(F.coalesce("interest", F.lit(0.0)) + prior * F.col("share"))
-        scored = union_all([met, suggested]).groupBy(*PAIR).agg(appeal.alias("appeal"))
-        affinity = F.col("appeal") / (F.col("total") + prior)
+        unmet = "filter(by_taste, entry -> NOT array_contains(by_user_id.item_id, entry.item_id))"
+        merged = F.expr(f"slice(sort_array(concat(by_user_id, {unmet})), 1, {size})")
+        affinity = (-F.col("entry.aversion") / (F.col("total") + prior)).alias("affinity")
         return (
-            top_rows(scored, ["user_id"], [F.desc("appeal"), "item_id"], size, "item_rank")
-            .join(users, "user_id")
-            .select("user_id", "item_rank", "item_id", affinity.alias("affinity"))
+            with_lookups(users, Lookup(favourites, ("taste",)))
+            .select("user_id", "total", F.posexplode(merged).alias("offset", "entry"))
+            .select("user_id", F.expr("offset + 1 AS item_rank"), "entry.item_id", affinity)
         )
 
 
@@ -71,18 +79,16 @@ def learn_tastes(events: DataFrame, settings: TasteSettings = TasteSettings()) -
         events.groupBy(*PAIR).agg(_on_grid(F.log1p(F.sum(event_weight()))).alias("interest"))
     )
     users, items = (
-        pairs.groupBy(f"{kind}_id").agg(F.sum("interest").alias(f"{kind}_total"))
+        materialize(pairs.groupBy(f"{kind}_id").agg(F.sum("interest").alias(f"{kind}_total")))
         for kind in ("user", "item")
     )
     # Best sellers and crawlers say little about taste, so their votes are damped.
     vote = _on_grid(F.expr("interest / sqrt(sqrt(user_total * item_total))"))
-    edges = materialize(
-        with_lookups(pairs, Lookup(users, ("user_id",)), Lookup(items, ("item_id",))).select(
-            *PAIR, vote.alias("vote")
-        )
-    )
+    # Users are joined last. Their edges then lie together, and add up before a shuffle.
+    weighed = with_lookups(pairs, Lookup(items, ("item_id",)), Lookup(users, ("user_id",)))
+    edges = materialize(weighed.select(*PAIR, vote.alias("vote")))
 
-    user_tastes = _elect(edges.withColumn("taste", F.col("item_id")), "user_id")
+    user_tastes = _winners(edges.toDF("user_id", "taste", "votes"), "user_id")
     for _ in range(settings.sweeps - 1):
         item_tastes = _elect(with_lookups(edges, Lookup(user_tastes, ("user_id",))), "item_id")
         user_tastes = _elect(with_lookups(edges, Lookup(item_tastes, ("item_id",))), "user_id")
@@ -99,6 +105,10 @@ def _on_grid(value: Column) -> Column:
 def _elect(votes: DataFrame, voter_for: str) -> DataFrame:
     """Per user or item, the ``taste`` that its neighbours vote for most."""
     tallies = votes.groupBy(voter_for, "taste").agg(F.sum("vote").alias("votes"))
+    return _winners(tallies, voter_for)
+
+
+def _winners(tallies: DataFrame, voter_for: str) -> DataFrame:
     winner = F.expr("max(struct(votes, taste)).taste AS taste")
     return materialize(tallies.groupBy(voter_for).agg(winner))
 
@@ -113,7 +123,7 @@ def _shares(interests: DataFrame, items: DataFrame, settings: TasteSettings) ->
         raise InputError("There is no usable event to learn tastes from")
     best = [row.item_id for row in best_items(items, "item_total", settings.list_size).collect()]
 
-    groups = interests.groupBy("taste").agg(F.sum("interest").alias("group_total"))
+    groups = materialize(interests.groupBy("taste").agg(F.sum("interest").alias("group_total")))
     padding = groups.withColumns(
         {"item_id": F.explode(literal(best, "array<bigint>")), "interest": F.lit(0.0)}
     )

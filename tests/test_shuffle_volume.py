@@ -1,12 +1,15 @@
 """Large jobs move few rows between tasks, and still give the plain results. Data is made up."""
 
+from pytest import approx
+
 from cartcast.operators.examples import corrected_examples, labeled_examples
 from cartcast.operators.history import with_history
 from cartcast.operators.retrieval import recent_items
 from cartcast.operators.skew import MIN_SLICE_ROWS_SETTING, Lookup, with_lookups
+from cartcast.operators.tastes import TasteModel, TasteSettings
 from cartcast.schemas import COUNT_FEATURES
 from cartcast.scratch import materialize
-from tests.builders import DAY, by_key, event_log, frame
+from tests.builders import DAY, by_key, event_log, frame, rows_of
 from tests.costs import measured
 
 # User 0 is a crawler with a fifth of the events. No pair comes twice.
@@ -55,3 +58,22 @@ def test_a_selective_lookup_leaves_most_of_its_table_out_of_the_shuffle(spark, c
         found = by_key(joined, "request_id", "state")
     assert found == {n: -user if n > 1 else None for n, user in enumerate(asked)}
     assert cost.rows_shuffled < 2_000
+
+
+def test_personal_lists_are_exact_without_being_shuffled(spark):
+    shares = {item: (40 - item // 2) / 1_000 for item in range(40)}
+    interests = [(user, user % 40, user % 3 / 8 + 1 / 16, 1) for user in range(200)]
+    model = TasteModel(
+        frame(spark, interests, "user_id bigint, item_id bigint, interest double, taste bigint"),
+        frame(spark, [(1, *x) for x in shares.items()], "taste long, item_id long, share double"),
+        TasteSettings(),
+    )
+    with measured(spark) as cost:
+        listed = sorted(rows_of(model.recommend()))
+    expected = []
+    for user, met, interest, _ in interests:
+        appeal = {item: (item == met) * interest + 10 * share for item, share in shares.items()}
+        best = enumerate(sorted(appeal, key=appeal.get, reverse=True)[:20], start=1)
+        expected += [(user, n, item, approx(appeal[item] / (interest + 10))) for n, item in best]
+    assert listed == expected
+    assert cost.rows_shuffled < len(listed) / 2
