@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import ConcurrentCommitError
-from cartcast.functions.columns import literal
+from cartcast.functions.columns import literal, named
 from cartcast.operators.skew import Lookup, Running, with_file_lookup, with_running
 from cartcast.schemas import MESSAGE_ID, MESSAGES
 from cartcast.scratch import materialize, scratch_scope
@@ -34,17 +34,30 @@ SEGMENT_MESSAGES = 1_000_000
 # Spark names a file by the number of its task and by its own number there.
 _FILE_NAME = r"^part-(\d+).*c(\d+)\."
 
+# A producer's numbers are compared in ranges that share all but these last bits.
+_RANGE_BITS = 16
+_RANGE = ("producer", "_range")
 
-def not_yet_sent(offer: DataFrame, sent: DataFrame) -> DataFrame:
+
+def not_yet_sent(offer: DataFrame, sent: DataFrame, **leading: Column) -> DataFrame:
     """Each offered event once, with its ``digest``, unless its origin is among those ``sent``.
 
-    Only messages within the offer's range of numbers are compared, so older files are skipped.
+    The ``leading`` columns are added, and rows are sorted by them and their origin in the same
+    shuffle that finds repeats. Only messages within the offer's range of numbers are compared, so
+    older files are skipped.
     """
     fields = sorted(set(offer.columns) - set(ORIGIN))
     numbers = offer.selectExpr("min(producer_seq)", "max(producer_seq)").first()
     rivals = sent.where(F.col("producer_seq").between(*numbers)).select(*ORIGIN)
-    known = offer.withColumn("digest", F.xxhash64(*fields))
-    return known.join(rivals, list(ORIGIN), "left_anti").dropDuplicates(list(ORIGIN))
+    # As one struct, since Spark would drop a constant producer from some keys and shuffle again.
+    return (
+        _without(offer.withColumn("digest", F.xxhash64(*fields)), rivals)
+        .select(F.struct(*named(leading), *ORIGIN).alias("_place"), *fields)
+        .repartitionByRange("_place")
+        .dropDuplicates(["_place"])
+        .orderBy("_place")
+        .select("_place.*", *fields)
+    )
 
 
 def append_to_folder(offer: DataFrame, value: Column, folder: str, new_partitions: int) -> int:
@@ -72,6 +85,33 @@ def append_to_folder(offer: DataFrame, value: Column, folder: str, new_partition
             files.remove(spark, f"{outbox.path}/{staged}")
 
 
+def _without(offer: DataFrame, sent: DataFrame) -> DataFrame:
+    """The offered events whose origin is not among those ``sent``.
+
+    A range of numbers that has no message is new, and one with the same checksum on both sides has
+    been sent. Only the other ranges are shuffled to be compared event by event.
+    """
+
+    def checksums(rows: DataFrame, name: str) -> DataFrame:
+        total = F.sum(F.xxhash64(*ORIGIN).cast("decimal(20, 0)"))
+        return rows.groupBy(*_RANGE).agg(F.struct(F.count("*"), total).alias(name))
+
+    def kept(rows: DataFrame, ranges: DataFrame, how: str = "left_semi") -> DataFrame:
+        return with_file_lookup(rows, Lookup(ranges.select(*_RANGE), _RANGE, how))
+
+    number = F.shiftright("producer_seq", _RANGE_BITS)
+    offer, sent = (rows.withColumn("_range", number) for rows in (offer, sent))
+    begun = materialize(checksums(sent, "sent"))
+    if begun.isEmpty():
+        return offer
+    both = checksums(offer, "offered").join(begun, list(_RANGE))
+    new, unequal = kept(offer, begun, "left_anti"), materialize(both.where("offered != sent"))
+    if unequal.isEmpty():
+        return new
+    missing = kept(offer, unequal).join(kept(sent, unequal), list(ORIGIN), "left_anti")
+    return new.unionByName(missing)
+
+
 def _stage(
     offer: DataFrame, value: Column, folder: str, outbox: Store, staged: str, new_partitions: int
 ) -> dict:
@@ -81,8 +121,7 @@ def _stage(
     partitions = outbox.notes.get("partitions") or [end[0] for end in ends]
     partitions = partitions or list(range(new_partitions))
 
-    missing = not_yet_sent(offer, sent).withColumn("msg_partition", _partition_of_key(partitions))
-    in_order = missing.orderBy("msg_partition", *ORIGIN)
+    in_order = not_yet_sent(offer, sent, msg_partition=_partition_of_key(partitions))
     segments = materialize(in_order, maxRecordsPerFile=str(SEGMENT_MESSAGES))
     if count := segments.count():
         after_all = F.lit(max((time + 1 for _, _, time in ends), default=0))

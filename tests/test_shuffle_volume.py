@@ -1,5 +1,6 @@
 """Large jobs move few rows between tasks, and still give the plain results. Data is made up."""
 
+from pyspark.sql import functions as F
 from pytest import approx
 
 from cartcast.operators.examples import corrected_examples, labeled_examples
@@ -9,6 +10,7 @@ from cartcast.operators.skew import MIN_SLICE_ROWS_SETTING, Lookup, with_lookups
 from cartcast.operators.tastes import TasteModel, TasteSettings
 from cartcast.schemas import COUNT_FEATURES
 from cartcast.scratch import materialize
+from cartcast.sources.producer import PRODUCED_MESSAGES, not_yet_sent
 from tests.builders import DAY, by_key, event_log, frame, rows_of
 from tests.costs import measured
 
@@ -77,3 +79,21 @@ def test_personal_lists_are_exact_without_being_shuffled(spark):
         expected += [(user, n, item, approx(appeal[item] / (interest + 10))) for n, item in best]
     assert listed == expected
     assert cost.rows_shuffled < len(listed) / 2
+
+
+def test_new_events_are_shuffled_once_and_those_sent_before_not_at_all(spark, configure):
+    def missing(events, sent):
+        offer = events.selectExpr("'log' AS producer", "id * 100 AS producer_seq", "msg_key")
+        with measured(spark) as cost:
+            rows = materialize(not_yet_sent(offer, sent))
+        return rows, cost.rows_shuffled
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    events = spark.range(5_000).withColumn("msg_key", F.col("id").cast("string"))
+    sent, shuffled = missing(events, frame(spark, [], PRODUCED_MESSAGES))
+    assert sent.count() == 5_000 and shuffled < 5_100
+    again, shuffled = missing(events, sent)
+    assert again.isEmpty() and shuffled < 100
+    other = frame(spark, [(7, "x"), (7, "x"), (5_000, "y"), (9_000, "z")], "id long, key string")
+    added, shuffled = missing(events.union(other), sent)
+    assert sorted(rows_of(added, "msg_key")) == [("x",), ("y",), ("z",)] and shuffled < 3_000
