@@ -10,7 +10,7 @@ from cartcast.functions.columns import ColumnOrName, literal, union_all
 from cartcast.functions.events import event_weight
 from cartcast.functions.times import instant
 from cartcast.operators.events import latest_time
-from cartcast.operators.skew import Lookup, has_heavy_key, top_rows
+from cartcast.operators.skew import Lookup, has_heavy_key, in_bounded_tasks, top_rows
 from cartcast.schemas import ARRIVAL_ORDER, LOG_ORDER, PAIR
 
 DEFAULT_TOP_K = 10
@@ -102,7 +102,7 @@ def recent_items(events: DataFrame, limit: int = IndexSettings.max_recent_items)
     One shuffle by user serves all steps. Only a crawler's events go by pair first.
     """
     is_crawler = has_heavy_key(events, "user_id")
-    parts = events.where(~is_crawler).repartition("user_id"), events.where(is_crawler)
+    parts = in_bounded_tasks(events.where(~is_crawler), "user_id"), events.where(is_crawler)
     touches = (part.select(*PAIR, F.struct(*LOG_ORDER).alias("touched")) for part in parts)
     return _as_lists(union_all(latest_touches(part, limit) for part in touches))
 

@@ -1,12 +1,22 @@
 """Items that the same users meet, as further sources of candidates."""
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.skew import Lookup, Running, spread, top_rows, with_lookups, with_running
+from cartcast.operators.skew import (
+    Lookup,
+    Running,
+    has_heavy_key,
+    top_rows,
+    with_lookups,
+    with_running,
+)
 from cartcast.schemas import PAIR
 from cartcast.scratch import materialize
 
@@ -19,27 +29,40 @@ _BUSY_QUORUM = 3
 # Items with the same signature are matched in blocks of about this many, each in a task of its own.
 _BLOCK_SIZE = 256
 
+# A task counts about this many co-occurrences, from lists of some 50 MB.
+_COOCCURRENCES_PER_TASK = 5_000_000
+
+_NEIGHBOURS = "item_id bigint, neighbour_rank int, neighbour_id bigint, shared_users bigint"
+
 
 def cooccurring_items(recent: DataFrame, limit: int = 20) -> DataFrame:
     """For each item, the ``limit`` others that share the most users' ``recent_items`` with it.
 
-    Recent lists have a fixed maximum length, so the work grows linearly with the number of users.
+    Recent lists have a fixed maximum length, so the work grows linearly with the number of users,
+    and so does the number of tasks. A list is sent to each of its items, whose neighbours are then
+    counted and ranked in one place. Those of a best seller are counted where the lists lie.
     """
+    lists = materialize(recent.select(F.col("recent_items").cast("array<bigint>").alias("items")))
+    entries = lists.where("size(items) > 1").select(F.explode("items").alias("item_id"), "items")
+    is_best_seller = has_heavy_key(entries, "item_id")
+    total = lists.selectExpr("coalesce(sum(bigint(size(items)) * size(items)), 0)").first()[0]
+    cores = recent.sparkSession.sparkContext.defaultParallelism
+    ordinary = (
+        entries.where(~is_best_seller)
+        .repartition(max(cores, total // _COOCCURRENCES_PER_TASK), "item_id")
+        .sortWithinPartitions("item_id")
+        .mapInArrow(_closest(limit), _NEIGHBOURS)
+    )
     counts = (
-        spread(recent, "user_id")
-        .selectExpr("sort_array(recent_items) AS items")
-        .selectExpr("items", "posexplode(items) AS (position, low)")
-        .selectExpr("low", "explode(slice(items, position + 2, size(items))) AS high")
-        .groupBy("low", "high")
+        entries.where(is_best_seller)
+        .select("item_id", F.explode("items").alias("neighbour_id"))
+        .where("item_id != neighbour_id")
+        .groupBy("item_id", "neighbour_id")
         .agg(F.count("*").alias("shared_users"))
     )
-    both_ways = counts.selectExpr(
-        "stack(2, low, high, high, low) AS (item_id, neighbour_id)", "shared_users"
-    )
     closest_first = [F.desc("shared_users"), "neighbour_id"]
-    return top_rows(both_ways, ["item_id"], closest_first, limit, "neighbour_rank").select(
-        "item_id", "neighbour_rank", "neighbour_id", "shared_users"
-    )
+    of_best_sellers = top_rows(counts, ["item_id"], closest_first, limit, "neighbour_rank")
+    return ordinary.unionByName(of_best_sellers)
 
 
 def neighbours_of_lists(lists: DataFrame, neighbours: DataFrame, limit: int) -> DataFrame:
@@ -205,3 +228,33 @@ def _suffices(shared: str, both_sizes: str, ratio: Fraction) -> str:
     """SQL for shared / (both_sizes - shared) >= ratio, in exact integers."""
     top, bottom = ratio.as_integer_ratio()
     return f"({shared}) * {top + bottom} >= ({both_sizes}) * {top}"
+
+
+def _closest(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From lists in the order of their ``item_id`` to each item's ranked neighbours. Only the
+    counts of a batch's last item are held over to the next."""
+
+    def added_up(item: np.ndarray, neighbour: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        others, other = np.unique(neighbour, return_inverse=True)
+        pairs, pair = np.unique(item.searchsorted(item) * len(others) + other, return_inverse=True)
+        own, other = np.divmod(pairs, len(others))
+        return np.stack([item[own], others[other], np.bincount(pair, shared).astype(np.int64)])
+
+    def ranked(counts: np.ndarray) -> pa.RecordBatch:
+        item, neighbour, shared = counts[:, counts[0] != counts[1]]
+        rank = np.arange(len(item)) - item.searchsorted(item) + 1
+        best = np.lexsort((-shared, item))[rank <= limit]
+        columns = [item[best], rank[rank <= limit].astype(np.int32), neighbour[best], shared[best]]
+        return pa.record_batch(columns, names=_NEIGHBOURS.split()[::2])
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((3, 0), np.int64)
+        for batch in batches:
+            item = batch["item_id"].to_numpy().repeat(batch["items"].value_lengths().to_numpy())
+            met = [item, batch["items"].flatten().to_numpy(), np.ones_like(item)]
+            counts = added_up(*np.hstack([held, np.stack(met)]))
+            done, held = np.hsplit(counts, [counts[0].searchsorted(item[-1])])
+            yield ranked(done)
+        yield ranked(held)
+
+    return closest

@@ -1,8 +1,13 @@
 """Large jobs move few rows between tasks, and still give the plain results. Data is made up."""
 
+from collections import Counter
+from itertools import permutations
+from random import Random
+
 from pyspark.sql import functions as F
 from pytest import approx
 
+from cartcast.operators import similarity
 from cartcast.operators.examples import corrected_examples, labeled_examples
 from cartcast.operators.history import with_history
 from cartcast.operators.retrieval import recent_items
@@ -97,3 +102,22 @@ def test_new_events_are_shuffled_once_and_those_sent_before_not_at_all(spark, co
     other = frame(spark, [(7, "x"), (7, "x"), (5_000, "y"), (9_000, "z")], "id long, key string")
     added, shuffled = missing(events.union(other), sent)
     assert sorted(rows_of(added, "msg_key")) == [("x",), ("y",), ("z",)] and shuffled < 3_000
+
+
+def test_neighbours_are_counted_in_bounded_tasks(spark, configure, monkeypatch):
+    configure(MIN_SLICE_ROWS_SETTING, 20)
+    configure("spark.sql.shuffle.partitions", 6)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(similarity, "_COOCCURRENCES_PER_TASK", 5_000)
+    # Every list holds the best seller.
+    lists = [[2**40, *Random(user).sample(range(-100, 100), 11)] for user in range(300)]
+    recent = frame(spark, list(enumerate([*lists, [5]])), "user_id long, recent_items array<long>")
+    with measured(spark) as cost:
+        found = sorted(rows_of(similarity.cooccurring_items(recent, limit=3)))
+    shared = Counter(pair for items in lists for pair in permutations(items, 2))
+    ranks, expected = Counter(), []
+    for item, other in sorted(shared, key=lambda pair: (pair[0], -shared[pair], pair[1])):
+        ranks[item] += 1
+        expected.append((item, ranks[item], other, shared[item, other]))
+    assert found == [row for row in expected if row[1] <= 3]
+    assert cost.rows_shuffled < 5_000 and cost.most_rows_to_a_task < 1_000
