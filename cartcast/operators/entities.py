@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.columns import union_all
 from cartcast.functions.events import entity_id, entity_key
 from cartcast.operators.history import LAST_ARRIVAL
-from cartcast.operators.skew import Lookup, with_lookups
+from cartcast.operators.skew import Lookup, in_bounded_tasks, with_lookups
 from cartcast.schemas import ENTITY_KEYS, PAIR
 
 # For each kind of entity, a table with its id columns, ``event_count`` and ``last_event_ts``.
@@ -127,7 +127,7 @@ def merged_state(snapshot_tables: EntityTables, live: DataFrame) -> DataFrame:
         "max_event_ts AS last_event_ts",
     )
     return (
-        stored.unionByName(streamed)
+        in_bounded_tasks(stored.unionByName(streamed), "entity_key")
         .groupBy("entity_key")
         .agg(
             F.sum("snapshot_count").alias("snapshot_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from cartcast.operators import similarity
+from cartcast.operators.entities import merged_state, snapshots
 from cartcast.operators.examples import corrected_examples, labeled_examples
 from cartcast.operators.history import with_history
 from cartcast.operators.retrieval import recent_items
@@ -16,7 +17,7 @@ from cartcast.operators.tastes import TasteModel, TasteSettings
 from cartcast.schemas import COUNT_FEATURES
 from cartcast.scratch import materialize
 from cartcast.sources.producer import PRODUCED_MESSAGES, not_yet_sent
-from tests.builders import DAY, by_key, event_log, frame, rows_of
+from tests.builders import DAY, at, by_key, event_log, frame, rows_of
 from tests.costs import measured
 
 # User 0 is a crawler with a fifth of the events. No pair comes twice.
@@ -121,3 +122,17 @@ def test_neighbours_are_counted_in_bounded_tasks(spark, configure, monkeypatch):
         expected.append((item, ranks[item], other, shared[item, other]))
     assert found == [row for row in expected if row[1] <= 3]
     assert cost.rows_shuffled < 5_000 and cost.most_rows_to_a_task < 1_000
+
+
+def test_merging_more_state_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    def largest_task(count):
+        fields = ("id AS user_id", "id AS item_id", "timestamp_seconds(id) AS event_ts")
+        merged = merged_state(snapshots(spark.range(count).selectExpr(*fields)), live)
+        rows = rows_of(merged.select(F.spark_partition_id(), "event_count"))
+        assert Counter(total for _, total in rows) == {1: 3 * count - 1, 3: 1}
+        return max(Counter(task for task, _ in rows).values())
+
+    monkeypatch.setattr("cartcast.operators.skew._GROUPED_BYTES_PER_TASK", 6_000)
+    schema = "entity_key string, event_count bigint, max_event_ts timestamp"
+    live = frame(spark, [("user:1", 2, at(0))], schema)
+    assert largest_task(4_000) < 1.2 * largest_task(1_000)
