@@ -13,6 +13,7 @@ from pytest import approx
 
 from cartcast import schemas
 from cartcast.errors import GateError, InputError
+from cartcast.operators import boosting
 from cartcast.operators.boosting import BoostingSettings, export_trees
 from cartcast.operators.decay import STEADY_FEATURES
 from cartcast.operators.halving import OBJECTIVES, SearchSettings
@@ -296,3 +297,21 @@ def test_a_further_tree_costs_a_trial_about_one_job(spark, splits, tmp_path):
         return cost.jobs
 
     assert jobs(14) - jobs(2) < 1.5 * 12
+
+
+@pytest.fixture
+def planted(monkeypatch):
+    """The total weight of the rows, and the number, of every tree that is begun."""
+    begun, tree = [], boosting._Tree
+
+    def noted_tree(number, vectors, settings):
+        begun.append((vectors.total_weight, number))
+        return tree(number, vectors, settings)
+
+    monkeypatch.setattr(boosting, "_Tree", noted_tree)
+    return begun
+
+
+def test_a_trial_that_goes_on_grows_no_tree_twice(splits, tmp_path, planted):
+    training.tune(splits, tmp_path, SearchSettings(1, 2, 8, objective="val_logloss"))
+    assert [number for _, number in planted] == list(range(8))
