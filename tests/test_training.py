@@ -1,8 +1,10 @@
 """Fitting, tuning, gating and promoting models."""
 
 import inspect
+import time
 from dataclasses import asdict, fields, replace
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.compute as pc
 import pytest
@@ -315,3 +317,24 @@ def planted(monkeypatch):
 def test_a_trial_that_goes_on_grows_no_tree_twice(splits, tmp_path, planted):
     training.tune(splits, tmp_path, SearchSettings(1, 2, 8, objective="val_logloss"))
     assert [number for _, number in planted] == list(range(8))
+
+
+def test_a_longer_refit_goes_on_from_the_shorter_one(splits, tmp_path, planted, monkeypatch):
+    def tune_in_two_steps(training_set, output, search, watch):
+        watch(SimpleNamespace(contenders=[replace(best, n_trees=4)]))
+        deadline = time.monotonic() + 120
+        while len(planted) < 4 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        return tuning
+
+    best, stump = BoostingSettings(6, 1), [[{"leaf_value": 0.0}]]
+    notes = {"settings": asdict(best), "class_weight": 10}
+    tuning, baseline = (
+        save_model(Store.open(splits.spark, tmp_path / x), tree_model(stump, x), **notes)
+        for x in ("tuned", "baseline")
+    )
+    monkeypatch.setattr(training, "tune", tune_in_two_steps)
+    final = training.tune_and_refit(splits, tmp_path / "a", lambda: baseline, tmp_path / "b")
+    assert [number for _, number in planted if number != 3] == [0, 1, 2, 4, 5]
+    plain = training.refit_best(splits, tuning, baseline, tmp_path / "plain")
+    assert saved_model(final).trees == saved_model(plain).trees
